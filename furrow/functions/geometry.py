@@ -93,11 +93,10 @@ def unit_vector(lat: str, lon: str) -> Column:
 
 def z_order(lat: str, lon: str) -> Column:
     """A point's place on a space-filling curve. Sorting by it keeps neighbours together."""
-    digits = [
-        f"shiftleft(shiftright(bigint(pmod({quoted(angle)}, 360) / 360 * {2**_CURVE_BITS}), bit)"
-        f" & 1, 2 * bit + {axis})"
-        for axis, angle in enumerate((lat, lon))
-    ]
-    return F.expr(
-        f"aggregate(sequence(0, {_CURVE_BITS - 1}), 0L, (z, bit) -> z | {' | '.join(digits)})"
-    )
+
+    def spaced_bits(angle: str) -> str:
+        step = f"bigint(pmod({quoted(angle)}, 360) / 360 * {2**_CURVE_BITS})"
+        # Binary digits, read in base four, land on every second bit.
+        return f"bigint(conv(bin({step}), 4, 10))"
+
+    return F.expr(f"{spaced_bits(lat)} + 2 * {spaced_bits(lon)}")

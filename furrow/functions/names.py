@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COUNTY_SUFFIX = " County"
+from furrow.functions.sql import quoted
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+COUNTY_SUFFIX = " County"
 
 
 def strip_county_suffix(name: Column | str) -> Column:
@@ -26,11 +26,13 @@ def geocoded_county(reply: str) -> Column:
     """
     # The parser forgives a broken or trailing end. A field placed after the reply is reached only
     # if the reply is one whole JSON value.
-    parsed = F.from_json(
-        F.concat(F.lit('{"reply":'), reply, F.lit(',"whole":true}')),
-        "reply STRUCT<address: STRUCT<county: STRING>>, whole BOOLEAN",
-        _STRICT_JSON,
+    parsed = f"""from_json(
+        concat('{{"reply":', {quoted(reply)}, ',"whole":true}}'),
+        'reply STRUCT<address: STRUCT<county: STRING>>, whole BOOLEAN',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    county = f"trim(replace(coalesce(json.reply.address.county, ''), '{COUNTY_SUFFIX}'))"
+    # The lambda gives the parsed reply a name, so that it is parsed once for all its fields.
+    return F.expr(
+        f"""transform(array({parsed}), json ->
+                IF(json.whole AND json.reply.address IS NOT NULL, {county}, NULL))[0]"""
     )
-    address = parsed["reply"]["address"]
-    county = F.trim(strip_county_suffix(F.coalesce(address["county"], F.lit(""))))
-    return F.when(parsed["whole"] & address.isNotNull(), county)

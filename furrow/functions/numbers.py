@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.sql import array, quoted
 
 # An optional minus, digits and an optional fraction, between spaces. A double holds 308 digits.
-PLAIN_DECIMAL = r"^ *-?0*[0-9]{1,308}(\.[0-9]+)? *\z"
+PLAIN_DECIMAL = r"^ *-?0*[0-9]{1,308}(?:\.[0-9]+)? *\z"
 
 # Spark sorts NaN above infinity, so this one comparison rules out both.
 _IS_FINITE = "abs({}) < double('infinity')"
@@ -21,8 +21,9 @@ def is_finite(column: str) -> Column:
 
 def all_finite(columns: Sequence[str]) -> Column:
     """Whether every one of the numbers is present. The expression stays flat at any width."""
-    values = array(map(quoted, columns))
-    return F.expr(f"forall({values}, value -> ({_IS_FINITE.format('value')}) IS TRUE)")
+    not_finite = "array(double('nan'), double('infinity'), double('-infinity'))"
+    # The overlap is unknown, and so not false, if one of the numbers is null.
+    return F.expr(f"arrays_overlap({array(map(quoted, columns))}, {not_finite}) IS FALSE")
 
 
 def finite(column: str) -> Column:

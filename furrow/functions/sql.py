@@ -4,7 +4,7 @@ Expressions that repeat over many columns are written as text: a string reaches
 call, where the same tree of ``Column`` objects takes several calls per node.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def quoted(name: str) -> str:
@@ -32,3 +32,11 @@ def array(items: Iterable[str], element_type: str = "DOUBLE") -> str:
 def text_array(values: Iterable[str]) -> str:
     """A literal array of strings."""
     return array(map(text, values), "STRING")
+
+
+def total(terms: Sequence[str]) -> str:
+    """The sum of one or more expressions, bracketed in halves so that a long one stays shallow."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({total(terms[:middle])} + {total(terms[middle:])})"

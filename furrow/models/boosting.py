@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 
-from furrow.models.boosting_sweep import N_BINS, Sweep
-from furrow.models.learner import MllibLearner, Scorer, Space
+from furrow.models.boosting_sweep import Sweep
+from furrow.models.histograms import N_BINS
+from furrow.models.learner import Learner, Params, Scorer, Space, training_vectors, with_vector
 from furrow.models.selection import Fold
 from furrow.settings import SEED
 from furrow.sources.outputs import Outputs
 
+# A fit is hundreds of short jobs, so a task with fewer rows costs more to start than to run.
+LEAST_ROWS_PER_TASK = 30_000
 
-class BoostedTrees(MllibLearner):
+
+class BoostedTrees(Learner):
     """Squared-error boosting: a first tree fits the label, each later one the residuals.
 
     The settings are the fewest rows per leaf (``min_child_weight``), the least drop in the summed
-    squared error per split (``gamma``), the shares of rows and of features that a tree may use
-    (``subsample``, ``colsample_bytree``) and its ``max_depth``.
+    squared error per split (``gamma``), the share of rows that a tree sees (``subsample``), the
+    share of features open to a split (``colsample_bytree``) and the trees' ``max_depth``.
     """
 
     algo = "boosted"
@@ -27,34 +32,38 @@ class BoostedTrees(MllibLearner):
         "colsample_bytree": 1.0,
         "max_depth": 3,
     }
-    model_class = GBTRegressionModel
 
     def __init__(self, n_trees: int = 100, learning_rate: float = 0.3) -> None:
         self.n_trees = n_trees
         self.learning_rate = learning_rate
 
-    def estimator(
-        self,
-        fold: Fold,
-        min_child_weight: int,
-        gamma: float,
-        subsample: float,
-        colsample_bytree: float,
-        max_depth: int,
-    ) -> GBTRegressor:
+    def fit(self, fold: Fold, params: Params, peers: int = 1) -> GBTRegressionModel:
+        settings = self.settings(params)
         # MLlib fits trees to twice the residual, which doubles their step and quadruples their
         # gain. It also measures gain per row, so gamma is exact at the root and milder below it.
-        return GBTRegressor(
+        estimator = GBTRegressor(
             maxIter=self.n_trees,
             stepSize=self.learning_rate / 2,
-            minInfoGain=4 * gamma / (subsample * fold.training.n),
-            minInstancesPerNode=min_child_weight,
-            subsamplingRate=subsample,
-            featureSubsetStrategy=str(float(colsample_bytree)),
-            maxDepth=max_depth,
+            minInfoGain=4 * settings["gamma"] / (settings["subsample"] * fold.training.n),
+            minInstancesPerNode=settings["min_child_weight"],
+            subsamplingRate=settings["subsample"],
+            featureSubsetStrategy=str(float(settings["colsample_bytree"])),
+            maxDepth=settings["max_depth"],
             maxBins=N_BINS,
             seed=SEED,
+            predictionCol="y_pred",
         )
+        return estimator.fit(training_vectors(fold, LEAST_ROWS_PER_TASK))
+
+    def predict(self, regressor: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+        return regressor.transform(with_vector(rows)).drop("features")
+
+    def save(self, regressor: GBTRegressionModel, spark: SparkSession, path: str) -> None:
+        regressor.write().overwrite().save(path)
+
+    def load(self, spark: SparkSession, path: str) -> GBTRegressionModel:
+        return GBTRegressionModel.load(path)
 
     def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
-        return Sweep(folds, self.default_params, self.n_trees, self.learning_rate, work).score
+        rates = [1.0] + [self.learning_rate] * (self.n_trees - 1)
+        return Sweep(folds, self.default_params, rates).score

@@ -1,20 +1,18 @@
 """Scoring many boosted models in the passes that one of them would need.
 
-Boosting makes a pass over the rows for every level of every tree, so a grid of two thousand fits,
-run one by one, is close to a million Spark jobs. Here all fits advance together. The rows are
-binned and cut into blocks of bounded size that carry each fit's residuals. In every pass, tasks sum
-their blocks' residuals per tree node, feature and bin; Spark merges these histograms across blocks;
-and only the chosen splits are collected. The trees are those that MLlib would grow from the same
-bins and samples, except that ``gamma`` holds exactly at every node.
+Boosting makes a pass over the rows for every level of every tree, so a grid of two thousand MLlib
+fits is close to a million Spark jobs. Here all fits of one depth advance together. The rows are
+binned and dealt into blocks of bounded size, which carry the fits' residuals. In every pass, tasks
+sum their blocks' residuals per tree node, feature and bin; Spark merges these histograms across
+blocks; and only the chosen splits are collected.
 """
 
-import hashlib
 import math
-import pickle
 import time
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,298 +20,177 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql import array, number
+from furrow.models.histograms import N_BINS, Block, Step, Team
 from furrow.models.learner import Fit, Params, Score
 from furrow.models.selection import Fold, stack_folds
-from furrow.operators.partials import aggregate_batches, as_matrix
-from furrow.settings import SEED
-from furrow.sources import files
-from furrow.sources.outputs import Outputs
+from furrow.operators.partials import aggregate_batches, as_matrix, from_binary, to_binary
+from furrow.sources.scratch import rolling_table
 
-N_BINS = 32
+# The number of rows that a task works on at a time.
+BLOCK_ROWS = 50_000
 
-# A block holds about this many rows, with a residual for each fit of one team.
-BLOCK_ROWS = 100_000
-TEAM_FITS = 64
-RESIDUALS_PER_TASK = 20_000_000
-
-# The blocks are written out after this many trees, to cut their lineage and to restart from.
-TREES_PER_SAVE = 10
-
-_BLOCKS = "team INT, block INT, depth INT, content BINARY"
-
-
-@dataclass(frozen=True)
-class Team:
-    """Fits with the same fold, depth and share of rows. Their other settings are arrays."""
-
-    fold: int
-    depth: int
-    row_share: float
-    feature_share: np.ndarray
-    least_rows: np.ndarray
-    least_gain: np.ndarray
-
-
-@dataclass(frozen=True)
-class Tree:
-    """The tree that each fit of a team is growing.
-
-    Each level has a ``(feature, last_left_bin)`` pair of fit-by-node arrays. ``value`` and
-    ``growing`` describe the nodes below the last level. A node without a split sends all rows left.
-    """
-
-    levels: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
-    value: np.ndarray | None = None
-    growing: np.ndarray | bool = True
-
-    def route(self, bins: np.ndarray, n_fits: int) -> np.ndarray:
-        """The node that each row reaches in each fit's tree, numbered across the fits."""
-        node = np.zeros((n_fits, bins.shape[1]), np.min_scalar_type(2 ** len(self.levels)))
-        for feature, last_left_bin in self.levels:
-            right = np.zeros(node.shape, bool)
-            for i in range(feature.shape[1]):
-                right |= (node == i) & (bins[feature[:, i]] > last_left_bin[:, i, None])
-            node = 2 * node + right
-        return node + (np.arange(n_fits) << len(self.levels))[:, None]
-
-    def histograms(self, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Row counts and residual sums, by feature, fit, node and bin."""
-        n_nodes = len(residuals) << len(self.levels)
-        first_cell = self.route(bins, len(residuals)) * N_BINS
-        weights = residuals.astype(float).ravel()
-        totals = np.empty((2, len(bins), n_nodes * N_BINS))
-        for feature, feature_bins in enumerate(bins):
-            cell = (first_cell + feature_bins).ravel()
-            totals[0, feature] = np.bincount(cell, None, totals.shape[2])
-            totals[1, feature] = np.bincount(cell, weights, totals.shape[2])
-        return totals.reshape(2, len(bins), len(residuals), -1, N_BINS)
-
-    def deepen(self, histograms: np.ndarray, team: Team, random: np.random.Generator) -> "Tree":
-        """Add a level with each node's best split among those that its fit's settings allow."""
-        n_features, n_fits, n_nodes = histograms.shape[1:4]
-        left = histograms.cumsum(axis=-1)
-        right = left[..., -1:] - left
-        explained = sum(sums**2 / np.maximum(counts, 1) for counts, sums in (left, right))
-        gain = explained - explained[..., -1:]
-        gain[np.minimum(left[0], right[0]) < team.least_rows[:, None, None]] = 0
-
-        draw = random.random((n_features, 1, n_nodes)).argsort(axis=0)
-        offered = gain.max(axis=-1) * (draw < np.ceil(team.feature_share * n_features)[:, None])
-        feature, best = offered.argmax(axis=0), offered.max(axis=0)
-        splits = self.growing & (best > 0) & (best >= team.least_gain[:, None])
-
-        fit, node = np.indices(feature.shape)
-        cut = np.where(splits, gain[feature, fit, node].argmax(axis=-1), N_BINS - 1)
-        counts, sums = np.stack([side[:, feature, fit, node, cut] for side in (left, right)], -1)
-        return Tree(
-            levels=(*self.levels, (feature.astype(np.uint16), cut.astype(np.uint8))),
-            value=(sums / np.maximum(counts, 1)).astype(np.float32).reshape(n_fits, -1),
-            growing=splits.repeat(2, axis=1),
-        )
+_BLOCK_PARTS = [field.name for field in fields(Block)]
+_BLOCKS = "team BIGINT, block BIGINT, " + ", ".join(f"{part} BINARY" for part in _BLOCK_PARTS)
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """Boosts fits of ``folds`` together, keeping its progress in ``work``."""
+    """Boosts fits of ``folds`` together. ``rates`` gives the weight of each tree in turn."""
 
     folds: Sequence[Fold]
     defaults: Params
-    n_trees: int
-    learning_rate: float
-    work: Outputs
+    rates: Sequence[float]
 
     def score(self, fits: Sequence[Fit]) -> Iterator[list[Score]]:
-        """Score the fits, going on from the last saved tree if an earlier run of them stopped."""
+        """Score the fits depth by depth, yielding each depth's scores as soon as they are known."""
+        by_depth = defaultdict(lambda: defaultdict(list))
+        for fit in fits:
+            settings = {**self.defaults, **fit.params}
+            by_depth[settings["max_depth"]][fit.fold, settings["subsample"]].append(fit)
+        for depth, alike in sorted(by_depth.items()):
+            # The teams with the most rows go first, so that no long task starts last.
+            yield self._score_depth(depth, [alike[key] for key in sorted(alike, reverse=True)])
+
+    def _score_depth(self, depth: int, members: list[list[Fit]]) -> list[Score]:
         start = time.perf_counter()
-        members, teams = self._form_teams(fits)
-        progress = _Progress(self.work, fits)
-        n_grown, blocks = progress.latest() or (0, progress.save(self._first_blocks(teams), 0))
-
-        sources = max(self._n_blocks(team.fold) for team in teams)
-        blocks = self._distribute(blocks, teams)
-        cached = [blocks.persist()]
-        try:
-            for tree_no in range(n_grown, self.n_trees):
-                trees = _grow(blocks, teams, tree_no, sources)
-                while len(cached) > 1:
-                    cached.pop(0).unpersist()
-                blocks = _subtract(blocks, trees, self.learning_rate if tree_no else 1.0)
-                if (tree_no + 1) % TREES_PER_SAVE == 0:
-                    blocks = self._distribute(progress.save(blocks, tree_no + 1), teams)
-                cached.append(blocks.persist())
-            grown = time.perf_counter()
-            errors = _errors(blocks, sources)
-        finally:
-            for table in cached:
-                table.unpersist()
-
-        seconds = (grown - start) / len(fits), (time.perf_counter() - grown) / len(fits)
-        yield [
-            Score(fit, *mse, *seconds)
-            for team_no, team_fits in enumerate(members)
-            for fit, mse in zip(team_fits, errors[team_no], strict=True)
+        teams = [self._team(fits) for fits in members]
+        n_blocks = math.ceil(max(f.training.n + f.validation.n for f in self.folds) / BLOCK_ROWS)
+        blocks = self._first_blocks(teams, n_blocks)
+        if n_blocks == 1:
+            sums = _boost_without_merging(blocks, teams, depth, self.rates)
+        else:
+            sums = _boost_across_blocks(blocks, teams, depth, self.rates, n_blocks)
+        seconds = (time.perf_counter() - start) / sum(map(len, members))
+        # Validation rows are carried through the fit, so scoring takes no time of its own.
+        return [
+            Score(fit, *errors, fit_time=seconds, score_time=0.0)
+            for team_no, fits in enumerate(members)
+            for fit, errors in zip(fits, np.divide(*sums[team_no]).tolist(), strict=True)
         ]
-        progress.discard()
-
-    def _form_teams(self, fits: Sequence[Fit]) -> tuple[list[list[Fit]], list[Team]]:
-        def setting(name: str, some: Sequence[Fit]) -> list:
-            return [fit.params.get(name, self.defaults[name]) for fit in some]
-
-        alike = defaultdict(list)
-        for fit, *shared in zip(fits, setting("max_depth", fits), setting("subsample", fits)):
-            alike[fit.fold, *shared].append(fit)
-        members, teams = [], []
-        for shared, group in sorted(alike.items(), key=lambda item: (item[0][1], item[0][0])):
-            for first in range(0, len(group), TEAM_FITS):
-                members.append(group[first : first + TEAM_FITS])
-                own = ("colsample_bytree", "min_child_weight", "gamma")
-                teams.append(Team(*shared, *(np.array(setting(name, members[-1])) for name in own)))
-        return members, teams
-
-    def _n_rows(self, fold: int) -> int:
-        return self.folds[fold].training.n + self.folds[fold].validation.n
-
-    def _n_blocks(self, fold: int) -> int:
-        return math.ceil(self._n_rows(fold) / BLOCK_ROWS)
-
-    def _distribute(self, blocks: DataFrame, teams: Sequence[Team]) -> DataFrame:
-        """Deal the blocks out evenly; they are too few and too large to leave that to a hash."""
-        residuals = sum(self._n_rows(team.fold) * len(team.least_rows) for team in teams)
-        cores = self.work.spark.sparkContext.defaultParallelism
-        n_tasks = max(cores, math.ceil(residuals / RESIDUALS_PER_TASK))
-        task = F.expr(f"int((bigint(block) * {len(teams)} + team) % {n_tasks})")
-        return blocks.repartitionById(n_tasks, task)
-
-    def _first_blocks(self, teams: Sequence[Team]) -> DataFrame:
-        """Bin the rows and pack them into blocks whose residuals are still the labels."""
-        examples = stack_folds([self.folds[fold] for fold in sorted({t.fold for t in teams})])
-        edges = _bin_edges(examples)
-
-        def pack(rows: pa.Table) -> pa.Table:
-            (rows,) = rows.sort_by("row_hash").combine_chunks().to_batches()
-            fold, block = rows["fold"][0].as_py(), rows["block"][0].as_py()
+
+    def _team(self, fits: Sequence[Fit]) -> Team:
+        def setting(name: str) -> np.ndarray:
+            return np.array([fit.params.get(name, self.defaults[name]) for fit in fits])
+
+        shaping = setting("colsample_bytree"), setting("min_child_weight")
+        _, model = np.unique(np.column_stack(shaping), axis=0, return_inverse=True)
+        return Team(fits[0].fold, setting("subsample")[0], *shaping, setting("gamma"), model)
+
+    @cached_property
+    def _bin_edges(self) -> dict[tuple[int, int], np.ndarray]:
+        """Per fold and feature, the quantiles of its training values that separate the bins."""
+        shares = array(number(i / N_BINS) for i in range(1, N_BINS))
+        quantiles = (
+            stack_folds(self.folds)
+            .where("NOT validates")
+            .selectExpr("fold", "posexplode(encoded) AS (feature, value)")
+            .groupBy("fold", "feature")
+            .agg(F.expr(f"percentile_approx(value, {shares}, 1000)"))
+        )
+        return {(fold, feature): np.unique(edges) for fold, feature, edges in quantiles.collect()}
+
+    def _first_blocks(self, teams: Sequence[Team], n_blocks: int) -> DataFrame:
+        """Bin the rows and pack them into each team's blocks, with the labels as residuals."""
+        edges = self._bin_edges
+
+        def pack(group: pa.Table) -> pa.Table:
+            (rows,) = group.sort_by("row_hash").combine_chunks().to_batches()
+            fold, block_no = rows["fold"][0].as_py(), rows["block"][0].as_py()
             columns = enumerate(as_matrix(rows["encoded"]).T)
-            shared = {
-                "bins": np.uint8([np.searchsorted(edges[fold, i], x) for i, x in columns]),
-                "validates": rows["validates"].to_numpy(zero_copy_only=False),
-                "hashes": rows["row_hash"].to_numpy().view(np.uint64),
-            }
-            labels = rows["label"].to_numpy().astype(np.float32)
+            labelled = Block(
+                bins=np.uint8([np.searchsorted(edges[fold, i], values) for i, values in columns]),
+                hashes=rows["row_hash"].to_numpy().view(np.uint64),
+                validates=rows["validates"].to_numpy(zero_copy_only=False),
+                residuals=rows["label"].to_numpy().astype(np.float32),
+            )
             packed = []
             for team_no, team in enumerate(teams):
                 if team.fold == fold:
-                    residuals = np.tile(labels, (len(team.least_rows), 1))
-                    content = {**shared, "residuals": residuals}
-                    packed.append(_block_row(team_no, block, team.depth, content))
+                    residuals = np.tile(labelled.residuals, (team.model.max() + 1, 1))
+                    packed.append(_pack(team_no, block_no, replace(labelled, residuals=residuals)))
             return pa.Table.from_batches(packed)
 
-        n_blocks = array((str(self._n_blocks(fold.number)) for fold in self.folds), "INT")
-        block = F.expr(f"int(pmod(row_hash, {n_blocks}[fold]))")
-        groups = examples.withColumn("block", block).groupBy("fold", "block")
-        return groups.applyInArrow(pack, _BLOCKS)
-
-
-class _Progress:
-    """The saved blocks of one list of fits. A marker, written last, makes a save count."""
-
-    def __init__(self, work: Outputs, fits: Sequence[Fit]) -> None:
-        self._spark = work.spark
-        root = work.path(f"sweep_{hashlib.sha256(repr(list(fits)).encode()).hexdigest()[:16]}")
-        self._markers = files.join(root, "saved")
-        self._folders = files.OwnFolders(work.spark, files.join(root, "blocks"))
-
-    def latest(self) -> tuple[int, DataFrame] | None:
-        """The number of trees grown and the blocks of the last save, if there is one."""
-        for name in files.list_names(self._spark, self._markers)[-1:]:
-            marker = files.read_json(self._spark, files.join(self._markers, name))
-            if files.exists(self._spark, marker["path"]):
-                return marker["n_trees"], self._spark.read.schema(_BLOCKS).parquet(marker["path"])
-        return None
-
-    def save(self, blocks: DataFrame, n_trees: int) -> DataFrame:
-        """Store the blocks in place of this run's previous save, and return the stored ones."""
-        path = self._folders.new()
-        blocks.write.parquet(path)
-        serial = len(files.list_names(self._spark, self._markers))
-        marker = files.join(self._markers, f"{serial:08d}.json")
-        files.publish_json(self._spark, marker, {"n_trees": n_trees, "path": path})
-        self._folders.remove(keep=path)
-        return self._spark.read.schema(_BLOCKS).parquet(path)
-
-    def discard(self) -> None:
-        self._folders.remove()
-
-
-def _bin_edges(examples: DataFrame) -> dict[tuple[int, int], np.ndarray]:
-    """Per fold and feature, the quantiles of its training values that separate the bins."""
-    shares = array(number(i / N_BINS) for i in range(1, N_BINS))
-    quantiles = (
-        examples.where("NOT validates")
-        .selectExpr("fold", "posexplode(encoded) AS (feature, value)")
-        .groupBy("fold", "feature")
-        .agg(F.expr(f"percentile_approx(value, {shares}, 1000)"))
-    )
-    return {(fold, feature): np.unique(edges) for fold, feature, edges in quantiles.collect()}
-
-
-def _grow(blocks: DataFrame, teams: Sequence[Team], tree_no: int, sources: int) -> dict[int, Tree]:
-    """Grow every fit's next tree, with one Spark job per level."""
-    trees = dict.fromkeys(range(len(teams)), Tree())
-    # A row's lot depends only on its hash and the tree, so a retried task draws the same sample.
-    multiplier = np.random.default_rng([SEED, tree_no]).integers(2**64, dtype=np.uint64) | 1
+        return (
+            stack_folds([self.folds[fold] for fold in sorted({team.fold for team in teams})])
+            .withColumn("block", F.expr(f"pmod(row_hash, {n_blocks})"))
+            .groupBy("fold", "block")
+            .applyInArrow(pack, _BLOCKS)
+            .repartitionById(n_blocks * len(teams), F.expr(f"int(team * {n_blocks} + block)"))
+        )
+
 
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for team, _, block in _unpack(batch):
-            lot = (block["hashes"] * multiplier >> np.uint64(11)) / 2**53
-            sample = np.flatnonzero((lot < teams[team].row_share) & ~block["validates"])
-            bins, residuals = (block[part].take(sample, axis=1) for part in ("bins", "residuals"))
-            yield team, trees[team].histograms(bins, residuals)
+def _boost_across_blocks(
+    blocks: DataFrame, teams: Sequence[Team], depth: int, rates: Sequence[float], n_blocks: int
+) -> dict[int, np.ndarray]:
+    """Each team's squared errors, after a Spark job for every level of every tree."""
+    with rolling_table(blocks.sparkSession, maxRecordsPerFile=1, compression="none") as store:
+        blocks = store(blocks)
+        for tree_no, rate in enumerate(rates):
+            levels = [[] for _ in teams]
+            for _ in range(depth):
+                found = _next_levels(blocks, teams, levels, tree_no, n_blocks)
+                levels = [[*above, found[team_no]] for team_no, above in enumerate(levels)]
+            teams, steps = zip(*(team.conclude(own, rate) for team, own in zip(teams, levels)))
+            blocks = store(_after_steps(blocks, steps))
+
+        def errors(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for team_no, _, block in _unpack(batch):
+                yield team_no, block.squared_errors(teams[team_no])
+
+        return aggregate_batches(blocks, errors, sources=n_blocks)
+
+
+def _boost_without_merging(
+    blocks: DataFrame, teams: Sequence[Team], depth: int, rates: Sequence[float]
+) -> dict[int, np.ndarray]:
+    """The same in one job, for teams of a single block, whose histograms are complete at once."""
+
+    def boost(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for team_no, _, block in _unpack(batch):
+            team = teams[team_no]
+            for tree_no, rate in enumerate(rates):
+                sample = block.sample(team.row_share, tree_no)
+                levels, nodes = [], sample.route([])
+                for level_no in range(depth):
+                    levels.append(team.best_splits(sample.histograms(nodes, level_no), tree_no))
+                    nodes = sample.descend(nodes, levels[-1])
+                team, step = team.conclude(levels, rate)
+                block = block.after(step)
+            yield team_no, block.squared_errors(team)
+
+    return aggregate_batches(blocks, boost, sources=1)
+
+
+def _next_levels(
+    blocks: DataFrame, teams: Sequence[Team], levels: list[list], tree_no: int, n_blocks: int
+) -> dict[int, np.ndarray]:
+    """Per team, the best splits of the nodes below its levels so far."""
 
-    def split(team: int, histograms: np.ndarray) -> Tree:
-        random = np.random.default_rng([SEED, tree_no, len(trees[team].levels) + 1])
-        return trees[team].deepen(histograms, teams[team], random)
+    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for team_no, _, block in _unpack(batch):
+            sample, above = block.sample(teams[team_no].row_share, tree_no), levels[team_no]
+            yield team_no, sample.histograms(sample.route(above), len(above))
 
-    for level in range(max(team.depth for team in teams)):
-        unfinished = blocks.where(f"depth > {level}")
-        trees.update(aggregate_batches(unfinished, summarise, finish=split, sources=sources))
-    return trees
+    def split(team_no: int, histograms: np.ndarray) -> np.ndarray:
+        return teams[team_no].best_splits(histograms, tree_no)
 
+    return aggregate_batches(blocks, summarise, finish=split, sources=n_blocks)
 
-def _subtract(blocks: DataFrame, trees: dict[int, Tree], rate: float) -> DataFrame:
-    """Take the finished trees' share out of the residuals."""
 
+def _after_steps(blocks: DataFrame, steps: Sequence[Step]) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for team, block_no, block in _unpack(batch):
-                tree = trees[team]
-                leaves = tree.route(block["bins"], len(tree.value))
-                block["residuals"] = block["residuals"] - (rate * tree.value).take(leaves)
-                yield _block_row(team, block_no, len(tree.levels), block)
+            for team_no, block_no, block in _unpack(batch):
+                yield _pack(team_no, block_no, block.after(steps[team_no]))
 
     return blocks.mapInArrow(update, _BLOCKS)
 
 
-def _errors(blocks: DataFrame, sources: int) -> dict[int, list[list[float]]]:
-    """Per team and fit, the mean squared residual of its training and its validation rows."""
-
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for team, _, block in _unpack(batch):
-            roles = np.column_stack([~block["validates"], block["validates"]]).astype(float)
-            squares = block["residuals"].astype(float) ** 2 @ roles
-            yield team, np.vstack([squares, roles.sum(axis=0)])
-
-    def average(team: int, sums: np.ndarray) -> list[list[float]]:
-        return (sums[:-1] / sums[-1]).tolist()
-
-    return aggregate_batches(blocks, summarise, finish=average, sources=sources)
-
-
-def _block_row(team: int, block: int, depth: int, content: dict) -> pa.RecordBatch:
-    keys = {"team": team, "block": block, "depth": depth}
-    columns = {name: pa.array([value], pa.int32()) for name, value in keys.items()}
-    return pa.record_batch({**columns, "content": [pickle.dumps(content)]})
+def _pack(team_no: int, block_no: int, block: Block) -> pa.RecordBatch:
+    parts = {name: [to_binary(getattr(block, name))] for name in _BLOCK_PARTS}
+    return pa.record_batch({"team": [team_no], "block": [block_no], **parts})
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, int, dict]]:
-    for team, block, content in zip(batch["team"], batch["block"], batch["content"]):
-        yield team.as_py(), block.as_py(), pickle.loads(content.as_buffer())
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Block]]:
+    for row in batch.to_pylist():
+        yield row["team"], row["block"], Block(*(from_binary(row[part]) for part in _BLOCK_PARTS))

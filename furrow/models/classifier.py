@@ -8,12 +8,13 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql import quoted
 from furrow.models.encoding import Design, Feature, encoded, standard_scores
+from furrow.models.learner import with_vector
 from furrow.models.selection import SELECTION_THRESHOLD
 from furrow.operators.moments import moments_by
 from furrow.settings import SEED
@@ -34,18 +35,16 @@ class SelectiveClassifier:
         training = training.withColumn("label", F.col(design.label).cast("double"))
         offered = _features_worth_offering(training, design, penalty)
         selector = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False)
-        weights = selector.fit(_with_vector(training, offered)).coefficients.toArray()
+        weights = selector.fit(with_vector(training, encoded(offered))).coefficients.toArray()
         picked = [f for f, weight in zip(offered, weights) if abs(weight) >= SELECTION_THRESHOLD]
         if not picked:
             raise ValueError(f"No feature was selected at the penalty {penalty}")
-        forest = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=max_depth, cacheNodeIds=True, seed=SEED
-        )
-        return cls(picked, forest.fit(_with_vector(training, picked)))
+        forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=SEED)
+        return cls(picked, forest.fit(with_vector(training, encoded(picked))))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` that the label is true, and whether that is ``predicted``."""
-        scored = self.forest.transform(_with_vector(rows, self.features))
+        scored = self.forest.transform(with_vector(rows, encoded(self.features)))
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
         return scored.select(*map(quoted, rows.columns), probability).withColumn(
             "predicted", F.expr("probability > 0.5")
@@ -69,7 +68,3 @@ def _features_worth_offering(training: DataFrame, design: Design, penalty: float
         levels = sorted(row[0] for row in sizes.where(f"count > {penalty * moments.n}").collect())
     indicators = [Feature(design.category, level) for level in levels]
     return indicators + standard_scores(design.numeric, moments)
-
-
-def _with_vector(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(encoded(features))))

@@ -11,9 +11,6 @@ from furrow.operators.ordered import number_rows
 from furrow.operators.panel import numeric_columns
 from furrow.sources import files
 
-# Columns that folds add to a table for their own use.
-_FOLD_COLUMNS = ("segment", "row_index")
-
 
 @dataclass(frozen=True)
 class Design:
@@ -25,8 +22,8 @@ class Design:
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "yield_value", category: str = "county") -> "Design":
-        """Use every numeric column but the label, and the category if the table has it."""
-        numeric = tuple(c for c in numeric_columns(rows) if c not in (label, *_FOLD_COLUMNS))
+        """Use every numeric column but the label and the fold marker, and the category if any."""
+        numeric = tuple(c for c in numeric_columns(rows) if c not in (label, "segment"))
         return cls(label, numeric, category if category in rows.columns else None)
 
 

@@ -1,13 +1,14 @@
 """Random forests, grown by MLlib.
 
-Trees are grown independently and level by level, so the first trees of a forest, cut off at some
-depth, are a forest of that smaller size. A search therefore grows only the largest forest of its
-space in each fold, and reads every candidate off it.
+Trees are grown independently and level by level, which is used twice. A forest can be grown as
+several smaller ones, its groves, side by side. And its first trees, cut off at some depth, are a
+forest of that smaller size, so a search grows only the largest forest of its space in each fold and
+reads every candidate off it.
 """
 
+import math
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -15,82 +16,85 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-
-from furrow.models.learner import Fit, MllibLearner, Score, Scorer, Space, concurrently
+from pyspark.sql import functions as F
+
+from furrow.functions.sql import total
+from furrow.models.learner import (
+    Fit,
+    Learner,
+    Params,
+    Score,
+    Scorer,
+    Space,
+    training_vectors,
+    with_vector,
+)
 from furrow.models.selection import Fold, stack_folds
-from furrow.operators.partials import aggregate_batches, as_matrix, share, spread
+from furrow.models.trees import Trees, read_trees
+from furrow.operators.parallelism import CONCURRENT_JOBS, concurrently, n_cores, n_partitions, spread
+from furrow.operators.partials import aggregate_batches, as_matrix
 from furrow.settings import SEED
 from furrow.sources import files
 from furrow.sources.outputs import Outputs
 from furrow.sources.scratch import materialize
 
+# Each MLlib task shuffles a histogram for every open node, however few rows it has. With deep
+# trees, that outweighs the work on fewer rows than this.
+LEAST_ROWS_PER_TASK = 200_000
+
+Groves = list[RandomForestRegressionModel]
+
 
-@dataclass(frozen=True)
-class Trees:
-    """A forest as parallel arrays over its nodes. A leaf is its own left and right child."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
-
-    def predict(self, values: np.ndarray, n_trees: int, depth: int) -> np.ndarray:
-        """The mean prediction of the first trees, each cut off at a depth."""
-        total = np.zeros(len(values))
-        cells, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
-        for root in self.roots[:n_trees]:
-            node = np.full(len(values), root)
-            for _ in range(depth):
-                goes_right = cells[starts + self.feature.take(node)] > self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            total += self.value[node]
-        return total / n_trees
-
-
-def read_trees(spark: SparkSession, path: str) -> Trees:
-    """Read the node table of a saved MLlib forest. Its settings bound its size."""
-    table = (
-        spark.read.parquet(files.join(path, "data"))
-        .selectExpr("treeID AS tree", "nodeData.*")
-        .selectExpr(
-            "tree",
-            "id",
-            "prediction",
-            "greatest(split.featureIndex, 0) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "greatest(leftChild - id, 0) AS to_left",
-            "greatest(rightChild - id, 0) AS to_right",
-        )
-        .toArrow()
-        .sort_by([("tree", "ascending"), ("id", "ascending")])
-    )
-    nodes = {name: table[name].to_numpy() for name in table.column_names}
-    steps = np.column_stack([nodes["to_left"], nodes["to_right"]])
-    return Trees(
-        roots=np.flatnonzero(nodes["id"] == 0),
-        feature=nodes["feature"],
-        threshold=nodes["threshold"],
-        children=np.arange(len(table), dtype=np.int32)[:, None] + steps,
-        value=nodes["prediction"],
-    )
-
-
-class RandomForest(MllibLearner):
+class RandomForest(Learner):
     """Squared-error trees on bootstrap samples, with every feature open to every split."""
 
     algo = "forest"
     default_params = {"n_estimators": 50, "max_depth": 10}
-    model_class = RandomForestRegressionModel
 
-    def estimator(self, fold: Fold, n_estimators: int, max_depth: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            numTrees=n_estimators,
-            maxDepth=max_depth,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            seed=SEED,
-        )
+    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Groves:
+        """Grow one grove if the rows fill the cluster, and otherwise as many as do."""
+        spark, settings = fold.rows.sparkSession, self.settings(params)
+        examples = training_vectors(fold, LEAST_ROWS_PER_TASK)
+        room = math.ceil(n_cores(spark) / (peers * n_partitions(examples)))
+        n_groves = min(room, CONCURRENT_JOBS, settings["n_estimators"])
+
+        def grow(grove: int) -> RandomForestRegressionModel:
+            estimator = RandomForestRegressor(
+                numTrees=len(range(grove, settings["n_estimators"], n_groves)),
+                maxDepth=settings["max_depth"],
+                featureSubsetStrategy="all",
+                # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
+                seed=SEED + (grove << 24),
+            )
+            return estimator.fit(examples)
+
+        return list(concurrently(spark, grow, range(n_groves)))
+
+    def predict(self, regressor: Groves, rows: DataFrame) -> DataFrame:
+        sizes = {f"_grove_{i}": grove.getNumTrees for i, grove in enumerate(regressor)}
+        rows = with_vector(rows)
+        for name, grove in zip(sizes, regressor):
+            rows = grove.transform(rows).withColumnRenamed("prediction", name)
+        votes = total([f"{size} * {name}" for name, size in sizes.items()])
+        mean = F.expr(f"{votes} / {sum(sizes.values())}")
+        return rows.withColumn("y_pred", mean).drop("features", *sizes)
+
+    def save(self, regressor: Groves, spark: SparkSession, path: str) -> None:
+        groves = {f"grove_{i}": grove for i, grove in enumerate(regressor)}
+
+        def save_grove(name: str) -> str:
+            groves[name].write().overwrite().save(files.join(path, name))
+            return name
+
+        saved = list(concurrently(spark, save_grove, groves))
+        files.write_json(spark, files.join(path, "groves.json"), saved)
+
+    def load(self, spark: SparkSession, path: str) -> Groves:
+        return list(concurrently(spark, RandomForestRegressionModel.load, _groves(spark, path)))
+
+    def load_trees(self, spark: SparkSession, path: str) -> Trees:
+        """Read a stored forest as arrays."""
+        return read_trees(spark, _groves(spark, path))
 
     def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
         spark = work.spark
@@ -99,9 +103,10 @@ class RandomForest(MllibLearner):
         @cache
         def forest_of(fold: int) -> Broadcast:
             def grow(path: str) -> None:
-                self.save(self.fit(folds[fold], largest), spark, path)
+                self.save(self.fit(folds[fold], largest, peers=len(folds)), spark, path)
 
-            return share(spark, read_trees(spark, work.stage(f"forest_of_fold_{fold}", grow)))
+            trees = self.load_trees(spark, work.stage(f"forest_of_fold_{fold}", grow))
+            return spark.sparkContext.broadcast(vars(trees))
 
         @cache
         def examples() -> DataFrame:
@@ -112,27 +117,33 @@ class RandomForest(MllibLearner):
             needed = sorted({fit.fold for fit in fits})
             forests = dict(zip(needed, concurrently(spark, forest_of, needed), strict=True))
             grown = time.perf_counter()
-            sizes = [(fit.fold, {**self.default_params, **fit.params}) for fit in fits]
+            sizes = [(fit.fold, self.settings(fit.params)) for fit in fits]
             errors = _errors_of_parts(examples(), forests, sizes)
             seconds = (grown - start) / len(fits), (time.perf_counter() - grown) / len(fits)
-            yield [Score(fit, *errors[i], *seconds) for i, fit in enumerate(fits)]
+            yield [Score(fit, *mse, *seconds) for fit, mse in zip(fits, errors, strict=True)]
 
         return score_nested
 
 
+def _groves(spark: SparkSession, path: str) -> list[str]:
+    names = files.read_json(spark, files.join(path, "groves.json"))
+    return [files.join(path, name) for name in names]
+
+
 def _errors_of_parts(
-    examples: DataFrame, forests: dict[int, Broadcast], sizes: list[tuple[int, dict]]
-) -> dict[int, list[float]]:
+    examples: DataFrame, forests: dict[int, Broadcast], sizes: list[tuple[int, Params]]
+) -> list[list[float]]:
     """The training and validation error of each (fold, settings) part of a forest, in one pass."""
 
     def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         fold_of_row = batch["fold"].to_numpy()
-        for i, (fold, params) in enumerate(sizes):
+        for i, (fold, settings) in enumerate(sizes):
             if rows := batch.filter(fold_of_row == fold):
-                size = params["n_estimators"], params["max_depth"]
-                predictions = forests[fold].value.predict(as_matrix(rows["encoded"]), *size)
-                squares = (rows["label"].to_numpy() - predictions) ** 2
+                trees, values = Trees(**forests[fold].value), as_matrix(rows["encoded"])
+                predicted = trees.predict(values, settings["n_estimators"], settings["max_depth"])
+                squares = (rows["label"].to_numpy() - predicted) ** 2
                 role = rows["validates"].to_numpy(zero_copy_only=False)
                 yield i, np.array([np.bincount(role, squares, 2), np.bincount(role, None, 2)])
 
-    return aggregate_batches(examples, summarise, finish=lambda _, sums: np.divide(*sums).tolist())
+    sums = aggregate_batches(examples, summarise)
+    return [np.divide(*sums[i]).tolist() for i in range(len(sizes))]

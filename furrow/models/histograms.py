@@ -1,0 +1,129 @@
+"""The arithmetic of the boosting sweep on one block of rows, done for many fits at once."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+import numpy as np
+
+from furrow.settings import SEED
+
+N_BINS = 32
+
+# One tree node: rows go right if their bin of ``feature`` is above ``cut``. A level of the trees is
+# an array of these by model and node.
+SPLIT = np.dtype(
+    [("feature", int), ("cut", np.uint8), ("gain", float), ("mean", float), ("sides", float, 2)]
+)
+
+
+@dataclass(frozen=True)
+class Step:
+    """A finished tree per model. New model ``i`` is ``parent[i]`` plus ``leaf_values[i]``."""
+
+    levels: Sequence[np.ndarray]
+    parent: np.ndarray
+    leaf_values: np.ndarray
+
+
+@dataclass(frozen=True)
+class Team:
+    """Fits that sample the same rows of one fold. Their other settings are arrays by fit.
+
+    Fits that differ only in ``least_gain`` build the same trees until a split falls between their
+    limits, which on large tables seldom happens. Until then they share a number in ``model``, and
+    with it one set of residuals.
+    """
+
+    fold: int
+    row_share: float
+    feature_share: np.ndarray
+    least_rows: np.ndarray
+    least_gain: np.ndarray
+    model: np.ndarray
+
+    def best_splits(self, histograms: np.ndarray, tree_no: int) -> np.ndarray:
+        """The level that lowers each node's squared error most, given its whole histograms."""
+        _, leader = np.unique(self.model, return_index=True)
+        n_left, sum_left = histograms.cumsum(axis=-1)
+        n, whole = n_left[..., -1:], sum_left[..., -1:]
+        n_right, mean = n - n_left, whole / np.maximum(n, 1)
+        gain = (sum_left - n_left * mean) ** 2 * n / np.maximum(n_left * n_right, 1)
+        gain *= np.minimum(n_left, n_right) >= self.least_rows[leader, None, None]
+
+        n_features, _, n_nodes, _ = gain.shape
+        lots = np.random.default_rng([SEED, tree_no, n_nodes]).random((n_features, 1, n_nodes))
+        drawn = lots.argsort(axis=0) < np.ceil(self.feature_share[leader, None] * n_features)
+        offered = gain.max(axis=-1) * drawn
+
+        level = np.empty(offered.shape[1:], SPLIT)
+        level["feature"], level["gain"] = offered.argmax(axis=0), offered.max(axis=0)
+        node = (level["feature"], *np.indices(level.shape))
+        level["cut"], level["mean"] = gain[node].argmax(axis=-1), mean[0, ..., 0]
+        at = (*node, level["cut"])
+        level["sides"][..., 0] = sum_left[at] / np.maximum(n_left[at], 1)
+        level["sides"][..., 1] = (whole[0, ..., 0] - sum_left[at]) / np.maximum(n_right[at], 1)
+        return level
+
+    def conclude(self, levels: Sequence[np.ndarray], rate: float) -> tuple["Team", Step]:
+        """Stop each fit's tree at the splits that gain too little; fits that disagree part ways."""
+        values, growing = levels[0]["mean"][self.model], True
+        for level in levels:
+            gain, sides = level["gain"][self.model], level["sides"][self.model]
+            growing = (growing & (gain > 0) & (gain >= self.least_gain[:, None])).repeat(2, axis=1)
+            values = np.where(growing, sides.reshape(growing.shape), values.repeat(2, axis=1))
+        shapes = np.column_stack([self.model, growing])
+        _, leader, model = np.unique(shapes, axis=0, return_index=True, return_inverse=True)
+        step = Step(levels, self.model[leader], (rate * values[leader]).astype(np.float32))
+        return replace(self, model=model), step
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some rows of a fold: ``bins`` by feature and row, and ``residuals`` by model and row."""
+
+    bins: np.ndarray
+    hashes: np.ndarray
+    validates: np.ndarray
+    residuals: np.ndarray
+
+    def sample(self, share: float, tree_no: int) -> "Block":
+        """The training rows that a tree sees. Lots come from hashes, so a retry draws the same."""
+        mixer = np.random.default_rng([SEED, tree_no]).integers(2**64, dtype=np.uint64) | 1
+        lots = (self.hashes * mixer >> np.uint64(11)) / 2**53
+        rows = np.flatnonzero((lots < share) & ~self.validates)
+        return Block(*(part.take(rows, axis=-1) for part in vars(self).values()))
+
+    def route(self, levels: Sequence[np.ndarray]) -> np.ndarray:
+        """The node below the levels that each row reaches, numbered across all the models."""
+        roots = np.indices(self.residuals.shape)[0]
+        return reduce(self.descend, levels, roots)
+
+    def descend(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Move every row from its node of a level to the left or right child."""
+        n_rows = len(self.hashes)
+        tested = self.bins.take((level["feature"] * n_rows).take(nodes) + np.arange(n_rows))
+        return 2 * nodes + (tested > level["cut"].take(nodes))
+
+    def histograms(self, nodes: np.ndarray, depth: int) -> np.ndarray:
+        """Row counts and residual sums by feature, model, node and bin. They add across blocks."""
+        n_models = len(self.residuals)
+        first_cells, residuals = nodes * N_BINS, self.residuals.astype(float).ravel()
+        sums = np.empty((2, len(self.bins), (n_models << depth) * N_BINS))
+        for feature, bins in enumerate(self.bins):
+            cells = (first_cells + bins).ravel()
+            sums[0, feature] = np.bincount(cells, None, sums.shape[2])
+            sums[1, feature] = np.bincount(cells, residuals, sums.shape[2])
+        return sums.reshape(2, len(self.bins), n_models, -1, N_BINS)
+
+    def after(self, step: Step) -> "Block":
+        """The block with a step's trees taken out of its residuals."""
+        leaves = self.route(step.levels)[step.parent] & (step.leaf_values.shape[1] - 1)
+        predicted = np.take_along_axis(step.leaf_values, leaves, axis=1)
+        return replace(self, residuals=self.residuals[step.parent] - predicted)
+
+    def squared_errors(self, team: Team) -> np.ndarray:
+        """The summed squared residuals and their counts, by fit, for training and validation."""
+        roles = np.column_stack([~self.validates, self.validates]).astype(float)
+        squares = (self.residuals.astype(float) ** 2 @ roles)[team.model]
+        return np.stack(np.broadcast_arrays(squares, roles.sum(axis=0)))

@@ -1,14 +1,12 @@
-"""What searches and backtests need of a model family, and how MLlib regressors provide it."""
+"""What searches and backtests need of a model family."""
 
+import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +15,7 @@ from furrow.functions.sql import quoted
 from furrow.models.encoding import encoded
 from furrow.models.selection import Fold, stack_folds
 from furrow.sources.outputs import Outputs
-
-# Every fit is a series of distributed jobs. Running a few at once fills the gaps between them.
-CONCURRENT_FITS = 6
+from furrow.sources.scratch import materialize
 
 Params = Mapping[str, Any]
 Space = Mapping[str, Sequence]
@@ -54,9 +50,15 @@ class Learner(ABC):
     algo: str
     default_params: Params
 
+    def settings(self, params: Params | None) -> dict[str, Any]:
+        """The default settings, overridden by the given ones."""
+        if unknown := sorted(set(params or {}) - set(self.default_params)):
+            raise ValueError(f"{self.algo} has no setting named {', '.join(unknown)}")
+        return {**self.default_params, **(params or {})}
+
     @abstractmethod
-    def fit(self, fold: Fold, params: Params) -> Any:
-        """Learn a regressor from the fold's training rows."""
+    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Any:
+        """Learn a regressor from the fold's training rows. ``peers`` fits share the cluster."""
 
     @abstractmethod
     def predict(self, regressor: Any, rows: DataFrame) -> DataFrame:
@@ -77,57 +79,21 @@ class Learner(ABC):
         mse = dict(by_role.collect())
         return mse[False], mse.get(True)
 
-    def score(self, fit: Fit, fold: Fold) -> Score:
-        """Fit one regressor and measure it."""
-        start = time.perf_counter()
-        regressor = self.fit(fold, fit.params)
-        fitted = time.perf_counter()
-        errors = self.errors(regressor, fold)
-        return Score(fit, *errors, fitted - start, time.perf_counter() - fitted)
-
+    @abstractmethod
     def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
         """A function that scores fits drawn from ``space``, yielding batches as they finish.
 
-        Families whose fits can share work override this, and keep that work in ``work``.
+        What the fits have in common may be kept in ``work`` for a restart.
         """
 
-        def score_each(fits: Sequence[Fit]) -> Iterator[list[Score]]:
-            return concurrently(work.spark, lambda fit: [self.score(fit, folds[fit.fold])], fits)
 
-        return score_each
+def with_vector(rows: DataFrame, values: str = "encoded") -> DataFrame:
+    """Add an SQL array of feature values as MLlib's ``features`` vector."""
+    return rows.withColumn("features", array_to_vector(F.expr(values)))
 
 
-class MllibLearner(Learner):
-    """A learner backed by an MLlib regressor. Subclasses only map the settings onto it."""
-
-    model_class: type[Model]
-
-    @abstractmethod
-    def estimator(self, fold: Fold, **params: Any) -> Estimator:
-        """The unfitted regressor, reading MLlib's default columns."""
-
-    def fit(self, fold: Fold, params: Params) -> Model:
-        examples = fold.training_rows().select(
-            array_to_vector(F.expr(encoded(fold.features))).alias("features"),
-            F.expr(f"{quoted(fold.design.label)} AS label"),
-        )
-        estimator = self.estimator(fold, **{**self.default_params, **params})
-        return estimator.fit(examples).setPredictionCol("y_pred")
-
-    def predict(self, regressor: Model, rows: DataFrame) -> DataFrame:
-        vectors = rows.withColumn("features", array_to_vector(F.col("encoded")))
-        return regressor.transform(vectors).drop("features")
-
-    def save(self, regressor: Model, spark: SparkSession, path: str) -> None:
-        regressor.write().overwrite().save(path)
-
-    def load(self, spark: SparkSession, path: str) -> Model:
-        return self.model_class.load(path).setPredictionCol("y_pred")
-
-
-def concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Iterable) -> Iterator:
-    """Submit a Spark job per item from a few threads, yielding the results in order."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        # Wrapped per item: each thread needs its own copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        yield from (future.result() for future in futures)
+def training_vectors(fold: Fold, least_rows_per_task: int) -> DataFrame:
+    """The fold's training rows as MLlib reads them, with partitions that are too small joined."""
+    vectors = with_vector(fold.training_rows(), encoded(fold.features))
+    examples = vectors.selectExpr("features", f"{quoted(fold.design.label)} AS label")
+    return materialize(examples.coalesce(math.ceil(fold.training.n / least_rows_per_task)))

@@ -1,5 +1,6 @@
 """Linear regressors. A fold already holds their moments, so a fit reads no rows."""
 
+import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,7 +22,7 @@ class LinearLearner(Learner):
     """A learner whose regressor is a :class:`Line`."""
 
     def predict(self, regressor: Line, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("y_pred", F.expr(line_sql(regressor, "encoded")))
+        return rows.withColumn("y_pred", F.expr(_line_on_array(regressor, "encoded")))
 
     def save(self, regressor: Line, spark: SparkSession, path: str) -> None:
         content = {"intercept": regressor.intercept, "weights": regressor.weights.tolist()}
@@ -35,8 +36,15 @@ class LinearLearner(Learner):
         return regressor.mse(fold.training), fold.validation and regressor.mse(fold.validation)
 
     def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
+        def score(fit: Fit) -> Score:
+            start = time.perf_counter()
+            line = self.fit(folds[fit.fold], fit.params)
+            fitted = time.perf_counter()
+            errors = self.errors(line, folds[fit.fold])
+            return Score(fit, *errors, fitted - start, time.perf_counter() - fitted)
+
         def score_at_once(fits: Sequence[Fit]) -> Iterator[list[Score]]:
-            yield [self.score(fit, folds[fit.fold]) for fit in fits]
+            yield [score(fit) for fit in fits]
 
         return score_at_once
 
@@ -47,8 +55,8 @@ class LeastSquares(LinearLearner):
     algo = "linear"
     default_params = {"fit_intercept": True}
 
-    def fit(self, fold: Fold, params: Params) -> Line:
-        return least_squares(fold.training, **{**self.default_params, **params})
+    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Line:
+        return least_squares(fold.training, **self.settings(params))
 
 
 class Lasso(LinearLearner):
@@ -57,8 +65,8 @@ class Lasso(LinearLearner):
     algo = "lasso"
     default_params = {"alpha": 0.1}
 
-    def fit(self, fold: Fold, params: Params) -> Line:
-        return lasso(fold.training, **{**self.default_params, **params})
+    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Line:
+        return lasso(fold.training, **self.settings(params))
 
 
 def fit_with_all_indicators(rows: DataFrame, design: Design, keep: Sequence[str]) -> DataFrame:
@@ -86,5 +94,9 @@ def fit_with_all_indicators(rows: DataFrame, design: Design, keep: Sequence[str]
     scales = np.append(np.where(moments.deviation > 0, moments.deviation, 1.0)[:-1], 1.0)
     weights = least_squares(moments.rescaled(range(len(columns)), 0.0, scales)).weights
     # With a last weight of -1 on the label, the line gives the fitted value minus the true one.
-    shortfall = line_sql(Line(0.0, np.append(weights, -1.0) / scales), "centred")
+    shortfall = _line_on_array(Line(0.0, np.append(weights, -1.0) / scales), "centred")
     return centred.selectExpr(*keep, "y_true", f"y_true + {shortfall} AS y_pred")
+
+
+def _line_on_array(line: Line, column: str) -> str:
+    return line_sql(line, [f"{column}[{i}]" for i in range(len(line.weights))])

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import array, number, quoted
+from furrow.functions.sql import array, number, quoted, total
 from furrow.models.encoding import Design, Feature, encoded, standard_scores
 from furrow.models.solvers import Line, lasso
 from furrow.operators.folds import Segments, holdout_fold
@@ -83,10 +83,10 @@ def select_on_training(rows: DataFrame, design: Design | None = None) -> Fold:
     return fold
 
 
-def line_sql(line: Line, values: str) -> str:
-    """SQL for a line's prediction from an array of feature values."""
-    products = f"zip_with({values}, {array(map(number, line.weights))}, (x, w) -> x * w)"
-    return f"aggregate({products}, {number(line.intercept)}, (total, term) -> total + term)"
+def line_sql(line: Line, values: Sequence[str]) -> str:
+    """SQL for a line's prediction from the SQL of its features."""
+    terms = (f"{number(w)} * {value}" for w, value in zip(line.weights, values, strict=True))
+    return total([number(line.intercept), *terms])
 
 
 def stack_folds(folds: Sequence[Fold]) -> DataFrame:
@@ -151,7 +151,8 @@ def _levels_worth_a_weight(folds: Sequence[Fold], penalty: float) -> set[str]:
     rows, design = folds[0].rows, folds[0].design
     shares = []
     for fold in folds:
-        residual = f"{quoted(design.label)} - {line_sql(fold.line, encoded(fold.features))}"
+        predicted = line_sql(fold.line, [feature.sql for feature in fold.features])
+        residual = f"{quoted(design.label)} - {predicted}"
         shares.append(f"abs(sum(IF(segment <= {fold.number}, {residual}, 0D))) / {fold.training.n}")
     pulls = rows.groupBy(quoted(design.category)).agg(F.expr(f"array_max({array(shares)}) AS pull"))
     return {level for level, _ in pulls.where(f"pull > {penalty}").dropna().collect()}

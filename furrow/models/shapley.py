@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from furrow.models.forest import Trees
-from furrow.operators.partials import aggregate_batches, as_matrix, share, spread
+from furrow.models.trees import Trees
+from furrow.operators.partials import aggregate_batches, as_matrix
 
 LEAVES_PER_GROUP = 128
 
@@ -82,31 +82,34 @@ def with_shapley_values(rows: DataFrame, trees: Trees, n_features: int) -> DataF
 
     A row's values add up to its prediction minus the mean prediction of all the rows.
     """
-    spark = rows.sparkSession
+    context = rows.sparkSession.sparkContext
     groups = _leaf_groups(trees, n_features)
     if sum(leaves.n_patterns for leaves in groups) > MOST_PATTERNS:
         raise ValueError("The forest is too large to explain; use fewer or shallower trees")
-    shared_groups = share(spark, groups)
+    shared = context.broadcast([vars(leaves) for leaves in groups])
+
+    def numbered_groups() -> Iterator[tuple[int, Leaves]]:
+        return enumerate(Leaves(**arrays) for arrays in shared.value)
 
     def count_patterns(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         columns = as_matrix(batch["encoded"]).T.copy()
-        for group, leaves in enumerate(shared_groups.value):
+        for group, leaves in numbered_groups():
             yield group, np.bincount(leaves.patterns(columns).ravel(), None, leaves.n_patterns)
 
-    counts = share(spark, aggregate_batches(rows.select("encoded"), count_patterns))
+    counts = context.broadcast(aggregate_batches(rows.select("encoded"), count_patterns))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             columns = as_matrix(batch["encoded"]).T.copy()
             values = np.zeros(columns.shape)
-            for group, leaves in enumerate(shared_groups.value):
+            for group, leaves in numbered_groups():
                 values += leaves.contributions(columns, counts.value[group])
             starts = pa.array(np.arange(len(batch) + 1) * n_features, pa.int32())
             arrays = pa.ListArray.from_arrays(starts, values.T.ravel())
             yield batch.append_column("shapley_values", arrays)
 
     schema = StructType([*rows.schema, StructField("shapley_values", ArrayType(DoubleType()))])
-    return spread(rows).mapInArrow(explain, schema)
+    return rows.mapInArrow(explain, schema)
 
 
 def _leaf_groups(trees: Trees, n_features: int) -> list[Leaves]:

@@ -1,5 +1,6 @@
 """A fitted model together with its encoding and selection, as a ``pyspark.ml`` stage."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any
@@ -22,6 +23,13 @@ LEARNERS: dict[str, Learner] = {
 }
 
 
+def learner_for(algo: str) -> Learner:
+    """The learner of an algorithm's name."""
+    if algo not in LEARNERS:
+        raise ValueError(f"Unknown algorithm {algo!r}; choose one of {', '.join(LEARNERS)}")
+    return LEARNERS[algo]
+
+
 class YieldModel(Model):
     """Adds ``y_pred`` to panel rows.
 
@@ -47,7 +55,7 @@ class YieldModel(Model):
     @classmethod
     def on_fold(cls, fold: Fold, learner: Learner, params: Params | None = None) -> "YieldModel":
         """Fit a learner to a fold's training rows and selected features."""
-        settings = {**learner.default_params, **(params or {})}
+        settings = learner.settings(params)
         regressor = learner.fit(fold, settings)
         return cls(learner, settings, fold.design.numeric, fold.features, regressor)
 
@@ -60,21 +68,23 @@ class YieldModel(Model):
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a folder, replacing an earlier one."""
-        self.learner.save(self.regressor, spark, files.join(path, "regressor"))
+        """Store the model as a folder's latest. A stop halfway leaves the earlier one in force."""
         description = {
             "algo": self.learner.algo,
             "settings": self.settings,
             "inputs": self.inputs,
             "features": [asdict(feature) for feature in self.features],
+            "regressor": f"regressor-{uuid.uuid4().hex}",
         }
-        files.write_json(spark, files.join(path, "model.json"), description)
+        self.learner.save(self.regressor, spark, files.join(path, description["regressor"]))
+        versions = files.join(path, "versions")
+        latest, _ = files.latest_version(spark, versions)
+        files.publish_version(spark, versions, latest + 1, description)
 
     @staticmethod
     def describe(spark: SparkSession, path: str) -> dict | None:
         """What :meth:`save` recorded about a model, or None if none is stored there."""
-        location = files.join(path, "model.json")
-        return files.read_json(spark, location) if files.exists(spark, location) else None
+        return files.latest_version(spark, files.join(path, "versions"))[1]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "YieldModel":
@@ -84,7 +94,7 @@ class YieldModel(Model):
             raise FileNotFoundError(f"No model is saved in {path}")
         learner = LEARNERS[saved["algo"]]
         features = [Feature(**fields) for fields in saved["features"]]
-        regressor = learner.load(spark, files.join(path, "regressor"))
+        regressor = learner.load(spark, files.join(path, saved["regressor"]))
         return cls(learner, saved["settings"], saved["inputs"], features, regressor)
 
 
@@ -95,9 +105,7 @@ class YieldRegressor(Estimator):
         self, algo: str, label: str = "yield_value", category: str = "county", **settings: Any
     ) -> None:
         super().__init__()
-        if algo not in LEARNERS:
-            raise ValueError(f"Unknown algorithm {algo!r}; choose one of {', '.join(LEARNERS)}")
-        self.learner = LEARNERS[algo]
+        self.learner = learner_for(algo)
         self.label = label
         self.category = category
         self.settings = settings

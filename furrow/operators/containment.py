@@ -73,7 +73,9 @@ def _rings(regions: DataFrame, region_columns: Sequence[str]) -> DataFrame:
     """One row per ring, with its span from west to east and the cell size that suits it."""
     extent = "greatest(east - west, array_max(ring.y) - array_min(ring.y), 1e-6)"
     return (
-        regions.select(F.struct(*region_columns).alias("region"), "shape")
+        # Of several copies of a shape only the least region can win a point.
+        regions.groupBy("shape")
+        .agg(F.min(F.struct(*region_columns)).alias("region"))
         .selectExpr("region", "posexplode(shape) AS (polygon_no, polygon)")
         .selectExpr("region", "polygon_no", "posexplode(polygon) AS (ring_no, ring)")
         .where("size(ring) >= 4")

@@ -1,46 +1,51 @@
-"""Pearson correlations between the columns of a table. A constant column correlates as null."""
+"""Pearson correlations between the columns of a table, from one pass over its rows.
 
+A constant column correlates as null.
+"""
+
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from furrow.functions.numbers import pearson
-from furrow.functions.sql import quoted
+from furrow.functions.sql import quoted, total
 from furrow.operators.moments import moments_by
 from furrow.sources.tables import small_table
 
+# Rows are summarised per set of columns that they fill, of which k columns have 2 ** k.
+MOST_COLUMNS_WITH_GAPS = 12
+
 
 def correlate_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The whole matrix of null-free columns, one row per cell, from one pass over the rows."""
-    matrix = np.full((len(columns), len(columns)), None)
-    if moments := moments_by(rows, [quoted(column) for column in columns]).get(0):
-        varied = np.flatnonzero(moments.deviation)
-        standard = moments.rescaled(varied, moments.mean[varied], moments.deviation[varied])
-        matrix[np.ix_(varied, varied)] = np.clip(standard.covariance, -1.0, 1.0)
-        matrix[varied, varied] = 1.0
-    cells = [(a, b, matrix[i, j]) for (i, a), (j, b) in product(enumerate(columns), repeat=2)]
+    """The whole matrix of null-free columns, one row per cell."""
+    moments = moments_by(rows, [quoted(column) for column in columns]).get(0)
+    cells = [
+        (a, b, moments.correlation(i, j) if moments else None)
+        for (i, a), (j, b) in product(enumerate(columns), repeat=2)
+    ]
     schema = "column_a STRING, column_b STRING, correlation DOUBLE"
     return small_table(rows.sparkSession, cells, schema)
 
 
 def correlate_pairwise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every two of a few columns with gaps, each pair over the ``n`` rows that have both."""
-    pairs = list(combinations(sorted(columns), 2))
-    values = ", ".join(f"{i}, {quoted(a)}, {quoted(b)}" for i, (a, b) in enumerate(pairs))
-    found = (
-        rows.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(F.expr("count(*) AS n"), pearson("a", "b").alias("correlation"))
-    )
-    names = small_table(
-        rows.sparkSession,
-        [(i, a, b) for i, (a, b) in enumerate(pairs)],
-        "pair INT, column_a STRING, column_b STRING",
-    )
-    return names.join(found, "pair", "left").selectExpr(
-        "column_a", "column_b", "coalesce(n, 0) AS n", "correlation"
-    )
+    """Every two of a few columns with gaps, each pair over the ``n`` rows that have both.
+
+    Rows that lack the same columns are summarised together, and a pair pools the summaries that
+    cover it. So a row is handled once, not once for every pair.
+    """
+    if len(columns) > MOST_COLUMNS_WITH_GAPS:
+        raise ValueError(f"Correlate at most {MOST_COLUMNS_WITH_GAPS} columns with gaps at a time")
+    names = sorted(columns)
+    filled = total([f"IF({quoted(name)} IS NULL, 0, {1 << i})" for i, name in enumerate(names)])
+    by_filled = moments_by(rows, [f"coalesce({quoted(name)}, 0)" for name in names], filled)
+
+    pairs = []
+    for (i, a), (j, b) in combinations(enumerate(names), 2):
+        both = 1 << i | 1 << j
+        parts = [by_filled[mask] for mask in sorted(by_filled) if mask & both == both]
+        pooled = reduce(operator.add, parts) if parts else None
+        pairs.append((a, b, pooled.n, pooled.correlation(i, j)) if pooled else (a, b, 0, None))
+    schema = "column_a STRING, column_b STRING, n BIGINT, correlation DOUBLE"
+    return small_table(rows.sparkSession, pairs, schema)

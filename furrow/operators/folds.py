@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.sql import text, total
 from furrow.operators.ordered import number_rows
 from furrow.settings import N_FOLDS
 from furrow.sources.scratch import materialize
 
+_TIME_ORDER = ("crop_year", "county")
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -34,10 +37,13 @@ class Segments:
         return self.rows.selectExpr("*", folds).selectExpr("* EXCEPT (segment)", role)
 
 
-def row_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
-    """Validate on equal runs of rows in the order of year and county; adds ``row_index``."""
+def numbered_row_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
+    """Validate on equal runs of rows in the order of year and county.
+
+    Only those two columns are sorted and kept, beside the ``row_index`` in that order.
+    """
     _check_fold_count(n_folds)
-    numbered, n_rows = number_rows(rows, ["crop_year", "county"], "row_index")
+    numbered, n_rows = number_rows(rows.select(*_TIME_ORDER), _TIME_ORDER, "row_index")
     if n_rows <= n_folds:
         raise ValueError(f"{n_folds} folds need more than {n_folds} rows, but there are {n_rows}")
     run = n_rows // (n_folds + 1)
@@ -45,6 +51,30 @@ def row_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
     return Segments(numbered.withColumn("segment", F.expr(segment)), n_folds)
 
 
+def row_folds(rows: DataFrame, n_folds: int = N_FOLDS, with_holdout: bool = False) -> Segments:
+    """Cut the training rows of a split table as :func:`numbered_row_folds` does.
+
+    The full rows are never sorted: each is compared with the keys at which the segments begin.
+    ``with_holdout`` adds a last fold that trains on all training rows and validates on the rest.
+    """
+    rows = materialize(rows)
+    training = rows.where("data_split = 'train'")
+    first_keys = (
+        numbered_row_folds(training, n_folds)
+        .rows.where("segment > 0")
+        .groupBy("segment")
+        .agg(F.min(F.struct(*_TIME_ORDER)))
+        .collect()
+    )
+    segment = total(
+        [f"int((crop_year, county) >= ({year}, {text(name)}))" for _, (year, name) in first_keys]
+    )
+    if not with_holdout:
+        return Segments(training.withColumn("segment", F.expr(segment)), n_folds)
+    segment = f"IF(data_split = 'train', {segment}, {n_folds + 1})"
+    return Segments(rows.withColumn("segment", F.expr(segment)), n_folds + 1)
+
+
 def year_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
     """Train on an opening share of the years, then advance one year per fold."""
     _check_fold_count(n_folds)
@@ -76,7 +106,7 @@ def distinct_years(rows: DataFrame) -> list[int]:
 
 
 def _validating_on(rows: DataFrame, years: Sequence[int]) -> Segments:
-    segment = " + ".join(["0", *(f"int(crop_year >= {year})" for year in years)])
+    segment = total(["0", *(f"int(crop_year >= {year})" for year in years)])
     if years:
         rows = rows.where(f"crop_year <= {years[-1]}")
     return Segments(rows.withColumn("segment", F.expr(segment)), len(years), years)

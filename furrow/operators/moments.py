@@ -1,6 +1,6 @@
 """Means and covariances of many columns in one pass: all that a linear model needs of its rows."""
 
-import operator
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,53 +14,61 @@ from furrow.operators.partials import aggregate_batches, as_matrix
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, means, population covariances and extremes of a set of rows."""
+    """The count, means and population covariances of a set of rows."""
 
     n: int
     mean: np.ndarray
     covariance: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> "Moments":
         """The moments of a matrix. A constant column gets its exact mean and no variance."""
-        low, high = values.min(axis=0), values.max(axis=0)
-        mean = np.clip(values.mean(axis=0), low, high)
+        mean = values[0] + (values - values[0]).mean(axis=0)
         centred = values - mean
-        return cls(len(values), mean, centred.T @ centred / len(values), low, high)
+        return cls(len(values), mean, centred.T @ centred / len(values))
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         n = self.n + other.n
         share, step = other.n / n, other.mean - self.mean
         within = (1 - share) * self.covariance + share * other.covariance
-        return Moments(
-            n,
-            self.mean + share * step,
-            within + share * (1 - share) * np.outer(step, step),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-        )
+        between = share * (1 - share) * np.outer(step, step)
+        return Moments(n, self.mean + share * step, within + between)
 
     @property
     def deviation(self) -> np.ndarray:
         return np.sqrt(np.diag(self.covariance))
 
+    def correlation(self, i: int, j: int) -> float | None:
+        """Pearson's coefficient of two columns, or None if either is constant."""
+        spread = math.sqrt(self.covariance[i, i] * self.covariance[j, j])
+        return max(-1.0, min(1.0, float(self.covariance[i, j]) / spread)) if spread else None
+
     def rescaled(self, columns: Sequence[int], offset: np.ndarray, scale: np.ndarray) -> "Moments":
         """The moments of ``(x - offset) / scale`` for some of the columns."""
-        mean, low, high = ((v[columns] - offset) / scale for v in (self.mean, self.low, self.high))
         covariance = self.covariance[np.ix_(columns, columns)] / np.outer(scale, scale)
-        return Moments(self.n, mean, covariance, low, high)
+        return Moments(self.n, (self.mean[columns] - offset) / scale, covariance)
 
 
 def moments_by(rows: DataFrame, expressions: Sequence[str], key: str = "0") -> dict[int, Moments]:
     """The moments of null-free SQL expressions for each of the few values of an integer ``key``."""
 
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
+    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         keys, values = batch["key"].to_numpy(), as_matrix(batch["cells"])
         for value in np.unique(keys):
-            yield value, Moments.of(values[keys == value])
+            yield value, _pack(Moments.of(values[keys == value]))
+
+    def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return _pack(_unpack(a) + _unpack(b))
+
+    cells = rows.selectExpr(f"{key} AS key", f"{array(expressions)} AS cells")
+    totals = aggregate_batches(cells, summarise, merge)
+    return {value: _unpack(packed) for value, packed in totals.items()}
+
+
+def _pack(moments: Moments) -> np.ndarray:
+    return np.vstack([np.full_like(moments.mean, moments.n), moments.mean, moments.covariance])
+
 
-    packed = rows.selectExpr(f"{key} AS key", f"{array(expressions)} AS cells")
-    return aggregate_batches(packed, summarise, operator.add)
+def _unpack(packed: np.ndarray) -> Moments:
+    return Moments(int(packed[0, 0]), packed[1], packed[2:])

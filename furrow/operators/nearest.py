@@ -15,7 +15,6 @@ from furrow.functions.geometry import great_circle_miles, unit_vector, z_order
 from furrow.functions.numbers import all_finite
 from furrow.operators.joins import join_lookup
 from furrow.operators.ordered import number_rows
-from furrow.sources.scratch import materialize
 
 BRANCHING = 32
 
@@ -37,10 +36,8 @@ def nearest_site(
     """
     place = [column for column in places.columns if column not in ("lat", "lon")]
     spots, n_spots = _numbered_spots(sites, site_key, by)
-    frontier = materialize(
-        places.where(all_finite(["lat", "lon"])).withColumns(
-            {"point": unit_vector("lat", "lon"), "run": F.expr("0L")}
-        )
+    frontier = places.where(all_finite(["lat", "lon"])).withColumns(
+        {"point": unit_vector("lat", "lon"), "run": F.expr("0L")}
     )
 
     length = 1

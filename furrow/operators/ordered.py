@@ -71,12 +71,13 @@ def with_running(
 
 
 def with_descending_rank(
-    rows: DataFrame, group_by: Sequence[str], score: str, name: str, tolerance: float = 0.0
+    rows: DataFrame, group_by: Sequence[str], key: str, score: str, name: str, tolerance: float
 ) -> DataFrame:
     """Add 1 plus the number of the group's scores that are greater by more than ``tolerance``.
 
     Every row is laid out twice on the score axis: as a rival at its score, and as itself at its
     score plus the tolerance. A running count of rivals then gives the rank. Null scores get none.
+    The ``key`` of a row within its group lets a crowd of equal scores span several slices.
     """
     score = quoted(score)
     marks = rows.selectExpr(
@@ -84,6 +85,7 @@ def with_descending_rank(
         f"""inline(array(struct(-{score} AS _at, 1 AS _rival),
                          struct(-({score} + {number(tolerance)}) AS _at, 0 AS _rival)))""",
     )
-    counted = with_running(marks, group_by, ["_at", "_rival"], name, "IF(_at IS NULL, 0, _rival)")
+    rivals = "IF(_at IS NULL, 0, _rival)"
+    counted = with_running(marks, group_by, ["_at", "_rival", key], name, rivals)
     rank = F.expr(f"IF({score} IS NULL, NULL, int({quoted(name)} + 1))")
     return counted.where("_rival = 0").withColumn(name, rank).drop("_at", "_rival")

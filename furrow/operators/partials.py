@@ -1,26 +1,31 @@
 """Aggregation of NumPy summaries, for sums that are too wide to be Spark SQL columns.
 
-Each task reduces its Arrow batches to one summary per key. Summaries are then merged in rounds of
-bounded fan-in, so no task receives one from every partition, and only the finished summary of each
+Each task reduces its Arrow batches to one array per key. The arrays are then merged in steps of
+bounded fan-in, so no task receives one from every partition, and only the finished array of each
 key is collected.
 """
 
+import io
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.parallelism import n_partitions
+
 FAN_IN = 32
 
 _PARTIALS = "key BIGINT, source BIGINT, summary BINARY"
 
+Summarise = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Finish = Callable[[int, np.ndarray], np.ndarray]
+
 
 def as_matrix(column: pa.Array) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix with a row for each."""
@@ -28,69 +33,61 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), len(values) // len(column))
 
 
+def to_binary(values: np.ndarray) -> bytes:
+    """An array, with its type and shape, as the value of a binary column."""
+    buffer = io.BytesIO()
+    np.save(buffer, values, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def from_binary(content: bytes) -> np.ndarray:
+    """The inverse of :func:`to_binary`."""
+    return np.load(io.BytesIO(content))
+
+
 def aggregate_batches(
     rows: DataFrame,
-    summarise: Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]],
-    merge: Callable[[Any, Any], Any] = np.add,
-    finish: Callable[[int, Any], Any] | None = None,
+    summarise: Summarise,
+    merge: Merge = np.add,
+    finish: Finish | None = None,
     sources: int | None = None,
-) -> dict[int, Any]:
+) -> dict[int, np.ndarray]:
     """Merge what ``summarise`` yields for each batch, per key, and ``finish`` it on the executors.
 
-    The number of keys and the size of a summary must not grow with the rows. ``sources`` bounds the
-    number of partitions that yield the same key; by default they all may.
+    The number of keys and the size of a summary must not grow with the rows. ``sources`` is the
+    number of partitions expected to yield the same key; by default they all are.
     """
-    sources = sources or rows.rdd.getNumPartitions()
-
-    def pack(key: int, source: int, summary: Any, last: bool) -> pa.RecordBatch:
-        payload = cloudpickle.dumps(finish(key, summary) if last and finish else summary)
-        return pa.record_batch({"key": [int(key)], "source": [source], "summary": [payload]})
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, Any] = {}
+        totals: dict[int, np.ndarray] = {}
         for batch in filter(len, batches):
             for key, summary in summarise(batch):
                 totals[key] = merge(totals[key], summary) if key in totals else summary
         for key, total in totals.items():
-            yield pack(key, TaskContext.get().partitionId(), total, sources <= 1)
-
-    def across_tasks(last: bool) -> Callable[[pa.Table], pa.Table]:
-        def merge_group(group: pa.Table) -> pa.Table:
-            # A fixed order keeps floating-point sums the same from run to run.
-            parts = group.sort_by("source")["summary"]
-            total = reduce(merge, (pickle.loads(part.as_buffer()) for part in parts))
-            merged = pack(group["key"][0].as_py(), group["target"][0].as_py(), total, last)
-            return pa.Table.from_batches([merged])
-
-        return merge_group
+            yield _partial(key, TaskContext.get().partitionId(), total)
 
     partials = rows.mapInArrow(within_task, _PARTIALS)
-    targets = sources
-    while targets > 1:
-        targets = math.ceil(targets / FAN_IN)
-        groups = partials.withColumn("target", F.expr(f"source % {targets}"))
-        partials = groups.groupBy("key", "target").applyInArrow(
-            across_tasks(targets == 1), _PARTIALS
-        )
-    return {row.key: pickle.loads(row.summary) for row in partials.collect()}
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of few but costly rows. Rows in many partitions stay in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model, whose settings bound its size, together with the code of its classes."""
-    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))
-
-
-class _WithCode:
-    """Broadcasts use the plain pickle. This passes through it and unpacks as the original value."""
-
-    def __init__(self, payload: bytes) -> None:
-        self._payload = payload
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (self._payload,)
+    sources = sources or n_partitions(rows)
+    while sources > FAN_IN:
+        sources = math.ceil(sources / FAN_IN)
+        partials = _merge_down_to(sources, partials, merge)
+    finished = _merge_down_to(1, partials, merge, finish)
+    return {row.key: from_binary(row.summary) for row in finished.collect()}
+
+
+def _merge_down_to(
+    n_targets: int, partials: DataFrame, merge: Merge, finish: Finish | None = None
+) -> DataFrame:
+    def merge_group(group: pa.Table) -> pa.Table:
+        key, target = group["key"][0].as_py(), group["target"][0].as_py()
+        # A fixed order keeps floating-point sums the same from run to run.
+        parts = group.sort_by("source")["summary"]
+        total = reduce(merge, (from_binary(part.as_py()) for part in parts))
+        return pa.table(_partial(key, target, finish(key, total) if finish else total))
+
+    groups = partials.withColumn("target", F.expr(f"source % {n_targets}")).groupBy("key", "target")
+    return groups.applyInArrow(merge_group, _PARTIALS)
+
+
+def _partial(key: int, source: int, summary: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": [int(key)], "source": [source], "summary": [to_binary(summary)]})

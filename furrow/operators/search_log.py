@@ -57,7 +57,7 @@ def results_table(fits: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
         *(f"{statistic}_{f}" for f in _FIGURES for statistic in ("mean", "std")),
     )
     return with_descending_rank(
-        table, ["experiment"], "mean_test_score", "rank_test_score", SCORE_TOLERANCE
+        table, ["experiment"], "candidate", "mean_test_score", "rank_test_score", SCORE_TOLERANCE
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.sql import array, text, text_array
 from furrow.operators.joins import fits_broadcast, join_lookup
 from furrow.operators.observations import season_reports
+from furrow.operators.parallelism import spread
 from furrow.operators.rollups import roll_up
 from furrow.settings import MEASURES, SETTLED_PERIOD, STATISTICS, Period
 from furrow.sources.scratch import materialize
@@ -20,23 +21,35 @@ LEVELS = {"week": "iso_week", "month": "month_label"}
 COUNTY_YEAR_COLUMNS = ("fips", "county", "crop_year", "lat", "lon", "elev", "yield_value")
 
 
+@dataclass(frozen=True)
+class Seasons:
+    """One materialized row per station (``stid``) and crop year.
+
+    Its array ``periods`` has an element for each week or month with a report, sorted by ``label``.
+    An element holds the ``figures`` named in ``series`` and, per measure, the number of readings
+    ``missing``. A season has at most 53 elements, however often its station reports.
+    """
+
+    rows: DataFrame
+    series: list[str]
+
+
 @dataclass(frozen=True)
 class SeasonFeature:
     """A feature, and the number of station-seasons that have no value for it."""
 
-    measure: str
-    statistic: str
+    series: str
     period: str
     n_lacking: int
 
     @property
     def name(self) -> str:
-        return f"{self.measure}_{self.statistic}_{self.period}"
+        return f"{self.series}_{self.period}"
 
 
 @dataclass(frozen=True)
 class Census:
-    """Which features a roll-up offers, and how many readings behind it were not numbers."""
+    """Which features the seasons offer, and how many readings behind them were not numbers."""
 
     n_seasons: int
     features: list[SeasonFeature]
@@ -50,93 +63,116 @@ class Census:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """County-years whose features travel as one array, since hundreds of columns plan slowly."""
+    """County-years whose features travel as one array, since hundreds of columns plan slowly.
+
+    ``slots`` gives each feature's place in the array ``figures``.
+    """
 
     rows: DataFrame
-    names: list[str]
+    slots: dict[str, int]
 
     def wide(self) -> DataFrame:
         """One row per county and year, with a column per feature."""
-        columns = [f"features[{slot}] AS {name}" for slot, name in enumerate(self.names)]
-        return self.rows.selectExpr(*COUNTY_YEAR_COLUMNS, *columns)
+        columns = ", ".join(f"figures[{slot}] AS {name}" for name, slot in self.slots.items())
+        features = self.rows.selectExpr("*", f"struct({columns}) AS features")
+        return features.select(*COUNTY_YEAR_COLUMNS, "features.*")
 
     def long(self) -> DataFrame:
         """One row per county, year and ``feature``."""
-        values = self.rows.selectExpr("*", "posexplode(features) AS (slot, feature_value)")
-        feature = f"{text_array(self.names)}[slot] AS feature"
-        return values.selectExpr(*COUNTY_YEAR_COLUMNS, feature, "feature_value")
+        names = {slot: text(name) for name, slot in self.slots.items()}
+        by_slot = [names.get(slot, "NULL") for slot in range(max(names, default=0) + 1)]
+        return (
+            self.rows.selectExpr("*", "posexplode(figures) AS (slot, feature_value)")
+            .withColumn("feature", F.expr(f"get({array(by_slot, 'STRING')}, slot)"))
+            .where("feature IS NOT NULL")
+            .select(*COUNTY_YEAR_COLUMNS, "feature", "feature_value")
+        )
 
 
-def station_periods(
-    raw: DataFrame, chosen: DataFrame, level: str, period: Period = SETTLED_PERIOD
-) -> DataFrame:
-    """Roll up the chosen stations' reports per station, crop year and ``period``.
+def station_seasons(
+    raw: DataFrame,
+    chosen: DataFrame,
+    level: str,
+    statistics: Sequence[str] = STATISTICS,
+    period: Period = SETTLED_PERIOD,
+) -> Seasons:
+    """Summarise the chosen stations' reports by week or month, and gather each season in a row.
 
     Counties are joined only later, so a station that serves many is still summarised once.
     """
     if level not in LEVELS:
         raise ValueError(f"Unknown level {level!r}; choose one of {', '.join(LEVELS)}")
+    if not statistics or not set(statistics) <= set(STATISTICS):
+        raise ValueError(f"Choose statistics among {', '.join(STATISTICS)}, not {statistics}")
 
     def summarise(rows: DataFrame) -> DataFrame:
-        rollup = roll_up(season_reports(rows, period), ["station", "crop_year", LEVELS[level]])
-        return rollup.withColumn("period", F.expr(f"string({LEVELS[level]})")).drop(LEVELS[level])
+        return roll_up(season_reports(rows, period), ["station", "crop_year", LEVELS[level]])
 
     wanted = chosen.selectExpr("stid AS station")
     if fits_broadcast(wanted):
-        return summarise(raw.join(F.broadcast(wanted), "station", "left_semi"))
-    # Rolling up every station first is cheaper than shuffling raw reports, and evens out hot ones.
-    return summarise(raw).join(wanted.distinct(), "station", "left_semi")
+        rollup = summarise(raw.join(F.broadcast(wanted), "station", "left_semi"))
+    else:
+        # Rolling up every station first is cheaper than shuffling reports, and evens out hot ones.
+        rollup = summarise(raw).join(wanted.distinct(), "station", "left_semi")
+
+    series = [f"{m}_{s}" for m, s in product(MEASURES, dict.fromkeys(statistics))]
+    element = f"""struct(string({LEVELS[level]}) AS label, {array(series)} AS figures,
+                         {array((f"n_rows - {m}_n" for m in MEASURES), "BIGINT")} AS missing)"""
+    seasons = rollup.groupBy(F.expr("station AS stid"), "crop_year").agg(
+        F.expr(f"sort_array(collect_list({element})) AS periods")
+    )
+    return Seasons(materialize(seasons), series)
 
 
-def take_census(periods: DataFrame, statistics: Sequence[str] = STATISTICS) -> Census:
+def take_census(seasons: Seasons) -> Census:
     """Count, for each feature, the station-seasons that lack it."""
-    if not statistics or not set(statistics) <= set(STATISTICS):
-        raise ValueError(f"Choose statistics among {', '.join(STATISTICS)}, not {statistics}")
-    series = list(product(MEASURES, dict.fromkeys(statistics)))
-    seasons = periods.select("station", "crop_year").distinct().select(F.count("*")).scalar()
-    # One row per week or month of the year.
+    present = array((f"count(p.figures[{i}])" for i in range(len(seasons.series))), "BIGINT")
+    missing = array((f"sum(p.missing[{i}])" for i in range(len(MEASURES))), "BIGINT")
+    # One row per week or month of the year. A season is counted with its first element.
     tallies = (
-        periods.groupBy("period")
+        seasons.rows.selectExpr("posexplode(periods) AS (position, p)")
+        .groupBy("p.label")
         .agg(
-            *(F.expr(f"count({m}_{s}) AS {m}_{s}") for m, s in series),
-            *(F.expr(f"sum(n_rows - {m}_n) AS {m}_missing") for m in MEASURES),
+            F.expr("count_if(position = 0) AS seasons"),
+            F.expr(f"{present} AS present"),
+            F.expr(f"{missing} AS missing"),
         )
-        .withColumn("n_seasons", seasons)
         .collect()
     )
-    tallies.sort(key=lambda tally: (len(tally.period), tally.period))
+    tallies.sort(key=lambda tally: (len(tally.label), tally.label))
+    n_seasons = sum(tally.seasons for tally in tallies)
     return Census(
-        n_seasons=tallies[0].n_seasons if tallies else 0,
+        n_seasons,
         features=[
-            SeasonFeature(m, s, tally.period, tally.n_seasons - tally[f"{m}_{s}"])
-            for (m, s), tally in product(series, tallies)
+            SeasonFeature(name, tally.label, n_seasons - tally.present[i])
+            for (i, name), tally in product(enumerate(seasons.series), tallies)
         ],
-        missing_readings={m: sum(tally[f"{m}_missing"] for tally in tallies) for m in MEASURES},
+        missing_readings={m: sum(t.missing[i] for t in tallies) for i, m in enumerate(MEASURES)},
     )
 
 
 def county_features(
-    periods: DataFrame, census: Census, chosen: DataFrame, yields: DataFrame
+    seasons: Seasons, census: Census, chosen: DataFrame, yields: DataFrame
 ) -> FeatureTable:
     """Give every county-year that has a yield the complete features of its station's season."""
-    features = census.complete
-    series = [f"{m}_{s}" for m, s in product(MEASURES, STATISTICS)]
-    labels = text_array(feature.period for feature in features)
-    slots = array((str(series.index(f"{f.measure}_{f.statistic}")) for f in features), "INT")
-    # A season has at most 53 periods to gather.
-    gathered = F.expr(f"map_from_entries(collect_list(struct(period, {array(series)})))")
-    seasons = (
-        periods.groupBy("station", "crop_year")
-        .agg(gathered.alias("by_period"))
-        .selectExpr("station AS stid", "crop_year", "explode(array(by_period)) AS by_period")
-        .selectExpr(
-            "stid",
-            "crop_year",
-            f"zip_with({labels}, {slots}, (label, slot) -> by_period[label][slot]) AS features",
-        )
+    # Every season has these periods, so laid end to end their figures have fixed places.
+    labels, width = sorted({feature.period for feature in census.complete}), len(seasons.series)
+    slots = {
+        feature.name: labels.index(feature.period) * width + seasons.series.index(feature.series)
+        for feature in census.complete
+    }
+    shared_periods = f"filter(periods, p -> array_contains({text_array(labels)}, p.label))"
+    figures = seasons.rows.selectExpr(
+        "stid", "crop_year", f"flatten({shared_periods}.figures) AS figures"
+    )
+
+    # The join widens these rows a hundredfold, so they are dealt out while they are narrow.
+    labelled = chosen.join(yields, "fips").select("stid", *COUNTY_YEAR_COLUMNS)
+    rows = join_lookup(
+        spread(materialize(labelled)),
+        figures,
+        ["stid", "crop_year"],
+        at_most=census.n_seasons,
+        extra_bytes=8 * width * len(labels),
     )
-    labelled = chosen.join(yields.select("fips", "crop_year", "yield_value"), "fips")
-    size = {"at_most": census.n_seasons, "extra_bytes": 8 * len(features)}
-    rows = join_lookup(labelled, seasons, ["stid", "crop_year"], **size)
-    rows = materialize(rows.select(*COUNTY_YEAR_COLUMNS, "features"))
-    return FeatureTable(rows, [feature.name for feature in features])
+    return FeatureTable(rows.select(*COUNTY_YEAR_COLUMNS, "figures"), slots)

@@ -10,14 +10,13 @@ from furrow.operators.season_features import (
     Census,
     FeatureTable,
     county_features,
-    station_periods,
+    station_seasons,
     take_census,
 )
 from furrow.plans.stations import chosen_stations
 from furrow.plans.yields import surveyed_yields
 from furrow.settings import SETTLED_PERIOD, STATISTICS, Period
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
 from furrow.sources.tables import read_table, small_table
 
 __all__ = [
@@ -41,9 +40,9 @@ def build_features(
 ) -> tuple[FeatureTable, Census]:
     """The feature table of the counties in ``chosen``, and the census that picked its features."""
     raw = read_table(spark, data_dir, "daily_obs")
-    periods = materialize(station_periods(raw, chosen, level, period))
-    census = take_census(periods, statistics)
-    return county_features(periods, census, chosen, surveyed_yields(spark, data_dir)), census
+    seasons = station_seasons(raw, chosen, level, statistics, period)
+    census = take_census(seasons)
+    return county_features(seasons, census, chosen, surveyed_yields(spark, data_dir)), census
 
 
 def season_features(
@@ -67,7 +66,7 @@ def season_features(
     outputs.report(
         f"season_features_{level}",
         counties=table.rows.select("fips").distinct().count(),
-        features=len(table.names),
+        features=len(table.slots),
         readings_not_numbers=census.missing_readings,
     )
     return table.long()
@@ -100,8 +99,8 @@ def feature_completeness(
 ) -> DataFrame:
     """Show which features survive the no-gaps rule, and how many station-seasons lack the rest."""
     raw = read_table(spark, data_dir, "daily_obs")
-    periods = station_periods(raw, chosen_stations(spark, data_dir), level, period)
-    census = take_census(materialize(periods))
+    chosen = chosen_stations(spark, data_dir)
+    census = take_census(station_seasons(raw, chosen, level, STATISTICS, period))
     return small_table(
         spark,
         [(f.name, census.n_seasons, f.n_lacking, f.n_lacking == 0) for f in census.features],

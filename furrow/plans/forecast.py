@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.models.selection import select_on_training
-from furrow.models.yield_model import LEARNERS, YieldModel
+from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import prepare, with_split
 from furrow.operators.residuals import split_errors
 from furrow.plans.features import build_features
@@ -52,7 +52,7 @@ def raw_to_forecast(
     examples = outputs.table_stage("examples", lambda: _training_set(features, test_years))
 
     def train(path: str) -> None:
-        YieldModel.on_fold(select_on_training(examples), LEARNERS[algo]).save(spark, path)
+        YieldModel.on_fold(select_on_training(examples), learner_for(algo)).save(spark, path)
 
     model = YieldModel.load(spark, outputs.stage("model", train))
 

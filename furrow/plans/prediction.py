@@ -10,10 +10,11 @@ from furrow.functions.numbers import all_finite
 from furrow.models.classifier import SelectiveClassifier
 from furrow.models.encoding import Design
 from furrow.models.experiments import Experiment
-from furrow.models.learner import Params, concurrently
+from furrow.models.learner import Params
 from furrow.models.linear import fit_with_all_indicators
-from furrow.models.yield_model import LEARNERS, YieldModel
+from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import PANEL_KEY, numeric_columns, only_split, with_split
+from furrow.operators.parallelism import concurrently
 from furrow.operators.residuals import split_errors
 from furrow.plans.selection import panel_selection
 from furrow.plans.training_set import split_rows
@@ -64,7 +65,7 @@ def batch_predict_saved_model(
     """
     fold = panel_selection(spark, data_dir)
     store = Experiment(Outputs(spark, out_dir, data_dir), experiment)
-    store.save_model(YieldModel.on_fold(fold, LEARNERS["linear"]))
+    store.save_model(YieldModel.on_fold(fold, learner_for("linear")))
     scored = store.load_model().transform(fold.rows)
     return store.folder.table("predictions", scored.selectExpr(*_LABELLED, "y_pred"))
 
@@ -92,7 +93,7 @@ def _fit_and_predict(
     spark: SparkSession, data_dir: str, algo: str, params: Params | None
 ) -> DataFrame:
     fold = panel_selection(spark, data_dir)
-    model = YieldModel.on_fold(fold, LEARNERS[algo], params)
+    model = YieldModel.on_fold(fold, learner_for(algo), params)
     return model.transform(fold.rows).selectExpr(*_LABELLED, "y_pred")
 
 
@@ -115,11 +116,11 @@ def voting_ensemble(
         saved = experiment.describe_model()
         if saved is None:
             # This one is fitted to the very same rows, so there is nothing left to refit.
-            experiment.save_model(YieldModel.on_fold(fold, LEARNERS[algo]))
+            experiment.save_model(YieldModel.on_fold(fold, learner_for(algo)))
             return experiment.load_model()
         if saved["algo"] != algo:
             raise ValueError(f"Experiment {members[algo]} holds {saved['algo']}, not {algo}")
-        return YieldModel.on_fold(fold, LEARNERS[algo], saved["settings"])
+        return YieldModel.on_fold(fold, learner_for(algo), saved["settings"])
 
     rows = fold.rows
     for model in concurrently(spark, refit, members):

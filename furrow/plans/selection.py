@@ -8,7 +8,7 @@ from furrow.functions.sql import quoted
 from furrow.models.selection import Fold, select_by_fold, select_on_training
 from furrow.operators.folds import row_folds
 from furrow.operators.panel import PANEL_KEY
-from furrow.plans.training_set import split_rows, training_rows
+from furrow.plans.training_set import split_rows
 from furrow.settings import N_FOLDS
 from furrow.sources.outputs import Outputs
 from furrow.sources.tables import small_table
@@ -55,7 +55,7 @@ def select_source_columns(
 
 def selection_by_fold(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Show how stable the selection is over time, by repeating it in each expanding fold."""
-    folds = select_by_fold(row_folds(training_rows(spark, data_dir), n_folds))
+    folds = select_by_fold(row_folds(split_rows(spark, data_dir), n_folds))
     picks = [(fold.number, *pick) for fold in folds for pick in fold.coefficients()]
     times_picked = Counter(name for _, name, _ in picks)
     return small_table(

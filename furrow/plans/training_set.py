@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.models.encoding import Design, Encoding
-from furrow.operators.folds import row_folds, year_folds
+from furrow.operators.folds import numbered_row_folds, year_folds
 from furrow.operators.panel import PANEL_KEY, only_split, prepare, with_split
 from furrow.settings import N_FOLDS, TEST_YEARS, VALIDATION_YEARS
 from furrow.sources import files
@@ -81,7 +81,7 @@ def train_val_test_split(
 
 def expanding_row_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """List the rows of the expanding folds that all searches use, numbered in time order."""
-    folds = row_folds(training_rows(spark, data_dir).select(*PANEL_KEY), n_folds)
+    folds = numbered_row_folds(training_rows(spark, data_dir), n_folds)
     return folds.memberships().select("fold", *PANEL_KEY, "row_index", "fold_role")
 
 

@@ -67,23 +67,25 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"{path} was committed by another run")
 
 
-class OwnFolders:
-    """Hands out new folders below a parent, and removes none but those."""
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, Any]:
+    """The number and content of the last version published in a folder, or 0 and None."""
+    names = list_names(spark, folder)
+    if not names:
+        return 0, None
+    return int(names[-1].removesuffix(".json")), read_json(spark, join(folder, names[-1]))
+
+
+def publish_version(spark: SparkSession, folder: str, number: int, content: Any) -> None:
+    """Make ``content`` the given version, unless another run has taken that number."""
+    publish_json(spark, join(folder, f"{number:012d}.json"), content)
+
+
+class OwnFolder:
+    """A new folder below a parent. Nobody else knows its name, so it is safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self._spark = spark
-        self._parent = parent
-        self._made: list[str] = []
-
-    def new(self) -> str:
-        """The path of a folder that nobody else knows."""
-        self._made.append(join(self._parent, uuid.uuid4().hex))
-        return self._made[-1]
-
-    def remove(self, keep: str | None = None) -> None:
-        """Remove the folders handed out so far, except one."""
-        for path in self._made:
-            if path != keep:
-                system, location = _resolve(self._spark, path)
-                system.delete(location, True)
-        self._made = [path for path in self._made if path == keep]
+        self.path = join(parent, f"furrow-{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

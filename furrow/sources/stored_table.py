@@ -31,14 +31,13 @@ class StoredTable:
         self._spark = spark
         self._root = root
         self._partition = F.expr(f"coalesce(bigint({partition_by}), 0)")
-        self._manifest = {"version": 0, "position": None, "schema": None, "partitions": {}}
-        if versions := files.list_names(spark, files.join(root, "manifests")):
-            self._manifest = files.read_json(spark, files.join(root, "manifests", versions[-1]))
+        self._version, manifest = files.latest_version(spark, files.join(root, "manifests"))
+        self._manifest = manifest or {"position": None, "schema": None, "partitions": {}}
 
     @property
     def exists(self) -> bool:
         """Whether any batch, even an empty one, has been committed."""
-        return self._manifest["version"] > 0
+        return self._version > 0
 
     @property
     def position(self) -> Any:
@@ -110,11 +109,10 @@ class StoredTable:
 
     def _commit(self, changed: Partitions, schema: StructType, position: Any) -> None:
         manifest = {
-            "version": self._manifest["version"] + 1,
             "position": position,
             "schema": schema.jsonValue(),
             "partitions": self._manifest["partitions"] | changed,
         }
-        path = files.join(self._root, "manifests", f"{manifest['version']:012d}.json")
-        files.publish_json(self._spark, path, manifest)
-        self._manifest = manifest
+        folder = files.join(self._root, "manifests")
+        files.publish_version(self._spark, folder, self._version + 1, manifest)
+        self._version, self._manifest = self._version + 1, manifest

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.models.experiments import Experiment
-from furrow.models.yield_model import LEARNERS, YieldModel
+from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import PANEL_KEY, with_lag
 from furrow.operators.residuals import with_residual
 from furrow.plans.selection import panel_selection
@@ -34,7 +34,7 @@ def stream_score_panel(
     outputs = Outputs(spark, out_dir, data_dir)
     store = Experiment(outputs, experiment)
     if store.describe_model() is None:
-        store.save_model(YieldModel.on_fold(panel_selection(spark, data_dir), LEARNERS["linear"]))
+        store.save_model(YieldModel.on_fold(panel_selection(spark, data_dir), learner_for("linear")))
     model = store.load_model()
     table = StoredTable(spark, outputs.path("scored_panel"))
 
