@@ -31,7 +31,13 @@ from furrow.models.learner import (
 )
 from furrow.models.selection import Fold, stack_folds
 from furrow.models.trees import Trees, read_trees
-from furrow.operators.parallelism import CONCURRENT_JOBS, concurrently, n_cores, n_partitions, spread
+from furrow.operators.parallelism import (
+    CONCURRENT_JOBS,
+    concurrently,
+    n_cores,
+    n_partitions,
+    spread,
+)
 from furrow.operators.partials import aggregate_batches, as_matrix
 from furrow.settings import SEED
 from furrow.sources import files

@@ -18,8 +18,11 @@ N_BINS = 10
 
 
 @dataclass(frozen=True)
-class _Bins:
-    """The ranges of some columns, each cut into ``count`` bins of which the last is closed."""
+class Bins:
+    """The ranges of some columns, each cut into ``count`` bins of which the last is closed.
+
+    The methods give SQL for the column at the position ``slot``, itself an SQL expression.
+    """
 
     columns: Sequence[str]
     lows: Sequence[float]
@@ -27,42 +30,42 @@ class _Bins:
     count: int
 
     @classmethod
-    def over(cls, rows: DataFrame, columns: Sequence[str], count: int) -> "_Bins":
+    def over(cls, rows: DataFrame, columns: Sequence[str], count: int) -> "Bins":
         """Span each column's values. A constant column is widened by a half each way."""
         if count < 1:
             raise ValueError(f"At least one bin is needed, not {count}")
-        values = rows.selectExpr(f"posexplode({array(map(quoted, columns))}) AS (slot, value)")
+        extremes = _cells(rows, columns).groupBy("slot").agg(F.min("value"), F.max("value"))
         lows, spans = [0.0] * len(columns), [1.0] * len(columns)
-        for slot, low, high in values.groupBy("slot").agg(F.min("value"), F.max("value")).collect():
+        for slot, low, high in extremes.collect():
             margin = 0.5 if low == high else 0.0
             lows[slot], spans[slot] = low - margin, (high + margin) - (low - margin)
         return cls(columns, lows, spans, count)
 
-    def numbers(self) -> str:
-        """SQL for the array of a row's bin numbers."""
-        bins = (
-            f"least(int({self.count} * ({quoted(column)} - {number(low)}) / {number(span)}),"
-            f" {self.count - 1})"
-            for column, low, span in zip(self.columns, self.lows, self.spans)
-        )
-        return array(bins, "INT")
-
     def name(self, slot: str) -> str:
-        """SQL for the name of the column at a position."""
+        """The column's name."""
         return f"{text_array(self.columns)}[{slot}]"
 
+    def bin_no(self, slot: str, value: str) -> str:
+        """The number of the bin that holds a value."""
+        low, span = self._range(slot)
+        return f"least(int({self.count} * ({value} - {low}) / {span}), {self.count - 1})"
+
     def edge(self, slot: str, bin_no: str) -> str:
-        """SQL for the lower edge of a column's bin."""
-        low, span = (f"{array(map(number, v))}[{slot}]" for v in (self.lows, self.spans))
+        """The lower edge of a bin."""
+        low, span = self._range(slot)
         return f"{low} + ({bin_no}) * {span} / {self.count}"
 
+    def _range(self, slot: str) -> list[str]:
+        return [f"{array(map(number, values))}[{slot}]" for values in (self.lows, self.spans)]
+
 
 def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS) -> DataFrame:
     """Each column's bins, empty ones included, with their edges and counts."""
-    bins = _Bins.over(rows, columns, n_bins)
+    bins = Bins.over(rows, columns, n_bins)
     counts = array((f"count_if(bin_no = {bin_no})" for bin_no in range(n_bins)), "BIGINT")
     return (
-        rows.selectExpr(f"posexplode({bins.numbers()}) AS (slot, bin_no)")
+        _cells(rows, columns)
+        .withColumn("bin_no", F.expr(bins.bin_no("slot", "value")))
         .groupBy("slot")
         .agg(F.expr(f"{counts} AS counts"))
         .selectExpr("slot", "posexplode(counts) AS (bin_no, n)")
@@ -80,11 +83,11 @@ def target_by_bin(
     rows: DataFrame, columns: Sequence[str], target: str, n_bins: int = N_BINS
 ) -> DataFrame:
     """The count, mean and range of a target in each occupied bin of each column."""
-    bins = _Bins.over(rows, columns, n_bins)
+    bins = Bins.over(rows, columns, n_bins)
     statistics = [F.expr(f"{s}({quoted(target)}) AS {s}_target") for s in ("mean", "min", "max")]
     return (
-        rows.selectExpr(quoted(target), f"posexplode({bins.numbers()}) AS (slot, bin_no)")
-        .groupBy("slot", "bin_no")
+        _cells(rows, columns, quoted(target))
+        .groupBy("slot", F.expr(f"{bins.bin_no('slot', 'value')} AS bin_no"))
         .agg(F.expr("count(*) AS n"), *statistics)
         .selectExpr(f"{bins.name('slot')} AS column_name", "* EXCEPT (slot)")
     )
@@ -96,19 +99,21 @@ def joint_counts(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS)
     A task tallies all grids at once as the product of its bin indicators with themselves, so rows
     are never multiplied by the number of column pairs.
     """
-    bins = _Bins.over(rows, sorted(columns), n_bins)
+    bins = Bins.over(rows, sorted(columns), n_bins)
     width = len(columns) * n_bins
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((width, width), dtype=np.int64)
         for batch in filter(len, batches):
-            indicators = np.eye(n_bins)[as_matrix(batch["bins"])].reshape(len(batch), width)
+            places = n_bins * (as_matrix(batch["cells"]) - bins.lows) / bins.spans
+            indicators = np.eye(n_bins)[np.minimum(places.astype(int), n_bins - 1)]
+            indicators = indicators.reshape(len(batch), width)
             counts += (indicators.T @ indicators).astype(np.int64)
         a, b = np.nonzero(np.triu(counts, 1))
         yield pa.record_batch({"a": a, "b": b, "n": counts[a, b]})
 
     return (
-        rows.selectExpr(f"{bins.numbers()} AS bins")
+        rows.selectExpr(f"{array(map(quoted, bins.columns))} AS cells")
         .mapInArrow(tally, "a BIGINT, b BIGINT, n BIGINT")
         .groupBy("a", "b")
         .agg(F.expr("sum(n) AS n"))
@@ -120,3 +125,7 @@ def joint_counts(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS)
             "n",
         )
     )
+
+
+def _cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    return rows.selectExpr(*keep, f"posexplode({array(map(quoted, columns))}) AS (slot, value)")

@@ -49,4 +49,8 @@ def describe_shapes(shapes: DataFrame) -> DataFrame:
 
 def enclosing_counties(stations: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each ``stid`` with the ``fips_int`` and ``countyname`` of the shape around it, or nulls."""
-    return containing_region(stations, in_degrees(shapes), "stid", ["fips_int", "countyname"])
+    columns = ["fips_int", "countyname"]
+    # Of several copies of a shape, only the one with the least code can win a station.
+    distinct = shapes.groupBy("shape").agg(F.min(F.struct(*columns)).alias("county"))
+    regions = in_degrees(distinct.select("county.*", "shape"))
+    return containing_region(stations, regions, "stid", columns)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from furrow.functions.sql import quoted
 from furrow.sources.scratch import materialize
@@ -52,7 +53,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     # The salt does not depend on row order, so a retried task deals its rows out the same way.
     # The partition number spreads rows that are exact copies of each other.
-    row_hash = f"xxhash64({', '.join(map(quoted, facts.columns))}, spark_partition_id())"
+    plain = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    row_hash = f"xxhash64({', '.join(plain)}, spark_partition_id())"
     salted = facts.join(hot, keys, "left").withColumn(
         "_salt", F.expr(f"int(pmod({row_hash}, coalesce(_salts, 1)))")
     )

@@ -16,7 +16,10 @@ from furrow.functions.numbers import all_finite
 from furrow.operators.joins import join_lookup
 from furrow.operators.ordered import number_rows
 
-BRANCHING = 32
+BRANCHING = 16
+
+# Distances on the unit sphere that differ by less than this are equal but for rounding.
+_SLACK = 1e-14
 
 _TO_SAMPLE = "sqrt({})".format(" + ".join(f"pow(point.{a} - sample.{a}, 2)" for a in "xyz"))
 _TO_BOX = "sqrt({})".format(
@@ -36,31 +39,36 @@ def nearest_site(
     """
     place = [column for column in places.columns if column not in ("lat", "lon")]
     spots, n_spots = _numbered_spots(sites, site_key, by)
-    frontier = places.where(all_finite(["lat", "lon"])).withColumns(
-        {"point": unit_vector("lat", "lon"), "run": F.expr("0L")}
+    frontier = (
+        places.where(all_finite(["lat", "lon"]))
+        .withColumns({"point": unit_vector("lat", "lon"), "run": F.lit(0), "reach": F.lit(2.0)})
+        # One shuffle serves every step below for as long as the runs can be broadcast.
+        .repartition(*place)
     )
 
+    def within_reach(options: DataFrame, distance: str) -> DataFrame:
+        """Drop the options that are farther from their place than some site is."""
+        promising = f"{distance} <= reach + {_SLACK}"
+        nearest = F.expr(f"min(least(reach, {_TO_SAMPLE}))").over(Window.partitionBy(place))
+        offered = join_lookup(frontier, options, [*by, "run"], at_most=n_spots).where(promising)
+        return offered.withColumn("reach", nearest).where(promising)
+
     length = 1
     while length * BRANCHING < n_spots:
         length *= BRANCHING
     while length > 1:
-        frontier = (
-            join_lookup(frontier, _boxes(spots, length, by), [*by, "run"], at_most=n_spots)
-            .withColumn("reach", F.expr(f"min({_TO_SAMPLE})").over(Window.partitionBy(place)))
-            .where(f"{_TO_BOX} <= reach + 1e-12")
-            .selectExpr(*place, "lat", "lon", "point", "part AS run")
-        )
+        runs = within_reach(_boxes(spots, length, by), _TO_BOX)
+        frontier = runs.selectExpr(*place, "lat", "lon", "point", "reach", "part AS run")
         length //= BRANCHING
 
-    members = spots.selectExpr(
-        *by, f"position DIV {BRANCHING} AS run", "site", "lat AS site_lat", "lon AS site_lon"
-    )
+    members = spots.selectExpr(*by, f"position DIV {BRANCHING} AS run", "site", "sample")
     return (
-        join_lookup(frontier, members, [*by, "run"], at_most=n_spots)
+        within_reach(members, _TO_SAMPLE)
+        .groupBy(*place, "lat", "lon")
+        .agg(F.expr("min(site) AS site"))
+        .selectExpr("*", "site.lat AS site_lat", "site.lon AS site_lon")
         .withColumn("distance_miles", great_circle_miles("lat", "lon", "site_lat", "site_lon"))
-        .groupBy(place)
-        .agg(F.expr("min(struct(round(distance_miles, 9), site, distance_miles)) AS best"))
-        .select(*place, "best.site", "best.distance_miles")
+        .select(*place, "site", "distance_miles")
     )
 
 

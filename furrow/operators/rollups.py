@@ -19,15 +19,23 @@ _FROM_READINGS = (
     "max({m}) AS {m}_max",
 )
 
-# The pooled variance is the spread within the parts plus the spread between their means.
+_POOLED_MEAN = "try_divide(sum({m}_n * {m}_mean), sum({m}_n))"
+
+# The pooled squared deviations are those within the parts plus those between their means. The
+# latter, the sum of n * (mean - pooled mean) ** 2, is written with covariances, because a
+# difference of raw squares would cancel.
+_WITHIN = "coalesce(sum(({m}_n - 1) * {m}_std * {m}_std), 0D)"
+_BETWEEN = (
+    "count({m}_mean) * (covar_pop({m}_n * {m}_mean, {m}_mean) - covar_pop({m}_n, {m}_mean) * "
+    f"{_POOLED_MEAN})"
+)
+
 _FROM_PARTS = (
     "sum({m}_n) AS {m}_n",
-    "try_divide(sum({m}_n * {m}_mean), sum({m}_n)) AS {m}_mean",
-    """CASE WHEN sum({m}_n) < 2 THEN NULL
-            WHEN min({m}_min) = max({m}_max) THEN 0D
-            ELSE sqrt((coalesce(sum(({m}_n - 1) * {m}_std * {m}_std), 0D) + greatest(0D,
-                     sum({m}_n * {m}_mean * {m}_mean) - pow(sum({m}_n * {m}_mean), 2) / sum({m}_n)
-                 )) / (sum({m}_n) - 1)) END AS {m}_std""",
+    _POOLED_MEAN + " AS {m}_mean",
+    "CASE WHEN sum({m}_n) < 2 THEN NULL WHEN min({m}_min) = max({m}_max) THEN 0D ELSE "
+    f"sqrt(greatest({_WITHIN} + {_BETWEEN}, 0D)"
+    " / (sum({m}_n) - 1)) END AS {m}_std",
     "min({m}_min) AS {m}_min",
     "max({m}_max) AS {m}_max",
 )

@@ -65,7 +65,7 @@ class Census:
 class FeatureTable:
     """County-years whose features travel as one array, since hundreds of columns plan slowly.
 
-    ``slots`` gives each feature's place in the array ``figures``.
+    The rows are materialized. ``slots`` gives each feature's place in the array ``figures``.
     """
 
     rows: DataFrame
@@ -73,9 +73,8 @@ class FeatureTable:
 
     def wide(self) -> DataFrame:
         """One row per county and year, with a column per feature."""
-        columns = ", ".join(f"figures[{slot}] AS {name}" for name, slot in self.slots.items())
-        features = self.rows.selectExpr("*", f"struct({columns}) AS features")
-        return features.select(*COUNTY_YEAR_COLUMNS, "features.*")
+        columns = [f"get(figures, {slot}) AS {name}" for name, slot in self.slots.items()]
+        return self.rows.selectExpr(*COUNTY_YEAR_COLUMNS, *columns)
 
     def long(self) -> DataFrame:
         """One row per county, year and ``feature``."""
@@ -118,8 +117,12 @@ def station_seasons(
     series = [f"{m}_{s}" for m, s in product(MEASURES, dict.fromkeys(statistics))]
     element = f"""struct(string({LEVELS[level]}) AS label, {array(series)} AS figures,
                          {array((f"n_rows - {m}_n" for m in MEASURES), "BIGINT")} AS missing)"""
-    seasons = rollup.groupBy(F.expr("station AS stid"), "crop_year").agg(
-        F.expr(f"sort_array(collect_list({element})) AS periods")
+    seasons = (
+        rollup.selectExpr("station AS stid", "crop_year", f"{element} AS element")
+        # Gathering before the shuffle would shrink nothing.
+        .repartition("stid", "crop_year")
+        .groupBy("stid", "crop_year")
+        .agg(F.expr("sort_array(collect_list(element)) AS periods"))
     )
     return Seasons(materialize(seasons), series)
 
@@ -175,4 +178,4 @@ def county_features(
         at_most=census.n_seasons,
         extra_bytes=8 * width * len(labels),
     )
-    return FeatureTable(rows.select(*COUNTY_YEAR_COLUMNS, "figures"), slots)
+    return FeatureTable(materialize(rows.select(*COUNTY_YEAR_COLUMNS, "figures")), slots)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.names import geocoded_county, strip_county_suffix
-from furrow.operators.boundaries import centroids
+from furrow.operators.boundaries import centroids, enclosing_counties
 from furrow.operators.joins import join_lookup
 from furrow.operators.nearest import nearest_site
 from furrow.settings import Period
@@ -16,6 +16,8 @@ GAP_MODES = ("Nearest", "Ignore", "All")
 
 SITE_COLUMNS = ("stid", "lat", "lon", "elev")
 
+_LOCATED_COLUMNS = ("fips", "countyfp", "county", *SITE_COLUMNS, "begints", "endts")
+
 
 def in_service(first_day: Column, last_day: Column) -> Column:
     """Whether a station was open from the midnight that starts one day to that of another."""
@@ -44,9 +46,14 @@ def locate(stations: DataFrame, replies: DataFrame, codes: DataFrame) -> DataFra
     """One row per station and county of the name that the geocoder gave it."""
     named = stations.join(geocoded_names(replies), "stid")
     named = named.withColumnRenamed("geocoded_name", "county")
-    return join_lookup(named, county_names(codes), ["county"]).select(
-        "fips", "countyfp", "county", *SITE_COLUMNS, "begints", "endts"
-    )
+    return join_lookup(named, county_names(codes), ["county"]).select(*_LOCATED_COLUMNS)
+
+
+def locate_by_boundary(stations: DataFrame, shapes: DataFrame, codes: DataFrame) -> DataFrame:
+    """As :func:`locate`, but with the listed county whose shape lies around the station."""
+    owners = enclosing_counties(stations, shapes).selectExpr("stid", "fips_int AS fips")
+    placed = stations.join(owners, "stid")
+    return join_lookup(placed, county_names(codes), ["fips"]).select(*_LOCATED_COLUMNS)
 
 
 def counties_without(located: DataFrame, codes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators.binning import N_BINS, Bins
 from furrow.operators.folds import distinct_years
 from furrow.operators.joins import join_lookup
 from furrow.operators.ordered import with_running
@@ -15,6 +16,7 @@ from furrow.sources.tables import read_table
 
 __all__ = [
     "prediction_residuals",
+    "prediction_density",
     "train_test_mse",
     "mse_by_year",
     "mse_by_county",
@@ -34,6 +36,21 @@ def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_density(spark: SparkSession, data_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Count forecasts against true yields on a grid, where a scatter plot would be overdrawn.
+
+    One row per experiment, year and occupied cell, which is named by its two lower edges. All
+    experiments share the grid, so their plots can be compared.
+    """
+    scored = materialize(prediction_residuals(spark, data_dir))
+    bins = Bins.over(scored, ["y_true", "y_pred"], n_bins)
+    cell = [
+        F.expr(f"{bins.edge(str(slot), bins.bin_no(str(slot), column))} AS {column}_low")
+        for slot, column in enumerate(bins.columns)
+    ]
+    return scored.groupBy("experiment", "crop_year", *cell).agg(F.expr("count(*) AS n"))
+
+
 def train_test_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare experiments by their mean squared error on training rows and on test rows."""
     return mse_by(prediction_residuals(spark, data_dir), ["experiment", "data_split"])

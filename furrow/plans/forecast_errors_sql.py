@@ -8,6 +8,15 @@ SELECT experiment, fips, crop_year, data_split, yield_value AS y_true, y_pred,
 FROM (SELECT DISTINCT * FROM forecast_log WHERE isfinite(y_pred))
 JOIN ({YIELD_SURVEY_UPSERT}) USING (fips, crop_year)"""
 
+_LOWER_EDGE = """min({0}) OVER () + least(floor(10 * ({0} - min({0}) OVER ())
+    / (max({0}) OVER () - min({0}) OVER ())), 9) * (max({0}) OVER () - min({0}) OVER ()) / 10"""
+
+PREDICTION_DENSITY = f"""
+SELECT *, count(*) AS n
+FROM (SELECT experiment, crop_year, {_LOWER_EDGE.format("y_true")} AS y_true_low,
+             {_LOWER_EDGE.format("y_pred")} AS y_pred_low
+      FROM ({PREDICTION_RESIDUALS})) GROUP BY ALL"""
+
 _TESTED = f"SELECT * FROM ({PREDICTION_RESIDUALS}) WHERE data_split = 'test'"
 
 _ERROR = "count(*) AS n, avg(residual * residual) AS mse"

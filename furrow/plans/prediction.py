@@ -29,6 +29,7 @@ __all__ = [
     "lasso_regression",
     "random_forest_regression",
     "boosted_tree_regression",
+    "model_error_breakdown",
     "voting_ensemble",
     "l1_select_classifier",
 ]
@@ -89,6 +90,29 @@ def boosted_tree_regression(
     return _fit_and_predict(spark, data_dir, "boosted", params)
 
 
+def model_error_breakdown(
+    spark: SparkSession, data_dir: str, algo: str = "linear", params: Params | None = None
+) -> DataFrame:
+    """Fit a model and show where it fails on the test rows: by county, by year and overall.
+
+    ``scope`` says which of the three a row is; the keys that it spans are null.
+    """
+    scope = """CASE WHEN grouping(county) = 0 THEN 'county'
+                    WHEN grouping(crop_year) = 0 THEN 'year' ELSE 'overall' END"""
+    return (
+        only_split(_fit_and_predict(spark, data_dir, algo, params), "test")
+        .selectExpr(*PANEL_KEY, "y_true - y_pred AS residual")
+        .groupingSets([["county"], ["crop_year"], []], *PANEL_KEY)
+        .agg(
+            F.expr(f"{scope} AS scope"),
+            F.expr("count(*) AS n"),
+            F.expr("avg(residual * residual) AS mse"),
+            F.expr("avg(residual) AS mean_residual"),
+            F.expr("stddev_samp(residual) AS std_residual"),
+        )
+    )
+
+
 def _fit_and_predict(
     spark: SparkSession, data_dir: str, algo: str, params: Params | None
 ) -> DataFrame:

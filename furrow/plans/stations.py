@@ -15,6 +15,7 @@ from furrow.sources.tables import read_table
 
 __all__ = [
     "locate_stations",
+    "locate_stations_by_boundary",
     "select_stations",
     "select_stations_own",
     "county_station_coverage",
@@ -43,7 +44,23 @@ def locate_stations(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``located_stations`` as CSV.
     """
-    located = materialize(located_stations(spark, data_dir))
+    return _list_every_county(located_stations(spark, data_dir), data_dir, out_dir)
+
+
+def locate_stations_by_boundary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give each station its county from the boundary layer, for networks that no geocoder has seen.
+
+    Writes and returns the same table as ``locate_stations``.
+    """
+    tables = ("stations", "county_shapes", "county_codes")
+    located = stations.locate_by_boundary(*(read_table(spark, data_dir, name) for name in tables))
+    return _list_every_county(located, data_dir, out_dir)
+
+
+def _list_every_county(located: DataFrame, data_dir: str, out_dir: str | None) -> DataFrame:
+    spark, located = located.sparkSession, materialize(located)
     empty = stations.counties_without(located, read_table(spark, data_dir, "county_codes"))
     result = located.unionByName(empty, allowMissingColumns=True)
     Outputs(spark, out_dir, data_dir).csv("located_stations", result)

@@ -1,6 +1,12 @@
 """The station jobs in DuckDB's SQL."""
 
-from furrow.plans.geography_sql import COUNTY_CENTROIDS, GEOCODED_NAMES, IS_ACTIVE, MILES
+from furrow.plans.geography_sql import (
+    COUNTY_CENTROIDS,
+    GEOCODED_NAMES,
+    IS_ACTIVE,
+    MILES,
+    STATIONS_IN_COUNTIES,
+)
 from furrow.plans.observations_sql import READINGS, TYPED_FEED
 
 LOCATE_STATIONS = f"""
@@ -10,6 +16,12 @@ FROM county_codes
 LEFT JOIN (SELECT * FROM stations JOIN ({GEOCODED_NAMES}) USING (stid))
   ON geocoded_name = replace(countyname, ' County', '')"""
 
+LOCATE_STATIONS_BY_BOUNDARY = f"""
+SELECT fips, countyfp, replace(county_codes.countyname, ' County', '') AS county,
+       stid, lat, lon, elev, begints, endts
+FROM county_codes
+LEFT JOIN (SELECT * FROM stations JOIN ({STATIONS_IN_COUNTIES}) USING (stid)) ON fips = fips_int"""
+
 SELECT_STATIONS_OWN = f"""
 SELECT fips, county, stid, lat, lon, elev, stid = min(stid) OVER (PARTITION BY fips) AS chosen
 FROM ({LOCATE_STATIONS}) WHERE {IS_ACTIVE}"""

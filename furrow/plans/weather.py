@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.correlation import correlate_pairwise
-from furrow.operators.distributions import describe
+from furrow.operators.distributions import QUARTILES, describe
 from furrow.operators.observations import season_reports, with_date, with_readings
 from furrow.operators.rollups import by_measure, merge_rollups, roll_up
 from furrow.plans.geography import stations_in_counties
@@ -31,8 +31,8 @@ STATION_MONTH = ("station", "crop_year", "month_label")
 # The monthly table starts from the reports received before this moment.
 BACKFILL_UNTIL = datetime(2024, 7, 1)
 
-# A quartile is off by at most one part in this many readings.
-QUARTILE_ACCURACY = 4000
+# A KLL sketch of this size places a quartile to within about 0.02% of the readings.
+QUARTILE_SKETCH_SIZE = 16384
 
 # Distinct counts are exact up to 2 ** 14 values, and within about 0.8% beyond.
 SKETCH_BITS = 14
@@ -127,7 +127,7 @@ def approx_observation_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     readings = with_readings(with_date(read_table(spark, data_dir, "daily_obs")))
     summaries = ", ".join(
         f"""struct('{m}' AS measure, count({m}) AS n, min({m}) AS min_value, max({m}) AS max_value,
-                   percentile_approx({m}, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY}) AS q)"""
+                   kll_sketch_agg_double({m}, {QUARTILE_SKETCH_SIZE}) AS sketch)"""
         for m in MEASURES
     )
     return (
@@ -141,7 +141,7 @@ def approx_observation_quartiles(spark: SparkSession, data_dir: str) -> DataFram
             "month_number",
             "n",
             "min_value",
-            *(f"q[{i}] AS q{i + 1}" for i in range(3)),
+            *(f"kll_sketch_get_quantile_double(sketch, {p}D) AS {q}" for q, p in QUARTILES.items()),
             "max_value",
         )
     )

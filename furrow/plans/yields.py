@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.geometry import vertices
 from furrow.functions.names import name_key
+from furrow.functions.numbers import pearson
 from furrow.operators.distributions import describe
 from furrow.operators.panel import PANEL_KEY, last_year
 from furrow.operators.yields import YIELD_KEY, current_yields, latest_figures, unusable_figures
@@ -19,6 +20,7 @@ __all__ = [
     "yield_survey_upsert",
     "mean_yield_by_year",
     "mean_yield_by_county",
+    "county_yield_trend",
     "attach_county_mean",
     "yield_map_export",
     "average_yield_map",
@@ -45,7 +47,7 @@ def yield_survey_upsert(
     codes = read_table(spark, data_dir, "county_codes")
     outputs = Outputs(spark, out_dir, data_dir)
     quarantine = StoredTable(spark, outputs.path("yield_quarantine"))
-    quarantine.append_distinct(unusable_figures(survey, codes))
+    quarantine.append_distinct(unusable_figures(survey, codes), "published_at")
     table = StoredTable(spark, outputs.path("current_yields"), "crop_year")
     table.upsert(current_yields(survey, codes), YIELD_KEY, latest_figures)
     return table.read()
@@ -75,6 +77,22 @@ def mean_yield_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def county_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a line to each county's training yields: the gain a year and how much it explains.
+
+    A county with a single year has no line, and a flat one leaves nothing to explain.
+    """
+    return (
+        training_rows(spark, data_dir)
+        .groupBy("county")
+        .agg(
+            F.expr("count(*) AS n_years"),
+            F.expr("regr_slope(yield_value, crop_year) AS yearly_gain"),
+            F.pow(pearson("crop_year", "yield_value"), 2).alias("r_squared"),
+        )
+    )
+
+
 def attach_county_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each county's long-run mean yield beside every one of its yearly rows."""
     mean = F.avg("yield_value").over(Window.partitionBy("county")).alias("avg_yield")
@@ -129,4 +147,7 @@ def _with_shapes(rows: DataFrame, shapes: DataFrame) -> DataFrame:
         F.size(vertices("shape")).alias("n_vertices"),
         geometry_json("shape").alias("geometry"),
     )
-    return rows.withColumn("name_key", name_key("county")).join(rendered, "name_key", "left")
+    keyed = rows.withColumn("name_key", name_key("county"))
+    # Unlike an outer join, an inner one can be split where very many shapes share a name.
+    unmatched = keyed.join(rendered.select("name_key").distinct(), "name_key", "left_anti")
+    return keyed.join(rendered, "name_key").unionByName(unmatched, allowMissingColumns=True)

@@ -18,6 +18,13 @@ SELECT county, count(*) AS n_years, min(crop_year) AS first_year, max(crop_year)
        last_year - first_year + 1 AS span_years, avg(yield_value) AS mean_yield
 FROM ({TRAINING_ROWS}) GROUP BY county"""
 
+COUNTY_YIELD_TREND = f"""
+SELECT county, count(*) AS n_years,
+       CASE WHEN n_years > 1 THEN regr_slope(yield_value, crop_year) END AS yearly_gain,
+       CASE WHEN min(yield_value) < max(yield_value) THEN pow(corr(yield_value, crop_year), 2)
+       END AS r_squared
+FROM ({TRAINING_ROWS}) GROUP BY county"""
+
 ATTACH_COUNTY_MEAN = f"""
 SELECT county, crop_year, yield_value, avg(yield_value) OVER (PARTITION BY county) AS avg_yield
 FROM ({PREPARE_TRAINING_SET})"""

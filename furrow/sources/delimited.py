@@ -1,7 +1,10 @@
 """CSV and other delimited text with a header line."""
 
 import csv
+import re
+from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,16 +26,18 @@ def read_csv(
     schema: str | None = None,
     separator: str = ",",
     multiline: bool = False,
+    fallbacks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read delimited files under a declared schema, or with inferred types if there is none.
 
-    Declared columns are found by their header name, so files may order them freely and hold
-    others. ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
+    The files must share one header. Declared columns are found in it by name, in any order and
+    case and with spaces for underscores; ``fallbacks`` gives SQL for those that it may lack.
+    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
     """
-    rows = spark.read.options(**DIALECT).csv(
-        path, header=True, sep=separator, multiLine=multiline, inferSchema=schema is None
+    rows = spark.read.options(**DIALECT, header=True, enforceSchema=False).csv(
+        path, sep=separator, multiLine=multiline, inferSchema=schema is None
     )
-    return rows if schema is None else _conform(rows, schema, path)
+    return rows if schema is None else _conform(rows, schema, path, fallbacks or {})
 
 
 def read_csv_after_preamble(
@@ -61,16 +66,19 @@ def read_csv_after_preamble(
 
     records = lines.where(f"(file_block_start > 0 OR line_no > {header_no}) AND value != ''")
     parsed = records.select(F.from_csv("value", fields, DIALECT).alias("record"))
-    return _conform(parsed.select("record.*"), schema, path)
+    return _conform(parsed.select("record.*"), schema, path, {})
 
 
-def _conform(texts: DataFrame, schema: str, path: str) -> DataFrame:
+def _conform(texts: DataFrame, schema: str, path: str, fallbacks: Mapping[str, str]) -> DataFrame:
     """Pick and type the declared columns. Text that is not of its column's type becomes null."""
     fields = StructType.fromDDL(schema).fields
-    present = {name.lower() for name in texts.columns}
-    absent = [field.name for field in fields if field.name.lower() not in present]
-    if absent:
+    headed = {re.sub(r"\W+", "_", name.strip().lower()): quoted(name) for name in texts.columns}
+    sources = {**fallbacks, **headed}
+    if absent := [field.name for field in fields if field.name not in sources]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return texts.select(
-        [F.col(quoted(field.name)).try_cast(field.dataType).alias(field.name) for field in fields]
-    )
+    columns = [F.expr(sources[f.name]).try_cast(f.dataType).alias(f.name) for f in fields]
+    try:
+        return texts.select(columns)
+    except AnalysisException as error:
+        derived = [field.name for field in fields if field.name not in headed]
+        raise ValueError(f"{path} lacks the columns {', '.join(derived)}") from error

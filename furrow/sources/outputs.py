@@ -47,7 +47,8 @@ class Outputs:
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, replacing the earlier one, and return the stored rows."""
         path = self.path(name)
-        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=list(partition_by))
         stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.select(rows.columns) if partition_by else stored
 

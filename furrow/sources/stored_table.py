@@ -51,20 +51,43 @@ class StoredTable:
         partitions = self._manifest["partitions"]
         return self._scan(partitions, partitions, StructType.fromJson(self._manifest["schema"]))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier versions and stopped runs left behind.
+
+        They are never removed here, since a reader may still be on them. Whoever knows that no
+        job is running can delete them.
+        """
+        current = set(chain.from_iterable(self._manifest["partitions"].values()))
+        return [
+            files.join(self._root, "data", batch, name)
+            for batch in files.list_names(self._spark, files.join(self._root, "data"))
+            for name in files.list_names(self._spark, files.join(self._root, "data", batch))
+            if f"data/{batch}/{name}" not in current
+        ]
+
     def append(self, batch: DataFrame, position: Any = None) -> None:
         """Add the batch's rows."""
         stored = self._manifest["partitions"]
         added = {name: stored.get(name, []) + new for name, new in self._write(batch).items()}
         self._commit(added, batch.schema, position)
 
-    def append_distinct(self, batch: DataFrame, position: Any = None) -> None:
-        """Add the distinct rows of the batch that the table lacks. Nulls count as equal."""
+    def append_distinct(self, batch: DataFrame, stamp: str, position: Any = None) -> None:
+        """Add the distinct rows of the batch that the table lacks. Nulls count as equal.
+
+        ``stamp`` is a column that is never null and grows with time. Only stored rows within the
+        batch's span of it are compared, which lets Parquet skip nearly all the others.
+        """
         fresh = batch.distinct()
         if stored := self._manifest["partitions"]:
             fresh = materialize(fresh)
-            values = fresh.select(self._partition).distinct().collect()
-            touched = {f"part={value}" for (value,) in values} & set(stored)
+            values, first, last = fresh.select(
+                F.collect_set(self._partition),
+                F.min(stamp).cast("string"),
+                F.max(stamp).cast("string"),
+            ).first()
+            touched = {f"part={value}" for value in values} & set(stored)
             known = self._scan(stored, touched, batch.schema)
+            known = known.where(F.col(stamp).between(first, last))
             same = [fresh[column].eqNullSafe(known[column]) for column in batch.columns]
             fresh = fresh.join(known, same, "left_anti")
         self.append(fresh, position)

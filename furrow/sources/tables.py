@@ -5,7 +5,6 @@ which its publisher hands it out is read instead; see ``TEXT_FORMS``.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,31 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_after_preamble(spark, path, SCHEMAS["stations"], STATION_PREAMBLE_LINES)
 
 
+def read_county_list(spark: SparkSession, path: str) -> DataFrame:
+    """County codes from pipe-separated text, which may give the full code only in its two parts."""
+    fallbacks = {
+        "fips": "try_cast(statefp AS BIGINT) * 1000 + try_cast(countyfp AS BIGINT)",
+        "state_name": "state",
+    }
+    return read_csv(spark, path, SCHEMAS["county_codes"], "|", fallbacks=fallbacks)
+
+
+def read_yield_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Yield figures from CSV. Those without a time of publication are as old as their file."""
+    fallbacks = {
+        "crop_year": "year",
+        "county_name": "county",
+        "yield_value": "value",
+        "published_at": "_metadata.file_modification_time",
+    }
+    return read_csv(spark, path, SCHEMAS["crop_yields"], fallbacks=fallbacks)
+
+
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A county-year panel from CSV, whose year and label may be named ``year`` and ``value``."""
+    return read_csv(spark, path).withColumnsRenamed({"year": "crop_year", "value": "yield_value"})
+
+
 def read_boundary_files(spark: SparkSession, path: str) -> DataFrame:
     """County boundaries from line-delimited GeoJSON."""
     return read_features(spark, path, "fips_int BIGINT, countyname STRING")
@@ -43,14 +67,11 @@ def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
 # For each table that also comes as text: its file or folder name, and its reader.
 TEXT_FORMS = {
     "stations": ("stations.csv", read_station_csv),
-    "county_codes": (
-        "county_codes.txt",
-        partial(read_csv, schema=SCHEMAS["county_codes"], separator="|"),
-    ),
+    "county_codes": ("county_codes.txt", read_county_list),
     "county_shapes": ("county_shapes.geojsonl", read_boundary_files),
-    "crop_yields": ("crop_yields.csv", partial(read_csv, schema=SCHEMAS["crop_yields"])),
+    "crop_yields": ("crop_yields.csv", read_yield_csv),
     "obs_downloads": ("obs_downloads", read_download_folder),
-    "season_panel": ("season_panel.csv", read_csv),
+    "season_panel": ("season_panel.csv", read_panel_csv),
 }
 
 # Every name under which a data folder may hold an input.

@@ -37,16 +37,17 @@ def stream_observation_ingest(
 ) -> DataFrame:
     """Ingest the feed into the typed table ``report_archive``, dropping resent copies.
 
-    Invalid rows go to ``report_quarantine`` with a reason. Copies share their receipt time, by
-    which the archive is partitioned, so a batch is compared only with recent partitions however
-    old the days that it reports on.
+    Invalid rows go to ``report_quarantine`` with a reason. Copies share their receipt time, so a
+    batch is compared only with the rows received at the same times, however old the days that it
+    reports on.
     """
     outputs = Outputs(spark, out_dir, data_dir)
     archive = StoredTable(spark, outputs.path("report_archive"), "year(received_at)")
     quarantine = StoredTable(spark, outputs.path("report_quarantine"))
 
     def store_valid(raw: DataFrame, batch_no: int) -> None:
-        archive.append_distinct(valid_reports(raw).select(*REPORT_COLUMNS, "received_at"), batch_no)
+        reports = valid_reports(raw).select(*REPORT_COLUMNS, "received_at")
+        archive.append_distinct(reports, "received_at", batch_no)
 
     def store_invalid(raw: DataFrame, batch_no: int) -> None:
         quarantine.append(invalid_reports(raw), batch_no)

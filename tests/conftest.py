@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from furrow.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +13,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -39,6 +42,18 @@ def small(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(small, tmp_path_factory):
+    """The fifty counties, with awkward rows and crowded keys added to every table."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), small)
+
+
+@pytest.fixture
+def out(tmp_path):
+    """A folder for a job's outputs."""
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: many partitions, salt, no broadcast."""
@@ -52,7 +67,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("furrow.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("furrow.operators.joins.ROWS_PER_TASK", 20)
     monkeypatch.setattr("furrow.operators.partials.FAN_IN", 3)
-    monkeypatch.setattr("furrow.operators.nearest.BRANCHING", 6)
     yield
     for name in settings:
         spark.conf.unset(name)

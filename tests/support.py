@@ -1,7 +1,9 @@
 """Helpers to build inputs and to compare tables."""
 
+import itertools
 import json
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from furrow.sources import files
 from furrow.sources.schemas import SCHEMAS
 
 TABLES = (*SCHEMAS, "season_panel")
@@ -77,3 +80,26 @@ def data_folder(folder, base=None, **tables) -> str:
 def report(out_dir, name) -> dict:
     """The figures that a job reported."""
     return json.loads((Path(out_dir) / f"{name}.json").read_text())
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*args, **kwargs):
+    """Put in place of a function, ends the job when it gets there."""
+    raise Stopped
+
+
+def stop_at_commit(number, after=False):
+    """A context in which a job is killed just before, or just after, its n-th commit."""
+    publish, commits = files.publish_version, itertools.count(1)
+
+    def publish_or_stop(*args):
+        if next(commits) != number:
+            return publish(*args)
+        if after:
+            publish(*args)
+        raise Stopped
+
+    return mock.patch.object(files, "publish_version", publish_or_stop)
