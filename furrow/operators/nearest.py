@@ -41,7 +41,9 @@ def nearest_site(
     spots, n_spots = _numbered_spots(sites, site_key, by)
     frontier = (
         places.where(all_finite(["lat", "lon"]))
-        .withColumns({"point": unit_vector("lat", "lon"), "run": F.lit(0), "reach": F.lit(2.0)})
+        .withColumns({"point": unit_vector("lat", "lon"), "reach": F.lit(2.0)})
+        # All start in run 0. As a plain constant, Catalyst would fold this join key away.
+        .withColumn("run", F.expr("explode(array(0L))"))
         # One shuffle serves every step below for as long as the runs can be broadcast.
         .repartition(*place)
     )

@@ -32,7 +32,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def tiny(data_root):
-    """Five counties: few enough that county indicators get selected."""
+    """Five counties."""
     return str(data_root / "sf0.001")
 
 

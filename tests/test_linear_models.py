@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from furrow.operators.moments import Moments
 from furrow.plans import backtests, explanation, prediction, selection, tuning
 from furrow.plans.training_set import training_rows
 from tests import by_hand
-from tests.support import report, stored
+from tests.support import data_folder, report, stored
 
 
 def close(expected):
@@ -32,12 +33,25 @@ def training(rows):
     return by_hand.splits(rows)[0]
 
 
-@pytest.mark.parametrize("tables", ["tiny", "odd"])
-def test_selection(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_selection(spark, odd):
+    found = dict(selection.lasso_select_features(spark, odd).collect())
+    assert found == close(by_hand.selection(by_hand.splits(by_hand.prepared(odd))[0]))
+
+
+def test_counties_that_stand_out_earn_an_indicator(spark, tiny, tmp_path):
+    panel = stored(tiny, "season_panel").to_pandas()
+    for county, name, bonus in zip(panel.county.unique(), ["O'Hara", "${x}\\"], [40.0, -25.0]):
+        panel.loc[panel.county == county, "yield_value"] += bonus
+        panel.loc[panel.county == county, "county"] = name
+    data_dir = data_folder(tmp_path, season_panel=pa.table(panel))
+    rows = by_hand.prepared(data_dir)
+    training, _ = by_hand.splits(rows)
+
     found = dict(selection.lasso_select_features(spark, data_dir).collect())
-    assert found == close(by_hand.selection(by_hand.splits(by_hand.prepared(data_dir))[0]))
-    assert any(name.startswith("onehot__") for name in found) == (tables == "tiny")
+    assert {"onehot__county_O'Hara", "onehot__county_${x}\\"} <= set(found)
+    assert found == close(by_hand.selection(training))
+    scored = by_hand.in_time_order(prediction.batch_predict_saved_model(spark, data_dir).toPandas())
+    assert scored.y_pred.to_numpy() == close(by_hand.Model(training).predict(rows))
 
 
 def test_selection_by_fold(spark, tiny, training):
@@ -110,8 +124,11 @@ def test_grid_search(spark, tiny, rows, training, job, solve):
         )
         assert (row.cv_train_mse, row.cv_mse) == close(errors.mean(axis=0))
         assert row.cv_mse_std == close(errors[:, 1].std())
-        refit = list(map(by_hand.Model(training, solve, **setting).mse, by_hand.splits(rows)))
-        assert [row.train_mse, row.test_mse] == close(refit if row is found[0] else [None, None])
+        if row is found[0]:
+            refit = by_hand.Model(training, solve, **setting)
+            assert [row.train_mse, row.test_mse] == close([*map(refit.mse, by_hand.splits(rows))])
+        else:
+            assert (row.train_mse, row.test_mse) == (None, None)
 
 
 @pytest.mark.parametrize("job", [backtests.cross_validate_year_folds, backtests.walk_forward_linear])
