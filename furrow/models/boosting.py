@@ -59,7 +59,7 @@ class BoostedTrees(Learner):
         return regressor.transform(with_vector(rows)).drop("features")
 
     def save(self, regressor: GBTRegressionModel, spark: SparkSession, path: str) -> None:
-        regressor.write().overwrite().save(path)
+        regressor.save(path)
 
     def load(self, spark: SparkSession, path: str) -> GBTRegressionModel:
         return GBTRegressionModel.load(path)

@@ -10,6 +10,7 @@ from furrow.operators.moments import Moments, moments_by
 from furrow.operators.ordered import number_rows
 from furrow.operators.panel import numeric_columns
 from furrow.sources import files
+from furrow.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -89,19 +90,22 @@ class Encoding:
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per score of a row, and one for its indicator unless its level is unseen."""
         names = text_array(feature.name for feature in self.scores)
-        cells = f"""transform({encoded(self.scores)}, (value, i) ->
-            struct({names}[i] AS feature, {self.n_levels} + i AS slot, value AS feature_value))"""
-        if self.category:
-            rows = rows.join(self.levels, self.category, "left")
-            name = f"concat({text(Feature(self.category, '').name)}, {quoted(self.category)})"
-            own = f"struct({name} AS feature, int(level_slot) AS slot, 1D AS feature_value)"
-            cells = f"concat(array({own}), {cells})"
-        return rows.selectExpr(*keep, f"inline({cells})").where("slot IS NOT NULL")
+        values = rows.selectExpr(*keep, f"posexplode({encoded(self.scores)}) AS (i, feature_value)")
+        scores = values.selectExpr(
+            *keep, f"{names}[i] AS feature", f"{self.n_levels} + i AS slot", "feature_value"
+        )
+        if self.category is None:
+            return scores
+        name = f"concat({text(Feature(self.category, '').name)}, {quoted(self.category)})"
+        indicators = rows.join(self.levels, self.category).selectExpr(
+            *keep, f"{name} AS feature", "int(level_slot) AS slot", "1D AS feature_value"
+        )
+        return scores.unionByName(indicators)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoding in a folder."""
         if self.category:
-            self.levels.write.parquet(files.join(path, "levels"), mode="overwrite")
+            write_table(self.levels, files.join(path, "levels"))
         scores = [asdict(feature) for feature in self.scores]
         content = {"scores": scores, "category": self.category, "n_levels": self.n_levels}
         files.write_json(spark, files.join(path, "encoding.json"), content)

@@ -8,6 +8,7 @@ reads every candidate off it.
 
 import math
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -86,10 +87,11 @@ class RandomForest(Learner):
         return rows.withColumn("y_pred", mean).drop("features", *sizes)
 
     def save(self, regressor: Groves, spark: SparkSession, path: str) -> None:
-        groves = {f"grove_{i}": grove for i, grove in enumerate(regressor)}
+        # New names keep clear of whatever a stopped run has left in the folder.
+        groves = {f"grove-{i}-{uuid.uuid4().hex}": grove for i, grove in enumerate(regressor)}
 
         def save_grove(name: str) -> str:
-            groves[name].write().overwrite().save(files.join(path, name))
+            groves[name].save(files.join(path, name))
             return name
 
         saved = list(concurrently(spark, save_grove, groves))

@@ -3,7 +3,7 @@
 import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -50,10 +50,14 @@ class Learner(ABC):
     algo: str
     default_params: Params
 
+    def check_names(self, names: Iterable[str]) -> None:
+        """Raise an error unless every name is that of a setting."""
+        if unknown := sorted(set(names) - set(self.default_params)):
+            raise ValueError(f"{self.algo} has no setting named {', '.join(unknown)}")
+
     def settings(self, params: Params | None) -> dict[str, Any]:
         """The default settings, overridden by the given ones."""
-        if unknown := sorted(set(params or {}) - set(self.default_params)):
-            raise ValueError(f"{self.algo} has no setting named {', '.join(unknown)}")
+        self.check_names(params or {})
         return {**self.default_params, **(params or {})}
 
     @abstractmethod
@@ -66,7 +70,7 @@ class Learner(ABC):
 
     @abstractmethod
     def save(self, regressor: Any, spark: SparkSession, path: str) -> None:
-        """Store a regressor in a folder, replacing an earlier one."""
+        """Store a regressor in a new folder."""
 
     @abstractmethod
     def load(self, spark: SparkSession, path: str) -> Any:

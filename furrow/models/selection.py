@@ -76,7 +76,7 @@ def select_by_fold(
 
 
 def select_on_training(rows: DataFrame, design: Design | None = None) -> Fold:
-    """Encode and select on the training rows of a split table; its other rows validate."""
+    """Encode and select on the training rows of a stored or materialized split table."""
     (fold,) = select_by_fold(holdout_fold(rows), design)
     if not fold.features:
         raise ValueError("No feature was selected: none explains enough of the label")

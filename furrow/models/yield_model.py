@@ -17,6 +17,7 @@ from furrow.models.learner import Learner, Params
 from furrow.models.linear import Lasso, LeastSquares
 from furrow.models.selection import Fold, select_on_training
 from furrow.sources import files
+from furrow.sources.scratch import materialize
 
 LEARNERS: dict[str, Learner] = {
     learner.algo: learner for learner in (LeastSquares(), RandomForest(), BoostedTrees(), Lasso())
@@ -33,22 +34,16 @@ def learner_for(algo: str) -> Learner:
 class YieldModel(Model):
     """Adds ``y_pred`` to panel rows.
 
-    Counties unseen in training are scored with all indicators 0. A row that misses one of the
-    numeric ``inputs`` gets null.
+    It reads only the columns behind its features, and a row that misses a number in one of them
+    gets null. Counties unseen in training are scored with all indicators 0.
     """
 
     def __init__(
-        self,
-        learner: Learner,
-        settings: Params,
-        inputs: Sequence[str],
-        features: Sequence[Feature],
-        regressor: Any,
+        self, learner: Learner, settings: Params, features: Sequence[Feature], regressor: Any
     ) -> None:
         super().__init__()
         self.learner = learner
         self.settings = settings
-        self.inputs = inputs
         self.features = features
         self.regressor = regressor
 
@@ -56,12 +51,12 @@ class YieldModel(Model):
     def on_fold(cls, fold: Fold, learner: Learner, params: Params | None = None) -> "YieldModel":
         """Fit a learner to a fold's training rows and selected features."""
         settings = learner.settings(params)
-        regressor = learner.fit(fold, settings)
-        return cls(learner, settings, fold.design.numeric, fold.features, regressor)
+        return cls(learner, settings, fold.features, learner.fit(fold, settings))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         values = f"IF(_complete, {encoded(self.features)}, array_repeat(0D, {len(self.features)}))"
-        rows = dataset.withColumn("_complete", all_finite(self.inputs))
+        numeric = [feature.column for feature in self.features if feature.level is None]
+        rows = dataset.withColumn("_complete", all_finite(numeric))
         scored = self.learner.predict(self.regressor, rows.selectExpr("*", f"{values} AS encoded"))
         return scored.selectExpr(
             "* EXCEPT (_complete, encoded, y_pred)", "IF(_complete, y_pred, NULL) AS y_pred"
@@ -72,7 +67,6 @@ class YieldModel(Model):
         description = {
             "algo": self.learner.algo,
             "settings": self.settings,
-            "inputs": self.inputs,
             "features": [asdict(feature) for feature in self.features],
             "regressor": f"regressor-{uuid.uuid4().hex}",
         }
@@ -95,7 +89,7 @@ class YieldModel(Model):
         learner = LEARNERS[saved["algo"]]
         features = [Feature(**fields) for fields in saved["features"]]
         regressor = learner.load(spark, files.join(path, saved["regressor"]))
-        return cls(learner, saved["settings"], saved["inputs"], features, regressor)
+        return cls(learner, saved["settings"], features, regressor)
 
 
 class YieldRegressor(Estimator):
@@ -112,5 +106,5 @@ class YieldRegressor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> YieldModel:
         design = Design.of(dataset, self.label, self.category)
-        fold = select_on_training(dataset.withColumn("data_split", F.lit("train")), design)
-        return YieldModel.on_fold(fold, self.learner, self.settings)
+        rows = materialize(dataset).withColumn("data_split", F.lit("train"))
+        return YieldModel.on_fold(select_on_training(rows, design), self.learner, self.settings)

@@ -95,9 +95,8 @@ def backtest_folds(rows: DataFrame) -> Segments:
 
 
 def holdout_fold(rows: DataFrame) -> Segments:
-    """A split table as one fold, which trains on the training rows and validates on the rest."""
-    segment = F.expr("IF(data_split = 'train', 0, 1)")
-    return Segments(materialize(rows.withColumn("segment", segment)), 1)
+    """A stored or materialized split table as one fold, in which the held-out rows validate."""
+    return Segments(rows.withColumn("segment", F.expr("IF(data_split = 'train', 0, 1)")), 1)
 
 
 def distinct_years(rows: DataFrame) -> list[int]:

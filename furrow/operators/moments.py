@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from furrow.functions.sql import array
-from furrow.operators.partials import aggregate_batches, as_matrix
+from furrow.operators.partials import aggregate_batches
 
 
 @dataclass(frozen=True)
@@ -54,15 +53,16 @@ def moments_by(rows: DataFrame, expressions: Sequence[str], key: str = "0") -> d
     """The moments of null-free SQL expressions for each of the few values of an integer ``key``."""
 
     def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        keys, values = batch["key"].to_numpy(), as_matrix(batch["cells"])
+        keys, *columns = (column.to_numpy() for column in batch.columns)
+        values = np.array(columns).T
         for value in np.unique(keys):
             yield value, _pack(Moments.of(values[keys == value]))
 
     def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return _pack(_unpack(a) + _unpack(b))
 
-    cells = rows.selectExpr(f"{key} AS key", f"{array(expressions)} AS cells")
-    totals = aggregate_batches(cells, summarise, merge)
+    cells = [f"double({expression}) AS cell_{i}" for i, expression in enumerate(expressions)]
+    totals = aggregate_batches(rows.selectExpr(f"{key} AS key", *cells), summarise, merge)
     return {value: _unpack(packed) for value, packed in totals.items()}
 
 

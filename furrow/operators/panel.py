@@ -3,6 +3,8 @@
 A county has one row per year, so a window over a county is bounded by the calendar.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -24,14 +26,15 @@ def with_lag(panel: DataFrame) -> DataFrame:
     return panel.withColumn("lag_value", F.lag(finite("yield_value")).over(history))
 
 
-def prepare(panel: DataFrame) -> DataFrame:
+def prepare(panel: DataFrame, known_complete: Collection[str] = ()) -> DataFrame:
     """Add the lag, then drop every row with a missing number.
 
     A dropped row still lends its yield to the next one, and held-out rows carry the true previous
-    yield: models are judged one season ahead.
+    yield: models are judged one season ahead. Columns in ``known_complete`` are not checked.
     """
+    checked = [column for column in numeric_columns(panel) if column not in known_complete]
     # Judged before the window, so a query that needs few columns shuffles only those and the flag.
-    flagged = panel.withColumn("_complete", all_finite(numeric_columns(panel)))
+    flagged = panel.withColumn("_complete", all_finite(checked))
     return with_lag(flagged).where("_complete AND lag_value IS NOT NULL").drop("_complete")
 
 

@@ -74,7 +74,7 @@ class FeatureTable:
     def wide(self) -> DataFrame:
         """One row per county and year, with a column per feature."""
         columns = [f"get(figures, {slot}) AS {name}" for name, slot in self.slots.items()]
-        return self.rows.selectExpr(*COUNTY_YEAR_COLUMNS, *columns)
+        return self.rows.selectExpr("* EXCEPT (figures)", *columns)
 
     def long(self) -> DataFrame:
         """One row per county, year and ``feature``."""

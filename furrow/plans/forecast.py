@@ -1,17 +1,21 @@
 """All four stages in one run: from the raw tables to yield predictions on weekly features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.models.selection import select_on_training
 from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import prepare, with_split
 from furrow.operators.residuals import split_errors
+from furrow.operators.season_features import COUNTY_YEAR_COLUMNS
 from furrow.plans.features import build_features
 from furrow.plans.selection import coefficient_table
 from furrow.plans.stations import chosen_stations
 from furrow.settings import TEST_YEARS
 from furrow.sources import files
 from furrow.sources.outputs import Outputs
+from furrow.sources.scratch import materialize
 from furrow.sources.tables import check_tables
 
 __all__ = ["raw_to_forecast", "select_weekly_features"]
@@ -74,10 +78,12 @@ def raw_to_forecast(
 def select_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the L1 selection at full width, on the hundreds of weekly features of the raw tables."""
     table, _ = build_features(spark, data_dir, chosen_stations(spark, data_dir))
-    return coefficient_table(spark, select_on_training(_training_set(table.wide(), TEST_YEARS)))
+    examples = replace(table, rows=materialize(_training_set(table.rows, TEST_YEARS)))
+    return coefficient_table(spark, select_on_training(examples.wide()))
 
 
 def _training_set(features: DataFrame, test_years: int) -> DataFrame:
     """The lagged and split feature table. Names repeat across states, so the code is the county."""
     panel = features.selectExpr("string(fips) AS county", "* EXCEPT (fips, county)")
-    return with_split(prepare(panel), test_years)
+    weather = set(panel.columns) - set(COUNTY_YEAR_COLUMNS)
+    return with_split(prepare(panel, known_complete=weather), test_years)

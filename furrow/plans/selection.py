@@ -11,6 +11,7 @@ from furrow.operators.panel import PANEL_KEY
 from furrow.plans.training_set import split_rows
 from furrow.settings import N_FOLDS
 from furrow.sources.outputs import Outputs
+from furrow.sources.scratch import materialize
 from furrow.sources.tables import small_table
 
 __all__ = ["lasso_select_features", "select_source_columns", "selection_by_fold"]
@@ -18,7 +19,7 @@ __all__ = ["lasso_select_features", "select_source_columns", "selection_by_fold"
 
 def panel_selection(spark: SparkSession, data_dir: str) -> Fold:
     """The encoding and selection that the panel's training rows give."""
-    return select_on_training(split_rows(spark, data_dir))
+    return select_on_training(materialize(split_rows(spark, data_dir)))
 
 
 def coefficient_table(spark: SparkSession, fold: Fold) -> DataFrame:

@@ -12,9 +12,6 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Reports compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # MLlib's trees spend much of their time shuffling histograms.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryoserializer.buffer.max": "512m",
     # Streams never drop late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.functions.sql import quoted
+from furrow.sources import files
 
 # Standard CSV: a quote inside a field is doubled, and spaces around a field belong to it.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -17,7 +18,8 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing earlier output."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path, header=True)
+    writer = rows.write.mode("overwrite").options(**DIALECT, header=True)
+    writer.csv(files.replaceable(rows.sparkSession, path))
 
 
 def read_csv(

@@ -1,6 +1,7 @@
 """Small control files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -38,6 +39,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, if nothing is there but an earlier output. Overwriting it destroys nothing else."""
+    if foreign := [name for name in list_names(spark, path) if not re.match(r"part-|\w+=", name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not a job's output")
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file."""
     system, location = _resolve(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.geometry import map_vertices
+from furrow.sources import files
 
 
 def geometry_json(shape: str) -> Column:
@@ -30,7 +31,7 @@ def write_features(rows: DataFrame, path: str, properties: Sequence[str]) -> Non
         F.coalesce("geometry", F.lit("null")),
         F.lit("}"),
     )
-    rows.select(feature).write.mode("overwrite").text(path)
+    rows.select(feature).write.mode("overwrite").text(files.replaceable(rows.sparkSession, path))
 
 
 def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:

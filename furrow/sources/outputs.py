@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.sources import files
 from furrow.sources.delimited import write_csv
 from furrow.sources.scratch import new_scratch_dir
-from furrow.sources.tables import INPUT_NAMES
+from furrow.sources.tables import INPUT_NAMES, write_table
 
 log = logging.getLogger("furrow")
 
@@ -47,8 +47,7 @@ class Outputs:
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, replacing the earlier one, and return the stored rows."""
         path = self.path(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=list(partition_by))
+        write_table(rows, path, partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.select(rows.columns) if partition_by else stored
 
@@ -85,5 +84,4 @@ class Outputs:
 
     def table_stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A :meth:`stage` whose result is a Parquet table."""
-        path = self.stage(name, lambda target: build().write.parquet(target, mode="overwrite"))
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.stage(name, lambda path: write_table(build(), path)))

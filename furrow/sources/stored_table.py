@@ -114,13 +114,19 @@ class StoredTable:
             touched = new.select(*keys)
             if combine:
                 new = combine(old.join(touched, list(keys), "left_semi").unionByName(new))
-            written |= self._write(old.join(touched, list(keys), "left_anti").unionByName(new))
+            written |= self._write(new, carried=old.join(touched, list(keys), "left_anti"))
         self._commit(written, batch.schema, position)
 
-    def _write(self, rows: DataFrame) -> Partitions:
+    def _write(self, batch: DataFrame, carried: DataFrame | None = None) -> Partitions:
+        """Write a batch, and stored rows carried over with it, to a new folder per partition."""
+        # Otherwise every task would leave a small file in every partition. Rebalancing also splits
+        # a partition that is too large for one task. Carried rows are read by partition already.
+        rows = batch.withColumn("part", self._partition).hint("rebalance", "part")
+        if carried is not None:
+            rows = rows.unionByName(carried.withColumn("part", self._partition))
         folder = f"data/{uuid.uuid4().hex}"
         path = files.join(self._root, folder)
-        rows.withColumn("part", self._partition).write.parquet(path, partitionBy="part")
+        rows.write.parquet(path, partitionBy="part")
         return {name: [f"{folder}/{name}"] for name in files.list_names(self._spark, path)}
 
     def _scan(self, partitions: Partitions, names: Iterable[str], schema: StructType) -> DataFrame:

@@ -108,6 +108,12 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         raise ValueError("Unexpected input: " + "; ".join(problems))
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table, replacing all of an earlier one."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(files.replaceable(rows.sparkSession, path), partitionBy=list(partition_by))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Coefficients, scores and the like as a table. Arrow spares the trip to a Python worker."""
     struct = StructType.fromDDL(schema)

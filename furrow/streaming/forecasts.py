@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.numbers import all_finite
+from furrow.models.encoding import Design
 from furrow.models.experiments import Experiment
 from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import PANEL_KEY, with_lag
@@ -30,6 +32,7 @@ def stream_score_panel(
 
     If the experiment has no model yet, least squares is fitted and saved first; the stream never
     refits it. The previous yield comes from the stored panel, so the order of arrival is free.
+    Rows that training would have dropped for a missing feature or lag get no forecast.
     """
     outputs = Outputs(spark, out_dir, data_dir)
     store = Experiment(outputs, experiment)
@@ -44,7 +47,9 @@ def stream_score_panel(
         history = read_panel(spark, data_dir).join(rows.select("county"), "county", "left_semi")
         lags = with_lag(history).select(*PANEL_KEY, "lag_value")
         scored = model.transform(rows.join(lags, list(PANEL_KEY), "left"))
-        table.append(scored.select(*PANEL_KEY, "lag_value", "y_pred"), batch_no)
+        whole = all_finite(Design.of(rows).numeric) & F.isnotnull("lag_value")
+        forecast = F.when(whole, F.col("y_pred")).alias("y_pred")
+        table.append(scored.select(*PANEL_KEY, "lag_value", forecast), batch_no)
 
     schema = read_panel(spark, data_dir).schema
     feed = read_feed(spark, data_dir, "season_panel", files_per_batch, schema)

@@ -114,6 +114,15 @@ def test_an_output_never_replaces_an_input(spark, tmp_path):
     assert Outputs(spark, data_dir, data_dir).path("stations").endswith("features/stations")
 
 
+def test_an_output_replaces_nothing_but_an_earlier_output(spark, tmp_path):
+    (tmp_path / "stations").mkdir()
+    for name in ("stations/notes.txt", "features"):
+        (tmp_path / name).write_text("keep")
+        with pytest.raises(FileExistsError, match="not a job's output"):
+            Outputs(spark, str(tmp_path)).table(name.partition("/")[0], spark.range(1))
+        assert (tmp_path / name).read_text() == "keep"
+
+
 def test_a_stage_counts_only_once_it_has_finished(spark, out):
     outputs = Outputs(spark, out)
     with pytest.raises(Stopped):
