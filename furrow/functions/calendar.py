@@ -21,6 +21,12 @@ def parse_day(column: str) -> Column:
     )
 
 
+def may_be_within(text: str, period: Period) -> Column:
+    """Whether an unparsed day starts with one of the period's years, which a file scan can test."""
+    first, last = f"{period.start.year:04d}/", f"{period.end.year:04d}/~"
+    return F.expr(f"{quoted(text)} >= '{first}' AND {quoted(text)} <= '{last}'")
+
+
 def within(day: str, period: Period) -> Column:
     """Whether the day lies in the period."""
     return F.expr(f"{quoted(day)} BETWEEN DATE '{period.start}' AND DATE '{period.end}'")

@@ -24,7 +24,7 @@ from furrow.models.histograms import N_BINS, Block, Step, Team
 from furrow.models.learner import Fit, Params, Score
 from furrow.models.selection import Fold, stack_folds
 from furrow.operators.partials import aggregate_batches, as_matrix, from_binary, to_binary
-from furrow.sources.scratch import rolling_table
+from furrow.sources.scratch import materialize, rolling_table
 
 # The number of rows that a task works on at a time.
 BLOCK_ROWS = 50_000
@@ -76,13 +76,16 @@ class Sweep:
         _, model = np.unique(np.column_stack(shaping), axis=0, return_inverse=True)
         return Team(fits[0].fold, setting("subsample")[0], *shaping, setting("gamma"), model)
 
+    @cached_property
+    def _examples(self) -> DataFrame:
+        return materialize(stack_folds(self.folds))
+
     @cached_property
     def _bin_edges(self) -> dict[tuple[int, int], np.ndarray]:
         """Per fold and feature, the quantiles of its training values that separate the bins."""
         shares = array(number(i / N_BINS) for i in range(1, N_BINS))
         quantiles = (
-            stack_folds(self.folds)
-            .where("NOT validates")
+            self._examples.where("NOT validates")
             .selectExpr("fold", "posexplode(encoded) AS (feature, value)")
             .groupBy("fold", "feature")
             .agg(F.expr(f"percentile_approx(value, {shares}, 1000)"))
@@ -111,7 +114,7 @@ class Sweep:
             return pa.Table.from_batches(packed)
 
         return (
-            stack_folds([self.folds[fold] for fold in sorted({team.fold for team in teams})])
+            self._examples.where(F.col("fold").isin({team.fold for team in teams}))
             .withColumn("block", F.expr(f"pmod(row_hash, {n_blocks})"))
             .groupBy("fold", "block")
             .applyInArrow(pack, _BLOCKS)

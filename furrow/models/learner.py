@@ -1,7 +1,6 @@
 """What searches and backtests need of a model family."""
 
 import math
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.sql import quoted
 from furrow.models.encoding import encoded
-from furrow.models.selection import Fold, stack_folds
+from furrow.models.selection import Fold
 from furrow.sources.outputs import Outputs
 from furrow.sources.scratch import materialize
 
@@ -78,7 +77,7 @@ class Learner(ABC):
 
     def errors(self, regressor: Any, fold: Fold) -> tuple[float, float | None]:
         """The mean squared error on the fold's training rows and on its validation rows."""
-        predictions = self.predict(regressor, stack_folds([fold]))
+        predictions = self.predict(regressor, fold.examples())
         by_role = predictions.groupBy("validates").agg(F.expr("avg(pow(label - y_pred, 2))"))
         mse = dict(by_role.collect())
         return mse[False], mse.get(True)

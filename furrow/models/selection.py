@@ -48,6 +48,20 @@ class Fold:
     def validation_rows(self) -> DataFrame:
         return self.rows.where(f"segment = {self.number + 1}")
 
+    def examples(self) -> DataFrame:
+        """The training and validation rows, ``encoded`` as this fold learnt to.
+
+        Also gives the ``fold``, the ``label``, whether the row ``validates``, and a ``row_hash`` to
+        sample by.
+        """
+        return self.rows.where(f"segment <= {self.number + 1}").selectExpr(
+            f"{self.number} AS fold",
+            "xxhash64(*) AS row_hash",
+            f"segment > {self.number} AS validates",
+            f"double({quoted(self.design.label)}) AS label",
+            f"{encoded(self.features)} AS encoded",
+        )
+
     def coefficients(self) -> list[tuple[str, float]]:
         """The name and L1 weight of each selected feature."""
         return [(f.name, float(weight)) for f, weight in zip(self.features, self.line.weights)]
@@ -90,25 +104,8 @@ def line_sql(line: Line, values: Sequence[str]) -> str:
 
 
 def stack_folds(folds: Sequence[Fold]) -> DataFrame:
-    """From one scan, a row per ``fold`` and row in it, ``encoded`` as that fold learnt to.
-
-    Also gives the ``label``, whether the row ``validates``, and a ``row_hash`` to sample by.
-    """
-    numbers = array((str(fold.number) for fold in folds), "INT")
-    cases = " ".join(f"WHEN {fold.number} THEN {encoded(fold.features)}" for fold in folds)
-    return (
-        folds[0]
-        .rows.selectExpr("*", "xxhash64(*) AS row_hash")
-        .selectExpr("*", f"explode({numbers}) AS fold")
-        .where("segment <= fold + 1")
-        .selectExpr(
-            "fold",
-            "row_hash",
-            "segment > fold AS validates",
-            f"double({quoted(folds[0].design.label)}) AS label",
-            f"CASE fold {cases} END AS encoded",
-        )
-    )
+    """The examples of all the folds in one table."""
+    return reduce(lambda a, b: a.unionByName(b), (fold.examples() for fold in folds))
 
 
 def _select(

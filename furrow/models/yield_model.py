@@ -1,7 +1,7 @@
-"""A fitted model together with its encoding and selection, as a ``pyspark.ml`` stage."""
+"""Fitted models together with their encoding and selection, as ``pyspark.ml`` stages."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import all_finite
+from furrow.functions.sql import quoted, total
 from furrow.models.boosting import BoostedTrees
 from furrow.models.encoding import Design, Feature, encoded
 from furrow.models.forest import RandomForest
@@ -54,13 +55,7 @@ class YieldModel(Model):
         return cls(learner, settings, fold.features, learner.fit(fold, settings))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = f"IF(_complete, {encoded(self.features)}, array_repeat(0D, {len(self.features)}))"
-        numeric = [feature.column for feature in self.features if feature.level is None]
-        rows = dataset.withColumn("_complete", all_finite(numeric))
-        scored = self.learner.predict(self.regressor, rows.selectExpr("*", f"{values} AS encoded"))
-        return scored.selectExpr(
-            "* EXCEPT (_complete, encoded, y_pred)", "IF(_complete, y_pred, NULL) AS y_pred"
-        )
+        return _predict(dataset, {"y_pred": self})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a folder's latest. A stop halfway leaves the earlier one in force."""
@@ -92,6 +87,21 @@ class YieldModel(Model):
         return cls(learner, saved["settings"], features, regressor)
 
 
+class VotingModel(Model):
+    """Adds each member's ``pred_<name>``, and their plain mean as ``y_pred``."""
+
+    def __init__(self, members: Mapping[str, YieldModel]) -> None:
+        super().__init__()
+        if len({tuple(model.features) for model in members.values()}) != 1:
+            raise ValueError("The members of a vote must be fitted to the same features")
+        self.members = members
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        votes = {f"pred_{name}": model for name, model in self.members.items()}
+        mean = F.expr(f"{total(list(votes))} / {len(votes)}")
+        return _predict(dataset, votes).withColumn("y_pred", mean)
+
+
 class YieldRegressor(Estimator):
     """Learns encoding, selection and a regressor from all the rows that it is given."""
 
@@ -108,3 +118,16 @@ class YieldRegressor(Estimator):
         design = Design.of(dataset, self.label, self.category)
         rows = materialize(dataset).withColumn("data_split", F.lit("train"))
         return YieldModel.on_fold(select_on_training(rows, design), self.learner, self.settings)
+
+
+def _predict(dataset: DataFrame, models: Mapping[str, YieldModel]) -> DataFrame:
+    """Add a named column for each of some models, which share their features."""
+    features = next(iter(models.values())).features
+    numeric = [feature.column for feature in features if feature.level is None]
+    # Regressors take no gaps, so incomplete rows are scored on zeros and blanked afterwards.
+    values = f"IF(_complete, {encoded(features)}, array_repeat(0D, {len(features)})) AS encoded"
+    rows = dataset.withColumn("_complete", all_finite(numeric)).selectExpr("*", values)
+    for name, model in models.items():
+        rows = model.learner.predict(model.regressor, rows).withColumnRenamed("y_pred", name)
+    kept = [quoted(column) for column in dataset.columns if column not in models]
+    return rows.selectExpr(*kept, *(f"IF(_complete, {name}, NULL) AS {name}" for name in models))

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from furrow.functions.sql import text_array
 from furrow.operators.observations import REPORT_COLUMNS, with_date, with_readings
 from furrow.settings import MEASURES
-
-PREAMBLE_LINES = 4
+from furrow.sources.tables import REPORT_PREAMBLE_LINES
 
 # The names that a header must hold, in any order.
 HEADER_FIELDS = ("station", "day", *MEASURES)
 
+# A bulk download may dwarf all other files, so files are parsed in pieces of this many lines.
+LINES_PER_PIECE = 5000
+
+_FILE_COLUMNS = ("download_id", "file_name", "fetched_at", "file_status")
+
 
 def parse_lines(downloads: DataFrame) -> DataFrame:
     """Split files into typed lines, each with its ``line_status``.
@@ -20,32 +24,14 @@ def parse_lines(downloads: DataFrame) -> DataFrame:
     without data lines keeps one row with a null ``line``, so that its ``file_status`` is seen:
     ``ok``, ``empty`` or ``bad_header``.
     """
-    expected = text_array(HEADER_FIELDS)
-    first_line = PREAMBLE_LINES + 2
-    files = (
-        downloads.selectExpr("*", r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines")
-        .selectExpr("*", f"split(get(lines, {PREAMBLE_LINES}), ',') AS header")
-        .selectExpr(
-            "download_id",
-            "file_name",
-            "fetched_at",
-            "lines",
-            f"""CASE WHEN coalesce(file_text, '') = '' THEN 'empty'
-                     WHEN sort_array(header) = sort_array({expected}) THEN 'ok'
-                     ELSE 'bad_header' END AS file_status""",
-            *(f"int(array_position(header, '{f}')) - 1 AS at_{f}" for f in HEADER_FIELDS),
-        )
-    )
-    body = f"IF(file_status = 'ok', slice(lines, {first_line}, size(lines)), NULL)"
     lines = (
-        files.selectExpr("*", f"posexplode_outer({body}) AS (position, line)")
+        _pieces(downloads)
+        .repartition("download_id", "first_line")
+        .selectExpr("*", "posexplode_outer(piece) AS (position, line)")
         .selectExpr("*", "split(line, ',') AS fields")
         .selectExpr(
-            "download_id",
-            "file_name",
-            "fetched_at",
-            "file_status",
-            f"position + {first_line} AS line_no",
+            *_FILE_COLUMNS,
+            "first_line + position AS line_no",
             "line",
             "size(fields) AS width",
             *(f"get(fields, at_{field}) AS {field}" for field in HEADER_FIELDS),
@@ -88,3 +74,25 @@ def audit(lines: DataFrame) -> DataFrame:
         F.expr("min(IF(line_status = 'good', obs_date, NULL)) AS first_day"),
         F.expr("max(IF(line_status = 'good', obs_date, NULL)) AS last_day"),
     )
+
+
+def _pieces(downloads: DataFrame) -> DataFrame:
+    """Each file's data lines in one or more pieces, with the place of every field in its header."""
+    body_start = REPORT_PREAMBLE_LINES + 2
+    status = f"""CASE WHEN coalesce(file_text, '') = '' THEN 'empty'
+                      WHEN sort_array(header) = {text_array(sorted(HEADER_FIELDS))} THEN 'ok'
+                      ELSE 'bad_header' END"""
+    last_start = f"IF(file_status = 'ok', greatest(size(lines), {body_start}), {body_start})"
+    return (
+        downloads.selectExpr("*", r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines")
+        .selectExpr("*", f"split(get(lines, {REPORT_PREAMBLE_LINES}), ',') AS header")
+        .selectExpr("*", f"{status} AS file_status")
+        .withColumn("starts", F.expr(f"sequence({body_start}, {last_start}, {LINES_PER_PIECE})"))
+        .selectExpr("*", "explode_outer(starts) AS first_line")
+        .selectExpr(
+            *_FILE_COLUMNS,
+            "first_line",
+            f"IF(file_status = 'ok', slice(lines, first_line, {LINES_PER_PIECE}), NULL) AS piece",
+            *(f"int(array_position(header, '{f}')) - 1 AS at_{f}" for f in HEADER_FIELDS),
+        )
+    )

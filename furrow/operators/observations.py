@@ -32,6 +32,8 @@ def with_readings(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
 
 def valid_reports(raw: DataFrame, period: Period | None = None) -> DataFrame:
     """The typed reports that name a station and a real day, in the period if one is given."""
+    if period:
+        raw = raw.where(calendar.may_be_within("obs_day", period))
     dated = with_date(raw.where("station IS NOT NULL")).drop("obs_day")
     keep = calendar.within("obs_date", period) if period else F.isnotnull("obs_date")
     return with_readings(dated.where(keep))

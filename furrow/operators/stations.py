@@ -1,5 +1,8 @@
 """Placing weather stations in counties, and choosing the one that speaks for each county."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +19,18 @@ GAP_MODES = ("Nearest", "Ignore", "All")
 
 SITE_COLUMNS = ("stid", "lat", "lon", "elev")
 
-_LOCATED_COLUMNS = ("fips", "countyfp", "county", *SITE_COLUMNS, "begints", "endts")
+_STATION_COLUMNS = (*SITE_COLUMNS, "begints", "endts")
 
 
 def in_service(first_day: Column, last_day: Column) -> Column:
     """Whether a station was open from the midnight that starts one day to that of another."""
     opened = F.col("begints") <= first_day.cast("timestamp_ntz")
     still_open = F.isnull("endts") | (F.col("endts") >= last_day.cast("timestamp_ntz"))
-    return F.coalesce(opened & still_open, F.lit(False))
+    return opened & still_open
 
 
 def is_active(period: Period) -> Column:
-    """Whether a station ran through the whole period."""
+    """Whether a station ran through the whole period. It is null if the opening day is unknown."""
     return in_service(F.lit(str(period.start)), F.lit(str(period.end)))
 
 
@@ -42,51 +45,84 @@ def geocoded_names(replies: DataFrame) -> DataFrame:
     return names.groupBy("stid").agg(F.expr("max_by(name, fetched_at) AS geocoded_name"))
 
 
-def locate(stations: DataFrame, replies: DataFrame, codes: DataFrame) -> DataFrame:
-    """One row per station and county of the name that the geocoder gave it."""
-    named = stations.join(geocoded_names(replies), "stid")
-    named = named.withColumnRenamed("geocoded_name", "county")
-    return join_lookup(named, county_names(codes), ["county"]).select(*_LOCATED_COLUMNS)
-
-
-def locate_by_boundary(stations: DataFrame, shapes: DataFrame, codes: DataFrame) -> DataFrame:
-    """As :func:`locate`, but with the listed county whose shape lies around the station."""
-    owners = enclosing_counties(stations, shapes).selectExpr("stid", "fips_int AS fips")
-    placed = stations.join(owners, "stid")
-    return join_lookup(placed, county_names(codes), ["fips"]).select(*_LOCATED_COLUMNS)
-
-
-def counties_without(located: DataFrame, codes: DataFrame) -> DataFrame:
-    """The listed counties that have no row among the located stations."""
-    return county_names(codes).join(located.select("fips").distinct(), "fips", "left_anti")
+@dataclass(frozen=True)
+class Placement:
+    """Stations and listed counties, which belong together where they agree on the column ``key``.
 
-
-def first_per_county(located: DataFrame) -> DataFrame:
-    """Each county's station with the smallest id."""
-    first = F.min(F.struct(*SITE_COLUMNS)).alias("site")
-    return located.groupBy("fips", "county").agg(first).select("fips", "county", "site.*")
-
-
-def choose(
-    located: DataFrame, codes: DataFrame, shapes: DataFrame, period: Period, mode: str
-) -> DataFrame:
-    """The stations that serve each county through the period; see ``GAP_MODES``.
-
-    A borrowed station is the active one nearest to the county's centre. It keeps its own
-    coordinates and may serve any number of counties.
+    A geocoder gives only a name, which many stations and many counties may share. So the stations
+    are reduced per key first, and are paired with counties only where the pairs are the result.
     """
-    if mode not in GAP_MODES:
-        raise ValueError(f"Unknown gap mode {mode!r}; choose one of {', '.join(GAP_MODES)}")
-    active = materialize(located.where(is_active(period)).select("fips", "county", *SITE_COLUMNS))
-    own = (active if mode == "All" else first_per_county(active)).selectExpr(
-        "*", "false AS borrowed", "double(NULL) AS distance_miles"
-    )
-    if mode != "Nearest":
-        return own
-
-    centres = centroids(shapes.selectExpr("fips_int AS fips", "shape"))
-    gaps = counties_without(active, codes).select("fips", "county").join(centres, "fips")
-    lent = nearest_site(gaps, active.select(*SITE_COLUMNS), "stid")
-    return own.unionByName(
-        lent.selectExpr("fips", "county", "site.*", "true AS borrowed", "distance_miles")
-    )
+
+    stations: DataFrame
+    counties: DataFrame
+    key: str
+
+    @classmethod
+    def by_name(cls, stations: DataFrame, replies: DataFrame, codes: DataFrame) -> "Placement":
+        """Place each station in the counties of the name that the geocoder gave it."""
+        names = geocoded_names(replies).withColumnRenamed("geocoded_name", "county")
+        named = stations.select(*_STATION_COLUMNS).join(names, "stid")
+        return cls(named, county_names(codes), "county")
+
+    @classmethod
+    def by_boundary(cls, stations: DataFrame, shapes: DataFrame, codes: DataFrame) -> "Placement":
+        """Place each station in the county whose shape lies around it."""
+        owners = enclosing_counties(stations, shapes).selectExpr("stid", "fips_int AS fips")
+        enclosed = stations.select(*_STATION_COLUMNS).join(owners, "stid")
+        return cls(enclosed, county_names(codes), "fips")
+
+    def located(self) -> DataFrame:
+        """One row per county and station in it, and one with nulls for a county that has none."""
+        stations = materialize(self.stations)
+        empty = self._join(self.counties, stations.select(self.key).distinct(), "left_anti")
+        rows = self._join(stations, self.counties).unionByName(empty, allowMissingColumns=True)
+        return rows.select(*self.counties.columns, *_STATION_COLUMNS)
+
+    def coverage(self, period: Period) -> DataFrame:
+        """Each county's number of stations, ``n_stations``, and of active ones, ``n_active``."""
+        counts = [F.count("*").alias("n_stations"), F.count_if(is_active(period)).alias("n_active")]
+        return self._per_county(self.stations, counts).fillna(0, ["n_stations", "n_active"])
+
+    def own_active(self, period: Period) -> DataFrame:
+        """Every county's own active stations, of which the one with the least id is ``chosen``."""
+        active = self._active(period)
+        firsts = active.groupBy(self.key).agg(F.expr("min(stid) AS first_stid"))
+        return self._join(self._join(active, firsts), self.counties).selectExpr(
+            "fips", "county", *SITE_COLUMNS, "stid = first_stid AS chosen"
+        )
+
+    def choose(self, period: Period, mode: str, shapes: DataFrame | None) -> DataFrame:
+        """The stations that serve each county through the period; see ``GAP_MODES``.
+
+        A borrowed station is the active one nearest to the centre of the county's shape. It keeps
+        its own coordinates and may serve any number of counties.
+        """
+        if mode not in GAP_MODES:
+            raise ValueError(f"Unknown gap mode {mode!r}; choose one of {', '.join(GAP_MODES)}")
+        not_borrowed = ["false AS borrowed", "double(NULL) AS distance_miles"]
+        if mode == "All":
+            return self.own_active(period).selectExpr("* EXCEPT (chosen)", *not_borrowed)
+
+        active = self._active(period)
+        served = self._per_county(active, [F.min(F.struct(*SITE_COLUMNS)).alias("site")])
+        own = served.where("site IS NOT NULL").selectExpr("fips", "county", "site.*", *not_borrowed)
+        if mode == "Ignore":
+            return own
+
+        centres = centroids(shapes.selectExpr("fips_int AS fips", "shape"))
+        gaps = served.where("site IS NULL").select("fips", "county").join(centres, "fips")
+        lent = nearest_site(gaps, active.select(*SITE_COLUMNS), "stid")
+        return own.unionByName(
+            lent.selectExpr("fips", "county", "site.*", "true AS borrowed", "distance_miles")
+        )
+
+    def _active(self, period: Period) -> DataFrame:
+        """The active stations of listed counties, each once."""
+        active = self.stations.where(is_active(period)).select(self.key, *SITE_COLUMNS)
+        return materialize(self._join(active, self.counties, "left_semi"))
+
+    def _per_county(self, stations: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        return self._join(self.counties, stations.groupBy(self.key).agg(*aggregates), "left")
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return join_lookup(rows, lookup, [self.key], how)

@@ -20,14 +20,7 @@ from furrow.sources.tables import check_tables
 
 __all__ = ["raw_to_forecast", "select_weekly_features"]
 
-RAW_TABLES = (
-    "stations",
-    "geocode_replies",
-    "county_codes",
-    "county_shapes",
-    "daily_obs",
-    "crop_yields",
-)
+RAW_TABLES = ("stations", "county_codes", "county_shapes", "daily_obs", "crop_yields")
 
 
 def raw_to_forecast(
@@ -44,7 +37,7 @@ def raw_to_forecast(
     ``predictions``. A rerun goes on after the last finished one. Reports the training and test
     error.
     """
-    check_tables(spark, data_dir, RAW_TABLES)
+    check_tables(spark, data_dir, RAW_TABLES, optional=["geocode_replies"])
     outputs = Outputs(spark, out_dir, data_dir)
     source = files.qualified(spark, data_dir)
     outputs.claim(data_dir=source, level=level, algo=algo, test_years=test_years)

@@ -96,7 +96,7 @@ def residual_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def logged_ensemble_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge an equal vote of all logged experiments against the average error of its members.
+    """Compare an equal vote of all logged experiments with the average error of its members.
 
     Only county-years that every experiment forecast take part.
     """

@@ -11,7 +11,7 @@ from furrow.operators.stations import is_active
 from furrow.settings import MEASURES, SETTLED_PERIOD, STUDY_PERIOD, Period
 from furrow.sources.outputs import Outputs
 from furrow.sources.stored_table import StoredTable
-from furrow.sources.tables import read_table, small_table
+from furrow.sources.tables import read_table
 
 __all__ = [
     "read_observation_downloads",
@@ -76,12 +76,13 @@ def observation_extract(
     ``stations`` is a list of ids or a table with a ``stid`` column. By default it holds every
     station that ran through the whole period. Writes ``observation_extract``.
     """
+    raw = read_table(spark, data_dir, "daily_obs")
     if stations is None:
         stations = read_table(spark, data_dir, "stations").where(is_active(period))
-    elif not isinstance(stations, DataFrame):
-        stations = small_table(spark, [(stid,) for stid in stations], "stid STRING")
-    raw = read_table(spark, data_dir, "daily_obs")
-    listed = join_lookup(raw, stations.selectExpr("stid AS station"), ["station"], "left_semi")
+    if isinstance(stations, DataFrame):
+        listed = join_lookup(raw, stations.selectExpr("stid AS station"), ["station"], "left_semi")
+    else:
+        listed = raw.where(raw.station.isin(list(stations)))
     extract = observations.valid_reports(listed, period).select(*REPORT_COLUMNS)
     Outputs(spark, out_dir, data_dir).csv("observation_extract", extract)
     return extract

@@ -12,7 +12,7 @@ from furrow.models.encoding import Design
 from furrow.models.experiments import Experiment
 from furrow.models.learner import Params
 from furrow.models.linear import fit_with_all_indicators
-from furrow.models.yield_model import YieldModel, learner_for
+from furrow.models.yield_model import VotingModel, YieldModel, learner_for
 from furrow.operators.panel import PANEL_KEY, numeric_columns, only_split, with_split
 from furrow.operators.parallelism import concurrently
 from furrow.operators.residuals import split_errors
@@ -146,12 +146,10 @@ def voting_ensemble(
             raise ValueError(f"Experiment {members[algo]} holds {saved['algo']}, not {algo}")
         return YieldModel.on_fold(fold, learner_for(algo), saved["settings"])
 
-    rows = fold.rows
-    for model in concurrently(spark, refit, members):
-        rows = model.transform(rows).withColumnRenamed("y_pred", f"pred_{model.learner.algo}")
+    ensemble = VotingModel(dict(zip(members, concurrently(spark, refit, members), strict=True)))
     votes = [f"pred_{algo}" for algo in members]
-    mean = f"({' + '.join(votes)}) / {len(votes)} AS y_pred"
-    predictions = outputs.table("ensemble_predictions", rows.selectExpr(*_LABELLED, *votes, mean))
+    scored = ensemble.transform(fold.rows).selectExpr(*_LABELLED, *votes, "y_pred")
+    predictions = outputs.table("ensemble_predictions", scored)
     outputs.report("ensemble", **split_errors(predictions))
     return predictions
 

@@ -1,17 +1,17 @@
 """Stage one: from station metadata to the daily weather of every county."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from furrow.operators import stations
 from furrow.operators.joins import join_lookup
 from furrow.operators.observations import REPORT_COLUMNS, valid_reports
+from furrow.operators.stations import Placement
 from furrow.settings import STUDY_PERIOD, Period
 from furrow.sources.outputs import Outputs
 from furrow.sources.scratch import materialize
-from furrow.sources.tables import read_table
+from furrow.sources.tables import has_table, read_table
 
 __all__ = [
     "locate_stations",
@@ -22,21 +22,24 @@ __all__ = [
     "build_station_dataset",
 ]
 
+log = logging.getLogger(__name__)
 
-def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations whose geocoded name is that of a listed county, each with that county."""
-    tables = ("stations", "geocode_replies", "county_codes")
-    return stations.locate(*(read_table(spark, data_dir, name) for name in tables))
+
+def place_stations(spark: SparkSession, data_dir: str, by_boundary: bool = False) -> Placement:
+    """Place stations by the geocoder's replies, or by boundary if asked or if there are none."""
+    sites, codes = (read_table(spark, data_dir, name) for name in ("stations", "county_codes"))
+    if not by_boundary and has_table(spark, data_dir, "geocode_replies"):
+        return Placement.by_name(sites, read_table(spark, data_dir, "geocode_replies"), codes)
+    log.info("Placing the stations of %s by the boundary layer", data_dir)
+    return Placement.by_boundary(sites, read_table(spark, data_dir, "county_shapes"), codes)
 
 
 def chosen_stations(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, mode: str = "Nearest"
 ) -> DataFrame:
     """The station or stations that serve each county, materialized for the jobs that use them."""
-    codes = read_table(spark, data_dir, "county_codes")
-    shapes = read_table(spark, data_dir, "county_shapes")
-    located = located_stations(spark, data_dir)
-    return materialize(stations.choose(located, codes, shapes, period, mode))
+    shapes = read_table(spark, data_dir, "county_shapes") if mode == "Nearest" else None
+    return materialize(place_stations(spark, data_dir).choose(period, mode, shapes))
 
 
 def locate_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +47,9 @@ def locate_stations(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``located_stations`` as CSV.
     """
-    return _list_every_county(located_stations(spark, data_dir), data_dir, out_dir)
+    located = place_stations(spark, data_dir).located()
+    Outputs(spark, out_dir, data_dir).csv("located_stations", located)
+    return located
 
 
 def locate_stations_by_boundary(
@@ -54,17 +59,9 @@ def locate_stations_by_boundary(
 
     Writes and returns the same table as ``locate_stations``.
     """
-    tables = ("stations", "county_shapes", "county_codes")
-    located = stations.locate_by_boundary(*(read_table(spark, data_dir, name) for name in tables))
-    return _list_every_county(located, data_dir, out_dir)
-
-
-def _list_every_county(located: DataFrame, data_dir: str, out_dir: str | None) -> DataFrame:
-    spark, located = located.sparkSession, materialize(located)
-    empty = stations.counties_without(located, read_table(spark, data_dir, "county_codes"))
-    result = located.unionByName(empty, allowMissingColumns=True)
-    Outputs(spark, out_dir, data_dir).csv("located_stations", result)
-    return result
+    located = place_stations(spark, data_dir, by_boundary=True).located()
+    Outputs(spark, out_dir, data_dir).csv("located_stations", located)
+    return located
 
 
 def select_stations(
@@ -91,29 +88,16 @@ def select_stations_own(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """List every county's own active stations, and mark the one that it keeps as ``chosen``."""
-    active = materialize(located_stations(spark, data_dir).where(stations.is_active(period)))
-    kept = active.groupBy("fips").agg(F.expr("min(stid) AS kept"))
-    return join_lookup(active, kept, ["fips"]).selectExpr(
-        "fips", "county", *stations.SITE_COLUMNS, "stid = kept AS chosen"
-    )
+    return place_stations(spark, data_dir).own_active(period)
 
 
 def county_station_coverage(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Count each county's stations, and flag the counties that would have to borrow one."""
-    counts = (
-        located_stations(spark, data_dir)
-        .groupBy("fips")
-        .agg(F.expr("count(*) AS n"), F.count_if(stations.is_active(period)).alias("active"))
-    )
-    counties = stations.county_names(read_table(spark, data_dir, "county_codes"))
-    return counties.join(counts, "fips", "left").selectExpr(
-        "fips",
-        "county",
-        "coalesce(n, 0) AS n_stations",
-        "coalesce(active, 0) AS n_active",
-        "coalesce(active, 0) = 0 AS uncovered",
+    counts = place_stations(spark, data_dir).coverage(period)
+    return counts.selectExpr(
+        "fips", "county", "n_stations", "n_active", "n_active = 0 AS uncovered"
     )
 
 

@@ -43,32 +43,38 @@ def read_csv(
 
 
 def read_csv_after_preamble(
-    spark: SparkSession, path: str, schema: str, preamble_lines: int
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    preamble_lines: int,
+    fallbacks: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read CSV files that open with free text, under a declared schema.
+    """As :func:`read_csv`, for files that open with free text.
 
-    Spark's CSV reader cannot skip lines, so they are numbered within each file block. Large files
-    still split across tasks, since only a file's first block holds its preamble.
+    Spark's CSV reader cannot skip lines, so those in the first block of each file are numbered.
+    Large files still split across tasks, and their later blocks need no shuffle.
     """
-    block = Window.partitionBy("file_path", "file_block_start").orderBy("position")
-    lines = spark.read.text(path).select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
+    lines = spark.read.text(path).select("value", "_metadata")
+    in_file_order = Window.partitionBy("_metadata.file_path").orderBy("position")
+    openings = (
+        lines.where("_metadata.file_block_start = 0")
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("line_no", F.row_number().over(in_file_order))
     )
-    lines = lines.withColumn("line_no", F.row_number().over(block))
     header_no = preamble_lines + 1
-
-    header_lines = lines.where(f"file_block_start = 0 AND line_no = {header_no}")
-    headers = header_lines.select("value").distinct().take(2)
+    headers = openings.where(f"line_no = {header_no}").select("value").distinct().take(2)
     if len(headers) != 1:
         raise ValueError(f"The files in {path} must share one header on line {header_no}")
     fields = ", ".join(f"{quoted(name)} STRING" for name in next(csv.reader([headers[0].value])))
 
-    records = lines.where(f"(file_block_start > 0 OR line_no > {header_no}) AND value != ''")
-    parsed = records.select(F.from_csv("value", fields, DIALECT).alias("record"))
-    return _conform(parsed.select("record.*"), schema, path, {})
+    records = (
+        openings.where(f"line_no > {header_no}")
+        .select(lines.columns)
+        .unionByName(lines.where("_metadata.file_block_start > 0"))
+        .where("value != ''")
+        .select(F.inline(F.array(F.from_csv("value", fields, DIALECT))), "_metadata")
+    )
+    return _conform(records, schema, path, fallbacks or {})
 
 
 def _conform(texts: DataFrame, schema: str, path: str, fallbacks: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from furrow.sources.delimited import write_csv
 from furrow.sources.scratch import new_scratch_dir
 from furrow.sources.tables import INPUT_NAMES, write_table
 
-log = logging.getLogger("furrow")
+log = logging.getLogger(__name__)
 
 
 class Outputs:

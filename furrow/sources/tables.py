@@ -16,7 +16,9 @@ from furrow.sources.delimited import read_csv, read_csv_after_preamble
 from furrow.sources.geojson import read_features
 from furrow.sources.schemas import PANEL_COLUMNS, SCHEMAS
 
+# The free lines before the header, in files of station metadata and of daily reports.
 STATION_PREAMBLE_LINES = 9
+REPORT_PREAMBLE_LINES = 4
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +26,13 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_after_preamble(spark, path, SCHEMAS["stations"], STATION_PREAMBLE_LINES)
 
 
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Daily reports from bulk downloads of any size, received when their file was written."""
+    fallbacks = {"obs_day": "day", "received_at": "_metadata.file_modification_time"}
+    schema = SCHEMAS["daily_obs"]
+    return read_csv_after_preamble(spark, path, schema, REPORT_PREAMBLE_LINES, fallbacks)
+
+
 def read_county_list(spark: SparkSession, path: str) -> DataFrame:
     """County codes from pipe-separated text, which may give the full code only in its two parts."""
     fallbacks = {
@@ -67,6 +76,7 @@ def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
 # For each table that also comes as text: its file or folder name, and its reader.
 TEXT_FORMS = {
     "stations": ("stations.csv", read_station_csv),
+    "daily_obs": ("daily_obs.csv", read_report_csv),
     "county_codes": ("county_codes.txt", read_county_list),
     "county_shapes": ("county_shapes.geojsonl", read_boundary_files),
     "crop_yields": ("crop_yields.csv", read_yield_csv),
@@ -86,6 +96,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read(spark, data_dir, name, SCHEMAS[name])
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table in any form."""
+    forms = [f"{name}.parquet", *TEXT_FORMS.get(name, ())[:1]]
+    return any(files.exists(spark, files.join(data_dir, form)) for form in forms)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county-year panel, with whatever feature columns it was stored with."""
     panel = _read(spark, data_dir, "season_panel")
@@ -95,14 +111,17 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel
 
 
-def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+def check_tables(
+    spark: SparkSession, data_dir: str, names: Iterable[str], optional: Iterable[str] = ()
+) -> None:
     """Raise one error that lists every declared column that is absent or of another type."""
     problems = []
-    for name in names:
+    for name in [*names, *(name for name in optional if has_table(spark, data_dir, name))]:
         stored = dict(_read(spark, data_dir, name).dtypes)
         for field in StructType.fromDDL(SCHEMAS[name]):
             expected, found = field.dataType.simpleString(), stored.get(field.name, "absent")
-            if found != expected:
+            # Whether a stored time is seen as having a zone depends on the session's settings.
+            if found not in (expected, expected.removesuffix("_ntz")):
                 problems.append(f"{name}.{field.name} should be {expected} but is {found}")
     if problems:
         raise ValueError("Unexpected input: " + "; ".join(problems))

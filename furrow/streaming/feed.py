@@ -10,18 +10,20 @@ from furrow.sources import files
 from furrow.sources.schemas import SCHEMAS
 from furrow.sources.stored_table import StoredTable
 
+# A backlog is worked off in batches of this many files, which is the most that a stop can cost.
+FILES_PER_BATCH = 2000
+
 
 def read_feed(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     schema: StructType | None = None,
 ) -> DataFrame:
     """The Parquet files of a table as a stream, under its declared schema."""
     reader = spark.readStream.schema(schema or SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be one file; a plain path would have to be a folder.
     return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))
 

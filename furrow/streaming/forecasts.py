@@ -16,7 +16,7 @@ from furrow.sources.outputs import Outputs
 from furrow.sources.scratch import materialize
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import read_panel
-from furrow.streaming.feed import drain, once_per_batch, read_feed
+from furrow.streaming.feed import FILES_PER_BATCH, drain, once_per_batch, read_feed
 
 __all__ = ["stream_score_panel", "stream_forecast_error"]
 
@@ -25,7 +25,7 @@ def stream_score_panel(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     experiment: int = EXPERIMENT_NUMBERS["linear"],
 ) -> DataFrame:
     """Score panel rows as they arrive with an experiment's saved model, into ``scored_panel``.
@@ -62,7 +62,7 @@ def stream_forecast_error(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Monitor error and bias per experiment and year in ``forecast_errors`` as forecasts arrive.
 

@@ -22,7 +22,7 @@ from furrow.plans.weather import STATION_WEEK
 from furrow.settings import MEASURES
 from furrow.sources.outputs import Outputs
 from furrow.sources.stored_table import StoredTable
-from furrow.streaming.feed import drain, once_per_batch, read_feed
+from furrow.streaming.feed import FILES_PER_BATCH, drain, once_per_batch, read_feed
 
 __all__ = ["stream_observation_ingest", "stream_weekly_statistics", "stream_county_weather"]
 
@@ -33,7 +33,7 @@ def stream_observation_ingest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Ingest the feed into the typed table ``report_archive``, dropping resent copies.
 
@@ -65,7 +65,7 @@ def stream_weekly_statistics(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each station's ``weekly_statistics`` current as reports arrive, late ones included."""
     outputs = Outputs(spark, out_dir, data_dir)
@@ -85,7 +85,7 @@ def stream_county_weather(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow each county's season to date in ``county_seasons``, from its chosen station's feed.
 

@@ -63,6 +63,7 @@ def as_if_large(spark, monkeypatch):
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
+    monkeypatch.setattr("furrow.operators.downloads.LINES_PER_PIECE", 3)
     monkeypatch.setattr("furrow.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("furrow.operators.joins.ROWS_PER_TASK", 20)
     monkeypatch.setattr("furrow.operators.partials.FAN_IN", 3)

@@ -16,7 +16,8 @@ def test_every_job_runs_on_a_data_folder_alone():
 
 
 def test_options_are_read_by_the_types_of_the_arguments():
-    extract = parse("observation_extract", "d", "--stations", "A", "B", "--period=2020-01-01:2020-02-03")
+    days = "2020-01-01:2020-02-03"
+    extract = parse("observation_extract", "d", "--stations", "A", "B", "--period", days)
     assert extract.stations == ["A", "B"]
     assert extract.period == Period(date(2020, 1, 1), date(2020, 2, 3))
     search = parse("train_lasso_grid", "d", "--grid", '{"alpha": [1]}', "--n-folds", "3")

@@ -21,7 +21,7 @@ def weekly_rows(small):
     return rows.assign(data_split=np.where(held_out, "test", "train"))
 
 
-def test_a_stopped_forecast_goes_on_from_its_last_stage(spark, small, out, weekly_rows, monkeypatch):
+def test_a_stopped_forecast_resumes_at_the_next_stage(spark, small, out, weekly_rows, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(forecast, "select_on_training", stop)
         forecast.raw_to_forecast(spark, small, out)

@@ -39,7 +39,8 @@ def test_selection(spark, odd):
 
 
 def test_counties_that_stand_out_earn_an_indicator(spark, tiny, tmp_path):
-    panel = stored(tiny, "season_panel").to_pandas()
+    # Among five counties, the three columns of their sites could stand in for the indicators.
+    panel = stored(tiny, "season_panel").to_pandas().drop(columns=["lat", "lon", "elev"])
     for county, name, bonus in zip(panel.county.unique(), ["O'Hara", "${x}\\"], [40.0, -25.0]):
         panel.loc[panel.county == county, "yield_value"] += bonus
         panel.loc[panel.county == county, "county"] = name
@@ -131,7 +132,9 @@ def test_grid_search(spark, tiny, rows, training, job, solve):
             assert (row.train_mse, row.test_mse) == (None, None)
 
 
-@pytest.mark.parametrize("job", [backtests.cross_validate_year_folds, backtests.walk_forward_linear])
+@pytest.mark.parametrize(
+    "job", [backtests.cross_validate_year_folds, backtests.walk_forward_linear]
+)
 def test_each_year_is_judged_by_a_model_of_its_past(spark, tiny, rows, job):
     found = job(spark, tiny).drop("fold").collect()
     assert len(found) == 5

@@ -52,4 +52,4 @@ def test_the_feed_is_parsed_once_and_reduced_before_its_only_shuffle(spark, tiny
 def test_a_job_reads_only_the_columns_that_it_needs(spark, tiny):
     plan = plan_of(observations.station_season_coverage(spark, tiny))
     assert "ReadSchema: struct<station:string,obs_day:string>" in plan
-    assert "PushedFilters: [IsNotNull(station)]" in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(obs_day,1951/", plan)

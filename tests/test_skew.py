@@ -15,7 +15,8 @@ from tests.support import rows_of
 @pytest.fixture
 def facts(spark):
     """Half of the rows have the key 0, and some have none."""
-    return spark.range(0, 1200, 1, 4).selectExpr("IF(id % 2 = 0, 0, nullif(id % 9, 8)) AS key", "id")
+    key = "IF(id % 2 = 0, 0, nullif(id % 9, 8)) AS key"
+    return spark.range(0, 1200, 1, 4).selectExpr(key, "id")
 
 
 @pytest.fixture

@@ -33,7 +33,7 @@ def test_csv_keeps_awkward_text_and_replaces_earlier_output(spark, out):
 def test_station_files_lose_their_preamble_even_when_they_are_split(spark, tmp_path):
     folder = tmp_path / "stations.csv"
     folder.mkdir()
-    top = ["a note, with commas", ""] * 4 + ["end", "elev,stid,station_name,lat,lon,begints,endts,x"]
+    top = ["a note, with commas", "", "#"] * 3 + ["elev,stid,station_name,lat,lon,begints,endts,x"]
     for name in "ab":
         lines = [f'{i},{name}{i},"Elm, ""Old""",42.5,-93,1950-01-02 03:04,,' for i in range(300)]
         (folder / name).write_text("\n".join(top + lines))
@@ -92,7 +92,8 @@ def test_map_layers_hold_whole_shapes_and_unmatched_rows(spark, odd, out):
     assert spark.read.text(f"{out}/yield_map").count() == report(out, "yield_map")["n"] == n_rows
 
     averages = yields.average_yield_map(spark, odd, out, map_year=1990)
-    layer = read_features(spark, f"{out}/average_yield_map", "fips_int LONG, map_year INT").collect()
+    properties = "fips_int LONG, map_year INT"
+    layer = read_features(spark, f"{out}/average_yield_map", properties).collect()
     assert len(layer) == averages.count()
     assert all(row.shape == shapes.get(row.fips_int) and row.map_year == 1990 for row in layer)
     assert any(row.fips_int is None for row in layer)

@@ -8,7 +8,7 @@ import pytest
 from furrow.plans import features, observations, stations
 from furrow.settings import MEASURES, Period
 from furrow.sources.delimited import read_csv
-from tests.support import data_folder, input_rows, report, rows_of
+from tests.support import data_folder, input_rows, report, rows_of, stored
 
 LONG_AGO = datetime(1900, 1, 1)
 
@@ -66,6 +66,12 @@ def test_gap_modes(spark, district, out, mode, expected):
     assert report(out, "station_choice") == {"counties_served": len(dict(expected))}
 
 
+def test_boundaries_place_the_stations_where_there_are_no_replies(spark, district, tmp_path):
+    tables = {t: stored(district, t) for t in ("stations", "county_codes", "county_shapes")}
+    located = stations.locate_stations(spark, data_folder(tmp_path, **tables)).dropna(subset="stid")
+    assert rows_of(located, "stid", "county") == [("A1", "Ash"), ("A2", "Ash"), ("E1", "Elm")]
+
+
 def test_bad_arguments_are_rejected(spark, district):
     with pytest.raises(ValueError, match="gap mode"):
         stations.select_stations(spark, district, mode="nearest")
@@ -79,7 +85,8 @@ def test_bad_arguments_are_rejected(spark, district):
 
 def test_a_shorter_period_cuts_the_dataset_and_a_rerun_replaces_it(spark, district, out):
     stations.build_station_dataset(spark, district, out, mode="All")
-    stations.build_station_dataset(spark, district, out, date(2020, 7, 7), date(2020, 7, 8), "Ignore")
+    start, end = date(2020, 7, 7), date(2020, 7, 8)
+    stations.build_station_dataset(spark, district, out, start, end, mode="Ignore")
     dataset = spark.read.parquet(f"{out}/station_dataset")
     assert rows_of(dataset, "county", "station", "high") == [("Ash", "A1", 2), ("Ash", "A1", 3)]
 
