@@ -15,11 +15,13 @@ from furrow.functions.geometry import great_circle_miles, unit_vector, z_order
 from furrow.functions.numbers import all_finite
 from furrow.operators.joins import join_lookup
 from furrow.operators.ordered import number_rows
+from furrow.operators.parallelism import deal_out
 
 BRANCHING = 16
 
 # Distances on the unit sphere that differ by less than this are equal but for rounding.
 _SLACK = 1e-14
+_DIAMETER = 2.0
 
 _TO_SAMPLE = "sqrt({})".format(" + ".join(f"pow(point.{a} - sample.{a}, 2)" for a in "xyz"))
 _TO_BOX = "sqrt({})".format(
@@ -39,17 +41,16 @@ def nearest_site(
     """
     place = [column for column in places.columns if column not in ("lat", "lon")]
     spots, n_spots = _numbered_spots(sites, site_key, by)
+    # One shuffle serves every step below for as long as the runs can be broadcast.
     frontier = (
-        places.where(all_finite(["lat", "lon"]))
-        .withColumns({"point": unit_vector("lat", "lon"), "reach": F.lit(2.0)})
+        deal_out(places.where(all_finite(["lat", "lon"])), *place)
+        .withColumns({"point": unit_vector("lat", "lon"), "reach": F.lit(_DIAMETER)})
         # All start in run 0. As a plain constant, Catalyst would fold this join key away.
         .withColumn("run", F.expr("explode(array(0L))"))
-        # One shuffle serves every step below for as long as the runs can be broadcast.
-        .repartition(*place)
     )
 
-    def within_reach(options: DataFrame, distance: str) -> DataFrame:
-        """Drop the options that are farther from their place than some site is."""
+    def within_reach(frontier: DataFrame, options: DataFrame, distance: str) -> DataFrame:
+        """Open the runs on the frontier, and drop what is farther than a site already seen."""
         promising = f"{distance} <= reach + {_SLACK}"
         nearest = F.expr(f"min(least(reach, {_TO_SAMPLE}))").over(Window.partitionBy(place))
         offered = join_lookup(frontier, options, [*by, "run"], at_most=n_spots).where(promising)
@@ -59,13 +60,13 @@ def nearest_site(
     while length * BRANCHING < n_spots:
         length *= BRANCHING
     while length > 1:
-        runs = within_reach(_boxes(spots, length, by), _TO_BOX)
+        runs = within_reach(frontier, _boxes(spots, length, by), _TO_BOX)
         frontier = runs.selectExpr(*place, "lat", "lon", "point", "reach", "part AS run")
         length //= BRANCHING
 
     members = spots.selectExpr(*by, f"position DIV {BRANCHING} AS run", "site", "sample")
     return (
-        within_reach(members, _TO_SAMPLE)
+        within_reach(frontier, members, _TO_SAMPLE)
         .groupBy(*place, "lat", "lon")
         .agg(F.expr("min(site) AS site"))
         .selectExpr("*", "site.lat AS site_lat", "site.lon AS site_lon")

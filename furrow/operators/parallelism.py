@@ -25,6 +25,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if n_partitions(rows) < cores else rows
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition narrow rows that are about to become far larger or costlier.
+
+    The number of partitions is fixed, since adaptive execution would go by their present size.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(n_cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *keys)
+
+
 def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:

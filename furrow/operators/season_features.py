@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.sql import array, text, text_array
 from furrow.operators.joins import fits_broadcast, join_lookup
 from furrow.operators.observations import season_reports
-from furrow.operators.parallelism import spread
+from furrow.operators.parallelism import deal_out
 from furrow.operators.rollups import roll_up
 from furrow.settings import MEASURES, SETTLED_PERIOD, STATISTICS, Period
 from furrow.sources.scratch import materialize
@@ -169,10 +169,9 @@ def county_features(
         "stid", "crop_year", f"flatten({shared_periods}.figures) AS figures"
     )
 
-    # The join widens these rows a hundredfold, so they are dealt out while they are narrow.
     labelled = chosen.join(yields, "fips").select("stid", *COUNTY_YEAR_COLUMNS)
     rows = join_lookup(
-        spread(materialize(labelled)),
+        deal_out(labelled, "fips"),
         figures,
         ["stid", "crop_year"],
         at_most=census.n_seasons,

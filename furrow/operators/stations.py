@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ class Placement:
 
     def located(self) -> DataFrame:
         """One row per county and station in it, and one with nulls for a county that has none."""
-        stations = materialize(self.stations)
+        stations = materialize(self._listed(self.stations))
         empty = self._join(self.counties, stations.select(self.key).distinct(), "left_anti")
         rows = self._join(stations, self.counties).unionByName(empty, allowMissingColumns=True)
         return rows.select(*self.counties.columns, *_STATION_COLUMNS)
@@ -81,7 +82,8 @@ class Placement:
     def coverage(self, period: Period) -> DataFrame:
         """Each county's number of stations, ``n_stations``, and of active ones, ``n_active``."""
         counts = [F.count("*").alias("n_stations"), F.count_if(is_active(period)).alias("n_active")]
-        return self._per_county(self.stations, counts).fillna(0, ["n_stations", "n_active"])
+        per_county = self._per_county(self._listed(self.stations), counts)
+        return per_county.fillna(0, ["n_stations", "n_active"])
 
     def own_active(self, period: Period) -> DataFrame:
         """Every county's own active stations, of which the one with the least id is ``chosen``."""
@@ -119,10 +121,18 @@ class Placement:
     def _active(self, period: Period) -> DataFrame:
         """The active stations of listed counties, each once."""
         active = self.stations.where(is_active(period)).select(self.key, *SITE_COLUMNS)
-        return materialize(self._join(active, self.counties, "left_semi"))
+        return materialize(self._listed(active))
+
+    def _listed(self, stations: DataFrame) -> DataFrame:
+        return self._join(stations, self.counties, "left_semi")
 
     def _per_county(self, stations: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         return self._join(self.counties, stations.groupBy(self.key).agg(*aggregates), "left")
 
     def _join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return join_lookup(rows, lookup, [self.key], how)
+        """Join on the key to a table that has at most a row per listed county."""
+        return join_lookup(rows, lookup, [self.key], how, at_most=self._n_counties)
+
+    @cached_property
+    def _n_counties(self) -> int:
+        return self.counties.count()
