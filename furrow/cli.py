@@ -102,6 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the result to a new table")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saved")
         command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -109,10 +112,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result as Parquet or print its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job, save, show, order_by = map(arguments.pop, ("job", "save", "show", "order_by"))
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(), **arguments)
+    result = JOBS[job](build_session(settings=settings), **arguments)
     if order_by:
         result = result.orderBy(*order_by)
     if save:

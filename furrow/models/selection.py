@@ -120,6 +120,8 @@ def _select(
     if not past:
         raise ValueError(f"Fold {fold} has no training rows")
     raw = reduce(operator.add, past)
+    if not np.isfinite(raw.covariance).all():
+        raise ValueError(f"The training rows of fold {fold} have missing numbers; drop those first")
     features = standard_scores(design.numeric, raw) + indicators
     offsets = np.array([*(feature.offset for feature in features), 0.0])
     scales = np.array([*(feature.scale for feature in features), 1.0])

@@ -16,6 +16,9 @@ from furrow.operators.partials import as_matrix
 
 N_BINS = 10
 
+# For joint counts, a task holds a table of all bins against all bins.
+MOST_JOINT_BINS = 3000
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -99,8 +102,10 @@ def joint_counts(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS)
     A task tallies all grids at once as the product of its bin indicators with themselves, so rows
     are never multiplied by the number of column pairs.
     """
-    bins = Bins.over(rows, sorted(columns), n_bins)
     width = len(columns) * n_bins
+    if width > MOST_JOINT_BINS:
+        raise ValueError(f"Choose at most {MOST_JOINT_BINS // n_bins} columns, or fewer bins")
+    bins = Bins.over(rows, sorted(columns), n_bins)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((width, width), dtype=np.int64)

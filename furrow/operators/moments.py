@@ -53,7 +53,7 @@ def moments_by(rows: DataFrame, expressions: Sequence[str], key: str = "0") -> d
     """The moments of null-free SQL expressions for each of the few values of an integer ``key``."""
 
     def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        keys, *columns = (column.to_numpy() for column in batch.columns)
+        keys, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         values = np.array(columns).T
         for value in np.unique(keys):
             yield value, _pack(Moments.of(values[keys == value]))

@@ -88,6 +88,14 @@ class FeatureTable:
         )
 
 
+def check_feature_options(level: str, statistics: Sequence[str] = STATISTICS) -> None:
+    """Raise an error for a level or a statistic that features cannot be built from."""
+    if level not in LEVELS:
+        raise ValueError(f"Unknown level {level!r}; choose one of {', '.join(LEVELS)}")
+    if not statistics or not set(statistics) <= set(STATISTICS):
+        raise ValueError(f"Choose statistics among {', '.join(STATISTICS)}, not {statistics}")
+
+
 def station_seasons(
     raw: DataFrame,
     chosen: DataFrame,
@@ -99,10 +107,7 @@ def station_seasons(
 
     Counties are joined only later, so a station that serves many is still summarised once.
     """
-    if level not in LEVELS:
-        raise ValueError(f"Unknown level {level!r}; choose one of {', '.join(LEVELS)}")
-    if not statistics or not set(statistics) <= set(STATISTICS):
-        raise ValueError(f"Choose statistics among {', '.join(STATISTICS)}, not {statistics}")
+    check_feature_options(level, statistics)
 
     def summarise(rows: DataFrame) -> DataFrame:
         return roll_up(season_reports(rows, period), ["station", "crop_year", LEVELS[level]])

@@ -1,11 +1,13 @@
 """Stage two: from daily weather and the yield survey to the county-year feature table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import pearson
+from furrow.operators.joins import join_lookup
 from furrow.operators.season_features import (
     Census,
     FeatureTable,
@@ -22,6 +24,7 @@ from furrow.sources.tables import read_table, small_table
 __all__ = [
     "season_features_weekly",
     "season_features_monthly",
+    "build_season_panel",
     "feature_completeness",
     "weekly_feature_yield_correlation",
 ]
@@ -94,6 +97,30 @@ def season_features_monthly(
     return season_features(spark, data_dir, out_dir, "month", statistics, period)
 
 
+def build_season_panel(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    level: str = "week",
+    statistics: Sequence[str] = STATISTICS,
+    period: Period = SETTLED_PERIOD,
+) -> DataFrame:
+    """Build the county-year panel that profiling, tuning and backtests start from.
+
+    Writes ``season_panel.parquet``, so ``out_dir`` can be the data folder of those jobs. A panel
+    knows a county by name alone, so counties that share a name get their code appended to it.
+    """
+    chosen = chosen_stations(spark, data_dir)
+    table, _ = build_features(spark, data_dir, chosen, level, statistics, period)
+    namesakes = chosen.groupBy("county").agg(F.expr("count(*) AS namesakes"))
+    rows = join_lookup(table.rows, namesakes, ["county"]).selectExpr(
+        "IF(namesakes > 1, concat(county, ' ', string(fips)), county) AS county",
+        "* EXCEPT (county, fips, namesakes)",
+    )
+    panel = replace(table, rows=rows).wide()
+    return Outputs(spark, out_dir, data_dir).table("season_panel.parquet", panel)
+
+
 def feature_completeness(
     spark: SparkSession, data_dir: str, level: str = "week", period: Period = SETTLED_PERIOD
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from furrow.models.selection import select_on_training
 from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import prepare, with_split
 from furrow.operators.residuals import split_errors
-from furrow.operators.season_features import COUNTY_YEAR_COLUMNS
+from furrow.operators.season_features import COUNTY_YEAR_COLUMNS, check_feature_options
 from furrow.plans.features import build_features
 from furrow.plans.selection import coefficient_table
 from furrow.plans.stations import chosen_stations
@@ -37,6 +37,8 @@ def raw_to_forecast(
     ``predictions``. A rerun goes on after the last finished one. Reports the training and test
     error.
     """
+    learner = learner_for(algo)
+    check_feature_options(level)
     check_tables(spark, data_dir, RAW_TABLES, optional=["geocode_replies"])
     outputs = Outputs(spark, out_dir, data_dir)
     source = files.qualified(spark, data_dir)
@@ -49,7 +51,7 @@ def raw_to_forecast(
     examples = outputs.table_stage("examples", lambda: _training_set(features, test_years))
 
     def train(path: str) -> None:
-        YieldModel.on_fold(select_on_training(examples), learner_for(algo)).save(spark, path)
+        YieldModel.on_fold(select_on_training(examples), learner).save(spark, path)
 
     model = YieldModel.load(spark, outputs.stage("model", train))
 

@@ -54,20 +54,27 @@ def baseline_linear_model(
     return fitted
 
 
+def saved_model(store: Experiment, data_dir: str) -> YieldModel:
+    """Load an experiment's model. If it has none yet, least squares is fitted and saved first."""
+    if store.describe_model() is None:
+        fold = panel_selection(store.spark, data_dir)
+        store.save_model(YieldModel.on_fold(fold, learner_for("linear")))
+    return store.load_model()
+
+
 def batch_predict_saved_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     experiment: int = EXPERIMENT_NUMBERS["linear"],
 ) -> DataFrame:
-    """Fit least squares, save it as an experiment, and score all rows with the reloaded model.
+    """Score all prepared rows with an experiment's saved model, without refitting it.
 
+    An experiment that has no model yet first gets least squares, fitted to the training rows.
     Writes ``predictions`` beside the model.
     """
-    fold = panel_selection(spark, data_dir)
     store = Experiment(Outputs(spark, out_dir, data_dir), experiment)
-    store.save_model(YieldModel.on_fold(fold, learner_for("linear")))
-    scored = store.load_model().transform(fold.rows)
+    scored = saved_model(store, data_dir).transform(split_rows(spark, data_dir))
     return store.folder.table("predictions", scored.selectExpr(*_LABELLED, "y_pred"))
 
 

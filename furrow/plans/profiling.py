@@ -1,5 +1,7 @@
 """Exploring the panel: the tables behind summary statistics and distribution charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,18 @@ def column_histogram(spark: SparkSession, data_dir: str, n_bins: int = binning.N
     return binning.histograms(rows, rows.columns, n_bins)
 
 
-def pairwise_density(spark: SparkSession, data_dir: str, n_bins: int = binning.N_BINS) -> DataFrame:
-    """Give the joint distribution of every two numeric training columns, as in a pair plot."""
+def pairwise_density(
+    spark: SparkSession,
+    data_dir: str,
+    n_bins: int = binning.N_BINS,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Give the joint distribution of every two numeric training columns, as in a pair plot.
+
+    For a panel with hundreds of features, name the ``columns`` of interest.
+    """
     rows = _numeric_training_rows(spark, data_dir)
-    return binning.joint_counts(rows, rows.columns, n_bins)
+    return binning.joint_counts(rows, columns or rows.columns, n_bins)
 
 
 def feature_target_profile(

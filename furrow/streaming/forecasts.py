@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from furrow.functions.numbers import all_finite
 from furrow.models.encoding import Design
 from furrow.models.experiments import Experiment
-from furrow.models.yield_model import YieldModel, learner_for
 from furrow.operators.panel import PANEL_KEY, with_lag
 from furrow.operators.residuals import with_residual
-from furrow.plans.selection import panel_selection
+from furrow.plans.prediction import saved_model
 from furrow.plans.yields import surveyed_yields
 from furrow.settings import EXPERIMENT_NUMBERS
 from furrow.sources.outputs import Outputs
@@ -35,11 +34,7 @@ def stream_score_panel(
     Rows that training would have dropped for a missing feature or lag get no forecast.
     """
     outputs = Outputs(spark, out_dir, data_dir)
-    store = Experiment(outputs, experiment)
-    if store.describe_model() is None:
-        fold = panel_selection(spark, data_dir)
-        store.save_model(YieldModel.on_fold(fold, learner_for("linear")))
-    model = store.load_model()
+    model = saved_model(Experiment(outputs, experiment), data_dir)
     table = StoredTable(spark, outputs.path("scored_panel"))
 
     def score(rows: DataFrame, batch_no: int) -> None:

@@ -111,6 +111,7 @@ def _outcomes(rows):
         "crop_yields": [
             *({**figure, "published_at": LATER, "yield_value": v} for v in (1.0, 2.0, inf, None)),
             {**figure, "state_ansi": 98},
+            {**figure, "state_ansi": 99, "county_ansi": 1, "crop_year": 2020},
             *[figure] * 400,
         ],
         "season_panel": [

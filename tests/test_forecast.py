@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from furrow.plans import forecast
-from furrow.plans.features_sql import SEASON_FEATURES_WEEKLY
+from furrow.plans import features, forecast, prediction
+from furrow.plans.features_sql import SEASON_FEATURES_MONTHLY, SEASON_FEATURES_WEEKLY
 from tests import by_hand
-from tests.support import Stopped, duck, report, stop
+from tests.support import Stopped, assert_same_table, duck, report, stop
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,14 @@ def test_the_weekly_selection_is_optimal(spark, small, weekly_rows):
     pull = x.T @ (residuals - residuals.mean()) / len(x)
     assert pull.abs().max() < 1.001
     np.testing.assert_allclose(pull[found.index], np.sign(found.coefficient), atol=1e-3)
+
+
+def test_a_built_panel_tells_namesakes_apart_and_feeds_the_training_jobs(spark, odd, out):
+    panel = features.build_season_panel(spark, odd, out, level="month")
+    expected = f"""SELECT crop_year, yield_value, feature_value AS high_max_7
+                   FROM ({SEASON_FEATURES_MONTHLY}) WHERE feature = 'high_max_7'"""
+    found = panel.select("county", "crop_year", "yield_value", "high_max_7").toArrow()
+    assert_same_table(found.drop_columns("county"), duck(odd, expected))
+    keys = found.select(by_hand.KEY).to_pandas()
+    assert keys.county.str.endswith(" 99001").any() and not keys.duplicated().any()
+    assert prediction.lasso_regression(spark, out).count() == len(by_hand.prepared(out))

@@ -181,7 +181,8 @@ def test_the_regressor_is_a_pipeline_stage(spark, tiny, training):
     assert found == close(by_hand.Model(training, fit_intercept=False).predict(training))
 
 
-def test_a_label_that_nothing_explains_is_an_error(spark):
-    flat = pd.DataFrame({"county": ["a", "b"], "rain": [1.0, 2.0], "yield_value": 5.0})
-    with pytest.raises(ValueError, match="No feature was selected"):
+@pytest.mark.parametrize("rain, error", [(2.0, "No feature was selected"), (None, "missing")])
+def test_rows_that_cannot_be_learnt_from_are_an_error(spark, rain, error):
+    flat = pd.DataFrame({"county": ["a", "b"], "rain": [1.0, rain], "yield_value": 5.0})
+    with pytest.raises(ValueError, match=error):
         YieldRegressor("linear").fit(spark.createDataFrame(flat))

@@ -139,10 +139,12 @@ def test_a_version_is_published_only_once(spark, out):
     assert files.latest_version(spark, out) == (1, "first")
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
+def test_intermediate_results_depend_on_nothing_but_the_shared_folder(spark, out):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
-    rows = materialize(spark.range(3))
+    spark.range(3).write.parquet(out)
+    rows = materialize(spark.read.parquet(out))
+    spark.range(9).write.parquet(out, mode="overwrite")
     assert set(folder.glob("*/rdd-*")) - before and rows.count() == 3
 
 

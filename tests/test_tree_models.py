@@ -57,12 +57,15 @@ def test_the_ensemble_and_its_members_beat_the_mean(spark, small, out, errors_of
     assert report(out, "ensemble") == pytest.approx(errors)
 
 
-def test_the_ensemble_refits_with_the_tuned_settings(spark, tiny, out):
+def test_scoring_and_the_ensemble_use_the_tuned_model(spark, tiny, out):
     tuning.train_lasso_grid(spark, tiny, out, {"alpha": [5.0]}, n_folds=1, experiment=7)
-    found = prediction.voting_ensemble(spark, tiny, out, {"lasso": 7}).toPandas()
     rows = by_hand.prepared(tiny)
     expected = by_hand.Model(by_hand.splits(rows)[0], by_hand.lasso, alpha=5.0).predict(rows)
-    np.testing.assert_allclose(by_hand.in_time_order(found).y_pred, expected)
+    for found in (
+        prediction.batch_predict_saved_model(spark, tiny, out, experiment=7),
+        prediction.voting_ensemble(spark, tiny, out, {"lasso": 7}),
+    ):
+        np.testing.assert_allclose(by_hand.in_time_order(found.toPandas()).y_pred, expected)
 
 
 def test_the_forest_backtest_beats_the_mean(spark, small, errors_of_the_mean):
