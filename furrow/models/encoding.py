@@ -46,7 +46,8 @@ class Feature:
     @property
     def sql(self) -> str:
         if self.level is None:
-            return f"(({quoted(self.column)} - {number(self.offset)}) / {number(self.scale)})"
+            # A division would bring its check for zero into the generated code, once per feature.
+            return f"(({quoted(self.column)} - {number(self.offset)}) * {number(1 / self.scale)})"
         return f"IF({quoted(self.column)} = {text(self.level)}, 1D, 0D)"
 
 

@@ -46,7 +46,7 @@ class Moments:
     def rescaled(self, columns: Sequence[int], offset: np.ndarray, scale: np.ndarray) -> "Moments":
         """The moments of ``(x - offset) / scale`` for some of the columns."""
         covariance = self.covariance[np.ix_(columns, columns)] / np.outer(scale, scale)
-        return Moments(self.n, (self.mean[columns] - offset) / scale, covariance)
+        return Moments(self.n, (self.mean[columns] - offset) * (1 / scale), covariance)
 
 
 def moments_by(rows: DataFrame, expressions: Sequence[str], key: str = "0") -> dict[int, Moments]:

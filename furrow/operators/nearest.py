@@ -43,7 +43,7 @@ def nearest_site(
     spots, n_spots = _numbered_spots(sites, site_key, by)
     # One shuffle serves every step below for as long as the runs can be broadcast.
     frontier = (
-        deal_out(places.where(all_finite(["lat", "lon"])), *place)
+        deal_out(places.where(all_finite(["lat", "lon"])), place, expected_rows=n_spots)
         .withColumns({"point": unit_vector("lat", "lon"), "reach": F.lit(_DIAMETER)})
         # All start in run 0. As a plain constant, Catalyst would fold this join key away.
         .withColumn("run", F.expr("explode(array(0L))"))

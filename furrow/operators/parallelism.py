@@ -1,12 +1,13 @@
 """Keeping the cluster busy when the rows are few but the work on each is heavy."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
+HEAVY_ROWS_PER_TASK = 50_000
 
 
 def n_cores(spark: SparkSession) -> int:
@@ -25,13 +26,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if n_partitions(rows) < cores else rows
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+def deal_out(rows: DataFrame, keys: Sequence[str], expected_rows: int) -> DataFrame:
     """Hash-partition narrow rows that are about to become far larger or costlier.
 
-    The number of partitions is fixed, since adaptive execution would go by their present size.
+    Adaptive execution would size the tasks by the rows as they are now. Here every core gets one,
+    and there are more if many rows are expected.
     """
-    spark = rows.sparkSession
-    n_tasks = max(n_cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(n_cores(rows.sparkSession), expected_rows // HEAVY_ROWS_PER_TASK)
     return rows.repartition(n_tasks, *keys)
 
 

@@ -176,7 +176,7 @@ def county_features(
 
     labelled = chosen.join(yields, "fips").select("stid", *COUNTY_YEAR_COLUMNS)
     rows = join_lookup(
-        deal_out(labelled, "fips"),
+        deal_out(labelled, ["fips"], expected_rows=census.n_seasons),
         figures,
         ["stid", "crop_year"],
         at_most=census.n_seasons,
