@@ -66,5 +66,5 @@ def _features_worth_offering(training: DataFrame, design: Design, penalty: float
     if design.category:
         sizes = training.groupBy(quoted(design.category)).count().dropna()
         levels = sorted(row[0] for row in sizes.where(f"count > {penalty * moments.n}").collect())
-    indicators = [Feature(design.category, level) for level in levels]
+    indicators = [Feature(design.category, str(level)) for level in levels]
     return indicators + standard_scores(design.numeric, moments)

@@ -23,8 +23,8 @@ class Design:
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "yield_value", category: str = "county") -> "Design":
-        """Use every numeric column but the label and the fold marker, and the category if any."""
-        numeric = tuple(c for c in numeric_columns(rows) if c not in (label, "segment"))
+        """Use the category if the table has it, and every other numeric column but the label."""
+        numeric = tuple(c for c in numeric_columns(rows) if c not in (label, category, "segment"))
         return cls(label, numeric, category if category in rows.columns else None)
 
 
@@ -48,7 +48,7 @@ class Feature:
         if self.level is None:
             # A division would bring its check for zero into the generated code, once per feature.
             return f"(({quoted(self.column)} - {number(self.offset)}) * {number(1 / self.scale)})"
-        return f"IF({quoted(self.column)} = {text(self.level)}, 1D, 0D)"
+        return f"IF(string({quoted(self.column)}) = {text(self.level)}, 1D, 0D)"
 
 
 def standard_scores(columns: Sequence[str], moments: Moments) -> list[Feature]:

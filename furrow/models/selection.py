@@ -153,5 +153,6 @@ def _levels_worth_a_weight(folds: Sequence[Fold], penalty: float) -> set[str]:
         predicted = line_sql(fold.line, [feature.sql for feature in fold.features])
         residual = f"{quoted(design.label)} - {predicted}"
         shares.append(f"abs(sum(IF(segment <= {fold.number}, {residual}, 0D))) / {fold.training.n}")
-    pulls = rows.groupBy(quoted(design.category)).agg(F.expr(f"array_max({array(shares)}) AS pull"))
+    by_level = rows.groupBy(F.expr(f"string({quoted(design.category)}) AS level"))
+    pulls = by_level.agg(F.expr(f"array_max({array(shares)}) AS pull"))
     return {level for level, _ in pulls.where(f"pull > {penalty}").dropna().collect()}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import text, total
+from furrow.functions.sql import total
 from furrow.operators.ordered import number_rows
 from furrow.settings import N_FOLDS
 from furrow.sources.scratch import materialize
@@ -66,13 +66,17 @@ def row_folds(rows: DataFrame, n_folds: int = N_FOLDS, with_holdout: bool = Fals
         .agg(F.min(F.struct(*_TIME_ORDER)))
         .collect()
     )
-    segment = total(
-        [f"int((crop_year, county) >= ({year}, {text(name)}))" for _, (year, name) in first_keys]
+    year, county = map(F.col, _TIME_ORDER)
+    segment = sum(
+        F.when(year == first.crop_year, county >= first.county)
+        .otherwise(year > first.crop_year)
+        .cast("int")
+        for _, first in first_keys
     )
     if not with_holdout:
-        return Segments(training.withColumn("segment", F.expr(segment)), n_folds)
-    segment = f"IF(data_split = 'train', {segment}, {n_folds + 1})"
-    return Segments(rows.withColumn("segment", F.expr(segment)), n_folds + 1)
+        return Segments(training.withColumn("segment", segment), n_folds)
+    segment = F.when(F.col("data_split") == "train", segment).otherwise(n_folds + 1)
+    return Segments(rows.withColumn("segment", segment), n_folds + 1)
 
 
 def year_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import finite
-from furrow.functions.sql import array
+from furrow.functions.sql import array, total
 from furrow.operators.joins import join_lookup
 from furrow.operators.ordered import with_descending_rank, with_running
 from furrow.settings import N_FOLDS
@@ -27,23 +27,21 @@ def by_candidate(fits: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     null unless every fold has it. ``logged`` tells which folds have a row at all.
     """
     folds = range(n_folds)
-    per_fold = [
-        F.expr(f"{array(f'max(IF(fold = {i}, {figure}, NULL))' for i in folds)} AS {figure}")
-        for figure in _FIGURES
-    ]
-    logged = F.expr(f"{array((f'any(fold = {i})' for i in folds), 'BOOLEAN')} AS logged")
-
-    def mean(term: str) -> str:
-        return f"({' + '.join(term.format(i) for i in folds)}) / {n_folds}"
-
+    per_fold, means, deviations = [], [], []
+    for figure in _FIGURES:
+        values = array(f"max(IF(fold = {i}, {figure}, NULL))" for i in folds)
+        summed = total([f"{figure}[{i}]" for i in folds])
+        squares = total([f"pow({figure}[{i}] - mean_{figure}, 2)" for i in folds])
+        per_fold.append(F.expr(f"{values} AS {figure}"))
+        means.append(f"{summed} / {n_folds} AS mean_{figure}")
+        deviations.append(f"sqrt({squares} / {n_folds}) AS std_{figure}")
+    logged = array((f"any(fold = {i})" for i in folds), "BOOLEAN")
     return (
         fits.withColumns({figure: finite(figure) for figure in _FIGURES})
         .groupBy("experiment", "candidate", "algo", "cv_method", "params")
-        .agg(*per_fold, logged)
-        .selectExpr("*", *(f"{mean(f + '[{}]')} AS mean_{f}" for f in _FIGURES))
-        .selectExpr(
-            "*", *(f"sqrt({mean(f'pow({f}[{{}}] - mean_{f}, 2)')}) AS std_{f}" for f in _FIGURES)
-        )
+        .agg(*per_fold, F.expr(f"{logged} AS logged"))
+        .selectExpr("*", *means)
+        .selectExpr("*", *deviations)
     )
 
 

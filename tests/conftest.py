@@ -5,6 +5,7 @@ import pytest
 
 from furrow.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.planted_panel import write_planted_panel
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,12 @@ def odd(small, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"), small)
 
 
+@pytest.fixture(scope="session")
+def planted(tmp_path_factory):
+    """A panel with a known rule, gaps, missing numbers and a county that training never sees."""
+    return write_planted_panel(tmp_path_factory.mktemp("planted"))
+
+
 @pytest.fixture
 def out(tmp_path):
     """A folder for a job's outputs."""

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +15,7 @@ from furrow.operators.moments import Moments
 from furrow.plans import backtests, explanation, prediction, selection, tuning
 from furrow.plans.training_set import training_rows
 from tests import by_hand
-from tests.support import data_folder, report, stored
+from tests.support import report, stored
 
 
 def close(expected):
@@ -24,8 +23,8 @@ def close(expected):
 
 
 @pytest.fixture(scope="module")
-def rows(tiny):
-    return by_hand.prepared(tiny)
+def rows(planted):
+    return by_hand.prepared(planted)
 
 
 @pytest.fixture(scope="module")
@@ -38,40 +37,30 @@ def test_selection(spark, odd):
     assert found == close(by_hand.selection(by_hand.splits(by_hand.prepared(odd))[0]))
 
 
-def test_counties_that_stand_out_earn_an_indicator(spark, tiny, tmp_path):
-    # Among five counties, the three columns of their sites could stand in for the indicators.
-    panel = stored(tiny, "season_panel").to_pandas().drop(columns=["lat", "lon", "elev"])
-    for county, name, bonus in zip(panel.county.unique(), ["O'Hara", "${x}\\"], [40.0, -25.0]):
-        panel.loc[panel.county == county, "yield_value"] += bonus
-        panel.loc[panel.county == county, "county"] = name
-    data_dir = data_folder(tmp_path, season_panel=pa.table(panel))
-    rows = by_hand.prepared(data_dir)
-    training, _ = by_hand.splits(rows)
-
-    found = dict(selection.lasso_select_features(spark, data_dir).collect())
-    assert {"onehot__county_O'Hara", "onehot__county_${x}\\"} <= set(found)
+def test_selection_finds_what_was_planted(spark, planted, training):
+    found = dict(selection.lasso_select_features(spark, planted).collect())
     assert found == close(by_hand.selection(training))
-    scored = by_hand.in_time_order(prediction.batch_predict_saved_model(spark, data_dir).toPandas())
-    assert scored.y_pred.to_numpy() == close(by_hand.Model(training).predict(rows))
+    assert {"onehot__county_O'Hara", "onehot__county_${x}\\", "std__rain"} <= set(found)
+    assert not {"onehot__county_Ash", "std__noise", "std__constant"} & set(found)
 
 
-def test_selection_by_fold(spark, tiny, training):
-    found = selection.selection_by_fold(spark, tiny).toPandas()
+def test_selection_by_fold(spark, planted, training, as_if_large):
+    found = selection.selection_by_fold(spark, planted).toPandas()
     for fold, (past, _) in enumerate(by_hand.row_folds(training)):
         weights = found[found.fold == fold].set_index("feature").coefficient.to_dict()
         assert weights == close(by_hand.selection(past))
     assert list(found.n_folds) == list(found.groupby("feature").fold.transform("size"))
 
 
-def test_source_columns(spark, tiny, training, out):
-    found = selection.select_source_columns(spark, tiny, out).toPandas()
+def test_source_columns(spark, planted, training, out):
+    found = selection.select_source_columns(spark, planted, out).toPandas()
     features = by_hand.selection(training)
     expected = {"county" if "onehot" in name else name.removeprefix("std__") for name in features}
     assert set(found.column_name[found.selected]) == expected
     written = spark.read.parquet(f"{out}/selected_features")
     assert set(written.columns) == expected | {"county", "crop_year", "data_split"}
     with pytest.raises(ValueError, match="lasso"):
-        selection.select_source_columns(spark, tiny, method="ridge")
+        selection.select_source_columns(spark, planted, method="ridge")
 
 
 def test_baseline(spark, odd, out):
@@ -92,16 +81,16 @@ def test_baseline(spark, odd, out):
         (prediction.lasso_regression, {"solve": by_hand.lasso, "alpha": 0.1}),
     ],
 )
-def test_predictions(spark, tiny, rows, training, job, model):
-    found = by_hand.in_time_order(job(spark, tiny).toPandas())
+def test_predictions(spark, planted, rows, training, job, model):
+    found = by_hand.in_time_order(job(spark, planted).toPandas())
     assert list(found.data_split) == list(rows.data_split)
     assert found.y_pred.to_numpy() == close(by_hand.Model(training, **model).predict(rows))
 
 
-def test_error_breakdown(spark, tiny, rows, training):
+def test_error_breakdown(spark, planted, rows, training):
     test = by_hand.splits(rows)[1]
     residuals = test.yield_value - by_hand.Model(training).predict(test)
-    found = prediction.model_error_breakdown(spark, tiny).toPandas()
+    found = prediction.model_error_breakdown(spark, planted).toPandas()
     assert list(found.mse[found.scope == "overall"]) == close([(residuals**2).mean()])
     for scope, key in (("county", "county"), ("year", "crop_year")):
         bias = found[found.scope == scope].set_index(key).mean_residual.to_dict()
@@ -112,8 +101,8 @@ def test_error_breakdown(spark, tiny, rows, training):
     "job, solve",
     [(tuning.train_linear_grid, by_hand.least_squares), (tuning.train_lasso_grid, by_hand.lasso)],
 )
-def test_grid_search(spark, tiny, rows, training, job, solve):
-    found = job(spark, tiny).orderBy("cv_rank").collect()
+def test_grid_search(spark, planted, rows, training, job, solve):
+    found = job(spark, planted).orderBy("cv_rank").collect()
     assert [row.cv_mse for row in found] == sorted(row.cv_mse for row in found)
     for row in found:
         setting = {row.__fields__[0]: row[0]}
@@ -135,8 +124,8 @@ def test_grid_search(spark, tiny, rows, training, job, solve):
 @pytest.mark.parametrize(
     "job", [backtests.cross_validate_year_folds, backtests.walk_forward_linear]
 )
-def test_each_year_is_judged_by_a_model_of_its_past(spark, tiny, rows, job):
-    found = job(spark, tiny).drop("fold").collect()
+def test_each_year_is_judged_by_a_model_of_its_past(spark, planted, rows, job):
+    found = job(spark, planted).drop("fold").collect()
     assert len(found) == 5
     for year, *figures in found:
         past, present = rows[rows.crop_year < year], rows[rows.crop_year == year]
@@ -144,16 +133,16 @@ def test_each_year_is_judged_by_a_model_of_its_past(spark, tiny, rows, job):
         assert figures == close([len(past), len(present), model.mse(past), model.mse(present)])
 
 
-def test_shapley_importance(spark, tiny, rows, training):
+def test_shapley_importance(spark, planted, rows, training):
     model = by_hand.Model(training)
     x = model.x(by_hand.splits(rows)[1])
     importance = np.abs(model.weights * (x - x.mean(axis=0))).mean(axis=0)
-    found = explanation.shapley_importance_linear(spark, tiny).toPandas().set_index("feature")
+    found = explanation.shapley_importance_linear(spark, planted).toPandas().set_index("feature")
     assert found.importance.to_dict() == close(dict(zip(model.features, importance)))
 
 
-def test_the_solver_agrees_with_mllib(spark, tiny):
-    fold = selection.panel_selection(spark, tiny)
+def test_the_solver_agrees_with_mllib(spark, planted):
+    fold = selection.panel_selection(spark, planted)
     estimator = LinearRegression(
         regParam=0.1, elasticNetParam=1, standardization=False, tol=1e-14, maxIter=5000
     )
@@ -174,13 +163,20 @@ def test_the_lasso_is_optimal_even_with_copies_and_more_features_than_rows(seed,
     assert pull[active] == pytest.approx(alpha * np.sign(line.weights[active]), abs=1e-5)
 
 
-def test_the_regressor_is_a_pipeline_stage(spark, tiny, training):
-    examples = training_rows(spark, tiny)
+def test_the_regressor_is_a_pipeline_stage(spark, planted, training):
+    examples = training_rows(spark, planted)
     model = Pipeline(stages=[YieldRegressor("linear", fit_intercept=False)]).fit(examples)
     found = by_hand.in_time_order(model.transform(examples).toPandas()).y_pred.to_numpy()
     assert found == close(by_hand.Model(training, fit_intercept=False).predict(training))
 
 
+def test_a_category_may_be_a_code(spark):
+    rows = spark.range(40).selectExpr("id % 4 AS fips", "IF(id % 4 = 1, 100D, 0D) AS harvest")
+    model = YieldRegressor("linear", label="harvest", category="fips").fit(rows)
+    assert [feature.name for feature in model.features] == ["onehot__fips_1"]
+    assert model.transform(rows).where("abs(y_pred - harvest) < 1e-9").count() == 40
+
+
 @pytest.mark.parametrize("rain, error", [(2.0, "No feature was selected"), (None, "missing")])
 def test_rows_that_cannot_be_learnt_from_are_an_error(spark, rain, error):
     flat = pd.DataFrame({"county": ["a", "b"], "rain": [1.0, rain], "yield_value": 5.0})

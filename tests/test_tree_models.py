@@ -45,6 +45,18 @@ def sweep_errors(learner, fold, candidates):
     return np.array([(score.train_mse, score.validation_mse) for score in scores])
 
 
+@pytest.mark.parametrize(
+    "job", [prediction.random_forest_regression, prediction.boosted_tree_regression]
+)
+def test_trees_learn_the_planted_rule_and_score_an_unseen_county(spark, planted, job):
+    found = job(spark, planted).toPandas()
+    training, test = by_hand.splits(found)
+    train_mse, test_mse = split_errors(found)
+    assert len(found) == len(by_hand.prepared(planted)) and "New" in set(test.county)
+    assert train_mse < training.y_true.var() / 10
+    assert test_mse < by_hand.mse(test.y_true, training.y_true.mean()) / 4
+
+
 def test_the_ensemble_and_its_members_beat_the_mean(spark, small, out, errors_of_the_mean):
     found = prediction.voting_ensemble(spark, small, out).toPandas()
     members = {column: split_errors(found, column) for column in found if "pred_" in column}
