@@ -1,10 +1,12 @@
 """What the text operators share on the Spark side: blocks, row keys and intermediate tables."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -94,3 +96,16 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_scratch_dir(rows.sparkSession)
     rows.write.option("parquet.block.size", 32 * 2**20).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors may lack."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
+class _ByValue:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)

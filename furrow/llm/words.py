@@ -21,6 +21,9 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 # Small ASCII letters, digits and everything beyond ASCII.
 ALPHANUMERIC = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
+# Marks the end of a text. No word is empty.
+END = b""
+
 
 def in_class(data: np.ndarray, table: bytes) -> np.ndarray:
     """Whether each byte belongs to a :func:`byte_class`."""
@@ -62,3 +65,10 @@ def xxh64(values: pa.BinaryArray, seed: int = 42) -> np.ndarray:
     """The unsigned XXH64 of each value."""
     hashes = map(xxhash.xxh64_intdigest, values.to_numpy(zero_copy_only=False), repeat(seed))
     return np.fromiter(hashes, np.uint64, len(values))
+
+
+def numbered_with_ends(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """Like :func:`numbered`, with ``END`` after each text. It is the last of the distinct values."""
+    numbers, distinct = numbered(words.values)
+    numbers = np.insert(numbers, np.cumsum(words.counts), len(distinct))
+    return numbers, pa.concat_arrays([distinct, pa.array([END])])
