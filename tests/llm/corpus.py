@@ -45,3 +45,24 @@ def in_order(rows) -> list[tuple]:
 
 def ascii_lower(text) -> str:
     return (text or "").encode().lower().decode()
+
+
+def junk(seed, n_words) -> str:
+    """Prose spoilt in one of four ways: symbols, shouting, a menu or stuttering."""
+    words = prose(seed, n_words).split()
+    return [
+        " ".join(word + "#$%&"[i % 4] * 3 for i, word in enumerate(words)),
+        "!! ".join(words).upper(),
+        " | ".join(words),
+        " ".join(word for word in words[:5] for _ in range(n_words // 5)),
+    ][seed % 4]
+
+
+def graded_corpus(n_rows) -> tuple[list[tuple], list[tuple]]:
+    """Rows of id and text, a seventh of them junk, and rows of id and quality."""
+    labels = [(i, int(i % 7 != 0)) for i in range(n_rows)]
+    return [(i, (prose if good else junk)(i, 80 + i % 90)) for i, good in labels], labels
+
+
+def label_table(spark, labels):
+    return spark.createDataFrame(labels, "doc_id BIGINT, quality INT").coalesce(2)
