@@ -4,11 +4,37 @@ The results are reports with one row per document, page or piece, in which diges
 texts, spans and token ids that the operators return.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import simhash, substring_dedup
+from furrow.llm import (
+    decontamination,
+    language_model,
+    packing,
+    pii,
+    quality_rules,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    warc,
+)
+from furrow.llm.frames import held_out, texts_of
+from furrow.llm.pii_examples import made_up_examples
+from furrow.llm.quality_classifier import QualityClassifier
 from furrow.sources import files
+from furrow.sources.scratch import new_scratch_dir
+
+REPEAT_BYTES = 200
+SHINGLE_WORDS = 3
+SIMHASH_RADIUS = 2
+BENCHMARK_WINDOW = 10
+QUALITY_THRESHOLD = 0.3
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
+END_ID = 0
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,7 +44,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes when all repeated 200-byte strings are removed."""
-    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), 200).selectExpr(
+    docs = read(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(docs, REPEAT_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -29,5 +56,96 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its component of links within 2 bits."""
-    found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    docs = read(spark, data_dir, "documents")
+    found = simhash.near_duplicates(docs, SHINGLE_WORDS, SIMHASH_RADIUS)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models trained on nine tenths of the documents."""
+    return language_model.score_texts(read(spark, data_dir, "documents"), held_out(10))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and of what items."""
+    docs, benchmark = (read(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark, BENCHMARK_WINDOW).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(array_sort(CAST(item_ids AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages, storing each payload once, and list the records that are read back."""
+    path = out_dir or new_scratch_dir(spark)
+    warc.write_archive(read(spark, data_dir, "pages"), path)
+    records = warc.read_archive(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The classifier learnt from four fifths of the labels."""
+    labels = read(spark, data_dir, "labels").where(~held_out(5))
+    return QualityClassifier.fit(read(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether its label was kept from training."""
+    docs = texts_of(read(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    scored = fit_quality_classifier(spark, data_dir).score(docs)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with their ids and ``ids_crc32``.
+
+    ``tokenizer_dir`` defaults to the local folder in the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    pieces = packing.cut_pieces(docs, files.join(folder, TOKENIZER_FILE), SEQUENCE_TOKENS, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2,048 tokens."""
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document: counts and a digest of those in plain text, and all spans."""
+    found = secret_scan.find_secrets(texts_of(read(spark, data_dir, "documents")))
+    plain = F.expr("filter(secrets, secret -> size(secret.encodings) = 0)")
+    return _span_report(found, F.col("secrets"), plain, secret_scan.RULES)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    docs, labels = (read(spark, data_dir, table) for table in ("documents", "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge_quality(docs, labels)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document: counts and a digest of the certain spans, and all spans."""
+    found = pii.SpanModel.fit(made_up_examples(spark)).find(read(spark, data_dir, "documents"))
+    certain = F.expr("filter(personal, span -> span.certain)")
+    return _span_report(found, F.col("personal"), certain, pii.KINDS)
+
+
+def _span_report(found: DataFrame, spans: Column, base: Column, kinds: Iterable[str]) -> DataFrame:
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return found.select("doc_id", spans.alias("spans"), base.alias("base")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
