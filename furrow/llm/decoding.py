@@ -60,19 +60,22 @@ def inner_layers(text: str) -> Iterator[Layer]:
     decodings that differ only in their order.
     """
     allowance = DECODED_CHARACTERS + DECODED_RATIO * len(text)
-    worklist, seen = deque([Layer(text)]), {(text, (0, len(text)))}
+    everywhere = (0, len(text))
+    worklist, seen = deque([(Layer(text), everywhere)]), {(text, everywhere)}
     while worklist:
-        outer = worklist.popleft()
+        outer, outer_place = worklist.popleft()
         for encoding, content, to_outer in _decodings(outer.content, lambda: allowance):
-            layer = Layer(content, encoding, outer, to_outer)
-            if (visit := (content, layer.source_span(0, len(content)))) in seen:
+            span = to_outer(0, len(content))
+            place = outer_place if span == (0, len(outer.content)) else outer.source_span(*span)
+            if not content or (content, place) in seen:
                 continue
             allowance -= len(content)
             if allowance < 0:
-                yield Layer(None, encoding, outer, partial(_whole, to_outer(0, len(content))))
+                yield Layer(None, encoding, outer, partial(_whole, span))
             else:
-                seen.add(visit)
-                worklist.append(layer)
+                layer = Layer(content, encoding, outer, to_outer)
+                seen.add((content, place))
+                worklist.append((layer, place))
                 yield layer
 
 
@@ -85,7 +88,9 @@ def _plain_form(character: str) -> str:
     return "" if unicodedata.category(character) == "Cf" else unicodedata.normalize("NFKC", character)
 
 
-_UTF8 = r"[\xC2-\xF4][\x80-\xBF]{1,3}"
+# Invisible characters and the full-width forms of ASCII, as text and as bytes of UTF-8.
+_DISGUISES = r"[\u00AD\u200B-\u200D\u2060\uFEFF\uFF01-\uFF5E]"
+_DISGUISE_BYTES = r"\xC2\xAD|\xE2\x80[\x8B-\x8D]|\xE2\x81\xA0|\xEF\xBB\xBF|\xEF[\xBC\xBD][\x80-\xBF]"
 
 # Escapes that stand within other text: the encoding, their pattern and what each stands for.
 _ESCAPES = (
@@ -96,9 +101,8 @@ _ESCAPES = (
         _code_point,
     ),
     ("html", re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"), html.unescape),
-    # Invisible characters and the full-width forms of ASCII.
-    ("nfkc", re.compile("[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"), _plain_form),
-    ("utf-8", re.compile(_UTF8), lambda run: run.encode("latin-1").decode(errors="replace")),
+    ("nfkc", re.compile(_DISGUISES), _plain_form),
+    ("utf-8", re.compile(_DISGUISE_BYTES), lambda run: run.encode("latin-1").decode()),
 )
 
 # A run in either base64 alphabet, which may be wrapped into long lines.
@@ -113,7 +117,7 @@ _COMPRESSED = {
     "zstd": (r"\x28\xB5\x2F\xFD", lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
 _MAGIC = re.compile("|".join(magic for magic, _ in _COMPRESSED.values()))
-_MEANINGFUL = re.compile(rf"(?:[\t\n\r -~]|{_UTF8}){{12}}|{_MAGIC.pattern}")
+_MEANINGFUL = re.compile(rf"(?:[\t\n\r -~]|{_DISGUISE_BYTES}){{12}}|{_MAGIC.pattern}")
 
 # Compressed bytes are fed a few at a time, so that a bomb is noticed before it is unpacked.
 _FEED_BYTES = 32

@@ -74,13 +74,23 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
 
 
 def scan(text: str | None) -> list[Secret]:
-    """The secrets of one text. A span reached in several ways is given with its shallowest."""
+    """The secrets of one text.
+
+    A span reached in several ways is given with its shallowest encodings, and an encoded span
+    within another of its kind is left out.
+    """
     found = {match: [] for match in _matches(text or "")}
     for layer in inner_layers(text or ""):
         matches = [(OPAQUE, 0, 0)] if layer.content is None else _matches(layer.content)
         for kind, start, end in matches:
             found.setdefault((kind, *layer.source_span(start, end)), layer.encodings())
-    secrets = [Secret(*span, encodings) for span, encodings in found.items()]
+
+    secrets, reach = [], dict.fromkeys(KINDS, 0)
+    for kind, start, end in sorted(found, key=lambda span: (span[1], -span[2])):
+        encodings = found[kind, start, end]
+        if not encodings or end > reach[kind]:
+            secrets.append(Secret(kind, start, end, encodings))
+        reach[kind] = max(reach[kind], end)
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
