@@ -38,6 +38,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # A run of windows travels as one number: its first start, shifted by 32 bits, and their count.
 _RUN = f"{ROW_KEY_SCHEMA}, run BIGINT"
+# With a nullable anchor, Spark would filter one reader of the fragments and shuffle them twice.
+_FRAGMENT = f"anchor BIGINT NOT NULL, bytes BINARY, {_RUN}"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
 
 
@@ -65,9 +67,7 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     )
     screened = texts.join(_runs_by_row(notable.where("anchor IS NULL"), "lone"), ROW_KEY, "left")
 
-    fragments = frames.map_batches(
-        screened, partial(_fragments, width=width), f"anchor BIGINT, bytes BINARY, {_RUN}"
-    )
+    fragments = frames.map_batches(screened, partial(_fragments, width=width), _FRAGMENT)
     fragments = _count_copies(fragments.withColumn("copies", F.lit(1)), "anchor", "bytes")
     crowded = notable.where("anchor IS NOT NULL").selectExpr("anchor", "true AS crowded")
     single = _runs_by_row(_single_windows(fragments, crowded, width), "single")

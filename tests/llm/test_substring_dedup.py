@@ -78,3 +78,14 @@ def test_anchors_that_span_shards(spark, as_if_large, monkeypatch, per_anchor):
 
 def test_an_empty_table(spark):
     assert removed(spark, [], 200) == []
+
+
+def test_texts_and_fragments_are_shuffled_only_once(spark, as_if_large, monkeypatch, out):
+    monkeypatch.setattr(substring_dedup, "FRAGMENTS_PER_ANCHOR", 3)
+    monkeypatch.setattr("furrow.operators.joins.BROADCAST_BYTES", 2**20)
+    documents(spark, [(i, prose(i, 60) + prose(i % 7 < 2, 60)) for i in range(7)]).write.parquet(out)
+    result = remove_repeats(spark.read.parquet(out))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"- Exchange hashpartitioning\(anchor#\w+, bytes", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan)) == 1
