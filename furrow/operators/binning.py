@@ -5,6 +5,8 @@ These operators take null-free columns and read them twice, first for their rang
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,8 @@ from furrow.operators.partials import as_matrix
 
 N_BINS = 10
 
-# For joint counts, a task holds a table of all bins against all bins.
-MOST_JOINT_BINS = 3000
+# For joint counts, a task holds a table of one block of bins against another.
+BINS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -99,27 +101,14 @@ def target_by_bin(
 def joint_counts(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS) -> DataFrame:
     """The occupied cells of the bin grid of every two columns, named in sorted order.
 
-    A task tallies all grids at once as the product of its bin indicators with themselves, so rows
-    are never multiplied by the number of column pairs.
+    A task tallies the grids of two blocks of columns at once, as the product of their bin
+    indicators, so rows are never multiplied by the number of column pairs.
     """
-    width = len(columns) * n_bins
-    if width > MOST_JOINT_BINS:
-        raise ValueError(f"Choose at most {MOST_JOINT_BINS // n_bins} columns, or fewer bins")
     bins = Bins.over(rows, sorted(columns), n_bins)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width), dtype=np.int64)
-        for batch in filter(len, batches):
-            places = n_bins * (as_matrix(batch["cells"]) - bins.lows) / bins.spans
-            indicators = np.eye(n_bins)[np.minimum(places.astype(int), n_bins - 1)]
-            indicators = indicators.reshape(len(batch), width)
-            counts += (indicators.T @ indicators).astype(np.int64)
-        a, b = np.nonzero(np.triu(counts, 1))
-        yield pa.record_batch({"a": a, "b": b, "n": counts[a, b]})
-
+    blocks = batched(range(len(columns)), max(1, BINS_PER_BLOCK // n_bins))
+    tallies = [_tally(rows, bins, *pair) for pair in combinations_with_replacement(blocks, 2)]
     return (
-        rows.selectExpr(f"{array(map(quoted, bins.columns))} AS cells")
-        .mapInArrow(tally, "a BIGINT, b BIGINT, n BIGINT")
+        reduce(DataFrame.unionByName, tallies)
         .groupBy("a", "b")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr(
@@ -132,5 +121,25 @@ def joint_counts(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS)
     )
 
 
+def _tally(rows: DataFrame, bins: Bins, first: Sequence[int], second: Sequence[int]) -> DataFrame:
+    """Each task's counts of bin ``a`` in one block of columns with a later bin ``b`` in another."""
+
+    def indicators(cells: pa.Array, slots: Sequence[int]) -> np.ndarray:
+        places = bins.count * (as_matrix(cells) - np.take(bins.lows, slots))
+        places = np.minimum((places / np.take(bins.spans, slots)).astype(int), bins.count - 1)
+        return np.eye(bins.count)[places].reshape(len(cells), -1)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(first) * bins.count, len(second) * bins.count))
+        for batch in filter(len, batches):
+            counts += indicators(batch[0], first).T @ indicators(batch[1], second)
+        start_a, start_b = first[0] * bins.count, second[0] * bins.count
+        a, b = np.nonzero(np.triu(counts, 1 + start_a - start_b))
+        yield pa.record_batch({"a": start_a + a, "b": start_b + b, "n": counts[a, b].astype(int)})
+
+    blocks = [array(quoted(bins.columns[slot]) for slot in slots) for slots in (first, second)]
+    return rows.selectExpr(*blocks).toDF("a", "b").mapInArrow(tally, "a LONG, b LONG, n LONG")
+
+
 def _cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, f"posexplode({array(map(quoted, columns))}) AS (slot, value)")

@@ -3,20 +3,16 @@
 A constant column correlates as null.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from furrow.functions.sql import quoted, total
+from furrow.functions.sql import array, quoted, text_array
 from furrow.operators.moments import moments_by
 from furrow.sources.tables import small_table
 
-# Rows are summarised per set of columns that they fill, of which k columns have 2 ** k.
-MOST_COLUMNS_WITH_GAPS = 12
-
 
 def correlate_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The whole matrix of null-free columns, one row per cell."""
@@ -30,22 +26,23 @@ def correlate_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlate_pairwise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every two of a few columns with gaps, each pair over the ``n`` rows that have both.
+    """Every two of any number of columns with gaps, each pair over the ``n`` rows that have both.
 
-    Rows that lack the same columns are summarised together, and a pair pools the summaries that
-    cover it. So a row is handled once, not once for every pair.
+    A row's pairs are summed as they are generated, so only the sums of each pair are shuffled.
     """
-    if len(columns) > MOST_COLUMNS_WITH_GAPS:
-        raise ValueError(f"Correlate at most {MOST_COLUMNS_WITH_GAPS} columns with gaps at a time")
     names = sorted(columns)
-    filled = total([f"IF({quoted(name)} IS NULL, 0, {1 << i})" for i, name in enumerate(names)])
-    by_filled = moments_by(rows, [f"coalesce({quoted(name)}, 0)" for name in names], filled)
-
-    pairs = []
-    for (i, a), (j, b) in combinations(enumerate(names), 2):
-        both = 1 << i | 1 << j
-        parts = [by_filled[mask] for mask in sorted(by_filled) if mask & both == both]
-        pooled = reduce(operator.add, parts) if parts else None
-        pairs.append((a, b, pooled.n, pooled.correlation(i, j)) if pooled else (a, b, 0, None))
-    schema = "column_a STRING, column_b STRING, n BIGINT, correlation DOUBLE"
-    return small_table(rows.sparkSession, pairs, schema)
+    values = rows.selectExpr(f"{array(map(quoted, names))} AS values")
+    # A row of nulls adds to no sum, but makes every pair appear.
+    blank = rows.sparkSession.sql(f"SELECT array_repeat(double(NULL), {len(names)}) AS values")
+    spread = "sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x))"
+    bounded = f"IF({spread} > 0, greatest(-1D, least(1D, regr_sxy(y, x) / ({spread}))), NULL)"
+    return (
+        values.unionByName(blank)
+        .selectExpr("values", f"explode(sequence(0, {len(names) - 1})) AS a")
+        .where(f"a < {len(names) - 1}")
+        .selectExpr("*", f"explode(sequence(a + 1, {len(names) - 1})) AS b")
+        .selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
+        .groupBy("a", "b")
+        .agg(F.expr("regr_count(y, x) AS n"), F.expr(f"{bounded} AS correlation"))
+        .selectExpr(*(f"{text_array(names)}[{i}] AS column_{i}" for i in "ab"), "n", "correlation")
+    )

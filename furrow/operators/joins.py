@@ -16,7 +16,9 @@ NARROW_ROW_BYTES = 128
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 2_000_000
-MOST_HOT_KEYS = 100_000
+
+# Hot keys are listed by a slot of their hash, so the list has a fixed bound however many they are.
+SALT_SLOTS = 2**20
 
 
 def fits_broadcast(lookup: DataFrame, at_most: int | None = None, extra_bytes: int = 0) -> bool:
@@ -46,19 +48,20 @@ def join_lookup(
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that splits each hot key of ``facts`` and repeats only its lookup rows."""
     keys = list(on)
+    typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
+    slot = F.pmod(F.xxhash64(*typed_keys), F.lit(SALT_SLOTS)).alias("_slot")
     hot = facts.groupBy(keys).agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_TASK})) AS _salts"))
-    # A key beyond the limit is still joined in full; it only goes without salt.
-    hot = hot.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_HOT_KEYS)
+    hot = hot.where("_salts > 1").groupBy(slot).agg(F.max("_salts").alias("_salts"))
     hot = F.broadcast(materialize(hot))
 
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.select("*", slot).join(hot, "_slot", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_slot", "_salts")
+
     # The salt does not depend on row order, so a retried task deals its rows out the same way.
     # The partition number spreads rows that are exact copies of each other.
     plain = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, AtomicType)]
     row_hash = f"xxhash64({', '.join(plain)}, spark_partition_id())"
-    salted = facts.join(hot, keys, "left").withColumn(
-        "_salt", F.expr(f"int(pmod({row_hash}, coalesce(_salts, 1)))")
-    )
-    repeated = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_salt(facts, f"int(pmod({row_hash}, coalesce(_salts, 1)))")
+    repeated = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -2,10 +2,12 @@
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,16 +53,18 @@ def read_csv_after_preamble(
 ) -> DataFrame:
     """As :func:`read_csv`, for files that open with free text.
 
-    Spark's CSV reader cannot skip lines, so those in the first block of each file are numbered.
-    Large files still split across tasks, and their later blocks need no shuffle.
+    Spark's CSV reader cannot skip lines, so those in the first block of each file are numbered by
+    the task that scans them. Large files still split across tasks, and no line is shuffled. Of a
+    file's ``_metadata``, fallbacks may use the ``file_modification_time``.
     """
-    lines = spark.read.text(path).select("value", "_metadata")
-    in_file_order = Window.partitionBy("_metadata.file_path").orderBy("position")
-    openings = (
-        lines.where("_metadata.file_block_start = 0")
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("line_no", F.row_number().over(in_file_order))
+    lines = spark.read.text(path).selectExpr(
+        "value",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start = 0 AS opens_file",
+        "_metadata.file_modification_time",
     )
+    numbered = lines.withColumn("line_no", F.lit(0).cast("long")).schema
+    openings = lines.where("opens_file").mapInArrow(_number_lines, numbered)
     header_no = preamble_lines + 1
     headers = openings.where(f"line_no = {header_no}").select("value").distinct().take(2)
     if len(headers) != 1:
@@ -70,13 +74,27 @@ def read_csv_after_preamble(
     records = (
         openings.where(f"line_no > {header_no}")
         .select(lines.columns)
-        .unionByName(lines.where("_metadata.file_block_start > 0"))
+        .unionByName(lines.where("NOT opens_file"))
         .where("value != ''")
-        .select(F.inline(F.array(F.from_csv("value", fields, DIALECT))), "_metadata")
+        .select(
+            F.inline(F.array(F.from_csv("value", fields, DIALECT))),
+            F.struct("file_modification_time").alias("_metadata"),
+        )
     )
     return _conform(records, schema, path, fallbacks or {})
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each file's lines from 1. A task scans its files one after another."""
+    last_file, last_no = None, 0
+    for batch in filter(len, batches):
+        file, place = batch["file"].to_numpy(), np.arange(len(batch))
+        opens = np.append(file[0] != last_file, file[1:] != file[:-1])
+        line_no = place + 1 - np.maximum.accumulate(np.where(opens, place, -last_no))
+        last_file, last_no = file[-1], line_no[-1]
+        yield batch.append_column("line_no", pa.array(line_no))
+
+
 def _conform(texts: DataFrame, schema: str, path: str, fallbacks: Mapping[str, str]) -> DataFrame:
     """Pick and type the declared columns. Text that is not of its column's type becomes null."""
     fields = StructType.fromDDL(schema).fields

@@ -36,6 +36,14 @@ def test_a_hot_key_is_joined_in_many_tasks(as_if_large, facts, lookup):
     assert sizes.max() < 0.4
 
 
+def test_more_hot_keys_than_slots_are_all_salted(spark, as_if_large, facts, monkeypatch):
+    monkeypatch.setattr("furrow.operators.joins.SALT_SLOTS", 2)
+    joined = join_lookup(facts, spark.range(8).selectExpr("int(id) AS key"), ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == facts.dropna().count()
+    assert tasks.groupby("key").task.nunique().min() > 1
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(1000), extra_bytes=10**6)
