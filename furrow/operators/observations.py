@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from furrow.functions import calendar
 from furrow.functions.numbers import finite, parse_decimal
 from furrow.settings import MEASURES, SETTLED_PERIOD, Period
+from furrow.sources.stored_table import Merge
 
 REPORT_COLUMNS = ("station", "obs_date", *MEASURES)
 
+# Per station and day, the one whole report with the latest ``as_of``. Ties go to a download over
+# the feed and then to the greatest readings, so the order in which reports are merged never matters.
+NEWEST_REPORT = Merge(
+    ["station", "obs_date"],
+    [f"max(struct(as_of, origin = 'download', {', '.join(MEASURES)}, origin)) AS report"],
+    ["station", "obs_date", *(f"report.{name}" for name in (*MEASURES, "origin", "as_of"))],
+)
+
 # Five 64-bit words have a bit for each of a season's 275 days.
 _SEASON_WORDS = 5
 
@@ -48,34 +57,23 @@ def invalid_reports(raw: DataFrame) -> DataFrame:
 def season_reports(raw: DataFrame, period: Period = SETTLED_PERIOD) -> DataFrame:
     """The valid reports of growing-season days, with their place in the season's calendar.
 
-    The ISO week is paired with the crop year, so a week across New Year stays together.
+    The ISO week is paired with the crop year, so a week across New Year stays together. Reports
+    that already have an ``obs_date``, as stored ones do, are taken to be typed and valid.
     """
-    return (
-        valid_reports(raw, period)
-        .where(calendar.in_season("obs_date"))
-        .withColumns(
-            {
-                "crop_year": calendar.crop_year("obs_date"),
-                "month_label": calendar.month_label("obs_date"),
-                "iso_week": F.weekofyear("obs_date"),
-                "day_of_month": F.dayofmonth("obs_date"),
-            }
-        )
+    if "obs_date" in raw.columns:
+        reports = raw.where(calendar.within("obs_date", period))
+    else:
+        reports = valid_reports(raw, period)
+    return reports.where(calendar.in_season("obs_date")).withColumns(
+        {
+            "crop_year": calendar.crop_year("obs_date"),
+            "month_label": calendar.month_label("obs_date"),
+            "iso_week": F.weekofyear("obs_date"),
+            "day_of_month": F.dayofmonth("obs_date"),
+        }
     )
 
 
-def newest_reports(reports: DataFrame) -> DataFrame:
-    """Per station and day, the one whole report with the latest ``as_of``.
-
-    Ties go to a download over the feed and then to the greatest readings, so the order in which
-    reports are merged never matters.
-    """
-    precedence = f"struct(as_of, origin = 'download', {', '.join(MEASURES)}, origin)"
-    newest = reports.groupBy("station", "obs_date").agg(F.expr(f"max({precedence}) AS report"))
-    fields = [f"report.{name}" for name in (*MEASURES, "origin", "as_of")]
-    return newest.select("station", "obs_date", *fields)
-
-
 def feed_quality(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station text in the feed: whether it is known, and counts of what is wrong with it."""
     incomplete = " OR ".join(f"{measure} IS NULL" for measure in MEASURES)

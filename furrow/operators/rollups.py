@@ -6,10 +6,11 @@ A roll-up has one row per key with ``n_rows`` and, for each measure, the columns
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.settings import MEASURES, STATISTICS
+from furrow.sources.stored_table import Merge
 
 _FROM_READINGS = (
     "count({m}) AS {m}_n",
@@ -42,19 +43,17 @@ _FROM_PARTS = (
 
 
 def roll_up(
-    reports: DataFrame, keys: Sequence[str], *extra: Column, measures: Sequence[str] = MEASURES
+    reports: DataFrame, keys: Sequence[str], *extra: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Summarise typed reports per key, skipping missing readings. ``extra`` adds aggregates."""
-    statistics = [F.expr(rule.format(m=m)) for m in measures for rule in _FROM_READINGS]
-    return reports.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *statistics, *extra)
+    statistics = [rule.format(m=m) for m in measures for rule in _FROM_READINGS]
+    return reports.groupBy(*keys).agg(*map(F.expr, ["count(*) AS n_rows", *statistics, *extra]))
 
 
-def merge_rollups(
-    parts: DataFrame, keys: Sequence[str], *extra: Column, measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """Pool roll-up rows per key, as if their readings had been rolled up together."""
-    statistics = [F.expr(rule.format(m=m)) for m in measures for rule in _FROM_PARTS]
-    return parts.groupBy(*keys).agg(F.expr("sum(n_rows) AS n_rows"), *statistics, *extra)
+def pooling(keys: Sequence[str], *extra: str, measures: Sequence[str] = MEASURES) -> Merge:
+    """The merge of roll-up rows per key, as if their readings had been rolled up together."""
+    statistics = [rule.format(m=m) for m in measures for rule in _FROM_PARTS]
+    return Merge(keys, ["sum(n_rows) AS n_rows", *statistics, *extra])
 
 
 def by_measure(

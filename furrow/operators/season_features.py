@@ -11,13 +11,22 @@ from furrow.functions.sql import array, text, text_array
 from furrow.operators.joins import fits_broadcast, join_lookup
 from furrow.operators.observations import season_reports
 from furrow.operators.parallelism import deal_out
-from furrow.operators.rollups import roll_up
 from furrow.settings import MEASURES, SETTLED_PERIOD, STATISTICS, Period
 from furrow.sources.scratch import materialize
 
 # The calendar column behind each level of detail.
 LEVELS = {"week": "iso_week", "month": "month_label"}
 
+# The statistics known by name, as SQL in which {} stands for a measure.
+AGGREGATES = {
+    "sum": "sum({})",
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "min": "min({})",
+    "max": "max({})",
+    "count": "count({})",
+}
+
 COUNTY_YEAR_COLUMNS = ("fips", "county", "crop_year", "lat", "lon", "elev", "yield_value")
 
 
@@ -65,12 +74,19 @@ class Census:
 class FeatureTable:
     """County-years whose features travel as one array, since hundreds of columns plan slowly.
 
-    The rows are materialized. ``slots`` gives each feature's place in the array ``figures``.
+    The rows are stored or materialized. ``slots`` gives each feature's place in ``figures``.
     """
 
     rows: DataFrame
     slots: dict[str, int]
 
+    @classmethod
+    def from_wide(cls, wide: DataFrame) -> "FeatureTable":
+        """The inverse of :meth:`wide`."""
+        names = [column for column in wide.columns if column not in COUNTY_YEAR_COLUMNS]
+        rows = wide.selectExpr(*COUNTY_YEAR_COLUMNS, f"{array(names)} AS figures")
+        return cls(rows, {name: slot for slot, name in enumerate(names)})
+
     def wide(self) -> DataFrame:
         """One row per county and year, with a column per feature."""
         columns = [f"get(figures, {slot}) AS {name}" for name, slot in self.slots.items()]
@@ -92,8 +108,21 @@ def check_feature_options(level: str, statistics: Sequence[str] = STATISTICS) ->
     """Raise an error for a level or a statistic that features cannot be built from."""
     if level not in LEVELS:
         raise ValueError(f"Unknown level {level!r}; choose one of {', '.join(LEVELS)}")
-    if not statistics or not set(statistics) <= set(STATISTICS):
-        raise ValueError(f"Choose statistics among {', '.join(STATISTICS)}, not {statistics}")
+    aggregates_of(statistics)
+
+
+def aggregates_of(statistics: Sequence[str]) -> dict[str, str]:
+    """The SQL of statistics that are named, or defined as in ``frosts=count_if({} < 32)``."""
+    found = {}
+    for statistic in statistics or [""]:
+        name, _, sql = statistic.partition("=")
+        found[name] = sql or AGGREGATES.get(name, "")
+        if "{}" not in found[name] or not (name.isascii() and name.isidentifier()):
+            raise ValueError(
+                f"Choose statistics among {', '.join(AGGREGATES)}, or define them as name=SQL with"
+                f" {{}} for the measure, not {statistic!r}"
+            )
+    return found
 
 
 def station_seasons(
@@ -105,12 +134,20 @@ def station_seasons(
 ) -> Seasons:
     """Summarise the chosen stations' reports by week or month, and gather each season in a row.
 
-    Counties are joined only later, so a station that serves many is still summarised once.
+    The reports may be raw or typed. Counties are joined only later, so a station that serves many
+    is still summarised once.
     """
     check_feature_options(level, statistics)
+    series = {
+        f"{measure}_{name}": sql.replace("{}", measure)
+        for measure, (name, sql) in product(MEASURES, aggregates_of(statistics).items())
+    }
+    aggregates = [F.expr(f"double({sql}) AS {name}") for name, sql in series.items()]
+    missing = F.expr(array((f"count(*) - count({m})" for m in MEASURES), "BIGINT"))
 
     def summarise(rows: DataFrame) -> DataFrame:
-        return roll_up(season_reports(rows, period), ["station", "crop_year", LEVELS[level]])
+        periods = season_reports(rows, period).groupBy("station", "crop_year", LEVELS[level])
+        return periods.agg(*aggregates, missing.alias("missing"))
 
     wanted = chosen.selectExpr("stid AS station")
     if fits_broadcast(wanted):
@@ -119,9 +156,7 @@ def station_seasons(
         # Rolling up every station first is cheaper than shuffling reports, and evens out hot ones.
         rollup = summarise(raw).join(wanted.distinct(), "station", "left_semi")
 
-    series = [f"{m}_{s}" for m, s in product(MEASURES, dict.fromkeys(statistics))]
-    element = f"""struct(string({LEVELS[level]}) AS label, {array(series)} AS figures,
-                         {array((f"n_rows - {m}_n" for m in MEASURES), "BIGINT")} AS missing)"""
+    element = f"struct(string({LEVELS[level]}) AS label, {array(series)} AS figures, missing)"
     seasons = (
         rollup.selectExpr("station AS stid", "crop_year", f"{element} AS element")
         # Gathering before the shuffle would shrink nothing.
@@ -129,7 +164,7 @@ def station_seasons(
         .groupBy("stid", "crop_year")
         .agg(F.expr("sort_array(collect_list(element)) AS periods"))
     )
-    return Seasons(materialize(seasons), series)
+    return Seasons(materialize(seasons), list(series))
 
 
 def take_census(seasons: Seasons) -> Census:

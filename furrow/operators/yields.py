@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import is_finite
 from furrow.operators.joins import join_lookup
+from furrow.sources.stored_table import Merge
 
 YIELD_KEY = ("fips", "crop_year")
 
 _SURVEY_CODES = ["state_ansi", "county_ansi"]
 
 
-def latest_figures(figures: DataFrame, keys: Sequence[str] = YIELD_KEY) -> DataFrame:
+def latest_figure(keys: Sequence[str] = YIELD_KEY) -> Merge:
     """Per key, the figure published last. Ties go to the greatest, so order never matters."""
-    latest = figures.groupBy(*keys).agg(F.expr("max(struct(published_at, yield_value)) AS figure"))
-    return latest.select(*keys, "figure.yield_value", "figure.published_at")
+    columns = [*keys, "figure.yield_value", "figure.published_at"]
+    return Merge(keys, ["max(struct(published_at, yield_value)) AS figure"], columns)
 
 
 def current_yields(survey: DataFrame, codes: DataFrame) -> DataFrame:
     """The latest usable figure per ``fips`` and crop year. A later blank erases nothing."""
-    latest = latest_figures(survey.where(is_finite("yield_value")), [*_SURVEY_CODES, "crop_year"])
+    latest = latest_figure([*_SURVEY_CODES, "crop_year"])(survey.where(is_finite("yield_value")))
     return latest.join(_by_survey_codes(codes), _SURVEY_CODES).select(
         *YIELD_KEY, "yield_value", "published_at"
     )

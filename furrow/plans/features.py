@@ -11,19 +11,23 @@ from furrow.operators.joins import join_lookup
 from furrow.operators.season_features import (
     Census,
     FeatureTable,
+    check_feature_options,
     county_features,
     station_seasons,
     take_census,
 )
-from furrow.plans.stations import chosen_stations
-from furrow.plans.yields import surveyed_yields
-from furrow.settings import SETTLED_PERIOD, STATISTICS, Period
+from furrow.plans.observations import observation_archive_upsert
+from furrow.plans.stations import build_station_dataset, chosen_stations
+from furrow.plans.yields import surveyed_yields, yield_survey_upsert
+from furrow.settings import MEASURES, SETTLED_PERIOD, STATISTICS, Period
 from furrow.sources.outputs import Outputs
+from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import read_table, small_table
 
 __all__ = [
     "season_features_weekly",
     "season_features_monthly",
+    "season_features_from_archive",
     "build_season_panel",
     "feature_completeness",
     "weekly_feature_yield_correlation",
@@ -97,6 +101,52 @@ def season_features_monthly(
     return season_features(spark, data_dir, out_dir, "month", statistics, period)
 
 
+def season_features_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    level: str = "week",
+    statistics: Sequence[str] = ("sum", *STATISTICS),
+    period: Period = SETTLED_PERIOD,
+    daily_table: str = "observation_archive",
+) -> DataFrame:
+    """Build season features from the stored, corrected reports and yields in ``out_dir``.
+
+    ``daily_table`` is ``observation_archive`` or ``station_dataset``. It and ``current_yields`` are
+    stored first if they are not there. A station's day counts once, so totals are meaningful. A
+    statistic is sum, mean, std, min, max or count, or your own, as in ``frosts=count_if({} < 32)``.
+    Writes the wide table ``archive_features_<level>`` and returns the long form.
+    """
+    check_feature_options(level, statistics)
+    outputs = Outputs(spark, out_dir, data_dir)
+    days = _stored_days(outputs, daily_table)
+    survey = StoredTable(spark, outputs.path("current_yields"))
+    yields = survey.read() if survey.exists else yield_survey_upsert(spark, data_dir, outputs.root)
+
+    chosen = chosen_stations(spark, data_dir)
+    seasons = station_seasons(days, chosen, level, statistics, period)
+    table = county_features(seasons, take_census(seasons), chosen, yields)
+    outputs.table(f"archive_features_{level}", table.wide())
+    return table.long()
+
+
+def _stored_days(outputs: Outputs, name: str) -> DataFrame:
+    """A stored table of typed reports, with one row per station and day."""
+    place = outputs.spark, outputs.data_dir, outputs.root
+    if name == "observation_archive":
+        archive = StoredTable(outputs.spark, outputs.path(name))
+        is_whole = "obs_downloads" in (archive.position or {})
+        return archive.read() if is_whole else observation_archive_upsert(*place)
+    if name != "station_dataset":
+        raise ValueError(f"Choose observation_archive or station_dataset, not {name!r}")
+    if not outputs.has(f"{name}/_SUCCESS"):
+        build_station_dataset(*place)
+    # This table repeats a day for each county served, and has no times to rank its reports by. So
+    # they are ranked as the archive ranks reports of the same moment.
+    days = outputs.spark.read.parquet(outputs.path(name)).groupBy("station", "obs_date")
+    return days.agg(F.max(F.struct(*MEASURES)).alias("top")).select("station", "obs_date", "top.*")
+
+
 def build_season_panel(
     spark: SparkSession,
     data_dir: str,

@@ -1,20 +1,30 @@
 """The season feature jobs in DuckDB's SQL."""
 
+from furrow.plans.observations_sql import OBSERVATION_ARCHIVE_UPSERT
 from furrow.plans.stations_sql import SELECT_STATIONS
 from furrow.plans.weather_sql import SEASON_READINGS
 from furrow.plans.yields_sql import YIELD_SURVEY_UPSERT
+from furrow.settings import MEASURES
 
+_ARCHIVED_READINGS = f"""
+SELECT station, (year(obs_date) + (month(obs_date) = 12)::INT)::INT AS crop_year,
+       week(obs_date) AS iso_week, unnest({list(MEASURES)}) AS measure,
+       unnest([{", ".join(MEASURES)}]) AS reading
+FROM ({OBSERVATION_ARCHIVE_UPSERT})
+WHERE obs_date BETWEEN '1951-01-01' AND '2024-07-31' AND month(obs_date) NOT IN (9, 10, 11)"""
 
-def _with_census(period: str) -> str:
+
+def _with_census(period: str, readings: str = SEASON_READINGS, **more: str) -> str:
+    statistics = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max", **more}
     return f"""
     WITH chosen AS ({SELECT_STATIONS}),
     rolled AS (
         SELECT station, crop_year, {period} AS part, measure,
-               [avg(reading), stddev_samp(reading), min(reading), max(reading)] AS figures
-        FROM ({SEASON_READINGS}) WHERE station IN (SELECT stid FROM chosen) GROUP BY ALL
+               [{", ".join(f"{function}(reading)" for function in statistics.values())}] AS figures
+        FROM ({readings}) WHERE station IN (SELECT stid FROM chosen) GROUP BY ALL
     ), features AS (
         SELECT station, crop_year, unnest(figures) AS feature_value,
-               concat_ws('_', measure, unnest(['mean', 'std', 'min', 'max']), part) AS feature
+               concat_ws('_', measure, unnest({list(statistics)}), part) AS feature
         FROM rolled
     ), census AS (
         SELECT feature, (SELECT count(DISTINCT (station, crop_year)) FROM rolled) AS n_seasons,
@@ -32,6 +42,10 @@ SEASON_FEATURES_WEEKLY = _with_census("iso_week") + _COUNTY_FEATURES
 
 SEASON_FEATURES_MONTHLY = _with_census("month_label") + _COUNTY_FEATURES
 
+SEASON_FEATURES_FROM_ARCHIVE = (
+    _with_census("iso_week", _ARCHIVED_READINGS, sum="sum") + _COUNTY_FEATURES
+)
+
 FEATURE_COMPLETENESS = f"""{_with_census("iso_week")}
 SELECT feature, n_seasons, n_seasons - n_present AS n_lacking, n_present = n_seasons AS survives
 FROM census"""

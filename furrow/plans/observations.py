@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import downloads, observations
 from furrow.operators.joins import join_lookup
-from furrow.operators.observations import REPORT_COLUMNS, newest_reports
+from furrow.operators.observations import NEWEST_REPORT, REPORT_COLUMNS
 from furrow.operators.stations import is_active
 from furrow.settings import MEASURES, SETTLED_PERIOD, STUDY_PERIOD, Period
 from furrow.sources.outputs import Outputs
 from furrow.sources.stored_table import StoredTable
-from furrow.sources.tables import read_table
+from furrow.sources.tables import read_files, read_table, table_files
 
 __all__ = [
     "read_observation_downloads",
@@ -48,19 +48,26 @@ def observation_archive_upsert(
 ) -> DataFrame:
     """Merge the feed and then the downloads into an archive of each station-day's newest report.
 
-    Keeps ``observation_archive``. Merging the same reports again changes nothing, so a stopped run
-    is completed by running it again.
+    Keeps ``observation_archive``, and reads only the files that are new or changed since the last
+    run. Merging the same reports again changes nothing, so a stopped run is completed by a rerun.
     """
-    feed = observations.valid_reports(read_table(spark, data_dir, "daily_obs"))
-    lines = downloads.parse_lines(read_table(spark, data_dir, "obs_downloads"))
     path = Outputs(spark, out_dir, data_dir).path("observation_archive")
     archive = StoredTable(spark, path, "year(obs_date)")
-    for reports, origin, as_of in (
-        (feed, "feed", "received_at"),
-        (downloads.good_lines(lines), "download", "fetched_at"),
+
+    def good_lines(fetched: DataFrame) -> DataFrame:
+        return downloads.good_lines(downloads.parse_lines(fetched))
+
+    for source, parse, origin, as_of in (
+        ("daily_obs", observations.valid_reports, "feed", "received_at"),
+        ("obs_downloads", good_lines, "download", "fetched_at"),
     ):
-        batch = reports.selectExpr(*REPORT_COLUMNS, f"'{origin}' AS origin", f"{as_of} AS as_of")
-        archive.upsert(newest_reports(batch), ["station", "obs_date"], newest_reports)
+        loaded, present = archive.position or {}, table_files(spark, data_dir, source)
+        fresh = [name for name in present if loaded.get(source, {}).get(name) != present[name]]
+        if fresh or source not in loaded:
+            reports = parse(read_files(spark, data_dir, source, fresh)).selectExpr(
+                *REPORT_COLUMNS, f"'{origin}' AS origin", f"{as_of} AS as_of"
+            )
+            archive.upsert(NEWEST_REPORT(reports), NEWEST_REPORT, loaded | {source: present})
     return archive.read()
 
 

@@ -1,6 +1,7 @@
 """Statistics of the daily archive: by week, month and county, and over all of it."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from furrow.operators.correlation import correlate_pairwise
 from furrow.operators.distributions import QUARTILES, describe
 from furrow.operators.observations import season_reports, with_date, with_readings
-from furrow.operators.rollups import by_measure, merge_rollups, roll_up
+from furrow.operators.rollups import by_measure, pooling, roll_up
 from furrow.plans.geography import stations_in_counties
 from furrow.settings import MEASURES, SETTLED_PERIOD, Period
 from furrow.sources.outputs import Outputs
 from furrow.sources.stored_table import StoredTable
-from furrow.sources.tables import read_table, small_table
+from furrow.sources.tables import files_since, read_files, read_table, small_table, table_files
 
 __all__ = [
     "weekly_station_statistics",
@@ -57,8 +58,8 @@ def county_weather_by_boundary(
     placed = stations_in_counties(spark, data_dir).selectExpr("stid AS station", "fips_int")
     parts = roll_up(reports, STATION_MONTH).join(placed.dropna(), "station")
     keys = ["fips_int", "crop_year", "month_label"]
-    contributors = [F.expr(f"count_if({m}_n > 0) AS {m}_n_stations") for m in MEASURES]
-    return by_measure(merge_rollups(parts, keys, *contributors), keys, ["n_stations", "n"])
+    contributors = [f"count_if({m}_n > 0) AS {m}_n_stations" for m in MEASURES]
+    return by_measure(pooling(keys, *contributors)(parts), keys, ["n_stations", "n"])
 
 
 def incremental_season_refresh(
@@ -67,43 +68,41 @@ def incremental_season_refresh(
     out_dir: str | None = None,
     backfill_until: datetime = BACKFILL_UNTIL,
 ) -> DataFrame:
-    """Keep monthly station statistics current by merging in only the newly received reports.
+    """Keep monthly station statistics current by merging in only the newly landed files.
 
-    Keeps ``monthly_statistics``, which a first run fills up to ``backfill_until``. The table
-    records the receipt times that it covers in the same commit as its rows, so no report is counted
-    twice. ``refresh_state`` tells what the latest refresh did to each month.
+    Keeps ``monthly_statistics``, which a first run fills with what was received before
+    ``backfill_until``. The table records its files in the same commit as their rows, so no report
+    is counted twice, and none is lost however late its file lands. ``refresh_state`` tells what the
+    latest refresh did to each month.
     """
-    raw = read_table(spark, data_dir, "daily_obs")
     path = Outputs(spark, out_dir, data_dir).path("monthly_statistics")
     table = StoredTable(spark, path, "crop_year")
+    present = table_files(spark, data_dir, "daily_obs")
+    read = partial(read_files, spark, data_dir, "daily_obs")
     if not table.exists:
-        history = raw.where(f"received_at < TIMESTAMP_NTZ '{backfill_until}'")
-        position = {"refreshed_from": str(backfill_until), "loaded_until": str(backfill_until)}
-        _merge_months(table, history, position)
-
-    since = table.position["loaded_until"]
-    news = raw.where(f"received_at >= TIMESTAMP_NTZ '{since}'")
-    if latest := news.selectExpr("max(received_at)").first()[0]:
-        until = latest + timedelta(microseconds=1)
-        _merge_months(table, news, {"refreshed_from": since, "loaded_until": str(until)})
-
-    refreshed_from = f"TIMESTAMP_NTZ '{table.position['refreshed_from']}'"
-    state = f"""CASE WHEN last_received < {refreshed_from} THEN 'unchanged'
-                     WHEN first_received < {refreshed_from} THEN 'updated'
+        history = read(present).where(f"received_at < TIMESTAMP_NTZ '{backfill_until}'")
+        _merge_months(table, history, {"load": 0, "files": present, "until": str(backfill_until)})
+
+    loaded = table.position
+    if (fresh := files_since(present, loaded["files"])) or loaded["load"] == 0:
+        news = read(fresh)
+        if loaded["load"] == 0:
+            rest = read(loaded["files"]).where(f"received_at >= TIMESTAMP_NTZ '{loaded['until']}'")
+            news = news.unionByName(rest)
+        _merge_months(table, news, {"load": loaded["load"] + 1, "files": loaded["files"] | present})
+
+    latest = table.position["load"]
+    state = f"""CASE WHEN last_load < {latest} THEN 'unchanged'
+                     WHEN first_load < {latest} THEN 'updated'
                      ELSE 'inserted' END AS refresh_state"""
     months = by_measure(table.read(), [*STATION_MONTH, state])
     return months.selectExpr("* EXCEPT (refresh_state)", "refresh_state")
 
 
 def _merge_months(table: StoredTable, raw: DataFrame, position: dict) -> None:
-    def receipt_span(first: str, last: str) -> list:
-        return [F.min(first).alias("first_received"), F.max(last).alias("last_received")]
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return merge_rollups(parts, STATION_MONTH, *receipt_span("first_received", "last_received"))
-
-    batch = roll_up(season_reports(raw), STATION_MONTH, *receipt_span("received_at", "received_at"))
-    table.upsert(batch, STATION_MONTH, combine, position)
+    loads = dict.fromkeys(["first_load", "last_load"], F.lit(position["load"]))
+    merge = pooling(STATION_MONTH, "min(first_load) AS first_load", "max(last_load) AS last_load")
+    table.upsert(roll_up(season_reports(raw), STATION_MONTH).withColumns(loads), merge, position)
 
 
 def describe_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from furrow.functions.geometry import vertices
 from furrow.functions.names import name_key
 from furrow.functions.numbers import pearson
 from furrow.operators.distributions import describe
+from furrow.operators.joins import salted_join
 from furrow.operators.panel import PANEL_KEY, last_year
-from furrow.operators.yields import YIELD_KEY, current_yields, latest_figures, unusable_figures
+from furrow.operators.yields import current_yields, latest_figure, unusable_figures
 from furrow.plans.training_set import prepared_rows, training_rows
 from furrow.sources.geojson import geometry_json, write_features
 from furrow.sources.outputs import Outputs
@@ -49,7 +50,7 @@ def yield_survey_upsert(
     quarantine = StoredTable(spark, outputs.path("yield_quarantine"))
     quarantine.append_distinct(unusable_figures(survey, codes), "published_at")
     table = StoredTable(spark, outputs.path("current_yields"), "crop_year")
-    table.upsert(current_yields(survey, codes), YIELD_KEY, latest_figures)
+    table.upsert(current_yields(survey, codes), latest_figure())
     return table.read()
 
 
@@ -150,4 +151,5 @@ def _with_shapes(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     keyed = rows.withColumn("name_key", name_key("county"))
     # Unlike an outer join, an inner one can be split where very many shapes share a name.
     unmatched = keyed.join(rendered.select("name_key").distinct(), "name_key", "left_anti")
-    return keyed.join(rendered, "name_key").unionByName(unmatched, allowMissingColumns=True)
+    matched = salted_join(keyed, rendered, ["name_key"], "inner")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

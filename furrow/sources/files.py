@@ -39,6 +39,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of change of each visible file at or below a path.
+
+    Files are named from the path's own name on, so the listing survives a move of its parent.
+    """
+    system, location = _resolve(spark, path)
+    found, pending = {}, [(location.getName(), system.getFileStatus(location))]
+    while pending:
+        name, status = pending.pop()
+        if not status.isDirectory():
+            found[name] = [status.getLen(), status.getModificationTime()]
+            continue
+        for child in system.listStatus(status.getPath()):
+            if not (child_name := child.getPath().getName()).startswith((".", "_")):
+                pending.append((join(name, child_name), child))
+    return found
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything at or below a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """The path, if nothing is there but an earlier output. Overwriting it destroys nothing else."""
     if foreign := [name for name in list_names(spark, path) if not re.match(r"part-|\w+=", name)]:
@@ -86,14 +110,3 @@ def latest_version(spark: SparkSession, folder: str) -> tuple[int, Any]:
 def publish_version(spark: SparkSession, folder: str, number: int, content: Any) -> None:
     """Make ``content`` the given version, unless another run has taken that number."""
     publish_json(spark, join(folder, f"{number:012d}.json"), content)
-
-
-class OwnFolder:
-    """A new folder below a parent. Nobody else knows its name, so it is safe to remove."""
-
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = join(parent, f"furrow-{uuid.uuid4().hex}")
-        self._system, self._location = _resolve(spark, self.path)
-
-    def remove(self) -> None:
-        self._system.delete(self._location, True)

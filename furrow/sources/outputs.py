@@ -25,20 +25,20 @@ class Outputs:
     def __init__(self, spark: SparkSession, out_dir: str | None, data_dir: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, out_dir or new_scratch_dir(spark))
-        self._data_dir = data_dir and files.qualified(spark, data_dir)
+        self.data_dir = data_dir and files.qualified(spark, data_dir)
 
     def path(self, name: str) -> str:
         """Where a result goes."""
         path = files.join(self.root, name)
-        for input_name in INPUT_NAMES if self._data_dir else ():
-            source = files.join(self._data_dir, input_name)
+        for input_name in INPUT_NAMES if self.data_dir else ():
+            source = files.join(self.data_dir, input_name)
             if f"{source}/".startswith(f"{path}/") or path.startswith(f"{source}/"):
-                raise ValueError(f"The output {path} overlaps the input in {self._data_dir}")
+                raise ValueError(f"The output {path} overlaps the input in {self.data_dir}")
         return path
 
     def folder(self, name: str) -> "Outputs":
         """A group of results below this one."""
-        return Outputs(self.spark, self.path(name), self._data_dir)
+        return Outputs(self.spark, self.path(name), self.data_dir)
 
     def has(self, name: str) -> bool:
         """Whether a result is there."""
@@ -62,13 +62,18 @@ class Outputs:
 
     def claim(self, **settings: Any) -> None:
         """Tie the folder to a restartable job's settings, so that no other run resumes from it."""
-        path = self.path("settings.json")
         settings = json.loads(json.dumps(settings, default=str))
-        if not files.exists(self.spark, path):
-            files.publish_json(self.spark, path, settings)
-        elif (earlier := files.read_json(self.spark, path)) != settings:
+        if (earlier := self.claimed_settings()) is None:
+            files.publish_json(self.spark, self.path("settings.json"), settings)
+        elif earlier != settings:
             raise ValueError(f"{self.root} belongs to a run with {earlier}, not {settings}")
 
+    def claimed_settings(self) -> dict | None:
+        """The settings that the folder is tied to, if any."""
+        if not self.has("settings.json"):
+            return None
+        return files.read_json(self.spark, self.path("settings.json"))
+
     def stage(self, name: str, write: Callable[[str], object]) -> str:
         """Call ``write`` with a result's path unless an earlier run finished it; return the path.
 

@@ -1,10 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +14,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="furrow-")
     if context.getCheckpointDir() is None:
@@ -33,27 +31,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def rolling_table(
-    spark: SparkSession, **options: Any
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that materializes the state of a long loop, keeping only its latest version.
-
-    Checkpoints would pile up, one for each turn. Nothing is left once the block ends.
-    """
-    folders: list[files.OwnFolder] = []
-
-    def store(rows: DataFrame) -> DataFrame:
-        folders.append(files.OwnFolder(spark, shared_dir(spark)))
-        rows.write.options(**options).parquet(folders[-1].path)
-        while len(folders) > 1:
-            folders.pop(0).remove()
-        return spark.read.schema(rows.schema).parquet(folders[-1].path)
-
-    try:
-        yield store
-    finally:
-        for folder in folders:
-            folder.remove()

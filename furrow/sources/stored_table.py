@@ -1,12 +1,15 @@
-"""A partitioned Parquet table that takes batches safely.
+"""A partitioned Parquet table that takes batches safely, at a cost that follows the batch.
 
-Plain Parquet cannot be rewritten in place without a moment in which readers see half of it. So a
-batch goes to new folders, and a small manifest, written last, names the folders that make up the
+A batch goes to new folders, and a small manifest, written last, names the folders that make up the
 table and says how far the input has been loaded. A stop before that leaves the previous table.
+
+An upsert rewrites nothing: rows of one key are merged when the table is read. Once a partition has
+gathered many folders, its newest ones are compacted, together with older ones of similar size.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from itertools import chain
 from typing import Any
 
@@ -14,17 +17,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow.functions.sql import quoted
 from furrow.sources import files
 from furrow.sources.scratch import materialize
 
+FOLDERS_PER_PARTITION = 8
+
 Partitions = dict[str, list[str]]
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How the rows of a key become one: SQL ``aggregates``, from which the ``columns`` are taken.
+
+    Merging parts that were merged before must give the same row.
+    """
+
+    keys: Sequence[str]
+    aggregates: Sequence[str]
+    columns: Sequence[str] = ("*",)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.aggregates)).selectExpr(*self.columns)
+
+
+def last_batch_wins(keys: Sequence[str], columns: Sequence[str]) -> Merge:
+    """The merge by which an upsert replaces stored rows."""
+    row = f"struct({', '.join(map(quoted, columns))})"
+    return Merge(keys, [f"max_by({row}, _version) AS _row"], ["_row.*"])
+
+
 class StoredTable:
     """The table at ``root``, for one writer at a time.
 
-    ``partition_by`` is an SQL expression with whole-number values, such as a year. A batch reads
-    and rewrites only the partitions that it touches.
+    ``partition_by`` is an SQL expression with whole-number values, such as a year.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str = "0") -> None:
@@ -44,15 +70,21 @@ class StoredTable:
         """How far the input is loaded, as given with the latest batch."""
         return self._manifest["position"]
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later batches do not disturb the returned rows."""
+    def read(self, beside: DataFrame | None = None) -> DataFrame:
+        """The table as of now. Later batches do not disturb the returned rows.
+
+        With ``beside``, only the partitions in which those rows would lie are read.
+        """
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been loaded into {self._root}")
         partitions = self._manifest["partitions"]
-        return self._scan(partitions, partitions, StructType.fromJson(self._manifest["schema"]))
+        if beside is not None:
+            names = {f"part={row[0]}" for row in beside.select(self._partition).distinct().collect()}
+            partitions = {name: partitions[name] for name in names & set(partitions)}
+        return self._merged(partitions, self._manifest)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that earlier versions and stopped runs left behind.
+        """The folders that compactions and stopped runs left behind.
 
         They are never removed here, since a reader may still be on them. Whoever knows that no
         job is running can delete them.
@@ -67,9 +99,7 @@ class StoredTable:
 
     def append(self, batch: DataFrame, position: Any = None) -> None:
         """Add the batch's rows."""
-        stored = self._manifest["partitions"]
-        added = {name: stored.get(name, []) + new for name, new in self._write(batch).items()}
-        self._commit(added, batch.schema, position)
+        self._commit(self._with_batch(batch), batch.schema, position)
 
     def append_distinct(self, batch: DataFrame, stamp: str, position: Any = None) -> None:
         """Add the distinct rows of the batch that the table lacks. Nulls count as equal.
@@ -78,70 +108,80 @@ class StoredTable:
         batch's span of it are compared, which lets Parquet skip nearly all the others.
         """
         fresh = batch.distinct()
-        if stored := self._manifest["partitions"]:
+        if self._manifest["partitions"]:
             fresh = materialize(fresh)
-            values, first, last = fresh.select(
-                F.collect_set(self._partition),
-                F.min(stamp).cast("string"),
-                F.max(stamp).cast("string"),
-            ).first()
-            touched = {f"part={value}" for value in values} & set(stored)
-            known = self._scan(stored, touched, batch.schema)
-            known = known.where(F.col(stamp).between(first, last))
+            span = fresh.select(F.min(stamp).cast("string"), F.max(stamp).cast("string")).first()
+            known = self.read(beside=fresh).where(F.col(stamp).between(*span))
             same = [fresh[column].eqNullSafe(known[column]) for column in batch.columns]
             fresh = fresh.join(known, same, "left_anti")
         self.append(fresh, position)
 
-    def upsert(
-        self,
-        batch: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        position: Any = None,
-    ) -> None:
-        """Merge a batch that has one row per key. Keys are not null and decide the partition.
+    def upsert(self, batch: DataFrame, merge: Merge, position: Any = None) -> None:
+        """Take a batch that has one row per key. Keys are not null and decide the partition.
 
-        New keys are inserted. For known ones, ``combine`` reduces the stored and the new row to
-        one; without it the new row wins. All other stored rows are carried over as they are.
+        New keys are inserted, and known ones reduced by ``merge``, which the table records.
         """
+        self._commit(self._with_batch(batch), batch.schema, position, merge)
+
+    def replace(self, batch: DataFrame) -> None:
+        """Put the batch in the place of the partitions that it touches."""
+        self._commit(self._manifest["partitions"] | self._write(batch), batch.schema, None)
+
+    def _with_batch(self, batch: DataFrame) -> Partitions:
         stored = self._manifest["partitions"]
-        written = self._write(batch)
-        if shared := set(written) & set(stored):
-            old = self._scan(stored, shared, batch.schema)
-            # Read back from files, the batch has a known size. Spark broadcasts its keys when
-            # they are few, and the stored rows then pass through without a shuffle.
-            new = self._scan(written, shared, batch.schema)
-            touched = new.select(*keys)
-            if combine:
-                new = combine(old.join(touched, list(keys), "left_semi").unionByName(new))
-            written |= self._write(new, carried=old.join(touched, list(keys), "left_anti"))
-        self._commit(written, batch.schema, position)
-
-    def _write(self, batch: DataFrame, carried: DataFrame | None = None) -> Partitions:
-        """Write a batch, and stored rows carried over with it, to a new folder per partition."""
-        # Otherwise every task would leave a small file in every partition. Rebalancing also splits
-        # a partition that is too large for one task. Carried rows are read by partition already.
-        rows = batch.withColumn("part", self._partition).hint("rebalance", "part")
-        if carried is not None:
-            rows = rows.unionByName(carried.withColumn("part", self._partition))
+        return stored | {name: stored.get(name, []) + new for name, new in self._write(batch).items()}
+
+    def _write(self, batch: DataFrame) -> Partitions:
+        """Write a batch to a new folder per partition."""
+        rows = batch.withColumns({"_version": F.lit(self._version + 1), "part": self._partition})
         folder = f"data/{uuid.uuid4().hex}"
         path = files.join(self._root, folder)
-        rows.write.parquet(path, partitionBy="part")
+        # Otherwise every task would leave a small file in every partition. Rebalancing also splits
+        # a partition that is too large for one task.
+        rows.hint("rebalance", "part").write.parquet(path, partitionBy="part")
         return {name: [f"{folder}/{name}"] for name in files.list_names(self._spark, path)}
 
-    def _scan(self, partitions: Partitions, names: Iterable[str], schema: StructType) -> DataFrame:
-        folders = chain.from_iterable(partitions[name] for name in sorted(names))
-        paths = [files.join(self._root, folder) for folder in folders]
-        if not paths:
+    def _merged(self, partitions: Partitions, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add("_version", "integer")
+
+        def scan(folders: Iterable[str]) -> DataFrame:
+            if paths := sorted(files.join(self._root, folder) for folder in folders):
+                return self._spark.read.schema(schema).parquet(*paths)
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, changed: Partitions, schema: StructType, position: Any) -> None:
+        changed = [folders for folders in partitions.values() if len(folders) > 1]
+        if not changed or not manifest.get("merge"):
+            return scan(chain.from_iterable(partitions.values())).drop("_version")
+        merge, keys = Merge(**manifest["merge"]), list(manifest["merge"]["keys"])
+        settled = scan(folders[0] for folders in partitions.values() if len(folders) == 1)
+        old = scan(folders[0] for folders in changed)
+        new = scan(folder for folders in changed for folder in folders[1:])
+        # Spark knows the size of the newer files. While their keys are few it broadcasts them, and
+        # the older rows pass through without a shuffle.
+        carried = settled.unionByName(old.join(new, keys, "left_anti")).drop("_version")
+        return carried.unionByName(merge(old.join(new, keys, "left_semi").unionByName(new)))
+
+    def _to_compact(self, folders: list[str]) -> list[str]:
+        """The newest folders, back to one that is over twice as large as all those after it."""
+        sizes = [files.total_bytes(self._spark, files.join(self._root, name)) for name in folders]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def _commit(
+        self, partitions: Partitions, schema: StructType, position: Any, merge: Merge | None = None
+    ) -> None:
         manifest = {
             "position": position,
             "schema": schema.jsonValue(),
-            "partitions": self._manifest["partitions"] | changed,
+            "merge": merge and asdict(merge),
+            "partitions": partitions,
         }
+        crowded = [name for name in partitions if len(partitions[name]) > FOLDERS_PER_PARTITION]
+        if taken := {name: self._to_compact(partitions[name]) for name in crowded}:
+            for name, compacted in self._write(self._merged(taken, manifest)).items():
+                partitions[name] = partitions[name][: -len(taken[name])] + compacted
         folder = files.join(self._root, "manifests")
         files.publish_version(self._spark, folder, self._version + 1, manifest)
         self._version, self._manifest = self._version + 1, manifest

@@ -4,6 +4,8 @@ A table is ``<name>.parquet``, as one file or a folder of parts. Where that is a
 which its publisher hands it out is read instead; see ``TEXT_FORMS``.
 """
 
+import hashlib
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -102,6 +104,33 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(files.exists(spark, files.join(data_dir, form)) for form in forms)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, list[int]]:
+    """The size and time of change of each file of a table, named from the data folder on."""
+    return files.list_files(spark, files.join(data_dir, _form(spark, data_dir, name)))
+
+
+def files_since(present: dict[str, list[int]], loaded: dict[str, list[int]]) -> list[str]:
+    """The :func:`table_files` that were added. One that has changed instead is an error."""
+    if changed := [name for name in present if loaded.get(name, present[name]) != present[name]]:
+        raise ValueError(f"{changed[0]} has changed since it was loaded; rebuild in a new folder")
+    return sorted(set(present) - set(loaded))
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, chosen: Iterable[str]) -> DataFrame:
+    """The rows of some of a table's :func:`table_files`."""
+    paths = [files.join(data_dir, file_name) for file_name in chosen]
+    if not paths:
+        return _read(spark, data_dir, name, SCHEMAS.get(name)).limit(0)
+    return _read(spark, data_dir, name, SCHEMAS.get(name), paths)
+
+
+def input_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest that changes whenever a file of these tables is added, removed or changed."""
+    present = [name for name in names if has_table(spark, data_dir, name)]
+    listing = [table_files(spark, data_dir, name) for name in present]
+    return hashlib.sha256(json.dumps(listing, sort_keys=True).encode()).hexdigest()
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county-year panel, with whatever feature columns it was stored with."""
     panel = _read(spark, data_dir, "season_panel")
@@ -140,10 +169,22 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    parquet = files.join(data_dir, f"{name}.parquet")
-    if name in TEXT_FORMS and not files.exists(spark, parquet):
-        file_name, reader = TEXT_FORMS[name]
-        if files.exists(spark, files.join(data_dir, file_name)):
-            return reader(spark, files.join(data_dir, file_name))
-    return spark.read.load(parquet, format="parquet", schema=schema)
+def _form(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder that holds a table."""
+    forms = [f"{name}.parquet", *TEXT_FORMS.get(name, ())[:1]]
+    return next((f for f in forms if files.exists(spark, files.join(data_dir, f))), forms[0])
+
+
+def _read(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str | None = None,
+    paths: list[str] | None = None,
+) -> DataFrame:
+    source = files.join(data_dir, _form(spark, data_dir, name))
+    if not source.endswith(".parquet"):
+        return TEXT_FORMS[name][1](spark, paths or source)
+    # Single files of a partitioned table still get the columns that their folders name.
+    base = {"basePath": source} if paths and paths != [source] else {}
+    return spark.read.load(paths or source, format="parquet", schema=schema, **base)

@@ -13,12 +13,14 @@ from furrow.plans.yields import surveyed_yields
 from furrow.settings import EXPERIMENT_NUMBERS
 from furrow.sources.outputs import Outputs
 from furrow.sources.scratch import materialize
-from furrow.sources.stored_table import StoredTable
-from furrow.sources.tables import read_panel
+from furrow.sources.stored_table import StoredTable, last_batch_wins
+from furrow.sources.tables import files_since, read_files, read_panel, table_files
 from furrow.streaming.feed import FILES_PER_BATCH, drain, once_per_batch, read_feed
 
 __all__ = ["stream_score_panel", "stream_forecast_error"]
 
+COUNTY_BUCKETS = 32
+
 
 def stream_score_panel(
     spark: SparkSession,
@@ -30,17 +32,26 @@ def stream_score_panel(
     """Score panel rows as they arrive with an experiment's saved model, into ``scored_panel``.
 
     If the experiment has no model yet, least squares is fitted and saved first; the stream never
-    refits it. The previous yield comes from the stored panel, so the order of arrival is free.
+    refits it. The previous yield comes from ``yield_history``, a narrow copy of all panel files that
+    have landed, so the order of arrival is free. A batch reads only its own counties' buckets of it.
     Rows that training would have dropped for a missing feature or lag get no forecast.
     """
     outputs = Outputs(spark, out_dir, data_dir)
     model = saved_model(Experiment(outputs, experiment), data_dir)
     table = StoredTable(spark, outputs.path("scored_panel"))
+    bucket = f"pmod(xxhash64(county), {COUNTY_BUCKETS})"
+    history = StoredTable(spark, outputs.path("yield_history"), bucket)
+
+    def catch_up() -> None:
+        loaded, present = history.position or {}, table_files(spark, data_dir, "season_panel")
+        if fresh := files_since(present, loaded):
+            landed = read_files(spark, data_dir, "season_panel", fresh)
+            history.append(landed.select(*PANEL_KEY, "yield_value"), loaded | present)
 
     def score(rows: DataFrame, batch_no: int) -> None:
-        # Read anew for each batch, so that the stored panel is never older than the batch.
-        history = read_panel(spark, data_dir).join(rows.select("county"), "county", "left_semi")
-        lags = with_lag(history).select(*PANEL_KEY, "lag_value")
+        catch_up()
+        earlier = history.read(beside=rows).join(rows.select("county"), "county", "left_semi")
+        lags = with_lag(earlier).select(*PANEL_KEY, "lag_value")
         scored = model.transform(rows.join(lags, list(PANEL_KEY), "left"))
         whole = all_finite(Design.of(rows).numeric) & F.isnotnull("lag_value")
         forecast = F.when(whole, F.col("y_pred")).alias("y_pred")
@@ -81,7 +92,7 @@ def stream_forecast_error(
     )
 
     def replace(changed: DataFrame, batch_no: int) -> None:
-        table.upsert(changed, keys, position=batch_no)
+        table.upsert(changed, last_batch_wins(keys, changed.columns), batch_no)
 
     writer = errors.writeStream.outputMode("update").foreachBatch(once_per_batch(table, replace))
     drain(writer, outputs.path("checkpoints/forecast_errors"))

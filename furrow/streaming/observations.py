@@ -2,11 +2,10 @@
 
 Without a watermark, Spark's state store would have to hold a second copy of each result forever.
 These jobs use the stored table itself as their state: a micro-batch is reduced on its own and then
-merged into the partitions that it touches.
+added as a delta, which costs what the batch does however large the table has grown.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.operators.joins import join_lookup
 from furrow.operators.observations import (
@@ -15,7 +14,7 @@ from furrow.operators.observations import (
     season_reports,
     valid_reports,
 )
-from furrow.operators.rollups import merge_rollups, roll_up
+from furrow.operators.rollups import pooling, roll_up
 from furrow.operators.yields import YIELD_KEY
 from furrow.plans.stations import chosen_stations
 from furrow.plans.weather import STATION_WEEK
@@ -73,7 +72,7 @@ def stream_weekly_statistics(
 
     def merge(raw: DataFrame, batch_no: int) -> None:
         weeks = roll_up(season_reports(raw), STATION_WEEK)
-        table.upsert(weeks, STATION_WEEK, lambda rows: merge_rollups(rows, STATION_WEEK), batch_no)
+        table.upsert(weeks, pooling(STATION_WEEK), batch_no)
 
     feed = read_feed(spark, data_dir, "daily_obs", files_per_batch)
     writer = feed.writeStream.foreachBatch(once_per_batch(table, merge))
@@ -97,17 +96,14 @@ def stream_county_weather(
         lambda: chosen_stations(spark, data_dir).selectExpr("stid AS station", "fips"),
     )
     table = StoredTable(spark, outputs.path("county_seasons"), "crop_year")
-
-    def combine(parts: DataFrame) -> DataFrame:
-        last_day = F.expr("max(last_day) AS last_day")
-        return merge_rollups(parts, YIELD_KEY, last_day, measures=_SEASON_MEASURES)
+    pooled = pooling(YIELD_KEY, "max(last_day) AS last_day", measures=_SEASON_MEASURES)
 
     def merge(raw: DataFrame, batch_no: int) -> None:
-        last_day = F.expr("max(obs_date) AS last_day")
+        last_day = "max(obs_date) AS last_day"
         reports = season_reports(raw)
         seasons = roll_up(reports, ["station", "crop_year"], last_day, measures=_SEASON_MEASURES)
         counties = join_lookup(seasons, served, ["station"]).drop("station")
-        table.upsert(counties, YIELD_KEY, combine, batch_no)
+        table.upsert(counties, pooled, batch_no)
 
     feed = read_feed(spark, data_dir, "daily_obs", files_per_batch)
     writer = feed.writeStream.foreachBatch(once_per_batch(table, merge))

@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,11 @@ def rows_of(table, *columns) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def assert_rows(table, *expected: tuple):
+    """A Spark table's sorted rows are the expected ones, up to rounding."""
+    assert rows_of(table) == [pytest.approx(row, abs=1e-6) for row in expected]
+
+
 def stored(data_dir, name) -> pa.Table:
     """One table of a data folder."""
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
@@ -62,6 +68,11 @@ def input_rows(name, rows) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def table_of(name, columns: str, rows, **shared) -> pa.Table:
+    """Rows of an input table from tuples of the named columns, and values that all of them share."""
+    return input_rows(name, [shared | dict(zip(columns.split(), row, strict=True)) for row in rows])
+
+
 def add_part(data_dir, name, table: pa.Table) -> None:
     """Add one more file to a table of a data folder."""
     folder = Path(data_dir) / f"{name}.parquet"
@@ -72,7 +83,7 @@ def add_part(data_dir, name, table: pa.Table) -> None:
 def data_folder(folder, base=None, **tables) -> str:
     """A data folder with the given tables, and the others copied from ``base``."""
     for name in TABLES:
-        if name in tables or base:
+        if name in tables or (base and Path(base, f"{name}.parquet").exists()):
             add_part(folder, name, tables[name] if name in tables else stored(base, name))
     return str(folder)
 

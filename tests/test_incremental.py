@@ -2,17 +2,18 @@
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from furrow.plans import observations, weather, yields
 from furrow.plans.observations_sql import OBSERVATION_ARCHIVE_UPSERT
 from furrow.plans.weather_sql import INCREMENTAL_SEASON_REFRESH
 from furrow.plans.yields_sql import YIELD_SURVEY_UPSERT
 from furrow.sources import files
-from furrow.sources.stored_table import StoredTable
+from furrow.sources.stored_table import Merge, StoredTable, last_batch_wins
 from furrow.sources.tables import small_table
 from tests.support import (
     Stopped,
@@ -26,33 +27,56 @@ from tests.support import (
     stored,
 )
 
+ADD_UP = Merge(["key"], ["sum(n) AS n"])
+REPLACE = last_batch_wins(["key"], ["key", "n"])
+
 
 def batch(spark, *rows):
     return small_table(spark, rows, "key INT, n BIGINT")
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def rows_by_file(folder):
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
 
 
-def test_an_upsert_inserts_replaces_and_combines(spark, out):
+@pytest.mark.parametrize("merge, first_two", [(ADD_UP, [(1, 8), (2, 6)]), (REPLACE, [(1, 7), (2, 5)])])
+def test_an_upsert_inserts_and_merges_for_any_reader(spark, out, merge, first_two):
     table = StoredTable(spark, out, "key DIV 10")
-    table.upsert(batch(spark, (1, 1), (2, 1), (15, 1)), ["key"])
-    untouched = [path for path in table.read().inputFiles() if "part=1" in path]
-    table.upsert(batch(spark, (2, 5), (3, 5), (25, 5)), ["key"])
-    table.upsert(batch(spark, (1, 7), (4, 7)), ["key"], add_up, position="third")
+    table.upsert(batch(spark, (1, 1), (2, 1), (15, 1)), merge)
+    first_files = table.read().inputFiles()
+    table.upsert(batch(spark, (2, 5), (3, 5), (25, 5)), merge)
+    table.upsert(batch(spark, (1, 7), (4, 7)), merge, position="third")
 
-    reopened = StoredTable(spark, out, "key DIV 10")
-    assert rows_of(reopened.read()) == [(1, 8), (2, 5), (3, 5), (4, 7), (15, 1), (25, 5)]
+    reopened = StoredTable(spark, out)
+    assert rows_of(reopened.read()) == [*first_two, (3, 5), (4, 7), (15, 1), (25, 5)]
     assert reopened.position == "third"
-    assert untouched and set(untouched) <= set(reopened.read().inputFiles())
+    assert set(first_files) <= set(reopened.read().inputFiles())
+
+
+@pytest.mark.parametrize("merge, merged", [(ADD_UP, 15), (REPLACE, 5)])
+def test_compaction_bounds_the_deltas_and_spares_a_large_base(spark, out, monkeypatch, merge, merged):
+    monkeypatch.setattr("furrow.sources.stored_table.FOLDERS_PER_PARTITION", 3)
+    table = StoredTable(spark, out, "int(key < 0)")
+    table.upsert(spark.range(-1, 50_000).selectExpr("int(id) AS key", "0L AS n"), merge)
+    [base] = [path for path in table.read().inputFiles() if "part=0" in path]
+    for n in range(1, 6):
+        table.upsert(batch(spark, (-1, n), (7, n)), merge)
+    rows = table.read()
+    assert base in rows.inputFiles() and len(rows.inputFiles()) <= 2 * 3
+    assert rows.count() == 50_001 and rows_of(rows.where("n > 0")) == [(-1, merged), (7, merged)]
+
+
+def test_a_lookup_reads_only_the_partitions_beside_its_rows(spark, out):
+    table = StoredTable(spark, out, "key DIV 10")
+    table.append(batch(spark, (1, 1), (15, 1), (16, 1), (25, 1)))
+    assert rows_of(table.read(beside=batch(spark, (12, 0), (99, 0)))) == [(15, 1), (16, 1)]
 
 
 def test_a_stop_leaves_the_previous_table_and_its_leftovers_can_go(spark, out, monkeypatch):
     StoredTable(spark, out).append(batch(spark, (1, 1)))
     monkeypatch.setattr(files, "publish_version", stop)
     with pytest.raises(Stopped):
-        StoredTable(spark, out).upsert(batch(spark, (1, 2)), ["key"])
+        StoredTable(spark, out).upsert(batch(spark, (1, 2)), REPLACE)
     table = StoredTable(spark, out)
     assert table.superseded_folders()
     for folder in table.superseded_folders():
@@ -107,3 +131,24 @@ def test_refreshes_add_up_to_a_rebuild_and_count_no_report_twice(spark, tiny, tm
         assert_same_table(months.drop("refresh_state").toArrow(), rebuilt)
     march = months.where("crop_year = 2021 AND month_label = '3'")
     assert ("updated",) in rows_of(march, "refresh_state")
+
+
+def test_a_late_file_is_merged_without_rewriting_its_year(spark, tiny, tmp_path, out):
+    feed = stored(tiny, "daily_obs").sort_by("received_at")
+    late = feed.filter(pc.field("obs_day") > "2015/06/").slice(0, 1)
+    data_dir = data_folder(tmp_path / "data", daily_obs=feed[500:])
+    weather.incremental_season_refresh(spark, data_dir, out)
+    add_part(data_dir, "daily_obs", feed[:500])
+    weather.incremental_season_refresh(spark, data_dir, out)
+
+    before = rows_by_file(out)
+    add_part(data_dir, "daily_obs", late.set_column(1, "obs_day", [["2015/06/15"]]))
+    months = weather.incremental_season_refresh(spark, data_dir, out)
+    assert [n for path, n in rows_by_file(out).items() if path not in before] == [1]
+    assert months.where("refresh_state != 'unchanged'").count() == 7
+    rebuilt = duck(data_dir, INCREMENTAL_SEASON_REFRESH).drop_columns("refresh_state")
+    assert_same_table(months.drop("refresh_state").toArrow(), rebuilt)
+
+    pq.write_table(late, Path(data_dir, "daily_obs.parquet", "part-000.parquet"))
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        weather.incremental_season_refresh(spark, data_dir, out)

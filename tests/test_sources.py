@@ -10,10 +10,10 @@ import pytest
 
 from furrow.plans import observations, yields
 from furrow.sources import files
-from furrow.sources.delimited import read_csv, write_csv
+from furrow.sources.delimited import read_csv, read_csv_after_preamble, write_csv
 from furrow.sources.geojson import read_features
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize, rolling_table, shared_dir
+from furrow.sources.scratch import materialize, shared_dir
 from furrow.sources.tables import check_tables, read_panel, read_table, small_table
 from tests.support import Stopped, data_folder, report, rows_of, stop, stored
 
@@ -148,17 +148,17 @@ def test_intermediate_results_depend_on_nothing_but_the_shared_folder(spark, out
     assert set(folder.glob("*/rdd-*")) - before and rows.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_rolling_table_keeps_one_version_and_leaves_nothing(spark):
-    folder = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(folder.iterdir())
-    with rolling_table(spark) as store:
-        rows = store(store(spark.range(2)).selectExpr("id + 1 AS id"))
-        assert rows_of(rows) == [(1,), (2,)]
-        assert len(set(folder.iterdir()) - before) == 1
-    assert set(folder.iterdir()) == before
+def test_preambles_are_skipped_across_batches_without_a_shuffle(spark, tmp_path, as_if_large):
+    for file in range(20):
+        numbers = [str(100 * file + line) for line in range(7 * file % 90)]
+        (tmp_path / f"{file}.csv").write_text("\n".join(["1", "", "n", *numbers]))
+    rows = read_csv_after_preamble(spark, str(tmp_path), "n INT", preamble_lines=2)
+    assert rows_of(rows) == [(100 * f + line,) for f in range(20) for line in range(7 * f % 90)]
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()

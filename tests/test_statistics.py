@@ -1,11 +1,12 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from furrow.operators import binning, distributions
 from furrow.operators.correlation import correlate_pairwise
 from furrow.operators.moments import moments_by
-from furrow.operators.rollups import merge_rollups, roll_up
+from furrow.operators.rollups import pooling, roll_up
 from furrow.plans import weather
 from furrow.plans.observations_sql import SEASON_FEED, TYPED_FEED
 from furrow.sources.tables import small_table
@@ -61,6 +62,30 @@ def test_each_pair_is_correlated_on_the_rows_that_have_both(spark):
     assert (found["ac"], found["ad"]) == ((2, None), (0, None))
 
 
+def test_many_columns_with_gaps_are_all_correlated(spark):
+    random = np.random.default_rng(0)
+    frame = pd.DataFrame(random.normal(size=(60, 70))).add_prefix("c")
+    frame = frame.mask(random.random(frame.shape) < 0.2)
+    found = correlate_pairwise(spark.createDataFrame(pa.table(frame)), frame.columns).collect()
+    expected = frame.corr()
+    assert len(found) == 70 * 69 // 2
+    assert [r for *_, r in found] == pytest.approx([expected[a][b] for a, b, *_ in found])
+
+
+def test_joint_counts_cover_hundreds_of_columns(spark):
+    values = np.random.default_rng(0).integers(10, size=(6, 310)).astype(float)
+    values[0], values[1] = 0, 10
+    names = [f"{i:03d}" for i in range(310)]
+    table = spark.createDataFrame(pa.table(list(values.T), names=names)).coalesce(1)
+    found = binning.joint_counts(table, names).toArrow().to_pandas().astype(int)
+    counts, expected = np.zeros((2, 310, 310, 10, 10), np.int8)
+    np.add.at(counts, tuple(found.to_numpy().T[:4]), found.n)
+    a, b = np.triu_indices(310, 1)
+    for bins in np.minimum(values, 9).astype(int):
+        expected[a, b, bins[a], bins[b]] += 1
+    assert np.array_equal(counts, expected)
+
+
 def test_merged_rollups_equal_one_of_all_readings(spark):
     readings = spark.range(400).selectExpr(
         "id % 4 AS key",
@@ -69,7 +94,7 @@ def test_merged_rollups_equal_one_of_all_readings(spark):
                        WHEN 2 THEN IF(id = 2, 5D, NULL) END AS x""",
     )
     parts = roll_up(readings, ["key", "part"], measures=["x"])
-    merged, whole = merge_rollups(parts, ["key"], measures=["x"]), readings.drop("part")
+    merged, whole = pooling(["key"], measures=["x"])(parts), readings.drop("part")
     assert_same_table(merged.toArrow(), roll_up(whole, ["key"], measures=["x"]).toArrow())
 
 
