@@ -1,6 +1,6 @@
 """Judging logged forecasts against the surveyed yields: the tables behind the error charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.binning import N_BINS, Bins
@@ -20,6 +20,7 @@ __all__ = [
     "train_test_mse",
     "mse_by_year",
     "mse_by_county",
+    "worst_forecasts",
     "residual_spread_by_county",
     "residual_matrix",
     "logged_ensemble_error",
@@ -71,6 +72,25 @@ def mse_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("experiment", "fips", "county", "n", "mse", "place")
 
 
+def worst_forecasts(spark: SparkSession, data_dir: str, n_worst: int = 5) -> DataFrame:
+    """List each experiment's worst test forecasts in order, to show which to look at first.
+
+    Equal misses are ordered by county code and year. Spark keeps only each task's own worst rows
+    before it shuffles, so no task receives a whole experiment.
+    """
+    if n_worst < 0:
+        raise ValueError(f"The number of forecasts cannot be {n_worst}")
+    worst_first = Window.partitionBy("experiment").orderBy(-F.abs("residual"), "fips", "crop_year")
+    return (
+        _test_residuals(spark, data_dir)
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(f"place <= {n_worst}")
+        .join(county_names(read_table(spark, data_dir, "county_codes")), "fips")
+        .select("experiment", "place", "fips", "county", "crop_year", "y_true", "y_pred", "residual")
+        .orderBy("experiment", "place")
+    )
+
+
 def residual_spread_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each county's bias: its mean test residual, with a band of one standard deviation."""
     return spread_by(_test_residuals(spark, data_dir), ["experiment", "fips"])

@@ -53,3 +53,10 @@ FROM (SELECT fips, crop_year, data_split, count(*) AS n_members, avg(residual) A
       FROM ({PREDICTION_RESIDUALS}) GROUP BY ALL)
 WHERE n_members = (SELECT count(DISTINCT experiment) FROM forecast_log)
 GROUP BY data_split, n_members"""
+
+WORST_FORECASTS = f"""
+SELECT experiment,
+       row_number() OVER (PARTITION BY experiment
+                          ORDER BY abs(residual) DESC, fips, crop_year)::INT AS place,
+       fips, replace(countyname, ' County', '') AS county, crop_year, y_true, y_pred, residual
+FROM ({_TESTED}) JOIN county_codes USING (fips) QUALIFY place <= 5"""
