@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from furrow.plans import (
     backtests,
+    diagnostics,
     explanation,
     features,
     forecast,
@@ -49,6 +50,7 @@ _MODULES = (
     tuning,
     backtests,
     explanation,
+    diagnostics,
     forecast,
     search_reports,
     forecast_errors,

@@ -1,27 +1,24 @@
-"""Gradient-boosted trees. MLlib fits one model; a search scores its many in shared passes."""
-
-from collections.abc import Sequence
+"""Gradient-boosted trees, grown by MLlib."""
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.models.boosting_sweep import Sweep
-from furrow.models.histograms import N_BINS
-from furrow.models.learner import Learner, Params, Scorer, Space, training_vectors, with_vector
+from furrow.models.encoding import with_vector
+from furrow.models.learner import Learner, Params
 from furrow.models.selection import Fold
+from furrow.models.shapley import with_shapley_values
+from furrow.models.trees import read_trees
 from furrow.settings import SEED
-from furrow.sources.outputs import Outputs
-
-# A fit is hundreds of short jobs, so a task with fewer rows costs more to start than to run.
-LEAST_ROWS_PER_TASK = 30_000
+from furrow.sources.scratch import new_scratch_dir
 
 
 class BoostedTrees(Learner):
     """Squared-error boosting: a first tree fits the label, each later one the residuals.
 
-    The settings are the fewest rows per leaf (``min_child_weight``), the least drop in the summed
-    squared error per split (``gamma``), the share of rows that a tree sees (``subsample``), the
-    share of features open to a split (``colsample_bytree``) and the trees' ``max_depth``.
+    The settings are the fewest rows per leaf (``min_child_weight``), the least gain per split
+    (``gamma``), the share of rows that a tree sees (``subsample``), the share of features open to a
+    split (``colsample_bytree``) and the trees' ``max_depth``. A split's gain is the drop in its
+    node's mean squared error, times the number of rows that the tree sees.
     """
 
     algo = "boosted"
@@ -37,10 +34,10 @@ class BoostedTrees(Learner):
         self.n_trees = n_trees
         self.learning_rate = learning_rate
 
-    def fit(self, fold: Fold, params: Params, peers: int = 1) -> GBTRegressionModel:
+    def fit(self, fold: Fold, params: Params) -> GBTRegressionModel:
         settings = self.settings(params)
         # MLlib fits trees to twice the residual, which doubles their step and quadruples their
-        # gain. It also measures gain per row, so gamma is exact at the root and milder below it.
+        # gain.
         estimator = GBTRegressor(
             maxIter=self.n_trees,
             stepSize=self.learning_rate / 2,
@@ -49,11 +46,10 @@ class BoostedTrees(Learner):
             subsamplingRate=settings["subsample"],
             featureSubsetStrategy=str(float(settings["colsample_bytree"])),
             maxDepth=settings["max_depth"],
-            maxBins=N_BINS,
             seed=SEED,
             predictionCol="y_pred",
         )
-        return estimator.fit(training_vectors(fold, LEAST_ROWS_PER_TASK))
+        return estimator.fit(fold.training_vectors())
 
     def predict(self, regressor: GBTRegressionModel, rows: DataFrame) -> DataFrame:
         return regressor.transform(with_vector(rows)).drop("features")
@@ -64,6 +60,7 @@ class BoostedTrees(Learner):
     def load(self, spark: SparkSession, path: str) -> GBTRegressionModel:
         return GBTRegressionModel.load(path)
 
-    def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
-        rates = [1.0] + [self.learning_rate] * (self.n_trees - 1)
-        return Sweep(folds, self.default_params, rates).score
+    def explain(self, regressor: GBTRegressionModel, rows: DataFrame, n_features: int) -> DataFrame:
+        regressor.save(path := new_scratch_dir(rows.sparkSession))
+        trees = read_trees(rows.sparkSession, [path], regressor.treeWeights)
+        return with_shapley_values(rows, trees, n_features)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql import quoted
-from furrow.models.encoding import Design, Feature, encoded, standard_scores
-from furrow.models.learner import with_vector
+from furrow.models.encoding import Design, Feature, encoded, standard_scores, with_vector
 from furrow.models.selection import SELECTION_THRESHOLD
 from furrow.operators.moments import moments_by
 from furrow.settings import SEED

@@ -1,87 +1,61 @@
-"""Random forests, grown by MLlib.
+"""Random forests, grown by MLlib."""
 
-Trees are grown independently and level by level, which is used twice. A forest can be grown as
-several smaller ones, its groves, side by side. And its first trees, cut off at some depth, are a
-forest of that smaller size, so a search grows only the largest forest of its space in each fold and
-reads every candidate off it.
-"""
-
-import math
-import time
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import cache
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.sql import total
-from furrow.models.learner import (
-    Fit,
-    Learner,
-    Params,
-    Score,
-    Scorer,
-    Space,
-    training_vectors,
-    with_vector,
-)
-from furrow.models.selection import Fold, stack_folds
-from furrow.models.trees import Trees, read_trees
-from furrow.operators.parallelism import (
-    CONCURRENT_JOBS,
-    concurrently,
-    n_cores,
-    n_partitions,
-    spread,
-)
-from furrow.operators.partials import aggregate_batches, as_matrix
+from furrow.models.encoding import with_vector
+from furrow.models.learner import Learner, Params
+from furrow.models.selection import Fold
+from furrow.models.shapley import with_shapley_values
+from furrow.models.trees import read_trees
+from furrow.operators.parallelism import concurrently
 from furrow.settings import SEED
 from furrow.sources import files
-from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
+from furrow.sources.scratch import new_scratch_dir
 
-# Each MLlib task shuffles a histogram for every open node, however few rows it has. With deep
-# trees, that outweighs the work on fewer rows than this.
-LEAST_ROWS_PER_TASK = 200_000
+# MLlib shares out a forest's work by rows only, yet deep trees cost most per node. Trees are
+# independent, so a forest is grown as groves of this many, side by side.
+TREES_PER_GROVE = 10
 
 Groves = list[RandomForestRegressionModel]
 
 
 class RandomForest(Learner):
-    """Squared-error trees on bootstrap samples, with every feature open to every split."""
+    """Squared-error trees on bootstrap samples, with every feature open to every split.
+
+    The same rows and settings give the same forest on any number of cores.
+    """
 
     algo = "forest"
     default_params = {"n_estimators": 50, "max_depth": 10}
+    concurrent_fits = 3
 
-    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Groves:
-        """Grow one grove if the rows fill the cluster, and otherwise as many as do."""
-        spark, settings = fold.rows.sparkSession, self.settings(params)
-        examples = training_vectors(fold, LEAST_ROWS_PER_TASK)
-        room = math.ceil(n_cores(spark) / (peers * n_partitions(examples)))
-        n_groves = min(room, CONCURRENT_JOBS, settings["n_estimators"])
+    def fit(self, fold: Fold, params: Params) -> Groves:
+        settings, examples = self.settings(params), fold.training_vectors()
 
-        def grow(grove: int) -> RandomForestRegressionModel:
+        def grow(first_tree: int) -> RandomForestRegressionModel:
             estimator = RandomForestRegressor(
-                numTrees=len(range(grove, settings["n_estimators"], n_groves)),
+                numTrees=min(TREES_PER_GROVE, settings["n_estimators"] - first_tree),
                 maxDepth=settings["max_depth"],
                 featureSubsetStrategy="all",
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-                seed=SEED + (grove << 24),
+                seed=SEED + (first_tree << 24),
+                predictionCol=f"_grove_{first_tree}",
             )
             return estimator.fit(examples)
 
-        return list(concurrently(spark, grow, range(n_groves)))
+        first_trees = range(0, settings["n_estimators"], TREES_PER_GROVE)
+        return list(concurrently(examples.sparkSession, grow, first_trees))
 
     def predict(self, regressor: Groves, rows: DataFrame) -> DataFrame:
-        sizes = {f"_grove_{i}": grove.getNumTrees for i, grove in enumerate(regressor)}
+        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in regressor}
         rows = with_vector(rows)
-        for name, grove in zip(sizes, regressor):
-            rows = grove.transform(rows).withColumnRenamed("prediction", name)
+        for grove in regressor:
+            rows = grove.transform(rows)
         votes = total([f"{size} * {name}" for name, size in sizes.items()])
         mean = F.expr(f"{votes} / {sum(sizes.values())}")
         return rows.withColumn("y_pred", mean).drop("features", *sizes)
@@ -100,58 +74,12 @@ class RandomForest(Learner):
     def load(self, spark: SparkSession, path: str) -> Groves:
         return list(concurrently(spark, RandomForestRegressionModel.load, _groves(spark, path)))
 
-    def load_trees(self, spark: SparkSession, path: str) -> Trees:
-        """Read a stored forest as arrays."""
-        return read_trees(spark, _groves(spark, path))
-
-    def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
-        spark = work.spark
-        largest = {name: max(values) for name, values in space.items()}
-
-        @cache
-        def forest_of(fold: int) -> Broadcast:
-            def grow(path: str) -> None:
-                self.save(self.fit(folds[fold], largest, peers=len(folds)), spark, path)
-
-            trees = self.load_trees(spark, work.stage(f"forest_of_fold_{fold}", grow))
-            return spark.sparkContext.broadcast(vars(trees))
-
-        @cache
-        def examples() -> DataFrame:
-            return materialize(spread(stack_folds(folds).drop("row_hash")))
-
-        def score_nested(fits: Sequence[Fit]) -> Iterator[list[Score]]:
-            start = time.perf_counter()
-            needed = sorted({fit.fold for fit in fits})
-            forests = dict(zip(needed, concurrently(spark, forest_of, needed), strict=True))
-            grown = time.perf_counter()
-            sizes = [(fit.fold, self.settings(fit.params)) for fit in fits]
-            errors = _errors_of_parts(examples(), forests, sizes)
-            seconds = (grown - start) / len(fits), (time.perf_counter() - grown) / len(fits)
-            yield [Score(fit, *mse, *seconds) for fit, mse in zip(fits, errors, strict=True)]
-
-        return score_nested
+    def explain(self, regressor: Groves, rows: DataFrame, n_features: int) -> DataFrame:
+        spark, path = rows.sparkSession, new_scratch_dir(rows.sparkSession)
+        self.save(regressor, spark, path)
+        return with_shapley_values(rows, read_trees(spark, _groves(spark, path)), n_features)
 
 
 def _groves(spark: SparkSession, path: str) -> list[str]:
     names = files.read_json(spark, files.join(path, "groves.json"))
     return [files.join(path, name) for name in names]
-
-
-def _errors_of_parts(
-    examples: DataFrame, forests: dict[int, Broadcast], sizes: list[tuple[int, Params]]
-) -> list[list[float]]:
-    """The training and validation error of each (fold, settings) part of a forest, in one pass."""
-
-    def summarise(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        fold_of_row = batch["fold"].to_numpy()
-        for i, (fold, settings) in enumerate(sizes):
-            if rows := batch.filter(fold_of_row == fold):
-                trees, values = Trees(**forests[fold].value), as_matrix(rows["encoded"])
-                predicted = trees.predict(values, settings["n_estimators"], settings["max_depth"])
-                squares = (rows["label"].to_numpy() - predicted) ** 2
-                role = rows["validates"].to_numpy(zero_copy_only=False)
-                yield i, np.array([np.bincount(role, squares, 2), np.bincount(role, None, 2)])
-
-    sums = aggregate_batches(examples, summarise)
-    return [np.divide(*sums[i]).tolist() for i in range(len(sizes))]

@@ -1,20 +1,16 @@
 """What searches and backtests need of a model family."""
 
-import math
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import quoted
-from furrow.models.encoding import encoded
 from furrow.models.selection import Fold
-from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
+from furrow.operators.parallelism import CONCURRENT_JOBS, as_finished, concurrently
 
 Params = Mapping[str, Any]
 Space = Mapping[str, Sequence]
@@ -31,7 +27,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class Score:
-    """How a fit did. Fits that share their work also share its seconds equally."""
+    """How a fit did, and the seconds that it took to train and to score."""
 
     fit: Fit
     train_mse: float | None
@@ -40,33 +36,39 @@ class Score:
     score_time: float
 
 
-Scorer = Callable[[Sequence[Fit]], Iterator[list[Score]]]
-
-
 class Learner(ABC):
     """A family of regressors on a fold's selected features."""
 
     algo: str
     default_params: Params
+    concurrent_fits = CONCURRENT_JOBS
 
     def check_names(self, names: Iterable[str]) -> None:
         """Raise an error unless every name is that of a setting."""
-        if unknown := sorted(set(names) - set(self.default_params)):
+        if unknown := sorted(set(names) - set(self.setting_names())):
             raise ValueError(f"{self.algo} has no setting named {', '.join(unknown)}")
 
+    def setting_names(self) -> Iterable[str]:
+        """The settings that a search may vary."""
+        return self.default_params
+
     def settings(self, params: Params | None) -> dict[str, Any]:
         """The default settings, overridden by the given ones."""
         self.check_names(params or {})
         return {**self.default_params, **(params or {})}
 
     @abstractmethod
-    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Any:
-        """Learn a regressor from the fold's training rows. ``peers`` fits share the cluster."""
+    def fit(self, fold: Fold, params: Params) -> Any:
+        """Learn a regressor from the fold's training rows."""
 
     @abstractmethod
     def predict(self, regressor: Any, rows: DataFrame) -> DataFrame:
         """Add ``y_pred`` to rows whose feature values are in the array ``encoded``."""
 
+    @abstractmethod
+    def explain(self, regressor: Any, rows: DataFrame, n_features: int) -> DataFrame:
+        """Add the array ``shapley_values`` to materialized rows, which are also the background."""
+
     @abstractmethod
     def save(self, regressor: Any, spark: SparkSession, path: str) -> None:
         """Store a regressor in a new folder."""
@@ -77,26 +79,24 @@ class Learner(ABC):
 
     def errors(self, regressor: Any, fold: Fold) -> tuple[float, float | None]:
         """The mean squared error on the fold's training rows and on its validation rows."""
-        predictions = self.predict(regressor, fold.examples())
+        predictions = self.predict(regressor, fold.examples)
         by_role = predictions.groupBy("validates").agg(F.expr("avg(pow(label - y_pred, 2))"))
         mse = dict(by_role.collect())
         return mse[False], mse.get(True)
 
-    @abstractmethod
-    def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
-        """A function that scores fits drawn from ``space``, yielding batches as they finish.
-
-        What the fits have in common may be kept in ``work`` for a restart.
-        """
-
-
-def with_vector(rows: DataFrame, values: str = "encoded") -> DataFrame:
-    """Add an SQL array of feature values as MLlib's ``features`` vector."""
-    return rows.withColumn("features", array_to_vector(F.expr(values)))
-
-
-def training_vectors(fold: Fold, least_rows_per_task: int) -> DataFrame:
-    """The fold's training rows as MLlib reads them, with partitions that are too small joined."""
-    vectors = with_vector(fold.training_rows(), encoded(fold.features))
-    examples = vectors.selectExpr("features", f"{quoted(fold.design.label)} AS label")
-    return materialize(examples.coalesce(math.ceil(fold.training.n / least_rows_per_task)))
+    def score(self, fold: Fold, fit: Fit) -> Score:
+        """Train a candidate just as a refit would, and measure its errors and its time."""
+        start = time.perf_counter()
+        regressor = self.fit(fold, fit.params)
+        fitted = time.perf_counter()
+        errors = self.errors(regressor, fold)
+        return Score(fit, *errors, fitted - start, time.perf_counter() - fitted)
+
+    def score_all(self, folds: Sequence[Fold], fits: Sequence[Fit]) -> Iterator[list[Score]]:
+        """Run a few fits at a time, and yield each score as soon as it is known."""
+        spark = folds[0].rows.sparkSession
+        # The fits of a fold share its examples, so those are ready before any clock starts.
+        list(concurrently(spark, lambda fold: folds[fold].examples, {fit.fold for fit in fits}))
+        yield from as_finished(
+            spark, lambda fit: [self.score(folds[fit.fold], fit)], fits, self.concurrent_fits
+        )

@@ -1,20 +1,18 @@
 """Linear regressors. A fold already holds their moments, so a fit reads no rows."""
 
-import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import array, quoted
+from furrow.functions.sql import array, number, quoted
 from furrow.models.encoding import Design
-from furrow.models.learner import Fit, Learner, Params, Score, Scorer, Space
+from furrow.models.learner import Fit, Learner, Params, Score
 from furrow.models.selection import Fold, line_sql
 from furrow.models.solvers import Line, lasso, least_squares
 from furrow.operators.moments import moments_by
 from furrow.sources import files
-from furrow.sources.outputs import Outputs
 from furrow.sources.scratch import materialize
 
 
@@ -24,6 +22,14 @@ class LinearLearner(Learner):
     def predict(self, regressor: Line, rows: DataFrame) -> DataFrame:
         return rows.withColumn("y_pred", F.expr(_line_on_array(regressor, "encoded")))
 
+    def explain(self, regressor: Line, rows: DataFrame, n_features: int) -> DataFrame:
+        means = rows.selectExpr(*(f"avg(encoded[{i}])" for i in range(n_features))).first()
+        values = array(
+            f"{number(weight)} * (encoded[{i}] - {number(mean or 0)})"
+            for i, (weight, mean) in enumerate(zip(regressor.weights, means))
+        )
+        return rows.withColumn("shapley_values", F.expr(values))
+
     def save(self, regressor: Line, spark: SparkSession, path: str) -> None:
         content = {"intercept": regressor.intercept, "weights": regressor.weights.tolist()}
         files.write_json(spark, files.join(path, "line.json"), content)
@@ -35,18 +41,9 @@ class LinearLearner(Learner):
     def errors(self, regressor: Line, fold: Fold) -> tuple[float, float | None]:
         return regressor.mse(fold.training), fold.validation and regressor.mse(fold.validation)
 
-    def scorer(self, folds: Sequence[Fold], space: Space, work: Outputs) -> Scorer:
-        def score(fit: Fit) -> Score:
-            start = time.perf_counter()
-            line = self.fit(folds[fit.fold], fit.params)
-            fitted = time.perf_counter()
-            errors = self.errors(line, folds[fit.fold])
-            return Score(fit, *errors, fitted - start, time.perf_counter() - fitted)
-
-        def score_at_once(fits: Sequence[Fit]) -> Iterator[list[Score]]:
-            yield [score(fit) for fit in fits]
-
-        return score_at_once
+    def score_all(self, folds: Sequence[Fold], fits: Sequence[Fit]) -> Iterator[list[Score]]:
+        """These fits take less time than one write to the log, so their scores come together."""
+        yield [self.score(folds[fit.fold], fit) for fit in fits]
 
 
 class LeastSquares(LinearLearner):
@@ -55,7 +52,7 @@ class LeastSquares(LinearLearner):
     algo = "linear"
     default_params = {"fit_intercept": True}
 
-    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Line:
+    def fit(self, fold: Fold, params: Params) -> Line:
         return least_squares(fold.training, **self.settings(params))
 
 
@@ -65,7 +62,7 @@ class Lasso(LinearLearner):
     algo = "lasso"
     default_params = {"alpha": 0.1}
 
-    def fit(self, fold: Fold, params: Params, peers: int = 1) -> Line:
+    def fit(self, fold: Fold, params: Params) -> Line:
         return lasso(fold.training, **self.settings(params))
 
 

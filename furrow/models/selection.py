@@ -7,25 +7,31 @@ indicators, Spark finds the counties that break this condition, and only those j
 When none is left, the result is the exact optimum over all counties.
 """
 
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql import array, number, quoted, total
-from furrow.models.encoding import Design, Feature, encoded, standard_scores
+from furrow.models.encoding import Design, Feature, encoded, standard_scores, with_vector
 from furrow.models.solvers import Line, lasso
 from furrow.operators.folds import Segments, holdout_fold
 from furrow.operators.moments import Moments, moments_by
+from furrow.sources.scratch import materialize
 
 # The L1 penalty of the selection, and the least absolute weight of a selected feature.
 SELECTION_PENALTY = 1.0
 SELECTION_THRESHOLD = 1e-5
 
+# An MLlib task shuffles a histogram for every open tree node, however few rows it has. With fewer
+# rows than this, that outweighs the work on them.
+EXAMPLES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -48,19 +54,26 @@ class Fold:
     def validation_rows(self) -> DataFrame:
         return self.rows.where(f"segment = {self.number + 1}")
 
+    @cached_property
     def examples(self) -> DataFrame:
-        """The training and validation rows, ``encoded`` as this fold learnt to.
+        """The fold's rows, materialized: ``encoded``, the ``label`` and whether one ``validates``.
 
-        Also gives the ``fold``, the ``label``, whether the row ``validates``, and a ``row_hash`` to
-        sample by.
+        MLlib samples by partition and position. Here both follow from the rows' own values, so a
+        model does not depend on the size of the cluster or on how the input was split.
         """
-        return self.rows.where(f"segment <= {self.number + 1}").selectExpr(
-            f"{self.number} AS fold",
-            "xxhash64(*) AS row_hash",
+        own_values = ", ".join(map(quoted, [*self.design.numeric, self.design.label]))
+        rows = self.rows.where(f"segment <= {self.number + 1}").selectExpr(
+            f"xxhash64({own_values}) AS draw",
             f"segment > {self.number} AS validates",
             f"double({quoted(self.design.label)}) AS label",
             f"{encoded(self.features)} AS encoded",
         )
+        dealt = rows.repartition(math.ceil(self.training.n / EXAMPLES_PER_TASK), "draw")
+        return materialize(dealt.sortWithinPartitions("draw", "encoded").drop("draw"))
+
+    def training_vectors(self) -> DataFrame:
+        """The training examples as MLlib reads them."""
+        return with_vector(self.examples.where("NOT validates")).select("features", "label")
 
     def coefficients(self) -> list[tuple[str, float]]:
         """The name and L1 weight of each selected feature."""
@@ -103,11 +116,6 @@ def line_sql(line: Line, values: Sequence[str]) -> str:
     return total([number(line.intercept), *terms])
 
 
-def stack_folds(folds: Sequence[Fold]) -> DataFrame:
-    """The examples of all the folds in one table."""
-    return reduce(lambda a, b: a.unionByName(b), (fold.examples() for fold in folds))
-
-
 def _select(
     fold: int,
     rows: DataFrame,

@@ -1,4 +1,4 @@
-"""Exact Shapley values of a forest, with every explained row also serving as background.
+"""Exact Shapley values of tree models, with every explained row also serving as background.
 
 Pairing each row with each background row would grow with the square of their number. But a leaf is
 a box over a few features, and all that matters about a row is which sides of the box it satisfies.
@@ -8,20 +8,23 @@ pattern in a table made from the counts. Both are linear in the rows, and nothin
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql import functions as F
 
 from furrow.models.trees import Trees
 from furrow.operators.partials import aggregate_batches, as_matrix
+from furrow.sources.scratch import materialize
 
 LEAVES_PER_GROUP = 128
 
-# The pattern counts are broadcast. A leaf that tests k features has 2 ** k of them.
-MOST_PATTERNS = 2**26
+# A leaf that tests k features has 2 ** k patterns. Their counts are broadcast, so the leaves of a
+# large model are worked through in batches of about this many patterns.
+PATTERNS_PER_BATCH = 2**23
 
 
 @dataclass(frozen=True)
@@ -82,10 +85,16 @@ def with_shapley_values(rows: DataFrame, trees: Trees, n_features: int) -> DataF
 
     A row's values add up to its prediction minus the mean prediction of all the rows.
     """
-    context = rows.sparkSession.sparkContext
     groups = _leaf_groups(trees, n_features)
-    if sum(leaves.n_patterns for leaves in groups) > MOST_PATTERNS:
-        raise ValueError("The forest is too large to explain; use fewer or shallower trees")
+    batch_of = np.cumsum([leaves.n_patterns for leaves in groups]) // PATTERNS_PER_BATCH
+    rows = rows.withColumn("shapley_values", F.expr(f"array_repeat(0D, {n_features})"))
+    for batch in np.unique(batch_of):
+        rows = materialize(_add_contributions(rows, list(compress(groups, batch_of == batch))))
+    return rows
+
+
+def _add_contributions(rows: DataFrame, groups: list[Leaves]) -> DataFrame:
+    context = rows.sparkSession.sparkContext
     shared = context.broadcast([vars(leaves) for leaves in groups])
 
     def numbered_groups() -> Iterator[tuple[int, Leaves]]:
@@ -101,15 +110,14 @@ def with_shapley_values(rows: DataFrame, trees: Trees, n_features: int) -> DataF
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             columns = as_matrix(batch["encoded"]).T.copy()
-            values = np.zeros(columns.shape)
+            values = as_matrix(batch["shapley_values"]).T.copy()
             for group, leaves in numbered_groups():
                 values += leaves.contributions(columns, counts.value[group])
-            starts = pa.array(np.arange(len(batch) + 1) * n_features, pa.int32())
-            arrays = pa.ListArray.from_arrays(starts, values.T.ravel())
-            yield batch.append_column("shapley_values", arrays)
+            starts = pa.array(np.arange(len(batch) + 1) * len(columns), pa.int32())
+            summed = {"shapley_values": pa.ListArray.from_arrays(starts, values.T.ravel())}
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | summed, batch.schema)
 
-    schema = StructType([*rows.schema, StructField("shapley_values", ArrayType(DoubleType()))])
-    return rows.mapInArrow(explain, schema)
+    return rows.mapInArrow(explain, rows.schema)
 
 
 def _leaf_groups(trees: Trees, n_features: int) -> list[Leaves]:
@@ -119,7 +127,7 @@ def _leaf_groups(trees: Trees, n_features: int) -> list[Leaves]:
     found = []
     while len(node):
         leaf = trees.children[node, 0] == node
-        found.append((low[leaf], high[leaf], trees.value[node[leaf]] / len(trees.roots)))
+        found.append((low[leaf], high[leaf], trees.value[node[leaf]]))
         node, low, high = node[~leaf], low[~leaf], high[~leaf]
         tested = np.arange(n_features) == trees.feature[node, None]
         cut = trees.threshold[node, None]
@@ -132,8 +140,9 @@ def _leaf_groups(trees: Trees, n_features: int) -> list[Leaves]:
     groups = []
     for n_sides in range(1, bounded.sum(axis=1).max() + 1):
         alike = np.flatnonzero(bounded.sum(axis=1) == n_sides)
-        for first in range(0, len(alike), LEAVES_PER_GROUP):
-            some = alike[first : first + LEAVES_PER_GROUP]
+        size = min(LEAVES_PER_GROUP, max(1, PATTERNS_PER_BATCH >> n_sides))
+        for first in range(0, len(alike), size):
+            some = alike[first : first + size]
             feature = np.nonzero(bounded[some])[1].reshape(len(some), n_sides)
             sides = (some[:, None], feature)
             groups.append(Leaves(feature, low[sides], high[sides], value[some]))

@@ -1,8 +1,6 @@
-"""The trees of a saved MLlib forest as arrays, for what MLlib does not offer on them.
-
-That is predicting with only some of the trees or only their upper levels, and explaining them.
-"""
+"""The trees of saved MLlib models as arrays, in order to explain them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +11,10 @@ from furrow.sources import files
 
 @dataclass(frozen=True)
 class Trees:
-    """A forest as parallel arrays over its nodes. A leaf is its own left and right child."""
+    """Trees as parallel arrays over their nodes. A leaf is its own left and right child.
+
+    Values include their tree's weight, so a prediction is the sum of the leaves that it reaches.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -21,21 +22,14 @@ class Trees:
     children: np.ndarray
     value: np.ndarray
 
-    def predict(self, values: np.ndarray, n_trees: int, depth: int) -> np.ndarray:
-        """The mean prediction of the first trees, each cut off at a depth."""
-        total = np.zeros(len(values))
-        cells, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
-        for root in self.roots[:n_trees]:
-            node = np.full(len(values), root)
-            for _ in range(depth):
-                goes_right = cells[starts + self.feature.take(node)] > self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            total += self.value[node]
-        return total / n_trees
-
-
-def read_trees(spark: SparkSession, model_paths: list[str]) -> Trees:
-    """Read the node tables of saved MLlib forests as one. Their settings bound their size."""
+
+def read_trees(
+    spark: SparkSession, model_paths: list[str], weights: Sequence[float] | None = None
+) -> Trees:
+    """Read the node tables of saved models as one. Their settings bound their size.
+
+    Without ``weights``, the trees are averaged.
+    """
     table = (
         spark.read.parquet(*(files.join(path, "data") for path in model_paths))
         .selectExpr(
@@ -54,10 +48,12 @@ def read_trees(spark: SparkSession, model_paths: list[str]) -> Trees:
     )
     nodes = {name: table[name].to_numpy() for name in table.column_names}
     steps = np.column_stack([nodes["to_left"], nodes["to_right"]])
+    roots = np.flatnonzero(nodes["id"] == 0)
+    weight = np.repeat(weights, np.diff(roots, append=len(table))) if weights else 1 / len(roots)
     return Trees(
-        roots=np.flatnonzero(nodes["id"] == 0),
+        roots=roots,
         feature=nodes["feature"],
         threshold=nodes["threshold"],
         children=np.arange(len(table), dtype=np.int32)[:, None] + steps,
-        value=nodes["prediction"],
+        value=weight * nodes["prediction"],
     )

@@ -6,6 +6,18 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, TypeConverters
+from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +29,7 @@ from furrow.models.forest import RandomForest
 from furrow.models.learner import Learner, Params
 from furrow.models.linear import Lasso, LeastSquares
 from furrow.models.selection import Fold, select_on_training
+from furrow.models.supplied import SuppliedLearner
 from furrow.sources import files
 from furrow.sources.scratch import materialize
 
@@ -25,14 +38,16 @@ LEARNERS: dict[str, Learner] = {
 }
 
 
-def learner_for(algo: str) -> Learner:
-    """The learner of an algorithm's name."""
+def learner_for(algo: str | Estimator) -> Learner:
+    """The learner of a built-in algorithm's name, of an estimator, or of its class's full name."""
+    if isinstance(algo, Estimator) or "." in algo:
+        return SuppliedLearner(algo)
     if algo not in LEARNERS:
         raise ValueError(f"Unknown algorithm {algo!r}; choose one of {', '.join(LEARNERS)}")
     return LEARNERS[algo]
 
 
-class YieldModel(Model):
+class YieldModel(Model, HasPredictionCol, MLWritable, MLReadable):
     """Adds ``y_pred`` to panel rows.
 
     It reads only the columns behind its features, and a row that misses a number in one of them
@@ -43,6 +58,7 @@ class YieldModel(Model):
         self, learner: Learner, settings: Params, features: Sequence[Feature], regressor: Any
     ) -> None:
         super().__init__()
+        self._setDefault(predictionCol="y_pred")
         self.learner = learner
         self.settings = settings
         self.features = features
@@ -55,11 +71,19 @@ class YieldModel(Model):
         return cls(learner, settings, fold.features, learner.fit(fold, settings))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _predict(dataset, {"y_pred": self})
+        return _predict(dataset, {self.getPredictionCol(): self})
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def write(self) -> MLWriter:
+        return _YieldModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _YieldModelReader()
+
+    def publish(self, spark: SparkSession, path: str, **notes: Any) -> None:
         """Store the model as a folder's latest. A stop halfway leaves the earlier one in force."""
         description = {
+            **notes,
             "algo": self.learner.algo,
             "settings": self.settings,
             "features": [asdict(feature) for feature in self.features],
@@ -72,21 +96,35 @@ class YieldModel(Model):
 
     @staticmethod
     def describe(spark: SparkSession, path: str) -> dict | None:
-        """What :meth:`save` recorded about a model, or None if none is stored there."""
+        """What :meth:`publish` recorded about a model, or None if none is stored there."""
         return files.latest_version(spark, files.join(path, "versions"))[1]
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "YieldModel":
-        """Read a stored model."""
+    def latest(cls, spark: SparkSession, path: str) -> "YieldModel":
+        """Read the model that was last published in a folder."""
         saved = cls.describe(spark, path)
         if saved is None:
             raise FileNotFoundError(f"No model is saved in {path}")
-        learner = LEARNERS[saved["algo"]]
+        learner = learner_for(saved["algo"])
         features = [Feature(**fields) for fields in saved["features"]]
         regressor = learner.load(spark, files.join(path, saved["regressor"]))
         return cls(learner, saved["settings"], features, regressor)
 
 
+class _YieldModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.publish(self.sparkSession, path)
+
+
+class _YieldModelReader(MLReader):
+    def load(self, path: str) -> YieldModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = YieldModel.latest(self.sparkSession, path)._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
+
+
 class VotingModel(Model):
     """Adds each member's ``pred_<name>``, and their plain mean as ``y_pred``."""
 
@@ -102,22 +140,35 @@ class VotingModel(Model):
         return _predict(dataset, votes).withColumn("y_pred", mean)
 
 
-class YieldRegressor(Estimator):
+class YieldRegressor(
+    Estimator, HasLabelCol, HasPredictionCol, DefaultParamsWritable, DefaultParamsReadable
+):
     """Learns encoding, selection and a regressor from all the rows that it is given."""
 
+    algo = Param(Estimator._dummy(), "algo", "the algorithm's name", TypeConverters.toString)
+    settings = Param(Estimator._dummy(), "settings", "the algorithm's settings, by name")
+    categoryCol = Param(
+        Estimator._dummy(), "categoryCol", "the column that gets indicators", TypeConverters.toString
+    )
+
     def __init__(
-        self, algo: str, label: str = "yield_value", category: str = "county", **settings: Any
+        self,
+        algo: str = "linear",
+        label: str = "yield_value",
+        category: str = "county",
+        **settings: Any,
     ) -> None:
         super().__init__()
-        self.learner = learner_for(algo)
-        self.label = label
-        self.category = category
-        self.settings = settings
+        learner_for(algo).check_names(settings)
+        self._setDefault(predictionCol="y_pred")
+        self._set(algo=algo, labelCol=label, categoryCol=category, settings=settings)
 
     def _fit(self, dataset: DataFrame) -> YieldModel:
-        design = Design.of(dataset, self.label, self.category)
+        algo, settings, category = map(self.getOrDefault, ("algo", "settings", "categoryCol"))
+        design = Design.of(dataset, self.getLabelCol(), category)
         rows = materialize(dataset).withColumn("data_split", F.lit("train"))
-        return YieldModel.on_fold(select_on_training(rows, design), self.learner, self.settings)
+        model = YieldModel.on_fold(select_on_training(rows, design), learner_for(algo), settings)
+        return model._set(predictionCol=self.getPredictionCol())
 
 
 def _predict(dataset: DataFrame, models: Mapping[str, YieldModel]) -> DataFrame:
@@ -130,4 +181,5 @@ def _predict(dataset: DataFrame, models: Mapping[str, YieldModel]) -> DataFrame:
     for name, model in models.items():
         rows = model.learner.predict(model.regressor, rows).withColumnRenamed("y_pred", name)
     kept = [quoted(column) for column in dataset.columns if column not in models]
-    return rows.selectExpr(*kept, *(f"IF(_complete, {name}, NULL) AS {name}" for name in models))
+    blanked = [f"IF(_complete, {name}, NULL) AS {name}" for name in map(quoted, models)]
+    return rows.selectExpr(*kept, *blanked)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from furrow.functions.sql import total
 from furrow.operators.ordered import number_rows
 from furrow.settings import N_FOLDS
-from furrow.sources.scratch import materialize
 
 _TIME_ORDER = ("crop_year", "county")
 
@@ -52,12 +51,11 @@ def numbered_row_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
 
 
 def row_folds(rows: DataFrame, n_folds: int = N_FOLDS, with_holdout: bool = False) -> Segments:
-    """Cut the training rows of a split table as :func:`numbered_row_folds` does.
+    """Cut the training rows of a materialized split table as :func:`numbered_row_folds` does.
 
     The full rows are never sorted: each is compared with the keys at which the segments begin.
     ``with_holdout`` adds a last fold that trains on all training rows and validates on the rest.
     """
-    rows = materialize(rows)
     training = rows.where("data_split = 'train'")
     first_keys = (
         numbered_row_folds(training, n_folds)
@@ -80,9 +78,8 @@ def row_folds(rows: DataFrame, n_folds: int = N_FOLDS, with_holdout: bool = Fals
 
 
 def year_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
-    """Train on an opening share of the years, then advance one year per fold."""
+    """Train on an opening share of the years of materialized rows, then advance a year a fold."""
     _check_fold_count(n_folds)
-    rows = materialize(rows)
     years = distinct_years(rows)
     if len(years) <= n_folds:
         raise ValueError(
@@ -93,8 +90,7 @@ def year_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> Segments:
 
 
 def backtest_folds(rows: DataFrame) -> Segments:
-    """Validate on each test year of a split table in turn, training on all years before it."""
-    rows = materialize(rows)
+    """Validate on each test year of a materialized split table, training on all years before it."""
     return _validating_on(rows, distinct_years(rows.where("data_split = 'test'")))
 
 

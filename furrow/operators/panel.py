@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from furrow.functions.numbers import all_finite, finite
 from furrow.settings import TEST_YEARS
+from furrow.sources.scratch import materialize
 
 PANEL_KEY = ("county", "crop_year")
 
@@ -42,9 +43,19 @@ def with_split(
     rows: DataFrame, test_years: int = TEST_YEARS, validation_years: int = 0
 ) -> DataFrame:
     """Add ``data_split``: the last calendar years test, those before validate, the rest train."""
+    return _split_before(rows, last_year(rows), test_years, validation_years)
+
+
+def materialized_split(rows: DataFrame, test_years: int = TEST_YEARS) -> DataFrame:
+    """As :func:`with_split`, for rows that are read many times. They are computed only once."""
+    rows = materialize(rows)
+    return _split_before(rows, F.lit(rows.select(F.max("crop_year")).first()[0]), test_years, 0)
+
+
+def _split_before(rows: DataFrame, last: Column, test_years: int, validation_years: int) -> DataFrame:
     if not all(isinstance(years, int) and years >= 0 for years in (test_years, validation_years)):
         raise ValueError("The numbers of test and validation years must be whole and not negative")
-    age = last_year(rows) - F.col("crop_year")
+    age = last - F.col("crop_year")
     split = F.when(age < test_years, "test")
     if validation_years:
         split = split.when(age < test_years + validation_years, "validation")

@@ -1,7 +1,8 @@
 """Keeping the cluster busy when the rows are few but the work on each is heavy."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from itertools import islice
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,24 @@ def concurrently[Item, Result](
         # Wrapped per item: each thread needs its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         yield from (future.result() for future in futures)
+
+
+def as_finished[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
+) -> Iterator[Result]:
+    """Like :func:`concurrently`, but in the order in which the items finish.
+
+    After a failure no further item starts, and those under way are yielded before it is raised.
+    """
+    waiting, running, failed = iter(items), set[Future](), []
+    with ThreadPoolExecutor(at_once) as pool:
+        while True:
+            for item in islice(waiting, 0 if failed else at_once - len(running)):
+                running.add(pool.submit(inheritable_thread_target(spark)(job), item))
+            if not running:
+                break
+            done, running = wait(running, return_when=FIRST_COMPLETED)
+            failed += [future.exception() for future in done if future.exception()]
+            yield from (future.result() for future in done if not future.exception())
+    if failed:
+        raise failed[0]

@@ -1,26 +1,37 @@
-"""All four stages in one run: from the raw tables to yield predictions on weekly features."""
+"""All four stages in one run: from the raw tables to yield predictions on season features."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.functions.numbers import all_finite
+from furrow.models.experiments import Experiment
 from furrow.models.selection import select_on_training
 from furrow.models.yield_model import YieldModel, learner_for
-from furrow.operators.panel import prepare, with_split
+from furrow.operators.panel import materialized_split, prepare, with_lag
 from furrow.operators.residuals import split_errors
-from furrow.operators.season_features import COUNTY_YEAR_COLUMNS, check_feature_options
+from furrow.operators.season_features import (
+    FeatureTable,
+    check_feature_options,
+    county_features,
+    station_seasons,
+    take_census,
+)
 from furrow.plans.features import build_features
 from furrow.plans.selection import coefficient_table
 from furrow.plans.stations import chosen_stations
-from furrow.settings import TEST_YEARS
-from furrow.sources import files
+from furrow.plans.yields import surveyed_yields
+from furrow.settings import SETTLED_PERIOD, TEST_YEARS, Period
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
-from furrow.sources.tables import check_tables
+from furrow.sources.tables import check_tables, input_version, read_table
 
-__all__ = ["raw_to_forecast", "select_weekly_features"]
+__all__ = ["raw_to_forecast", "forecast_open_season", "select_weekly_features"]
 
 RAW_TABLES = ("stations", "county_codes", "county_shapes", "daily_obs", "crop_yields")
+OPTIONAL_TABLES = ("geocode_replies",)
+OPEN_SEASON_EXPERIMENT = 20
 
 
 def raw_to_forecast(
@@ -34,26 +45,28 @@ def raw_to_forecast(
     """Choose stations, build features, prepare the training set, fit a model and predict.
 
     Each stage is stored in ``out_dir``: ``stations``, ``features``, ``examples``, ``model`` and
-    ``predictions``. A rerun goes on after the last finished one. Reports the training and test
-    error.
+    ``predictions``. A rerun goes on after the last finished one, and is refused if an input file
+    has changed since. Reports the training and test error.
     """
     learner = learner_for(algo)
     check_feature_options(level)
-    check_tables(spark, data_dir, RAW_TABLES, optional=["geocode_replies"])
+    check_tables(spark, data_dir, RAW_TABLES, OPTIONAL_TABLES)
     outputs = Outputs(spark, out_dir, data_dir)
-    source = files.qualified(spark, data_dir)
-    outputs.claim(data_dir=source, level=level, algo=algo, test_years=test_years)
+    version = input_version(spark, data_dir, RAW_TABLES + OPTIONAL_TABLES)
+    outputs.claim(input=version, level=level, algo=algo, test_years=test_years)
 
     chosen = outputs.table_stage("stations", lambda: chosen_stations(spark, data_dir))
     features = outputs.table_stage(
         "features", lambda: build_features(spark, data_dir, chosen, level)[0].wide()
     )
-    examples = outputs.table_stage("examples", lambda: _training_set(features, test_years))
+    examples = outputs.table_stage(
+        "examples", lambda: _training_set(FeatureTable.from_wide(features), test_years)
+    )
 
     def train(path: str) -> None:
-        YieldModel.on_fold(select_on_training(examples), learner).save(spark, path)
+        YieldModel.on_fold(select_on_training(examples), learner).publish(spark, path)
 
-    model = YieldModel.load(spark, outputs.stage("model", train))
+    model = YieldModel.latest(spark, outputs.stage("model", train))
 
     def predict() -> DataFrame:
         return model.transform(examples).selectExpr(
@@ -70,15 +83,62 @@ def raw_to_forecast(
     return predictions
 
 
+def forecast_open_season(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    last_day: date = SETTLED_PERIOD.end,
+    algo: str = "linear",
+    experiment: int = OPEN_SEASON_EXPERIMENT,
+) -> DataFrame:
+    """Forecast the season still in the field from its weather up to ``last_day``.
+
+    The open season is the latest that any chosen station has. The model learns from all harvested
+    seasons before it, on the weekly features that the open one has too. A county without an earlier
+    yield or a located station gets no figure. Saves the model in the experiment, writes
+    ``open_season_forecasts`` and reports the training error.
+    """
+    learner, outputs = learner_for(algo), Outputs(spark, out_dir, data_dir)
+    chosen, raw = chosen_stations(spark, data_dir), read_table(spark, data_dir, "daily_obs")
+    seasons = station_seasons(raw, chosen, "week", period=Period(SETTLED_PERIOD.start, last_day))
+    open_year = seasons.rows.select(F.max("crop_year")).first()[0]
+    if open_year is None:
+        raise ValueError(f"No chosen station has reported a day of a season by {last_day}")
+
+    harvested = surveyed_yields(spark, data_dir).where(f"crop_year < {open_year}")
+    growing = chosen.selectExpr("fips", f"{open_year} AS crop_year")
+    county_years = harvested.unionByName(growing, allowMissingColumns=True)
+    table = county_features(seasons, take_census(seasons), chosen, county_years)
+
+    past = replace(table, rows=table.rows.where(f"crop_year < {open_year}"))
+    fold = select_on_training(_training_set(past, test_years=0))
+    model = YieldModel.on_fold(fold, learner)
+    Experiment(outputs, experiment, RAW_TABLES + OPTIONAL_TABLES).save_model(model)
+    train_mse, _ = learner.errors(model.regressor, fold)
+    outputs.report("open_season", crop_year=open_year, train_mse=train_mse)
+
+    current = replace(table, rows=with_lag(_by_code(table.rows)).where(f"crop_year = {open_year}"))
+    forecasts = model.transform(current.wide()).select(
+        F.col("county").cast("long").alias("fips"),
+        "crop_year",
+        "lag_value",
+        F.when(all_finite(["lag_value", "lat", "lon", "elev"]), F.col("y_pred")).alias("y_pred"),
+    )
+    named = chosen.select("fips", "county", "stid").join(forecasts, "fips")
+    return outputs.table("open_season_forecasts", named)
+
+
 def select_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the L1 selection at full width, on the hundreds of weekly features of the raw tables."""
     table, _ = build_features(spark, data_dir, chosen_stations(spark, data_dir))
-    examples = replace(table, rows=materialize(_training_set(table.rows, TEST_YEARS)))
-    return coefficient_table(spark, select_on_training(examples.wide()))
+    return coefficient_table(spark, select_on_training(_training_set(table, TEST_YEARS)))
+
+
+def _training_set(table: FeatureTable, test_years: int) -> DataFrame:
+    """The lagged and split feature table, which is widened only at the end."""
+    return replace(table, rows=materialized_split(prepare(_by_code(table.rows)), test_years)).wide()
 
 
-def _training_set(features: DataFrame, test_years: int) -> DataFrame:
-    """The lagged and split feature table. Names repeat across states, so the code is the county."""
-    panel = features.selectExpr("string(fips) AS county", "* EXCEPT (fips, county)")
-    weather = set(panel.columns) - set(COUNTY_YEAR_COLUMNS)
-    return with_split(prepare(panel, known_complete=weather), test_years)
+def _by_code(rows: DataFrame) -> DataFrame:
+    """Names repeat across states, so the code becomes the county."""
+    return rows.selectExpr("string(fips) AS county", "* EXCEPT (fips, county)")

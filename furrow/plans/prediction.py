@@ -17,15 +17,16 @@ from furrow.operators.panel import PANEL_KEY, numeric_columns, only_split, with_
 from furrow.operators.parallelism import concurrently
 from furrow.operators.residuals import split_errors
 from furrow.plans.selection import panel_selection
-from furrow.plans.training_set import split_rows
+from furrow.plans.training_set import modelling_rows
+from furrow.plans.tuning import finished_experiment, train_linear_grid
 from furrow.settings import EXPERIMENT_NUMBERS, TEST_YEARS, VALIDATION_YEARS
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
 from furrow.sources.tables import read_panel
 
 __all__ = [
     "baseline_linear_model",
     "batch_predict_saved_model",
+    "predict_with_experiment",
     "lasso_regression",
     "random_forest_regression",
     "boosted_tree_regression",
@@ -68,13 +69,36 @@ def batch_predict_saved_model(
     out_dir: str | None = None,
     experiment: int = EXPERIMENT_NUMBERS["linear"],
 ) -> DataFrame:
-    """Score all prepared rows with an experiment's saved model, without refitting it.
+    """Fit least squares, save it as an experiment's model, and score all rows with the saved copy.
 
-    An experiment that has no model yet first gets least squares, fitted to the training rows.
     Writes ``predictions`` beside the model.
     """
     store = Experiment(Outputs(spark, out_dir, data_dir), experiment)
-    scored = saved_model(store, data_dir).transform(split_rows(spark, data_dir))
+    fold = panel_selection(spark, data_dir)
+    store.save_model(YieldModel.on_fold(fold, learner_for("linear")))
+    return _write_predictions(store, fold.rows)
+
+
+def predict_with_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    experiment: int = EXPERIMENT_NUMBERS["lasso"],
+) -> DataFrame:
+    """Score all prepared rows with an experiment's saved model, whatever panel it was learnt from.
+
+    Only an experiment that has no model at all is searched first. Writes ``predictions`` beside
+    the model.
+    """
+    outputs = Outputs(spark, out_dir, data_dir)
+    store = Experiment(outputs, experiment)
+    if store.describe_model() is None:
+        finished_experiment(outputs, experiment, train_linear_grid)
+    return _write_predictions(store, modelling_rows(spark, data_dir))
+
+
+def _write_predictions(store: Experiment, rows: DataFrame) -> DataFrame:
+    scored = store.load_model().transform(rows)
     return store.folder.table("predictions", scored.selectExpr(*_LABELLED, "y_pred"))
 
 
@@ -173,9 +197,9 @@ def l1_select_classifier(
 
     Reports the features picked.
     """
-    rows = split_rows(spark, data_dir)
+    rows = modelling_rows(spark, data_dir)
     design = replace(Design.of(rows), label="rose")
-    rows = materialize(rows.selectExpr("*", "yield_value > lag_value AS rose"))
+    rows = rows.selectExpr("*", "yield_value > lag_value AS rose")
     training = only_split(rows, "train")
     classifier = SelectiveClassifier.fit(training, design, penalty, n_trees, max_depth)
     picked = [feature.name for feature in classifier.features]

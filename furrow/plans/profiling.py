@@ -9,11 +9,10 @@ from furrow.functions.numbers import finite
 from furrow.functions.sql import array, quoted, text_array
 from furrow.operators import binning, distributions
 from furrow.operators.correlation import correlate_complete
-from furrow.operators.panel import numeric_columns
-from furrow.plans.training_set import training_rows
+from furrow.operators.panel import numeric_columns, only_split
+from furrow.plans.training_set import modelling_rows, training_rows
 from furrow.sources.delimited import read_csv
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
 from furrow.sources.tables import read_panel
 
 __all__ = [
@@ -40,7 +39,10 @@ def panel_csv_profile(
     blanked = panel.withColumns({column: finite(column) for column in numeric_columns(panel)})
     outputs.csv("season_panel_csv", blanked)
 
-    table = read_csv(spark, outputs.path("season_panel_csv"), schema, multiline=True)
+    # Files can be split across tasks unless a field holds a line break.
+    texts = array((quoted(name) for name, kind in panel.dtypes if kind == "string"), "STRING")
+    multiline = not panel.where(rf"array_join({texts}, '') RLIKE r'[\r\n]'").isEmpty()
+    table = read_csv(spark, outputs.path("season_panel_csv"), schema, multiline=multiline)
     numeric = set(numeric_columns(table))
     is_numeric = array((str(column in numeric) for column in table.columns), "BOOLEAN")
     filled = array((f"count({quoted(column)})" for column in table.columns), "BIGINT")
@@ -85,7 +87,7 @@ def pairwise_density(
 ) -> DataFrame:
     """Give the joint distribution of every two numeric training columns, as in a pair plot.
 
-    For a panel with hundreds of features, name the ``columns`` of interest.
+    ``columns`` narrows it to those of interest.
     """
     rows = _numeric_training_rows(spark, data_dir)
     return binning.joint_counts(rows, columns or rows.columns, n_bins)
@@ -109,5 +111,5 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numeric_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir)
-    return materialize(rows.selectExpr(*map(quoted, numeric_columns(rows))))
+    rows = only_split(modelling_rows(spark, data_dir), "train")
+    return rows.selectExpr(*map(quoted, numeric_columns(rows)))

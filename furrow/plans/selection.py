@@ -8,10 +8,9 @@ from furrow.functions.sql import quoted
 from furrow.models.selection import Fold, select_by_fold, select_on_training
 from furrow.operators.folds import row_folds
 from furrow.operators.panel import PANEL_KEY
-from furrow.plans.training_set import split_rows
+from furrow.plans.training_set import modelling_rows
 from furrow.settings import N_FOLDS
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
 from furrow.sources.tables import small_table
 
 __all__ = ["lasso_select_features", "select_source_columns", "selection_by_fold"]
@@ -19,7 +18,7 @@ __all__ = ["lasso_select_features", "select_source_columns", "selection_by_fold"
 
 def panel_selection(spark: SparkSession, data_dir: str) -> Fold:
     """The encoding and selection that the panel's training rows give."""
-    return select_on_training(materialize(split_rows(spark, data_dir)))
+    return select_on_training(modelling_rows(spark, data_dir))
 
 
 def coefficient_table(spark: SparkSession, fold: Fold) -> DataFrame:
@@ -56,7 +55,7 @@ def select_source_columns(
 
 def selection_by_fold(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Show how stable the selection is over time, by repeating it in each expanding fold."""
-    folds = select_by_fold(row_folds(split_rows(spark, data_dir), n_folds))
+    folds = select_by_fold(row_folds(modelling_rows(spark, data_dir), n_folds))
     picks = [(fold.number, *pick) for fold in folds for pick in fold.coefficients()]
     times_picked = Counter(name for _, name, _ in picks)
     return small_table(

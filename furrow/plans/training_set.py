@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.models.encoding import Design, Encoding
 from furrow.operators.folds import numbered_row_folds, year_folds
-from furrow.operators.panel import PANEL_KEY, only_split, prepare, with_split
+from furrow.operators.panel import PANEL_KEY, materialized_split, only_split, prepare, with_split
 from furrow.settings import N_FOLDS, TEST_YEARS, VALIDATION_YEARS
 from furrow.sources import files
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize
 from furrow.sources.tables import read_panel
 
 __all__ = [
@@ -32,6 +31,11 @@ def split_rows(spark: SparkSession, data_dir: str, test_years: int = TEST_YEARS)
     return with_split(prepared_rows(spark, data_dir), test_years)
 
 
+def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`split_rows`, materialized for jobs that pass over them many times."""
+    return materialized_split(prepared_rows(spark, data_dir))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared rows before the test years."""
     return only_split(split_rows(spark, data_dir), "train")
@@ -87,7 +91,8 @@ def expanding_row_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOL
 
 def expanding_year_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """List the rows of expanding folds that each validate on the next whole year."""
-    folds = year_folds(training_rows(spark, data_dir).select(*PANEL_KEY), n_folds)
+    keys = materialized_split(prepared_rows(spark, data_dir).select(*PANEL_KEY))
+    folds = year_folds(only_split(keys, "train"), n_folds)
     return folds.memberships().select("fold", *PANEL_KEY, "fold_role")
 
 
@@ -96,7 +101,7 @@ def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Saves ``encoding``, which ``Encoding.load`` reads for use on new rows.
     """
-    rows = materialize(split_rows(spark, data_dir))
+    rows = modelling_rows(spark, data_dir)
     encoding = Encoding.fit(only_split(rows, "train"), Design.of(rows))
     encoding.save(spark, Outputs(spark, out_dir, data_dir).path("encoding"))
     return encoding.transform(rows, [*PANEL_KEY, "data_split"])

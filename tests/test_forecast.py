@@ -1,12 +1,24 @@
 """The whole way from raw tables to predictions."""
 
+from datetime import date
+
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from furrow.plans import features, forecast, prediction
 from furrow.plans.features_sql import SEASON_FEATURES_MONTHLY, SEASON_FEATURES_WEEKLY
 from tests import by_hand
-from tests.support import Stopped, assert_same_table, duck, report, stop
+from tests.support import (
+    Stopped,
+    add_part,
+    assert_same_table,
+    data_folder,
+    duck,
+    report,
+    stop,
+    stored,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +52,38 @@ def test_a_stopped_forecast_resumes_at_the_next_stage(spark, small, out, weekly_
         forecast.raw_to_forecast(spark, small, out, level="month")
 
 
+def test_a_forecast_is_not_resumed_after_its_input_has_changed(spark, tiny, tmp_path, out, monkeypatch):
+    data_dir = data_folder(tmp_path / "data", tiny)
+    monkeypatch.setattr(forecast, "chosen_stations", stop)
+    with pytest.raises(Stopped):
+        forecast.raw_to_forecast(spark, data_dir, out)
+    add_part(data_dir, "crop_yields", stored(tiny, "crop_yields")[:1])
+    with pytest.raises(ValueError, match="belongs to a run"):
+        forecast.raw_to_forecast(spark, data_dir, out)
+
+
+def test_the_open_season_is_forecast_without_its_own_yields(spark, small, tmp_path, out):
+    unsurveyed = stored(small, "crop_yields").filter(pc.field("crop_year") < 2022)
+    unsurveyed = data_folder(tmp_path / "data", small, crop_yields=unsurveyed)
+    found, blind = (
+        forecast.forecast_open_season(spark, data_dir, out, date(2022, 7, 31)).toArrow()
+        for data_dir in (small, unsurveyed)
+    )
+    assert_same_table(found, blind, tolerance=1e-6)
+
+    history = f"""SELECT fips, arg_max(yield_value, crop_year) FILTER (crop_year < 2022) AS last,
+                         max(yield_value) FILTER (crop_year = 2022) AS harvest
+                  FROM ({SEASON_FEATURES_WEEKLY}) GROUP BY fips"""
+    found = found.to_pandas().merge(duck(small, history).to_pandas(), how="left")
+    assert set(found.crop_year) == {2022} and found.fips.is_unique
+    np.testing.assert_array_equal(found.lag_value, found["last"])
+    assert found.y_pred[found.lag_value.isna()].isna().all()
+    judged = found.dropna()
+    assert len(judged) > 20 and judged.y_pred.nunique() > 1
+    assert judged.y_pred.mean() == pytest.approx(judged.harvest.mean(), rel=0.25)
+    assert report(out, "open_season")["train_mse"] > 0
+
+
 def test_the_weekly_selection_is_optimal(spark, small, weekly_rows):
     found = forecast.select_weekly_features(spark, small).toPandas().set_index("feature")
     training, _ = by_hand.splits(weekly_rows)

@@ -5,11 +5,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 
 from furrow.models import solvers
-from furrow.models.learner import training_vectors
 from furrow.models.yield_model import YieldRegressor
 from furrow.operators.moments import Moments
 from furrow.plans import backtests, explanation, prediction, selection, tuning
@@ -146,7 +145,7 @@ def test_the_solver_agrees_with_mllib(spark, planted):
     estimator = LinearRegression(
         regParam=0.1, elasticNetParam=1, standardization=False, tol=1e-14, maxIter=5000
     )
-    expected = estimator.fit(training_vectors(fold, 1000)).coefficients.toArray()
+    expected = estimator.fit(fold.training_vectors()).coefficients.toArray()
     assert solvers.lasso(fold.training, 0.1).weights == pytest.approx(expected, abs=1e-3)
 
 
@@ -170,6 +169,17 @@ def test_the_regressor_is_a_pipeline_stage(spark, planted, training):
     assert found == close(by_hand.Model(training, fit_intercept=False).predict(training))
 
 
+def test_pipelines_save_and_reload_with_their_params(spark, planted, training, out):
+    regressor = YieldRegressor("lasso")
+    changed = {regressor.settings: {"alpha": 2.0}, regressor.predictionCol: "a forecast"}
+    Pipeline(stages=[regressor]).copy(changed).save(f"{out}/unfitted")
+    examples = training_rows(spark, planted)
+    Pipeline.load(f"{out}/unfitted").fit(examples).save(f"{out}/fitted")
+    found = by_hand.in_time_order(PipelineModel.load(f"{out}/fitted").transform(examples).toPandas())
+    expected = by_hand.Model(training, by_hand.lasso, alpha=2.0).predict(training)
+    assert found["a forecast"].to_numpy() == close(expected)
+
+
 def test_a_category_may_be_a_code(spark):
     rows = spark.range(40).selectExpr("id % 4 AS fips", "IF(id % 4 = 1, 100D, 0D) AS harvest")
     model = YieldRegressor("linear", label="harvest", category="fips").fit(rows)

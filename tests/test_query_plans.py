@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from furrow.plans import features, geography, observations, profiling, search_reports, weather
+from furrow.plans import (
+    features,
+    forecast_errors,
+    geography,
+    observations,
+    profiling,
+    search_reports,
+    training_set,
+    weather,
+)
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -53,3 +62,13 @@ def test_a_job_reads_only_the_columns_that_it_needs(spark, tiny):
     plan = plan_of(observations.station_season_coverage(spark, tiny))
     assert "ReadSchema: struct<station:string,obs_day:string>" in plan
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(obs_day,1951/", plan)
+
+
+def test_the_panel_is_prepared_once_for_a_model(spark, tiny, plans):
+    plans.append(plan_of(training_set.modelling_rows(spark, tiny)))
+    assert "".join(plans).count("FileScan") == 1
+
+
+def test_the_worst_forecasts_are_cut_down_before_their_shuffle(spark, tiny):
+    plan = plan_of(forecast_errors.worst_forecasts(spark, tiny))
+    assert re.search(r"Exchange hashpartitioning\(experiment.*\n.*WindowGroupLimit.*Partial", plan)

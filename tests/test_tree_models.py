@@ -1,25 +1,23 @@
-"""Tree models, judged by held-out accuracy, against MLlib's own results and by brute force."""
+"""Tree models, judged by held-out accuracy and by brute force."""
 
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from furrow.models.boosting import BoostedTrees
 from furrow.models.encoding import encoded
 from furrow.models.forest import RandomForest
-from furrow.models.learner import Fit
 from furrow.models.selection import select_on_training
-from furrow.models.shapley import with_shapley_values
 from furrow.plans import backtests, explanation, prediction, tuning
 from tests import by_hand
 from tests.support import report
 
 
-@pytest.fixture(scope="module")
-def fold(spark):
-    """Three features with so few values each that every way of binning them is exact."""
-    rows = spark.range(0, 600, 1, 1).selectExpr(
+def fold_in(spark, partitions):
+    """Three features with few values each, which interact."""
+    rows = spark.range(0, 600, 1, partitions).selectExpr(
         *(f"double(pmod(hash(id, {i}), 7)) AS {name}" for i, name in enumerate("abc")),
         "9 * a + 7 * b + 3 * a * c + 4 * sin(id) AS yield_value",
         "IF(id < 560, 'train', 'test') AS data_split",
@@ -38,13 +36,6 @@ def split_errors(predictions, column="y_pred"):
     return [by_hand.mse(rows.y_true, rows[column]) for rows in by_hand.splits(predictions)]
 
 
-def sweep_errors(learner, fold, candidates):
-    fits = [Fit(number, 0, params) for number, params in enumerate(candidates)]
-    scores = [score for batch in learner.scorer([fold], {}, None)(fits) for score in batch]
-    scores.sort(key=lambda score: score.fit.candidate)
-    return np.array([(score.train_mse, score.validation_mse) for score in scores])
-
-
 @pytest.mark.parametrize(
     "job", [prediction.random_forest_regression, prediction.boosted_tree_regression]
 )
@@ -74,7 +65,7 @@ def test_scoring_and_the_ensemble_use_the_tuned_model(spark, tiny, out):
     rows = by_hand.prepared(tiny)
     expected = by_hand.Model(by_hand.splits(rows)[0], by_hand.lasso, alpha=5.0).predict(rows)
     for found in (
-        prediction.batch_predict_saved_model(spark, tiny, out, experiment=7),
+        prediction.predict_with_experiment(spark, tiny, out, experiment=7),
         prediction.voting_ensemble(spark, tiny, out, {"lasso": 7}),
     ):
         np.testing.assert_allclose(by_hand.in_time_order(found.toPandas()).y_pred, expected)
@@ -96,41 +87,47 @@ def test_the_classifier_beats_the_commoner_class(spark, small, out):
     assert "std__yield_value" not in report(out, "classifier")["features"]
 
 
-def test_the_sweep_grows_the_trees_that_mllib_grows(fold):
-    learner, params = BoostedTrees(n_trees=8), {"gamma": 0.0, "min_child_weight": 20}
-    expected = learner.errors(learner.fit(fold, params), fold)
-    assert sweep_errors(learner, fold, [params])[0] == pytest.approx(expected, rel=1e-4)
-
-
-def test_a_fit_is_the_same_alone_in_a_team_and_across_blocks(fold, monkeypatch):
-    learner = BoostedTrees(n_trees=3)
-    candidates = [{"gamma": gamma, "subsample": 0.7} for gamma in (0.0, 0.001, 3000.0)]
-    candidates += [{"colsample_bytree": 0.5, "subsample": 0.7}, {"min_child_weight": 90}]
-    together = sweep_errors(learner, fold, candidates)
-    assert len(np.unique(together[:, 0])) == 4
-    np.testing.assert_allclose(sweep_errors(learner, fold, candidates[2:3]), together[2:3])
-    monkeypatch.setattr("furrow.models.boosting_sweep.BLOCK_ROWS", 200)
-    np.testing.assert_allclose(sweep_errors(learner, fold, candidates), together, rtol=1e-6)
+@pytest.mark.parametrize(
+    "learner, params",
+    [(RandomForest(), {"n_estimators": 12}), (BoostedTrees(n_trees=8), {"subsample": 0.7})],
+)
+def test_a_fit_on_several_partitions_ignores_the_cores(spark, monkeypatch, learner, params):
+    monkeypatch.setattr("furrow.models.selection.EXAMPLES_PER_TASK", 200)
+    errors = []
+    for cores in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        monkeypatch.setattr("furrow.operators.parallelism.CONCURRENT_JOBS", cores)
+        fold = fold_in(spark, cores)
+        assert fold.examples.rdd.getNumPartitions() == 3
+        errors.append(learner.errors(learner.fit(fold, params | {"max_depth": 4}), fold))
+    assert errors[0] == pytest.approx(errors[1], rel=1e-9)
+    assert errors[0][1] < fold.training.covariance[-1, -1] / 10
 
 
-def test_shapley_values_equal_the_average_over_all_orders(spark, fold, out):
-    forest = RandomForest()
-    groves = forest.fit(fold, {"n_estimators": 3, "max_depth": 4}, peers=4)
-    forest.save(groves, spark, out)
-    trees = forest.load_trees(spark, out)
+@pytest.mark.parametrize(
+    "learner, params, patterns_per_batch",
+    [(RandomForest(), {"n_estimators": 11, "max_depth": 3}, 100), (BoostedTrees(3), {}, 2**20)],
+)
+def test_shapley_values_equal_the_average_over_all_orders(
+    spark, monkeypatch, learner, params, patterns_per_batch
+):
+    monkeypatch.setattr("furrow.models.shapley.PATTERNS_PER_BATCH", patterns_per_batch)
+    fold = fold_in(spark, 1)
+    regressor = learner.fit(fold, params)
     rows = fold.validation_rows().selectExpr(f"{encoded(fold.features)} AS encoded").repartition(3)
-    found = with_shapley_values(forest.predict(groves, rows), trees, 3).toPandas()
-    x = np.stack(found.encoded)
-    np.testing.assert_allclose(trees.predict(x, 3, 4), found.y_pred)
+    found = learner.explain(regressor, rows, 3).toPandas()
+
+    # MLlib's mean prediction for each row, with every subset of its features kept.
+    x, subsets = np.stack(found.encoded), list(product([False, True], repeat=3))
+    mixed = np.where(np.array(subsets)[:, None, None], x[:, None], x).reshape(-1, 3)
+    mixed = spark.createDataFrame(pa.table({"encoded": mixed.tolist()}))
+    predicted = learner.predict(regressor, mixed).toArrow()["y_pred"].to_numpy()
+    payoff = dict(zip(subsets, predicted.reshape(8, len(x), len(x)).mean(axis=2)))
 
     expected = np.zeros(x.shape)
-    for order in permutations(range(3)):
-        for row, values in zip(x, expected):
-            mixed = x.copy()
-            for feature in order:
-                before = trees.predict(mixed, 3, 4).mean()
-                mixed[:, feature] = row[feature]
-                values[feature] += (trees.predict(mixed, 3, 4).mean() - before) / 6
+    for turns in map(np.array, permutations(range(3))):
+        for feature, turn in enumerate(turns):
+            expected[:, feature] += (payoff[tuple(turns <= turn)] - payoff[tuple(turns < turn)]) / 6
     np.testing.assert_allclose(np.stack(found.shapley_values), expected, atol=1e-9)
 
 
