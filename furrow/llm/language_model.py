@@ -23,7 +23,7 @@ PSEUDOCOUNT = 0.1
 OWN_SYMBOLS = 16_384
 SPELLING_CLASSES = 2039
 
-# The counts of so many frequent tokens, of at most so many bytes, are broadcast. That takes the
+# The counts of up to so many frequent tokens, of at most so many bytes, are broadcast. That takes the
 # crowded keys out of the join by which all other tokens find their counts.
 HEAD_TOKENS = 500_000
 HEAD_TOKEN_BYTES = 64
@@ -53,14 +53,19 @@ def score_texts(
     aside = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = frames.texts_of(docs, aside.alias("held_out"))
     vocabulary = frames.store(count_tokens(texts.where("NOT held_out")))
-    head = frames.broadcast(docs.sparkSession, _Head.of(vocabulary))
+    head = _Head.of(vocabulary)
+    # Which symbol a token has depends only on the first tokens of the head.
+    own = _Head(pa.concat_arrays([head.tokens[:OWN_SYMBOLS]]), head.counts[:OWN_SYMBOLS])
 
-    totals = aggregate_batches(vocabulary, lambda batch: [(0, head.value.totals(batch))])
-    seen, distinct = totals.get(0, np.zeros((2, head.value.n_symbols), np.int64))
-    mass = seen + PSEUDOCOUNT * np.where(head.value.is_class, distinct + 1, 1)
+    totals = aggregate_batches(vocabulary, lambda batch: [(0, own.totals(batch))])
+    seen, distinct = totals.get(0, np.zeros((2, head.n_symbols), np.int64))
+    mass = seen + PSEUDOCOUNT * np.where(head.is_class, distinct + 1, 1)
     n_tokens, n_distinct = int(seen.sum()), int(distinct.sum())
 
-    encoded = frames.map_blocks(texts, lambda b: head.value.encode(b), _ENCODED, "text", _BLOCK_BYTES)
+    shared = frames.broadcast(docs.sparkSession, head)
+    encoded = frames.map_blocks(
+        texts, lambda block: shared.value.encode(block), _ENCODED, max_bytes=_BLOCK_BYTES
+    )
     encoded = frames.store(encoded.withColumn("row", F.monotonically_increasing_id()))
     training = encoded.where("NOT held_out").select("symbols")
     model = baum_welch(training, mass / mass.sum(), n_states, iterations, seed)
@@ -125,8 +130,13 @@ class _Head:
     @classmethod
     def of(cls, vocabulary: DataFrame) -> "_Head":
         short = vocabulary.where(F.length("token") <= HEAD_TOKEN_BYTES)
-        top = short.orderBy(F.length("token") > 0, F.desc("count"), "token").limit(HEAD_TOKENS)
-        table = top.toArrow()
+        # N tokens have fewer than sqrt(2 N) different counts.
+        by_count = short.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+        by_count = by_count.sort_by([("count", "descending")])
+        beyond = by_count["count"].to_numpy()[np.cumsum(by_count["n"]) > HEAD_TOKENS]
+        top = short.withColumn("is_word", F.length("token") > 0)
+        top = top.where(f"count > {beyond.max(initial=0)} OR NOT is_word").toArrow()
+        table = top.sort_by([("is_word", "ascending"), ("count", "descending"), ("token", "ascending")])
         if not len(table):
             return cls(pa.array([words.END]), np.zeros(1, np.int64))
         return cls(table["token"].combine_chunks(), table["count"].to_numpy())
