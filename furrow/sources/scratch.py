@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,16 @@ def new_scratch_dir(spark: SparkSession) -> str:
     return files.join(shared_dir(spark), f"furrow-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def passing_dir(spark: SparkSession) -> Iterator[str]:
+    """A :func:`new_scratch_dir` that is removed when the block ends. Nobody else knows its name."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path := new_scratch_dir(spark))
+    try:
+        yield path
+    finally:
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_dir(rows.sparkSession)

@@ -13,7 +13,7 @@ from furrow.sources import files
 from furrow.sources.delimited import read_csv, read_csv_after_preamble, write_csv
 from furrow.sources.geojson import read_features
 from furrow.sources.outputs import Outputs
-from furrow.sources.scratch import materialize, shared_dir
+from furrow.sources.scratch import materialize, passing_dir, shared_dir
 from furrow.sources.tables import check_tables, read_panel, read_table, small_table
 from tests.support import Stopped, data_folder, report, rows_of, stop, stored
 
@@ -162,3 +162,10 @@ def test_preambles_are_skipped_across_batches_without_a_shuffle(spark, tmp_path,
     rows = read_csv_after_preamble(spark, str(tmp_path), "n INT", preamble_lines=2)
     assert rows_of(rows) == [(100 * f + line,) for f in range(20) for line in range(7 * f % 90)]
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_passing_folder_leaves_nothing(spark):
+    with passing_dir(spark) as path:
+        spark.range(2).write.parquet(path)
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path) and files.exists(spark, shared_dir(spark))
