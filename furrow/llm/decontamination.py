@@ -24,7 +24,7 @@ from furrow.llm.frames import ROW_KEY, Batches, Columns
 from furrow.llm.phrases import Phrases, Postings
 from furrow.operators.joins import join_lookup
 from furrow.operators.parallelism import n_cores
-from furrow.sources.scratch import materialize
+from furrow.sources.scratch import materialize, passing_dir
 
 SEGMENT_BYTES = 8 * 2**20
 
@@ -96,9 +96,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`contamination` hits no word."""
-    index = build_index(docs)
-    hit = search_index(index, benchmark, window, slop).select(_PLACE).distinct()
-    keys = materialize(_documents(index).join(hit, _PLACE).select(ROW_KEY).distinct())
+    with passing_dir(docs.sparkSession) as path:
+        index = build_index(docs, path)
+        hit = search_index(index, benchmark, window, slop).select(_PLACE).distinct()
+        keys = materialize(_documents(index).join(hit, _PLACE).select(ROW_KEY).distinct())
     rows = docs.select(*frames.row_key(docs), F.struct("*").alias("row"))
     return join_lookup(rows, keys, ROW_KEY, "anti").select("row.*")
 
