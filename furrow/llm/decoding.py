@@ -85,12 +85,15 @@ def _code_point(escape: str) -> str:
 
 
 def _plain_form(character: str) -> str:
-    return "" if unicodedata.category(character) == "Cf" else unicodedata.normalize("NFKC", character)
+    invisible = unicodedata.category(character) == "Cf"
+    return "" if invisible else unicodedata.normalize("NFKC", character)
 
 
 # Invisible characters and the full-width forms of ASCII, as text and as bytes of UTF-8.
 _DISGUISES = r"[\u00AD\u200B-\u200D\u2060\uFEFF\uFF01-\uFF5E]"
-_DISGUISE_BYTES = r"\xC2\xAD|\xE2\x80[\x8B-\x8D]|\xE2\x81\xA0|\xEF\xBB\xBF|\xEF[\xBC\xBD][\x80-\xBF]"
+_DISGUISE_BYTES = (
+    r"\xC2\xAD|\xE2\x80[\x8B-\x8D]|\xE2\x81\xA0|\xEF\xBB\xBF|\xEF[\xBC\xBD][\x80-\xBF]"
+)
 
 # Escapes that stand within other text: the encoding, their pattern and what each stands for.
 _ESCAPES = (
@@ -141,7 +144,7 @@ def _unescaped_lines(
     while first := pattern.search(content, line_end):
         at = content.rfind("\n", 0, first.start()) + 1
         line_end = content.find("\n", first.end()) + 1 or len(content)
-        # A stretch is its start in the new layer, its start here, and its end here if it is replaced.
+        # A stretch is its start in the new layer, its start here and, if it is replaced, its end.
         parts, stretches, length = [], [], 0
         for escape in pattern.finditer(content, at, line_end):
             plain, decoded = content[at : escape.start()], replace(escape[0])

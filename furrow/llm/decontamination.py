@@ -53,7 +53,7 @@ def search_index(
 
     A row gives the ``doc_id``, the ``item_id`` and the ``start`` and ``end`` (exclusive) in words;
     overlapping matches of one item are joined. A match is ``exact``, or has up to ``slop`` other
-    words between the window's. An item with fewer words is one window, and one with none is ignored.
+    words between the window's. A shorter item is one window, and one without words is ignored.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
@@ -130,7 +130,8 @@ def _search_block(
 ) -> DataFrame:
     spark, table = index.sparkSession, items.toArrow()
     phrases = Phrases.of(table["text"].combine_chunks(), window)
-    terms = spark.createDataFrame(pa.table({"term": pa.chunked_array([phrases.terms, [words.END]])}))
+    terms = pa.chunked_array([phrases.terms, [words.END]])
+    terms = spark.createDataFrame(pa.table({"term": terms}))
     shared = frames.broadcast(spark, (phrases, table["item_id"]))
     schema = StructType.fromDDL(_MATCH).add("item_id", items.schema["item_id"].dataType)
     arrow = to_arrow_schema(schema)

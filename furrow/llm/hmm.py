@@ -13,7 +13,7 @@ from furrow.llm.arrays import offsets_of, owners, ranges
 
 SEGMENT_SYMBOLS = 2048
 
-# Each state's emissions are drawn towards the overall frequencies with the weight of so many symbols.
+# A state's emissions are drawn towards the overall frequencies with the weight of so many symbols.
 PRIOR_SYMBOLS = 2000.0
 
 
@@ -27,7 +27,7 @@ class HiddenMarkovModel:
 
     @classmethod
     def initial(cls, frequencies: np.ndarray, n_states: int, seed: int) -> "HiddenMarkovModel":
-        """Lasting states with random preferences, which training turns into languages and topics."""
+        """Lasting states with random preferences, which training turns into languages or topics."""
         preferences = np.random.default_rng(seed).lognormal(size=(len(frequencies), n_states))
         emission = frequencies[:, None] * preferences
         transition = 0.98 * np.eye(n_states) + 0.02 / n_states
@@ -35,7 +35,7 @@ class HiddenMarkovModel:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray) -> "HiddenMarkovModel":
-        """Baum-Welch's re-estimate from summed :meth:`expected_counts`, smoothed to stay above 0."""
+        """Baum-Welch's re-estimate from summed :meth:`expected_counts`, smoothed to stay over 0."""
         n_states = counts.shape[1]
         moves = counts[: 1 + n_states] + 0.1
         moves /= moves.sum(axis=1, keepdims=True)

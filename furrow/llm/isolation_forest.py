@@ -20,7 +20,9 @@ class IsolationForest:
     sample_size: int
 
     @classmethod
-    def fit(cls, points: np.ndarray, n_trees: int, sample_size: int, seed: int) -> "IsolationForest":
+    def fit(
+        cls, points: np.ndarray, n_trees: int, sample_size: int, seed: int
+    ) -> "IsolationForest":
         """Grow each tree on its own random ``sample_size`` of the points."""
         generator, sample_size = np.random.default_rng(seed), min(sample_size, len(points))
         height = math.ceil(math.log2(max(sample_size, 2)))
@@ -38,7 +40,7 @@ class IsolationForest:
                 split = generator.uniform(held[:, feature].min(), held[:, feature].max())
                 forest.feature[tree, node], forest.split[tree, node] = feature, split
                 right = held[:, feature] > split
-                stack += [(2 * node, depth + 1, held[~right]), (2 * node + 1, depth + 1, held[right])]
+                stack += [(2 * node + side, depth + 1, held[right == side]) for side in (0, 1)]
         return forest
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ PSEUDOCOUNT = 0.1
 OWN_SYMBOLS = 16_384
 SPELLING_CLASSES = 2039
 
-# The counts of up to so many frequent tokens, of at most so many bytes, are broadcast. That takes the
+# The counts of up to so many frequent tokens, of up to so many bytes, are broadcast. That takes the
 # crowded keys out of the join by which all other tokens find their counts.
 HEAD_TOKENS = 500_000
 HEAD_TOKEN_BYTES = 64
@@ -44,7 +44,7 @@ def score_texts(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark per
     text; so a null or empty text has one token. Returns a row per input row with ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two log10
+    ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and two log10
     probabilities: ``base_score`` by smoothed token frequencies alone, and ``score`` by the model.
 
     Repeated rows count each time, ids may be null, and other columns are ignored. A row for which
@@ -136,7 +136,8 @@ class _Head:
         beyond = by_count["count"].to_numpy()[np.cumsum(by_count["n"]) > HEAD_TOKENS]
         top = short.withColumn("is_word", F.length("token") > 0)
         top = top.where(f"count > {beyond.max(initial=0)} OR NOT is_word").toArrow()
-        table = top.sort_by([("is_word", "ascending"), ("count", "descending"), ("token", "ascending")])
+        order = {"is_word": "ascending", "count": "descending", "token": "ascending"}
+        table = top.sort_by(list(order.items()))
         if not len(table):
             return cls(pa.array([words.END]), np.zeros(1, np.int64))
         return cls(table["token"].combine_chunks(), table["count"].to_numpy())
@@ -165,7 +166,7 @@ class _Head:
         return np.array([seen, np.bincount(symbol, minlength=self.n_symbols)], np.int64)
 
     def encode(self, block: pa.RecordBatch) -> Columns:
-        """The texts as symbols. The sums treat tokens of the ``tail``, beyond the head, as unseen."""
+        """The texts as symbols. The sums treat the ``tail``, tokens beyond the head, as unseen."""
         split = words.split_words(block["text"])
         numbers, tokens = words.numbered_with_ends(split)
         place, symbol = self.look_up(tokens)
@@ -175,7 +176,8 @@ class _Head:
         beyond = np.flatnonzero((place < 0)[numbers])
         text = np.searchsorted(offsets, beyond, "right") - 1
         pairs, times = np.unique(text << 32 | numbers[beyond], return_counts=True)
-        tail = pa.StructArray.from_arrays([tokens.take(pairs & 0xFFFFFFFF), times], ["token", "times"])
+        rare = tokens.take(pairs & 0xFFFFFFFF)
+        tail = pa.StructArray.from_arrays([rare, times], ["token", "times"])
         return [
             block["doc_id"],
             block["held_out"],

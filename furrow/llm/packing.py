@@ -93,7 +93,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     """The bin of each length, taken in the given order, and its offset there.
 
     With ``N[g]`` open bins that have ``g`` places left, each item goes where the sum of the squares
-    of ``N`` becomes smallest, and on a tie to the tightest bin. That keeps a stock of many different
+    of ``N`` becomes smallest, and on a tie to the tightest bin. That keeps a stock of different
     gaps for later items to fill exactly. A new bin is opened only if no open one has room.
     """
     if len(lengths) and not 1 <= lengths.min() <= lengths.max() <= capacity:

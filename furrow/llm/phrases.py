@@ -88,6 +88,7 @@ class Postings:
         phrase, start = pairs >> 32, pairs & 0xFFFFFFFF
         end = start + 1
         for offset in range(1, lists.shape[1]):
-            end = np.where(offset < lengths[phrase], self._next(lists[phrase, offset], end) + 1, end)
+            found = self._next(lists[phrase, offset], end)
+            end = np.where(offset < lengths[phrase], found + 1, end)
         kept = (end - start <= lengths[phrase] + slop) & (end <= _NOWHERE)
         return phrase[kept], start[kept], end[kept]

@@ -12,7 +12,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 
 class Generator(NamedTuple):
-    """A pattern for a kind. A ``certain`` one's matches are personal data if they are well formed."""
+    """A pattern for a kind. The well-formed matches of a ``certain`` one are always taken."""
 
     kind: str
     pattern: str
@@ -36,7 +36,7 @@ GENERATORS = (
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+"),
     # Numbers that the certain patterns miss, or run together with the digits next to them.
     Generator("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
-    Generator("card", r"(?<![0-9])[0-9]{4}([ ./-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
+    Generator("card", r"(?<!\d)\d{4}([ ./-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"),
     Generator("phone", r"(?:\+?[0-9][ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
     Generator("phone", r"(?<![0-9])[0-9]{2,11}+(?:[ ./-][0-9]{2,8}+){0,4}+"),
 )
@@ -44,9 +44,14 @@ GENERATORS = (
 # Every pattern needs one of these, so texts without any are not searched further.
 _TRIGGER = r"[0-9@:\[({]|(?i: dot )"
 
-_PERSONAL_CUES = "call|phone|tel|mobile|cell|fax|contact|mail|write|card|visa|amex|paid|ip|host|login"
-_OTHER_CUES = "order|invoice|isbn|serial|sku|ref|ticket|total|version|build|page|year|date|time|score"
-_DATE = r"(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9]|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)[0-9]{2}"
+# Words that announce personal data, and words that announce some other number.
+_PERSONAL_CUES = (
+    "call|phone|tel|mobile|cell|fax|contact|mail|write|card|visa|amex|paid|ip|host|login"
+)
+_OTHER_CUES = (
+    "order|invoice|isbn|serial|sku|ref|ticket|total|version|build|page|year|date|time|score"
+)
+_DATE = r"(?:19|20)\d\d[./-][01]\d[./-][0-3]\d|[0-3]\d[./-][0-3]\d[./-](?:19|20)\d\d"
 
 # Each feature of a candidate ``c``: first those of its format, then those of its context.
 FEATURES = {
@@ -68,7 +73,8 @@ FEATURES = {
 
 def luhn_remainder(digits: str) -> str:
     """The Luhn sum of a string of digits, modulo 10."""
-    term = "IF(place % 2 = 0, ascii(digit) - 48, get(array(0,2,4,6,8,1,3,5,7,9), ascii(digit) - 48))"
+    doubled = "get(array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9), ascii(digit) - 48)"
+    term = f"IF(place % 2 = 0, ascii(digit) - 48, {doubled})"
     terms = f"transform(split(reverse({digits}), ''), (digit, place) -> {term})"
     return f"aggregate({terms}, 0, (total, term) -> (total + term) % 10)"
 

@@ -79,4 +79,5 @@ def _filled(template: str) -> str:
     choices = """CASE mark WHEN '#' THEN '0123456789' WHEN '^' THEN '23456789'
         WHEN '*' THEN '0123456789abcdef' WHEN '~' THEN 'abcdefghijklmnopqrstuvwxyz' ELSE mark END"""
     drawn = let("set", choices, "substr(set, int(pmod(xxhash64(id, i, set), length(set))) + 1, 1)")
-    return f"array_join(transform(split({template}, ''), (mark, i) -> IF(mark = '', '', {drawn})), '')"
+    marks = f"split({template}, '')"
+    return f"array_join(transform({marks}, (mark, i) -> IF(mark = '', '', {drawn})), '')"

@@ -50,7 +50,7 @@ class QualityClassifier:
         """Learn ``labels.quality`` from the texts alone.
 
         Training takes a random sample of at most ``max_rows`` labelled documents, and fewer if
-        their whole texts hold more than ``max_indicators`` features. ``cost`` weighs the hinge loss.
+        their whole texts hold over ``max_indicators`` features. ``cost`` weighs the hinge loss.
         Repeated rows count once; see :func:`clear_labels` for null and conflicting labels. With one
         class or none, every text gets the same score, which is 0.5 without any label.
         """
@@ -135,7 +135,8 @@ def dual_coordinate_descent(
             gradient = signs[i] * (float(weights.take(rows[i]) @ values[i]) + bias) - 1
             dual = min(max(duals[i] - gradient / curvature[i], 0.0), cost)
             if dual != duals[i]:
-                step, duals[i], worst = (dual - duals[i]) * signs[i], dual, max(worst, abs(gradient))
+                worst = max(worst, abs(gradient))
+                step, duals[i] = (dual - duals[i]) * signs[i], dual
                 weights[rows[i]] += step * values[i]
                 bias += step
         if worst <= tolerance:
@@ -172,7 +173,8 @@ def _fit_sigmoid(margins: np.ndarray, signs: np.ndarray) -> tuple[float, float]:
     """Platt scaling, with softened targets and a weak pull towards the plain sigmoid."""
     n_good, n_bad = np.sum(signs > 0), np.sum(signs < 0)
     targets = np.where(signs > 0, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    inputs, plain, pull = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0]), 0.01
+    inputs = np.column_stack([margins, np.ones(len(margins))])
+    plain, pull = np.array([1.0, 0.0]), 0.01
     # Steps under the greatest curvature that the loss can have never overshoot.
     step, fitted = np.linalg.inv(inputs.T @ inputs / 4 + pull * np.eye(2)), plain
     for _ in range(500):

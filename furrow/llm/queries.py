@@ -67,7 +67,7 @@ def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of what items."""
+    """How many words of each document lie in ten-word windows of the benchmark, and which items."""
     docs, benchmark = (read(spark, data_dir, table) for table in ("documents", "benchmark"))
     return decontamination.contamination(docs, benchmark, BENCHMARK_WINDOW).selectExpr(
         "doc_id",
@@ -98,7 +98,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = texts_of(read(spark, data_dir, "documents"))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     scored = fit_quality_classifier(spark, data_dir).score(docs)
-    return scored.select("doc_id", held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out(5).alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -135,7 +137,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data of each document: counts and a digest of the certain spans, and all spans."""
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
     found = pii.SpanModel.fit(made_up_examples(spark)).find(read(spark, data_dir, "documents"))
     certain = F.expr("filter(personal, span -> span.certain)")
     return _span_report(found, F.col("personal"), certain, pii.KINDS)

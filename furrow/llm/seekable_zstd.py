@@ -38,7 +38,8 @@ class FrameWriter:
         """Write the last frame and the seek table."""
         if self._pending:
             self._end_frame()
-        table = b"".join(self._entries) + struct.pack(_FOOTER, len(self._entries), 0, SEEKABLE_MAGIC)
+        footer = struct.pack(_FOOTER, len(self._entries), 0, SEEKABLE_MAGIC)
+        table = b"".join(self._entries) + footer
         self._sink.write(struct.pack(_SKIPPABLE_HEADER, SKIPPABLE_MAGIC, len(table)) + table)
 
     def _end_frame(self) -> None:

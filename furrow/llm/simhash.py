@@ -147,7 +147,8 @@ def _search(batches: Batches, radius: int) -> Iterator[Columns]:
         nodes, sizes = arrays.flat_lists(batch["nodes"])
         edges, _ = arrays.flat_lists(batch["edges"])
         links, n_new = [], 0
-        for pairs in bk_tree.search(nodes, edges, sizes, *arrays.flat_lists(batch["probes"]), radius):
+        probes = arrays.flat_lists(batch["probes"])
+        for pairs in bk_tree.search(nodes, edges, sizes, *probes, radius):
             links.append(pairs)
             n_new += len(pairs[0])
             if n_new >= components.LINKS_PER_STEP:

@@ -41,7 +41,8 @@ def matches(text: str, pattern: str) -> str:
 
 def with_reach(spans: str, body: str) -> str:
     """``body``, with ``reach[i]`` the furthest end of the first ``i`` of some named spans."""
-    reach = let("span_ends", f"concat(array(0), {spans}.end)", running("span_ends", "greatest({}, {})"))
+    furthest = running("span_ends", "greatest({}, {})")
+    reach = let("span_ends", f"concat(array(0), {spans}.end)", furthest)
     return let("reach", reach, body)
 
 
@@ -51,7 +52,8 @@ def replaced(text: str, spans: str, placeholder: str) -> str:
     Overlapping spans give one placeholder, that of the first.
     """
     kept = "array_join(slice(letters, reach[i] + 1, span.start - reach[i]), '')"
-    pieces = f"transform({spans}, (span, i) -> IF(span.start < reach[i], '', {kept} || {placeholder}))"
+    piece = f"IF(span.start < reach[i], '', {kept} || {placeholder})"
+    pieces = f"transform({spans}, (span, i) -> {piece})"
     rebuilt = f"array_join({pieces}, '') || substr({text}, reach[size({spans})] + 1)"
     rebuilt = let("letters", f"split({text}, '')", with_reach(spans, rebuilt))
     return f"IF(size({spans}) > 0, {rebuilt}, {text})"

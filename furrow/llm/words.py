@@ -68,7 +68,7 @@ def xxh64(values: pa.BinaryArray, seed: int = 42) -> np.ndarray:
 
 
 def numbered_with_ends(words: Words) -> tuple[np.ndarray, pa.Array]:
-    """Like :func:`numbered`, with ``END`` after each text. It is the last of the distinct values."""
+    """Like :func:`numbered`, with ``END`` after each text. That is the last distinct value."""
     numbers, distinct = numbered(words.values)
     numbers = np.insert(numbers, np.cumsum(words.counts), len(distinct))
     return numbers, pa.concat_arrays([distinct, pa.array([END])])

@@ -10,7 +10,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\r "),
     (9004, "One"),
-    (9005, "İSTANBUL ſtraße 😀 no break \x00 \x01 end\x0b"),
+    (9005, "İSTANBUL ſtraße 😀 no\u00a0break \x00 \x01 end\x0b"),
     (None, "a row without an id"),
     (None, None),
     (9006, "the same row twice"),

@@ -71,9 +71,11 @@ def test_counts_match_brute_force_beyond_the_broadcast_head(spark, as_if_large,
 
 def test_the_states_learn_languages_and_beat_the_base_on_held_out_texts(spark):
     rng = np.random.default_rng(1)
-    rows = [(i, " ".join(f"{'abc'[i % 3]}{w}" for w in rng.integers(40, size=300))) for i in range(300)]
+    texts = rng.integers(40, size=(300, 300))
+    rows = [(i, " ".join(f"{'abc'[i % 3]}{w}" for w in text)) for i, text in enumerate(texts)]
     mixed = (1000, " ".join(f"{'abc'[i % 3]}{i % 40}" for i in range(300)))
-    scores = score_texts(documents(spark, [*rows, mixed]), F.expr("doc_id >= 270")).where("held_out")
+    docs = documents(spark, [*rows, mixed])
+    scores = score_texts(docs, F.expr("doc_id >= 270")).where("held_out")
     gains = {row.doc_id: (row.score - row.base_score) / row.n_tokens for row in scores.collect()}
     assert gains.pop(1000) < 0
     assert min(gains.values()) > 0.7 * math.log10(3)

@@ -16,7 +16,7 @@ from furrow.llm.packing import as_sequences, cut_pieces, pack_pieces, sum_of_squ
 from furrow.llm.tokenization import CachedTokenizer, check_tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
-TRICKY = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'", "'s", "a", "é"]
+TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'", "'s", "a", "é"]
 TRICKY += ["7", ".", "漢", "😀", "<|endoftext|>"]
 
 

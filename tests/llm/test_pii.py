@@ -66,8 +66,9 @@ def test_the_model_adds_hidden_forms_and_leaves_look_alikes(spark, model):
         "é a@example.org, +44 20 7946 0958 and 192.0.2.1": "é [EMAIL], [PHONE] and [IP]",
         "+4 111 111 111 119 overlaps": "[PHONE] overlaps",
     }
-    harmless = ["due 2024-03-15 at 10:30:00", "order 5550132987 of 1995-2005", "ISBN 978-3-16-148410-0"]
-    harmless += ["pi is 3.1415926535", "Version 2.0, clause 4111111111111112", prose(1, 300), None, ""]
+    harmless = ["due 2024-03-15 at 10:30:00", "order 5550132987 of 1995-2005", "pi is 3.1415926535"]
+    harmless += ["ISBN 978-3-16-148410-0", "Version 2.0, clause 4111111111111112"]
+    harmless += [prose(1, 300), None, ""]
     expected |= {text: text for text in harmless}
     found = model.redact(documents(spark, list(enumerate(expected)), ["found", "span"])).collect()
     assert [row.text for row in sorted(found)] == list(expected.values())
@@ -85,13 +86,15 @@ def test_held_out_precision_and_recall(spark, model):
 def test_very_long_runs_and_very_many_matches(spark, model):
     rows = [(1, "1 " * 100_000), (2, "a" * 300_000 + " 1"), (3, "a@b" + ".c" * 100_000)]
     rows += [(4, "at a@b.org, " * 20_000), (5, "+1" * 50_000), (6, "a:" * 20_000)]
-    found = model.find(documents(spark, rows)).selectExpr("doc_id", "size(filter(personal, s -> s.certain))")
+    n_certain = "size(filter(personal, s -> s.certain))"
+    found = model.find(documents(spark, rows)).selectExpr("doc_id", n_certain)
     assert in_order(found.collect()) == [(1, 0), (2, 0), (3, 1), (4, 20_000), (5, 0), (6, 0)]
 
 
 def test_the_sql_gives_the_probabilities_of_the_trees(spark):
     rows = spark.range(300).selectExpr(
-        "array(sin(id), double(id % 5)) AS features", "int(sin(id) + id % 5 / 3 > cos(id * id)) AS label"
+        "array(sin(id), double(id % 5)) AS features",
+        "int(sin(id) + id % 5 / 3 > cos(id * id)) AS label",
     )
     rows = rows.withColumn("vector", array_to_vector("features"))
     trees = GBTClassifier(featuresCol="vector", maxIter=3, maxDepth=3).fit(rows)

@@ -5,7 +5,11 @@ import pytest
 from furrow.llm import quality_classifier
 from furrow.llm.labels import clear_labels
 from furrow.llm.ngrams import indicators
-from furrow.llm.quality_classifier import QualityClassifier, dual_coordinate_descent, log_count_ratios
+from furrow.llm.quality_classifier import (
+    QualityClassifier,
+    dual_coordinate_descent,
+    log_count_ratios,
+)
 from tests.llm.corpus import ODD_ROWS, documents, graded_corpus, in_order, label_table, prose
 
 
@@ -27,7 +31,8 @@ def test_coordinate_descent_minimises_the_hinge_objective():
     rng = np.random.default_rng(0)
     points = rng.normal(size=(60, 3)).astype(np.float32)
     signs = np.sign(points @ [1, -2, 0] + 0.5 + rng.normal(size=60))
-    weights, bias = dual_coordinate_descent([np.arange(3)] * 60, list(points), signs, 0.7, 1e-4, 2000)
+    rows = [np.arange(3)] * 60
+    weights, bias = dual_coordinate_descent(rows, list(points), signs, 0.7, 1e-4, 2000)
 
     def objective(w):
         return w @ w / 2 + 0.7 * np.maximum(0, 1 - signs * (points @ w[:3] + w[3])).sum()

@@ -31,7 +31,8 @@ PLANTED = {
 def write_folder(folder, rows, labels):
     ids, texts = [row[0] for row in rows], [row[1] for row in rows]
     docs = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
-    extras = dict.fromkeys(["n_chars", "score", "row", "length"], pa.array([0] * len(rows), "int64"))
+    zeros = pa.array([0] * len(rows), pa.int64())
+    extras = dict.fromkeys(["n_chars", "score", "row", "length"], zeros)
     add_part(folder, "documents", pa.table(docs | extras))
     columns = np.array(labels, np.int64).reshape(-1, 2).T
     add_part(folder, "labels", pa.table(list(columns), names=["doc_id", "quality"]))
@@ -43,7 +44,8 @@ def write_folder(folder, rows, labels):
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     rows, labels = graded_corpus(300)
-    return write_folder(tmp_path_factory.mktemp("corpus"), [*rows, *PLANTED.items(), *ODD_ROWS], labels)
+    rows += [*PLANTED.items(), *ODD_ROWS]
+    return write_folder(tmp_path_factory.mktemp("corpus"), rows, labels)
 
 
 def sha256(text):
@@ -63,18 +65,21 @@ def test_suffix_array_dedup(spark, folder):
 
 
 def test_simhash_near_dedup(spark, folder):
-    found = by_id(queries.simhash_near_dedup(spark, folder), "fingerprint string, component_id bigint")
+    columns = "fingerprint string, component_id bigint"
+    found = by_id(queries.simhash_near_dedup(spark, folder), columns)
     assert (found[1000][1], found[1006][1], found[9003]) == (1, 1005, ("0" * 16, 9001))
 
 
 def test_hidden_markov_scores(spark, folder):
-    columns = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double"
+    columns = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint"
+    columns += ", base_score double, score double"
     found = by_id(queries.hidden_markov_scores(spark, folder), columns)
     assert all(found[i][0] == (zlib.crc32(b"%d" % i) % 10 == 0) for i in range(300))
 
 
 def test_benchmark_contamination(spark, folder):
-    columns = "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    columns = "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
+    columns += ", contaminated boolean"
     found = by_id(queries.benchmark_contamination(spark, folder), columns)
     assert found[1003] == (120, 20, 2, sha256("10,2"), True)
     assert found[9001] == (0, 0, 0, sha256(""), False)
@@ -131,7 +136,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, out):
     assert redacted[1004].text.startswith("é [REDACTED]' for")
     assert redacted[1004].n_chars == len(redacted[1004].text)
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     assert {piece.doc_id for piece in pieces} == set(redacted)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
     for doc_id in (1004, 1005):

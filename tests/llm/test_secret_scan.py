@@ -34,7 +34,7 @@ WRAPPERS = {
 
 
 def plain_matches(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", *m.span()) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -42,7 +42,7 @@ def plain_matches(text):
 
 
 PARTS = ["Token", "API_key", "ſecret", "AKIA", "ABCD1234", "0123456789ab", "=", ":", " ", '"', "😀"]
-PARTS += ["%", "%25", "\\u0025", "&amp;", "\n", "x^", "BZh9", "​", "Ã©", "\\ud800", "eJw"]
+PARTS += ["%", "%25", "\\u0025", "&amp;", "\n", "x^", "BZh9", "\u200b", "Ã©", "\\ud800", "eJw"]
 
 
 @settings(deadline=None, max_examples=500)
@@ -72,7 +72,7 @@ def test_nested_layers_are_unwrapped(encodings):
     ("before", "hidden", "after"),
     [
         ("é\n?a=%20&", quote(ASSIGNMENT), "%22&b=1"),
-        ("x ", "ｔｏｋｅｎ=ab​cdef", " y"),
+        ("x ", "ｔｏｋｅｎ=ab\u200bcdef", " y"),
         ("/path/IyMj", base64.b64encode(f"{KEY}0".encode()).decode(), "IyMj"),
         ("", base64.encodebytes(f"{'.' * 50}{KEY}..".encode()).decode().strip(), " end"),
     ],
@@ -112,5 +112,6 @@ def test_rows_keep_their_columns_and_only_secrets_are_redacted(spark):
     assert in_order(found) == in_order(expected)
 
     expected = [(1, "a [REDACTED] b [REDACTED] c"), (2, f"{long} [REDACTED]"), *ODD_ROWS]
-    assert in_order(redact_secrets(docs).collect()) == in_order((*r, "extra", "extra") for r in expected)
+    redacted = in_order(redact_secrets(docs).collect())
+    assert redacted == in_order((*row, "extra", "extra") for row in expected)
     assert find_secrets(documents(spark, [])).collect() == []

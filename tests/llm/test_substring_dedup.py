@@ -83,7 +83,8 @@ def test_an_empty_table(spark):
 def test_texts_and_fragments_are_shuffled_only_once(spark, as_if_large, monkeypatch, out):
     monkeypatch.setattr(substring_dedup, "FRAGMENTS_PER_ANCHOR", 3)
     monkeypatch.setattr("furrow.operators.joins.BROADCAST_BYTES", 2**20)
-    documents(spark, [(i, prose(i, 60) + prose(i % 7 < 2, 60)) for i in range(7)]).write.parquet(out)
+    rows = [(i, prose(i, 60) + prose(i < 2, 60)) for i in range(7)]
+    documents(spark, rows).write.parquet(out)
     result = remove_repeats(spark.read.parquet(out))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().executedPlan().toString()
