@@ -1,6 +1,6 @@
 """Estimated Shapley values of a model that is known only by its predictions.
 
-Each row is paired with a few other rows. Their features turn into its own one at a time, in a random
+Each row is paired with a few others. Their features turn into its own one at a time, in a random
 order and in its reverse, and each feature is credited with the change in the prediction (Strumbelj
 and Kononenko, 2014). The work is linear in the rows.
 """
@@ -23,7 +23,8 @@ def with_sampled_shapley_values(
     rows: DataFrame, predict: Callable[[DataFrame], DataFrame], n_features: int
 ) -> DataFrame:
     """Add the array ``shapley_values`` to rows with the array ``encoded``."""
-    numbered, n_rows = number_rows(rows.withColumn("_draw", F.xxhash64("encoded")), ["_draw"], "_row")
+    shuffled = rows.withColumn("_draw", F.xxhash64("encoded"))
+    numbered, n_rows = number_rows(shuffled, ["_draw"], "_row")
     random = np.random.default_rng(SEED)
     walks = []
     for shift in range(1, PARTNERS_PER_ROW + 1):

@@ -115,7 +115,8 @@ def _add_contributions(rows: DataFrame, groups: list[Leaves]) -> DataFrame:
                 values += leaves.contributions(columns, counts.value[group])
             starts = pa.array(np.arange(len(batch) + 1) * len(columns), pa.int32())
             summed = {"shapley_values": pa.ListArray.from_arrays(starts, values.T.ravel())}
-            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | summed, batch.schema)
+            unchanged = dict(zip(batch.column_names, batch.columns))
+            yield pa.record_batch(unchanged | summed, schema=batch.schema)
 
     return rows.mapInArrow(explain, rows.schema)
 

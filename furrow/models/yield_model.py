@@ -148,7 +148,7 @@ class YieldRegressor(
     algo = Param(Estimator._dummy(), "algo", "the algorithm's name", TypeConverters.toString)
     settings = Param(Estimator._dummy(), "settings", "the algorithm's settings, by name")
     categoryCol = Param(
-        Estimator._dummy(), "categoryCol", "the column that gets indicators", TypeConverters.toString
+        Estimator._dummy(), "categoryCol", "the column with indicators", TypeConverters.toString
     )
 
     def __init__(

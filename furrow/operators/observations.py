@@ -13,7 +13,7 @@ from furrow.sources.stored_table import Merge
 REPORT_COLUMNS = ("station", "obs_date", *MEASURES)
 
 # Per station and day, the one whole report with the latest ``as_of``. Ties go to a download over
-# the feed and then to the greatest readings, so the order in which reports are merged never matters.
+# the feed and then to the greatest readings, so the order of merging never matters.
 NEWEST_REPORT = Merge(
     ["station", "obs_date"],
     [f"max(struct(as_of, origin = 'download', {', '.join(MEASURES)}, origin)) AS report"],

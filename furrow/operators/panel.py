@@ -3,8 +3,6 @@
 A county has one row per year, so a window over a county is bounded by the calendar.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -27,15 +25,14 @@ def with_lag(panel: DataFrame) -> DataFrame:
     return panel.withColumn("lag_value", F.lag(finite("yield_value")).over(history))
 
 
-def prepare(panel: DataFrame, known_complete: Collection[str] = ()) -> DataFrame:
+def prepare(panel: DataFrame) -> DataFrame:
     """Add the lag, then drop every row with a missing number.
 
     A dropped row still lends its yield to the next one, and held-out rows carry the true previous
-    yield: models are judged one season ahead. Columns in ``known_complete`` are not checked.
+    yield: models are judged one season ahead.
     """
-    checked = [column for column in numeric_columns(panel) if column not in known_complete]
     # Judged before the window, so a query that needs few columns shuffles only those and the flag.
-    flagged = panel.withColumn("_complete", all_finite(checked))
+    flagged = panel.withColumn("_complete", all_finite(numeric_columns(panel)))
     return with_lag(flagged).where("_complete AND lag_value IS NOT NULL").drop("_complete")
 
 
@@ -52,7 +49,9 @@ def materialized_split(rows: DataFrame, test_years: int = TEST_YEARS) -> DataFra
     return _split_before(rows, F.lit(rows.select(F.max("crop_year")).first()[0]), test_years, 0)
 
 
-def _split_before(rows: DataFrame, last: Column, test_years: int, validation_years: int) -> DataFrame:
+def _split_before(
+    rows: DataFrame, last: Column, test_years: int, validation_years: int
+) -> DataFrame:
     if not all(isinstance(years, int) and years >= 0 for years in (test_years, validation_years)):
         raise ValueError("The numbers of test and validation years must be whole and not negative")
     age = last - F.col("crop_year")

@@ -24,7 +24,6 @@ _PARTIALS = "key BIGINT, source BIGINT, summary BINARY"
 
 Summarise = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
-Finish = Callable[[int, np.ndarray], np.ndarray]
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
@@ -46,16 +45,11 @@ def from_binary(content: bytes) -> np.ndarray:
 
 
 def aggregate_batches(
-    rows: DataFrame,
-    summarise: Summarise,
-    merge: Merge = np.add,
-    finish: Finish | None = None,
-    sources: int | None = None,
+    rows: DataFrame, summarise: Summarise, merge: Merge = np.add
 ) -> dict[int, np.ndarray]:
-    """Merge what ``summarise`` yields for each batch, per key, and ``finish`` it on the executors.
+    """Merge what ``summarise`` yields for each batch, per key.
 
-    The number of keys and the size of a summary must not grow with the rows. ``sources`` is the
-    number of partitions expected to yield the same key; by default they all are.
+    The number of keys and the size of a summary must not grow with the rows.
     """
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,23 +61,21 @@ def aggregate_batches(
             yield _partial(key, TaskContext.get().partitionId(), total)
 
     partials = rows.mapInArrow(within_task, _PARTIALS)
-    sources = sources or n_partitions(rows)
+    sources = n_partitions(rows)
     while sources > FAN_IN:
         sources = math.ceil(sources / FAN_IN)
         partials = _merge_down_to(sources, partials, merge)
-    finished = _merge_down_to(1, partials, merge, finish)
+    finished = _merge_down_to(1, partials, merge)
     return {row.key: from_binary(row.summary) for row in finished.collect()}
 
 
-def _merge_down_to(
-    n_targets: int, partials: DataFrame, merge: Merge, finish: Finish | None = None
-) -> DataFrame:
+def _merge_down_to(n_targets: int, partials: DataFrame, merge: Merge) -> DataFrame:
     def merge_group(group: pa.Table) -> pa.Table:
         key, target = group["key"][0].as_py(), group["target"][0].as_py()
         # A fixed order keeps floating-point sums the same from run to run.
         parts = group.sort_by("source")["summary"]
         total = reduce(merge, (from_binary(part.as_py()) for part in parts))
-        return pa.table(_partial(key, target, finish(key, total) if finish else total))
+        return pa.table(_partial(key, target, total))
 
     groups = partials.withColumn("target", F.expr(f"source % {n_targets}")).groupBy("key", "target")
     return groups.applyInArrow(merge_group, _PARTIALS)

@@ -34,7 +34,11 @@ def experiment_diagnostics(
     scored = store.load_model().transform(modelling_rows(spark, data_dir))
     forecasts = materialize(
         scored.selectExpr(
-            f"{experiment}L AS experiment", *PANEL_KEY, "data_split", "yield_value AS y_true", "y_pred"
+            f"{experiment}L AS experiment",
+            *PANEL_KEY,
+            "data_split",
+            "yield_value AS y_true",
+            "y_pred",
         )
     )
     StoredTable(spark, outputs.path("logged_forecasts"), "experiment").replace(forecasts)

@@ -86,7 +86,9 @@ def worst_forecasts(spark: SparkSession, data_dir: str, n_worst: int = 5) -> Dat
         .withColumn("place", F.row_number().over(worst_first))
         .where(f"place <= {n_worst}")
         .join(county_names(read_table(spark, data_dir, "county_codes")), "fips")
-        .select("experiment", "place", "fips", "county", "crop_year", "y_true", "y_pred", "residual")
+        .select(
+            "experiment", "place", "fips", "county", "crop_year", "y_true", "y_pred", "residual"
+        )
         .orderBy("experiment", "place")
     )
 

@@ -79,7 +79,8 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been loaded into {self._root}")
         partitions = self._manifest["partitions"]
         if beside is not None:
-            names = {f"part={row[0]}" for row in beside.select(self._partition).distinct().collect()}
+            values = beside.select(self._partition).distinct().collect()
+            names = {f"part={value}" for [value] in values}
             partitions = {name: partitions[name] for name in names & set(partitions)}
         return self._merged(partitions, self._manifest)
 
@@ -129,7 +130,8 @@ class StoredTable:
 
     def _with_batch(self, batch: DataFrame) -> Partitions:
         stored = self._manifest["partitions"]
-        return stored | {name: stored.get(name, []) + new for name, new in self._write(batch).items()}
+        added = self._write(batch)
+        return stored | {name: stored.get(name, []) + added[name] for name in added}
 
     def _write(self, batch: DataFrame) -> Partitions:
         """Write a batch to a new folder per partition."""

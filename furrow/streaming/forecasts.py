@@ -32,8 +32,8 @@ def stream_score_panel(
     """Score panel rows as they arrive with an experiment's saved model, into ``scored_panel``.
 
     If the experiment has no model yet, least squares is fitted and saved first; the stream never
-    refits it. The previous yield comes from ``yield_history``, a narrow copy of all panel files that
-    have landed, so the order of arrival is free. A batch reads only its own counties' buckets of it.
+    refits it. The previous yield comes from ``yield_history``, a narrow copy of all landed panel
+    files, so the order of arrival is free. A batch reads only its own counties' buckets of it.
     Rows that training would have dropped for a missing feature or lag get no forecast.
     """
     outputs = Outputs(spark, out_dir, data_dir)

@@ -69,7 +69,7 @@ def input_rows(name, rows) -> pa.Table:
 
 
 def table_of(name, columns: str, rows, **shared) -> pa.Table:
-    """Rows of an input table from tuples of the named columns, and values that all of them share."""
+    """Rows of an input table from tuples of the named columns, and values that they all share."""
     return input_rows(name, [shared | dict(zip(columns.split(), row, strict=True)) for row in rows])
 
 

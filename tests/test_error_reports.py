@@ -11,7 +11,7 @@ from tests.support import assert_rows, data_folder, rows_of, table_of
 
 @pytest.fixture(scope="module")
 def logged(tmp_path_factory):
-    """Ash yields 100 (revised), 110 and 120, and Elm 200 (a tie) and 200. Nothing is in for 2023."""
+    """Ash yields 100 (revised), 110 and 120, and Elm 200 (a tie) and 200. 2023 is not in yet."""
     first, later = datetime(2023, 1, 1), datetime(2024, 1, 1)
     survey = [(2020, 1, 90.0, first), (2020, 1, 100.0, later), (2021, 1, 110.0, first)]
     survey += [(2021, 1, nan, later), (2022, 1, 120.0, first), (2022, None, 999.0, first)]
@@ -38,7 +38,9 @@ def logged(tmp_path_factory):
         crop_yields=table_of(
             "crop_yields", "crop_year county_ansi yield_value published_at", survey, state_ansi=19
         ),
-        forecast_log=table_of("forecast_log", "experiment fips crop_year data_split y_pred", forecasts),
+        forecast_log=table_of(
+            "forecast_log", "experiment fips crop_year data_split y_pred", forecasts
+        ),
     )
 
 
@@ -88,7 +90,9 @@ def test_mse_by_county_orders_near_ties_by_code(spark, logged):
 
 def test_worst_forecasts_come_in_order_and_ties_add_no_row(spark, logged):
     worst = forecast_errors.worst_forecasts(spark, logged, n_worst=1)
-    assert_rows(worst, (0, 1, 19001, "Ash", 2021, 110, 106, 4), (1, 1, 19001, "Ash", 2021, 110, 112, -2))
+    assert_rows(
+        worst, (0, 1, 19001, "Ash", 2021, 110, 106, 4), (1, 1, 19001, "Ash", 2021, 110, 112, -2)
+    )
     assert [row[:5] for row in forecast_errors.worst_forecasts(spark, logged).collect()] == [
         (0, 1, 19001, "Ash", 2021),
         (0, 2, 19003, "Elm", 2021),
@@ -138,7 +142,7 @@ def searched(tmp_path_factory):
         (2, 2, "bayesian", "{}", [1, 9, 10, 10, 10]),
         (2, 3, "bayesian", "{}", [3, 3, 3, 3, 3]),
     ]
-    fits = [(*rest, fold, -float(e)) for *rest, errors in candidates for fold, e in enumerate(errors)]
+    fits = [(*rest, i, -float(e)) for *rest, errors in candidates for i, e in enumerate(errors)]
     columns = "experiment candidate cv_method params fold test_score"
     log = table_of("fold_scores", columns, fits * 2, algo="forest")
     return data_folder(tmp_path_factory.mktemp("searched"), fold_scores=log)

@@ -72,7 +72,8 @@ def test_diagnostics_fill_the_grid_and_replace_only_their_own_log(spark, planted
 
     log = StoredTable(spark, f"{out}/logged_forecasts").read()
     assert rows_of(log.groupBy("experiment").count()) == [(0, len(rows)), (3, len(rows))]
-    assert written(spark, out, 0, "residual_grid").columns == ["county", *map(str, range(2006, 2011))]
+    years = map(str, range(2006, 2011))
+    assert written(spark, out, 0, "residual_grid").columns == ["county", *years]
     spread = dict(rows_of(written(spark, out, 0, "county_residuals"), "county", "std_residual"))
     assert spread == pytest.approx(test.groupby("county").residual.std().to_dict())
 

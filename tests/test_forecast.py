@@ -52,7 +52,7 @@ def test_a_stopped_forecast_resumes_at_the_next_stage(spark, small, out, weekly_
         forecast.raw_to_forecast(spark, small, out, level="month")
 
 
-def test_a_forecast_is_not_resumed_after_its_input_has_changed(spark, tiny, tmp_path, out, monkeypatch):
+def test_a_forecast_is_not_resumed_on_changed_input(spark, tiny, tmp_path, out, monkeypatch):
     data_dir = data_folder(tmp_path / "data", tiny)
     monkeypatch.setattr(forecast, "chosen_stations", stop)
     with pytest.raises(Stopped):

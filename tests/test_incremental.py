@@ -39,7 +39,9 @@ def rows_by_file(folder):
     return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
 
 
-@pytest.mark.parametrize("merge, first_two", [(ADD_UP, [(1, 8), (2, 6)]), (REPLACE, [(1, 7), (2, 5)])])
+@pytest.mark.parametrize(
+    "merge, first_two", [(ADD_UP, [(1, 8), (2, 6)]), (REPLACE, [(1, 7), (2, 5)])]
+)
 def test_an_upsert_inserts_and_merges_for_any_reader(spark, out, merge, first_two):
     table = StoredTable(spark, out, "key DIV 10")
     table.upsert(batch(spark, (1, 1), (2, 1), (15, 1)), merge)
@@ -54,7 +56,7 @@ def test_an_upsert_inserts_and_merges_for_any_reader(spark, out, merge, first_tw
 
 
 @pytest.mark.parametrize("merge, merged", [(ADD_UP, 15), (REPLACE, 5)])
-def test_compaction_bounds_the_deltas_and_spares_a_large_base(spark, out, monkeypatch, merge, merged):
+def test_compaction_bounds_the_deltas_and_spares_the_base(spark, out, monkeypatch, merge, merged):
     monkeypatch.setattr("furrow.sources.stored_table.FOLDERS_PER_PARTITION", 3)
     table = StoredTable(spark, out, "int(key < 0)")
     table.upsert(spark.range(-1, 50_000).selectExpr("int(id) AS key", "0L AS n"), merge)

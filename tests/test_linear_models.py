@@ -175,7 +175,8 @@ def test_pipelines_save_and_reload_with_their_params(spark, planted, training, o
     Pipeline(stages=[regressor]).copy(changed).save(f"{out}/unfitted")
     examples = training_rows(spark, planted)
     Pipeline.load(f"{out}/unfitted").fit(examples).save(f"{out}/fitted")
-    found = by_hand.in_time_order(PipelineModel.load(f"{out}/fitted").transform(examples).toPandas())
+    reloaded = PipelineModel.load(f"{out}/fitted")
+    found = by_hand.in_time_order(reloaded.transform(examples).toPandas())
     expected = by_hand.Model(training, by_hand.lasso, alpha=2.0).predict(training)
     assert found["a forecast"].to_numpy() == close(expected)
 

@@ -21,7 +21,8 @@ HEADER = "a\nb\nc\nd\n" + ",".join(["day", "station", *MEASURES])
 
 def square(east):
     corners = [(-0.5, -0.5), (0.5, -0.5), (0.5, 0.5), (-0.5, 0.5), (-0.5, -0.5)]
-    return [[[{"x": (east + x) * METRES_PER_DEGREE, "y": y * METRES_PER_DEGREE} for x, y in corners]]]
+    ring = [{"x": (east + x) * METRES_PER_DEGREE, "y": y * METRES_PER_DEGREE} for x, y in corners]
+    return [[ring]]
 
 
 def reply(county):
@@ -30,7 +31,8 @@ def reply(county):
 
 def downloads(*texts, first_id=1):
     rows, fetched = list(enumerate(texts, first_id)), datetime(2024, 1, first_id)
-    return table_of("obs_downloads", "download_id file_text", rows, fetched_at=fetched, file_name="f")
+    shared = {"fetched_at": fetched, "file_name": "reports.csv"}
+    return table_of("obs_downloads", "download_id file_text", rows, **shared)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,11 @@ def network(tmp_path_factory):
             published_at=new,
         ),
         daily_obs=table_of(
-            "daily_obs", "station obs_day high precip", reports, received_at=datetime(2021, 1, 1), **steady
+            "daily_obs",
+            "station obs_day high precip",
+            reports,
+            received_at=datetime(2021, 1, 1),
+            **steady,
         ),
         obs_downloads=downloads(
             f"{HEADER}\r\n2020/3/2,Z,1,2,3,4,5,6,M\r\n\r\n2020/03/01,Z,,,,,,,\n"
@@ -184,7 +190,8 @@ def test_a_merged_correction_changes_the_archive_features(spark, network, tmp_pa
 
     data_dir = data_folder(tmp_path / "data", network)
     assert rain_in_ash() == [(1.5,), (2.0,)]
-    add_part(data_dir, "obs_downloads", downloads(f"{HEADER}\n2021/1/12,A,1,44,1,3,1,1,1", first_id=9))
+    correction = downloads(f"{HEADER}\n2021/1/12,A,1,44,1,3,1,1,1", first_id=9)
+    add_part(data_dir, "obs_downloads", correction)
     observations.observation_archive_upsert(spark, data_dir, out)
     assert rain_in_ash() == [(1.5,), (5.0,)]
     wide = spark.read.parquet(f"{out}/archive_features_week")

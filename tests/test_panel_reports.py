@@ -32,7 +32,8 @@ def test_mean_yield_by_county_spans_gaps(spark, panel):
 
 
 def test_county_yield_trend_needs_two_years(spark, panel):
-    assert_rows(yields.county_yield_trend(spark, panel), ("Ash", 3, 2.5, 0.25), (ELM, 1, None, None))
+    found = yields.county_yield_trend(spark, panel)
+    assert_rows(found, ("Ash", 3, 2.5, 0.25), (ELM, 1, None, None))
 
 
 def test_attach_county_mean_includes_the_test_years(spark, panel):

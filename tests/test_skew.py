@@ -72,13 +72,10 @@ def test_near_ties_share_a_rank_without_chaining(spark, as_if_large):
     assert [rank for _, rank in rows_of(ranked, "id", "rank")] == [1, 1, 2, 2, None, 5]
 
 
-@pytest.mark.parametrize("sources", [None, 1])
-def test_summaries_merge_whatever_the_expected_number_of_sources(spark, as_if_large, sources):
+def test_summaries_merge_in_several_steps(spark, as_if_large):
     def by_parity(batch):
         ids = pd.Series(batch["id"])
         return [(key, np.array([len(part), part.sum()])) for key, part in ids.groupby(ids % 2)]
 
-    means = aggregate_batches(
-        spark.range(0, 1000, 1, 11), by_parity, finish=lambda _, s: s[1:] / s[0], sources=sources
-    )
-    assert means == {0: [499.0], 1: [500.0]}
+    sums = aggregate_batches(spark.range(0, 1000, 1, 11), by_parity)
+    assert {key: list(total) for key, total in sums.items()} == {0: [500, 249500], 1: [500, 250000]}
