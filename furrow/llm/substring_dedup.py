@@ -33,7 +33,6 @@ SHARD_BYTES = 2**18
 # into their windows, which are counted across the cluster.
 FRAGMENTS_PER_ANCHOR = 8192
 
-_FRAGMENTS_PER_BATCH = 10_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # A run of windows travels as one number: its first start, shifted by 32 bits, and their count.
@@ -57,9 +56,7 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     if not 8 <= width <= 2**16:
         raise ValueError("width must be between 8 and 65,536 bytes")
     texts = frames.texts_of(docs, *frames.row_key(docs))
-    anchors = frames.map_blocks(
-        texts, partial(_anchor_rows, width=width), f"anchor BIGINT, {_RUN}", max_bytes=SHARD_BYTES
-    )
+    anchors = frames.map_batches(texts, partial(_anchors, width=width), f"anchor BIGINT, {_RUN}")
     notable = frames.store(
         _count_copies(anchors.withColumn("copies", F.lit(1)), "anchor")
         .where(f"copies = 1 OR copies > {FRAGMENTS_PER_ANCHOR}")
@@ -157,8 +154,8 @@ def _search_shards(batches: Batches, width: int) -> Iterator[Columns]:
     yield from (earlier.single_runs() for earlier in held)
 
 
-def _anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The runs of windows with one anchor in each text: its hash, the text, first start, count."""
+def _anchors_of(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the part that starts at each byte, and where each window's anchor starts."""
     # The longest power of two within a third of the window: rare by chance, yet shared by many.
     hashes, length = strings_at(data, "<u8") * _MIXER, 8
     while 2 * length <= width // 3:
@@ -170,23 +167,33 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
     while reach < width:
         step = min(reach - length + 1, width - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return hashes.view(np.int64), least & 0xFFFFFFFF
+
 
-    opens = arrays.opens_run(least)
-    opens[offsets[offsets < len(opens)]] = True
-    firsts = np.flatnonzero(opens)
-    text = np.searchsorted(offsets, firsts, "right") - 1
-    counts = np.minimum(np.diff(firsts, append=len(least)), offsets[text + 1] - width + 1 - firsts)
-    firsts, text, counts = (column[counts > 0] for column in (firsts, text, counts))
-    return hashes[least[firsts] & 0xFFFFFFFF].view(np.int64), text, firsts - offsets[text], counts
+def _anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[Columns]:
+    """The runs of windows with one anchor in each text: its hash, the text, first start, count.
+
+    They come in portions, so memory does not depend on the length of a text.
+    """
+    for at in range(0, len(data) - width + 1, SHARD_BYTES):
+        hashes, anchor_at = _anchors_of(data[at : at + SHARD_BYTES + width - 1], width)
+        opens, end = arrays.opens_run(anchor_at), at + len(anchor_at)
+        opens[offsets[(offsets >= at) & (offsets < end)] - at] = True
+        firsts = at + np.flatnonzero(opens)
+        text = np.searchsorted(offsets, firsts, "right") - 1
+        counts = np.minimum(np.diff(firsts, append=end), offsets[text + 1] - width + 1 - firsts)
+        firsts, text, counts = (column[counts > 0] for column in (firsts, text, counts))
+        yield hashes[anchor_at[firsts - at]], text, firsts - offsets[text], counts
 
 
 def _run_columns(rows: pa.RecordBatch, row: np.ndarray, first: np.ndarray, count: np.ndarray):
     return [*(rows[name].take(row) for name in ROW_KEY), first << 32 | count]
 
 
-def _anchor_rows(block: pa.RecordBatch, width: int) -> Columns:
-    anchor, row, first, count = _anchored_runs(*arrays.flat_bytes(block["text"]), width)
-    return [anchor, *_run_columns(block, row, first, count)]
+def _anchors(batches: Batches, width: int) -> Iterator[Columns]:
+    for block in frames.blocks(batches, "text"):
+        for anchor, *run in _anchored_runs(*arrays.flat_bytes(block["text"]), width):
+            yield [anchor, *_run_columns(block, *run)]
 
 
 def _other_windows(sizes: np.ndarray, width: int, *run_lists: pa.ListArray):
@@ -213,9 +220,7 @@ def _fragments(batches: Batches, width: int) -> Iterator[Columns]:
         data, offsets = arrays.flat_bytes(block["text"])
         row, starts, ends = _other_windows(np.diff(offsets), width, block["lone"])
         data, offsets = arrays.flat_bytes(_slices(data, offsets[row] + starts, offsets[row] + ends))
-        runs = _anchored_runs(data, offsets, width)
-        for at in range(0, len(runs[0]), _FRAGMENTS_PER_BATCH):
-            anchor, span, first, count = (part[at : at + _FRAGMENTS_PER_BATCH] for part in runs)
+        for anchor, span, first, count in _anchored_runs(data, offsets, width):
             begin = offsets[span] + first
             content = _slices(data, begin, begin + count + width - 1)
             yield [anchor, content, *_run_columns(block, row[span], starts[span] + first, count)]
