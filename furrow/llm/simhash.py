@@ -68,7 +68,8 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not 0 <= radius < 64:
         raise ValueError("radius must be between 0 and 63 bits")
     entries = fingerprints.select("fingerprint", F.explode(_buckets(radius)).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
+    # Spark can split a crowded key of a join only if the aggregate on its other side is stored.
+    shared = frames.store(entries.groupBy("bucket").count().where("count > 1"))
     shards = (
         entries.join(shared, "bucket")
         .withColumn("n_shards", F.ceil(F.col("count") / SHARD_FINGERPRINTS))
@@ -101,7 +102,6 @@ def _with_leader(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     roots = components.connected_components(near_links(classes, radius))
     classes = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     classes = classes.withColumn("root", F.coalesce("root", "fingerprint"))
-    # Each side of the last joins is stored first, which lets Spark split a crowded key.
     leaders = frames.store(classes.groupBy("root").agg(F.min("first").alias("leader")))
     leader_of = frames.store(classes.join(leaders, "root").select("fingerprint", "leader"))
     return members.join(leader_of, "fingerprint")
