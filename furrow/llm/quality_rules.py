@@ -41,8 +41,7 @@ def judge_quality(
     counted = frames.annotate(frames.texts_of(docs), text_statistics, schema).drop("text")
     counted = frames.store(counted.withColumn("base_failed", F.expr(BASE_RULE)))
 
-    drawn = counted.where("NOT base_failed").orderBy(F.xxhash64(F.lit(seed), *counted.columns))
-    points = _points(drawn.limit(n_trees * tree_rows).toArrow())
+    points = _points(_draw(counted.where("NOT base_failed"), n_trees * tree_rows, seed))
     add_score = partial(_with_anomaly, IsolationForest.fit(points, n_trees, tree_rows, seed))
     schema = counted.withColumn("anomaly", F.lit(0.0)).schema
     scored = frames.map_batches(counted, partial(map, add_score), schema)
@@ -64,6 +63,12 @@ def best_threshold(histogram: list[tuple[int, int, int]]) -> int:
     return int(best[np.abs(best - USUAL_THRESHOLD * THRESHOLD_STEPS).argmin()])
 
 
+def _draw(rows: DataFrame, n: int, seed: int) -> pa.Table:
+    """Up to ``n`` random rows. They are thinned first, so that no task sorts a share of all."""
+    luck, one_in = F.xxhash64(F.lit(seed), *rows.columns), max(1, rows.count() // (2 * n))
+    return rows.where(luck % one_in == 0).orderBy(luck).limit(n).toArrow()
+
+
 def _points(counted: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The statistics as ratios, so that length alone makes no document unusual."""
 
