@@ -35,10 +35,10 @@ GENERATORS = (
     Generator("ip", rf"[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{0,2}}(?:{_HIDDEN_DOT}[0-9]{{1,3}}){{1,3}}"),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+"),
     # Numbers that the certain patterns miss, or run together with the digits next to them.
-    Generator("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
-    Generator("card", r"(?<!\d)\d{4}([ ./-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"),
-    Generator("phone", r"(?:\+?[0-9][ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
-    Generator("phone", r"(?<![0-9])[0-9]{2,11}+(?:[ ./-][0-9]{2,8}+){0,4}+"),
+    Generator("card", r"(?<!\d)\d{13,19}+(?!\d)"),
+    Generator("card", r"(?<!\d)\d{4}([ ./-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
+    Generator("phone", r"(?<!\d)(?:\+?\d[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+    Generator("phone", r"(?<!\d)\d{2,11}+(?!\d)(?:[ ./-]\d{2,8}+(?!\d)){0,4}+"),
 )
 
 # Every pattern needs one of these, so texts without any are not searched further.

@@ -68,7 +68,7 @@ def test_the_model_adds_hidden_forms_and_leaves_look_alikes(spark, model):
     }
     harmless = ["due 2024-03-15 at 10:30:00", "order 5550132987 of 1995-2005", "pi is 3.1415926535"]
     harmless += ["ISBN 978-3-16-148410-0", "Version 2.0, clause 4111111111111112"]
-    harmless += [prose(1, 300), None, ""]
+    harmless += ["with 0445617099674829 in it", prose(1, 300), None, ""]
     expected |= {text: text for text in harmless}
     found = model.redact(documents(spark, list(enumerate(expected)), ["found", "span"])).collect()
     assert [row.text for row in sorted(found)] == list(expected.values())
