@@ -18,8 +18,10 @@ from furrow.sources import files
 from furrow.sources.scratch import new_scratch_dir
 
 # MLlib shares out a forest's work by rows only, yet deep trees cost most per node. Trees are
-# independent, so a forest is grown as groves of this many, side by side.
-TREES_PER_GROVE = 10
+# independent, so a large forest is grown as groves, side by side: each has room for so many leaves,
+# and at least so many trees.
+LEAVES_PER_GROVE = 10_240
+LEAST_TREES_PER_GROVE = 10
 
 Groves = list[RandomForestRegressionModel]
 
@@ -32,14 +34,15 @@ class RandomForest(Learner):
 
     algo = "forest"
     default_params = {"n_estimators": 50, "max_depth": 10}
-    concurrent_fits = 3
+    concurrent_fits = 5
 
     def fit(self, fold: Fold, params: Params) -> Groves:
         settings, examples = self.settings(params), fold.training_vectors()
+        size = max(LEAST_TREES_PER_GROVE, LEAVES_PER_GROVE >> settings["max_depth"])
 
         def grow(first_tree: int) -> RandomForestRegressionModel:
             estimator = RandomForestRegressor(
-                numTrees=min(TREES_PER_GROVE, settings["n_estimators"] - first_tree),
+                numTrees=min(size, settings["n_estimators"] - first_tree),
                 maxDepth=settings["max_depth"],
                 featureSubsetStrategy="all",
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
@@ -48,7 +51,7 @@ class RandomForest(Learner):
             )
             return estimator.fit(examples)
 
-        first_trees = range(0, settings["n_estimators"], TREES_PER_GROVE)
+        first_trees = range(0, settings["n_estimators"], size)
         return list(concurrently(examples.sparkSession, grow, first_trees))
 
     def predict(self, regressor: Groves, rows: DataFrame) -> DataFrame:

@@ -93,6 +93,7 @@ def test_the_classifier_beats_the_commoner_class(spark, small, out):
 )
 def test_a_fit_on_several_partitions_ignores_the_cores(spark, monkeypatch, learner, params):
     monkeypatch.setattr("furrow.models.selection.EXAMPLES_PER_TASK", 200)
+    monkeypatch.setattr("furrow.models.forest.LEAVES_PER_GROVE", 0)
     errors = []
     for cores in (1, 7):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
@@ -112,6 +113,7 @@ def test_shapley_values_equal_the_average_over_all_orders(
     spark, monkeypatch, learner, params, patterns_per_batch
 ):
     monkeypatch.setattr("furrow.models.shapley.PATTERNS_PER_BATCH", patterns_per_batch)
+    monkeypatch.setattr("furrow.models.forest.LEAVES_PER_GROVE", 0)
     fold = fold_in(spark, 1)
     regressor = learner.fit(fold, params)
     rows = fold.validation_rows().selectExpr(f"{encoded(fold.features)} AS encoded").repartition(3)
