@@ -70,7 +70,10 @@ def _draw(rows: DataFrame, n: int, seed: int) -> pa.Table:
 
 
 def _points(counted: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The statistics as ratios, so that length alone makes no document unusual."""
+    """The statistics as ratios, so that length alone makes no document unusual.
+
+    Repeated windows are left to the base rule. Below its limit they are rare, but harmless.
+    """
 
     def ratio(part: str, whole: str, scale=np.asarray) -> np.ndarray:
         return scale(counted[part].to_numpy()) / scale(np.maximum(counted[whole].to_numpy(), 1))
@@ -82,7 +85,6 @@ def _points(counted: pa.Table | pa.RecordBatch) -> np.ndarray:
             ratio("n_capitals", "word_chars"),
             ratio("n_punctuation", "word_chars"),
             ratio("n_dup_lines", "n_lines"),
-            ratio("n_repeat_words", "n_words"),
             ratio("n_top_word", "n_words"),
             ratio("n_distinct_words", "n_words", np.log1p),
         ]
