@@ -89,7 +89,9 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         probes = probes.withColumn("shard", F.expr("explode(sequence(0L, probe_shard))"))
         across = probes.where("shard < probe_shard").join(sent, ["bucket", "shard"])
         searches = searches.unionByName(across.select("nodes", "edges", "probes"))
-    return frames.map_batches(searches, partial(_search, radius=radius), "a LONG, b LONG")
+    links = frames.map_batches(searches, partial(_search, radius=radius), "a LONG, b LONG")
+    # A retried task may connect its nodes by other links, so two attempts must never be mixed.
+    return materialize(links)
 
 
 def _with_leader(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:

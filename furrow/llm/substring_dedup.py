@@ -173,17 +173,22 @@ def _anchors_of(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[Columns]:
     """The runs of windows with one anchor in each text: its hash, the text, first start, count.
 
-    They come in portions, so memory does not depend on the length of a text.
+    They come in portions, so memory does not depend on the length of a text. No portion cuts a
+    run, so a retried task gives the same runs in whatever order it meets its rows.
     """
-    for at in range(0, len(data) - width + 1, SHARD_BYTES):
-        hashes, anchor_at = _anchors_of(data[at : at + SHARD_BYTES + width - 1], width)
+    at, n_windows = 0, len(data) - width + 1
+    while at < n_windows:
+        hashes, anchor_at = _anchors_of(data[at : at + SHARD_BYTES + 2 * width], width)
         opens, end = arrays.opens_run(anchor_at), at + len(anchor_at)
         opens[offsets[(offsets >= at) & (offsets < end)] - at] = True
         firsts = at + np.flatnonzero(opens)
+        if end < n_windows:
+            firsts, end = firsts[:-1], firsts[-1]
         text = np.searchsorted(offsets, firsts, "right") - 1
         counts = np.minimum(np.diff(firsts, append=end), offsets[text + 1] - width + 1 - firsts)
         firsts, text, counts = (column[counts > 0] for column in (firsts, text, counts))
         yield hashes[anchor_at[firsts - at]], text, firsts - offsets[text], counts
+        at = end
 
 
 def _run_columns(rows: pa.RecordBatch, row: np.ndarray, first: np.ndarray, count: np.ndarray):

@@ -4,11 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from furrow.llm import substring_dedup
+from furrow.llm.arrays import flat_bytes
 from furrow.llm.substring_dedup import remove_repeats
 from furrow.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -45,6 +47,17 @@ def test_suffix_order_and_common_prefixes(text):
     assert common_prefixes(data, order).tolist() == shared
 
 
+def test_the_runs_of_a_text_do_not_depend_on_its_neighbours(monkeypatch):
+    def runs_of_the_last(*texts):
+        found = substring_dedup._anchored_runs(*flat_bytes(pa.array(texts)), 40)
+        anchor, text, first, count = np.hstack(list(found))
+        return np.array([anchor, first, count])[:, text == len(texts) - 1].tolist()
+
+    alone = runs_of_the_last(prose(1, 300))
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 70)
+    assert runs_of_the_last(prose(2, 33), "", prose(1, 300)) == alone
+
+
 def test_a_repeat_goes_at_the_width_but_not_below(spark):
     rows = [(1, "<abcdefgh>"), (2, "[abcdefgh]"), (3, "(1234567)"), (4, "{1234567}")]
     assert removed(spark, rows, 8) == [
