@@ -3,7 +3,7 @@
 Each task contracts the links that it holds to stars around their least node. Links are then dealt
 by their greater end, so a node's several roots meet and are linked in turn, while a hub, which is
 the lesser end of its links, never gathers them in one task. Once every node has one root, pointer
-jumping flattens the remaining chains.
+jumping flattens the remaining chains, in joins that are salted for the root of a large component.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from furrow.llm.arrays import opens_run
 from furrow.llm.frames import Batches, Columns, map_batches
+from furrow.operators.joins import salted_join
 from furrow.sources.scratch import materialize
 
 LINKS_PER_STEP = 1_000_000
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         above = stars.selectExpr("node AS root", "root AS above")
         stars = materialize(
-            stars.join(above, "root", "left").selectExpr(
+            salted_join(stars, above, ["root"], "left").selectExpr(
                 "node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved"
             )
         )

@@ -3,7 +3,8 @@
 Fingerprints within ``radius`` bits of each other agree on at least one of ``radius + 1`` bands. So
 each distinct fingerprint enters a bucket per band, and each bucket is indexed by a BK-tree. A
 crowded bucket is split into shards of bounded size, whose trees are broadcast to its other shards.
-Equal fingerprints are one node throughout, however many documents have them.
+Equal fingerprints are one node throughout, however many documents have them, and the joins that
+lead from a component back to its documents are salted.
 """
 
 from collections.abc import Iterator
@@ -68,15 +69,16 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not 0 <= radius < 64:
         raise ValueError("radius must be between 0 and 63 bits")
     entries = fingerprints.select("fingerprint", F.explode(_buckets(radius)).alias("bucket"))
-    # Spark can split a crowded key of a join only if the aggregate on its other side is stored.
-    shared = frames.store(entries.groupBy("bucket").count().where("count > 1"))
+    n_shards = F.ceil(F.count("*") / SHARD_FINGERPRINTS).alias("n_shards")
+    crowded = frames.store(entries.groupBy("bucket").agg(n_shards).where("n_shards > 1"))
     shards = (
-        entries.join(shared, "bucket")
-        .withColumn("n_shards", F.ceil(F.col("count") / SHARD_FINGERPRINTS))
+        joins.join_lookup(entries, crowded, ["bucket"], "left")
+        .fillna({"n_shards": 1})
         .withColumn("shard", F.pmod(F.xxhash64("fingerprint"), F.col("n_shards")))
         .repartition("bucket", "shard")
         .groupBy("bucket", "shard", "n_shards")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        .where("size(nodes) > 1 OR n_shards > 1")
     )
     schema = "bucket LONG, shard LONG, n_shards LONG, nodes ARRAY<LONG>, edges ARRAY<LONG>"
     trees = materialize(frames.map_batches(shards, _plant, schema))
@@ -103,10 +105,10 @@ def _with_leader(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
     roots = components.connected_components(near_links(classes, radius))
     classes = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    classes = classes.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = frames.store(classes.groupBy("root").agg(F.min("first").alias("leader")))
-    leader_of = frames.store(classes.join(leaders, "root").select("fingerprint", "leader"))
-    return members.join(leader_of, "fingerprint")
+    classes = frames.store(classes.withColumn("root", F.coalesce("root", "fingerprint")))
+    leaders = classes.groupBy("root").agg(F.min("first").alias("leader"))
+    leader_of = joins.salted_join(classes.drop("first"), leaders, ["root"], "inner")
+    return joins.salted_join(members, leader_of.drop("root"), ["fingerprint"], "inner")
 
 
 def _buckets(radius: int) -> Column:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -111,5 +112,13 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert sorted(found) == sorted(first.items())
 
 
+def test_a_large_group_of_copies_is_shared_out_among_tasks(spark, as_if_large):
+    rows = [(i, prose(0, 30)) for i in range(600)] + [(600, prose(600, 30))]
+    found = simhash.near_duplicates(documents(spark, rows))
+    found = found.selectExpr("component_id", "spark_partition_id() AS task").collect()
+    assert Counter(row.component_id for row in found) == {0: 600, 600: 1}
+    assert max(Counter(row.task for row in found).values()) < 300
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
