@@ -1,15 +1,22 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
-result is written as Parquet and read again, so a lost executor costs part of one stage at most.
+result is written as Parquet and read again, so a lost executor costs part of one stage at most, and
+a run that was stopped can go on from the last finished stage.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import decontamination, frames, packing, queries, secret_scan, simhash
 from furrow.sources import files
-from furrow.sources.scratch import new_scratch_dir
+from furrow.sources.outputs import Outputs
+from furrow.sources.tables import input_version
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +67,26 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
     Each stage leaves a new table of its name below ``out_dir``, or in the cluster's shared folder.
+    Run again with the same ``out_dir``, it repeats no finished stage. It raises an error if a file
+    of the ``INPUTS``, or the list of stages, has changed since.
     """
-    root, docs = out_dir or new_scratch_dir(spark), queries.read(spark, sf_dir, "documents")
+    outputs, docs = Outputs(spark, out_dir), queries.read(spark, sf_dir, "documents")
+    if out_dir:
+        outputs.claim(inputs=input_version(spark, sf_dir, INPUTS), stages=list(dict(STAGES)))
     for name, stage in STAGES:
-        docs = frames.store(stage(spark, docs, sf_dir), files.join(root, name))
+        docs = _stage_table(spark, outputs.path(name), partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _stage_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table of a stage, written now if there is none.
+
+    What a stopped attempt left is neither read nor removed. The next goes beside it, numbered.
+    """
+    folder, attempt = path, 1
+    while files.exists(spark, folder):
+        if files.exists(spark, files.join(folder, "_SUCCESS")):
+            return spark.read.parquet(folder)
+        attempt += 1
+        folder = f"{path}-{attempt}"
+    return frames.store(build(), folder)
