@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -145,5 +146,33 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, out):
         assert (tokenizer.decode(ids), end) == (redacted[doc_id].text, 0)
 
 
+def test_a_stopped_pipeline_repeats_no_finished_stage(spark, tmp_path, out, monkeypatch):
+    data, calls = write_folder(tmp_path / "data", [(1, "a"), (2, "b"), (3, "c")], []), []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        return docs.where("doc_id < 3" if len(calls) > 2 else "isnull(raise_error('stopped'))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data, out)
+    # A damaged file, made up to stand for what a killed writer leaves.
+    Path(out, "second").mkdir(exist_ok=True)
+    (left_over := Path(out, "second", "part-0.parquet")).write_text("cut off")
+
+    for _ in range(2):
+        assert [row.doc_id for row in corpus_pipeline.run(spark, data, out).collect()] == [2]
+    assert calls == ["first", "second", "second"]
+    assert left_over.exists()
+
+    write_folder(tmp_path / "data", [(4, "d")], [])
+    with pytest.raises(ValueError, match="belongs to a run with"):
+        corpus_pipeline.run(spark, data, out)
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [])).collect() == []
