@@ -1,8 +1,9 @@
 """Joins of a large table, in which one key may hold most rows, to a lookup table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -14,7 +15,7 @@ BROADCAST_BYTES = 64 * 2**20
 # The size of a lookup row that holds a few ids, names and coordinates.
 NARROW_ROW_BYTES = 128
 
-# A key with more rows than this is spread over several tasks.
+# A key with more narrow rows than this, or as many bytes in wide ones, spans several tasks.
 ROWS_PER_TASK = 2_000_000
 
 # Hot keys are listed by a slot of their hash, so the list has a fixed bound however many they are.
@@ -38,30 +39,67 @@ def join_lookup(
     how: str = "inner",
     at_most: int | None = None,
     extra_bytes: int = 0,
+    fact_bytes: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join: by broadcast if the lookup fits one, else salted."""
     if fits_broadcast(lookup, at_most, extra_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, fact_bytes)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    fact_bytes: Column | None = None,
+) -> DataFrame:
     """A shuffle join that splits each hot key of ``facts`` and repeats only its lookup rows."""
-    keys = list(on)
-    typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
-    slot = F.pmod(F.xxhash64(*typed_keys), F.lit(SALT_SLOTS)).alias("_slot")
-    hot = facts.groupBy(keys).agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_TASK})) AS _salts"))
-    hot = hot.where("_salts > 1").groupBy(slot).agg(F.max("_salts").alias("_salts"))
-    hot = F.broadcast(materialize(hot))
-
-    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.select("*", slot).join(hot, "_slot", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_slot", "_salts")
+    salting = Salting.of(facts, on, fact_bytes)
+    return salting.deal(facts).join(salting.repeat(lookup), salting.keys, how).drop("_salt")
 
-    # The salt does not depend on row order, so a retried task deals its rows out the same way.
-    # The partition number spreads rows that are exact copies of each other.
-    plain = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, AtomicType)]
-    row_hash = f"xxhash64({', '.join(plain)}, spark_partition_id())"
-    salted = with_salt(facts, f"int(pmod({row_hash}, coalesce(_salts, 1)))")
-    repeated = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+@dataclass(frozen=True)
+class Salting:
+    """How many ways each hot key of a table is split.
+
+    Rows that were dealt once can be joined on ``keys`` to several lookups, with a single shuffle.
+    """
+
+    keys: list[str]
+    slot: Column
+    hot_slots: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, on: Sequence[str], fact_bytes: Column | None = None) -> "Salting":
+        """Weigh the keys. ``fact_bytes`` is what each row holds beyond a narrow one."""
+        key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on))
+        n_rows = weight = F.count("*")
+        if fact_bytes is not None:
+            weight = n_rows + F.zeroifnull(F.sum(fact_bytes)) / NARROW_ROW_BYTES
+        salts = F.least(n_rows, F.ceil(weight / ROWS_PER_TASK)).cast("int")
+        hot_slots = (
+            facts.groupBy(key_hash.alias("_hash"))
+            .agg(salts.alias("_salts"))
+            .where("_salts > 1")
+            .groupBy(F.pmod("_hash", F.lit(SALT_SLOTS)).alias("_slot"))
+            .agg(F.max("_salts").alias("_salts"))
+        )
+        slot = F.pmod(key_hash, F.lit(SALT_SLOTS)).alias("_slot")
+        return cls([*on, "_salt"], slot, materialize(hot_slots))
+
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Give each row one ``_salt`` of its key."""
+        # The salt does not depend on row order, so a retried task deals its rows out the same way.
+        # The partition number spreads rows that are exact copies of each other.
+        plain = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, AtomicType)]
+        row_hash = f"xxhash64({', '.join(plain)}, spark_partition_id())"
+        return self._with_salt(facts, f"IF(_salts IS NULL, 0, int(pmod({row_hash}, _salts)))")
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_salt`` of its key."""
+        return self._with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.select("*", self.slot).join(F.broadcast(self.hot_slots), "_slot", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_slot", "_salts")

@@ -19,10 +19,10 @@ from furrow.sources.schemas import SCHEMAS
 TABLES = (*SCHEMAS, "season_panel")
 
 
-def duck(data_dir, sql) -> pa.Table:
+def duck(data_dir, sql, tables=TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path

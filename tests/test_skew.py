@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import fits_broadcast, join_lookup
+from furrow.operators.joins import Salting, fits_broadcast, join_lookup
 from furrow.operators.ordered import number_rows, with_descending_rank, with_running
 from furrow.operators.partials import aggregate_batches
 from furrow.sources.tables import small_table
@@ -44,6 +44,15 @@ def test_more_hot_keys_than_slots_are_all_salted(spark, as_if_large, facts, monk
     assert tasks.groupby("key").task.nunique().min() > 1
 
 
+def test_wide_rows_are_salted_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr("furrow.operators.joins.ROWS_PER_TASK", 100)
+    rows = [(0, "x" * 128 * 19)] * 20 + [(1, None)] * 20 + [(2, "x" * 128 * 500)]
+    pages = small_table(spark, rows, "key INT, body STRING")
+    salting = Salting.of(pages, ["key"], F.octet_length("body"))
+    salts = salting.repeat(pages.select("key").distinct()).groupBy("key").count()
+    assert rows_of(salts) == [(0, 4), (1, 1), (2, 1)]
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(1000), extra_bytes=10**6)
