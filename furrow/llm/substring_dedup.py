@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from furrow.llm import arrays, frames
 from furrow.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, Batches, Columns
 from furrow.llm.suffix_array import common_prefixes, strings_at, suffix_array
-from furrow.operators.joins import join_lookup
+from furrow.operators.joins import Salting, join_lookup
 
 SHARD_BYTES = 2**18
 
@@ -62,14 +62,17 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
         .where(f"copies = 1 OR copies > {FRAGMENTS_PER_ANCHOR}")
         .selectExpr(*ROW_KEY, "run", "IF(copies > 1, anchor, NULL) AS anchor")
     )
-    screened = texts.join(_runs_by_row(notable.where("anchor IS NULL"), "lone"), ROW_KEY, "left")
+    # Copies with one id, or with none, share a row key. Both joins split them in the same way.
+    salting = Salting.of(texts, ROW_KEY, F.octet_length("text"))
+    lone = _runs_by_row(notable.where("anchor IS NULL"), salting, "lone")
+    screened = salting.deal(texts).join(lone, salting.keys, "left")
 
     fragments = frames.map_batches(screened, partial(_fragments, width=width), _FRAGMENT)
     fragments = _count_copies(fragments.withColumn("copies", F.lit(1)), "anchor", "bytes")
     crowded = notable.where("anchor IS NOT NULL").selectExpr("anchor", "true AS crowded")
-    single = _runs_by_row(_single_windows(fragments, crowded, width), "single")
+    single = _runs_by_row(_single_windows(fragments, crowded, width), salting, "single")
     return frames.map_blocks(
-        screened.join(single, ROW_KEY, "left"), partial(_cut_out, width=width), _RESULT
+        screened.join(single, salting.keys, "left"), partial(_cut_out, width=width), _RESULT
     )
 
 
@@ -113,10 +116,10 @@ def _count_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *place)
 
 
-def _runs_by_row(runs: DataFrame, name: str) -> DataFrame:
+def _runs_by_row(runs: DataFrame, salting: Salting, name: str) -> DataFrame:
     # A document has fewer runs than bytes, and they are too scattered to combine before a shuffle.
-    by_row = runs.select(*ROW_KEY, "run").repartition(*ROW_KEY).groupBy(ROW_KEY)
-    return by_row.agg(F.collect_list("run").alias(name))
+    dealt = salting.repeat(runs.select(*ROW_KEY, "run")).repartition(*salting.keys)
+    return dealt.groupBy(salting.keys).agg(F.collect_list("run").alias(name))
 
 
 def _single_windows(fragments: DataFrame, crowded: DataFrame, width: int) -> DataFrame:

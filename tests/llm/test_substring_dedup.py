@@ -8,11 +8,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from furrow.llm import substring_dedup
 from furrow.llm.arrays import flat_bytes
 from furrow.llm.substring_dedup import remove_repeats
 from furrow.llm.suffix_array import common_prefixes, suffix_array
+from furrow.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
 
@@ -89,6 +91,14 @@ def test_anchors_that_span_shards(spark, as_if_large, monkeypatch, per_anchor):
     assert removed(spark, rows, 16) == expected
 
 
+def test_a_crowd_of_copies_without_ids_spans_many_tasks(spark, as_if_large):
+    rows = [(None, prose("copy", 60))] * 400 + [(i, prose(i, 60)) for i in range(5)]
+    assert removed(spark, rows, 200, partitions=8) == by_brute_force(rows, 200)
+    copies = spark.range(0, 400, 1, 16).select(F.lit(None).cast("long"), F.lit(rows[0][1]))
+    tasks = remove_repeats(materialize(copies.toDF("doc_id", "text"))).select(F.spark_partition_id())
+    assert tasks.toPandas().value_counts(normalize=True).max() < 0.5
+
+
 def test_an_empty_table(spark):
     assert removed(spark, [], 200) == []
 
