@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from furrow.llm import arrays, frames, words
 from furrow.llm.frames import Columns
 from furrow.llm.hmm import HiddenMarkovModel
+from furrow.operators.joins import salted_join
 from furrow.operators.partials import aggregate_batches
 
 PSEUDOCOUNT = 0.1
 OWN_SYMBOLS = 16_384
 SPELLING_CLASSES = 2039
 
-# The counts of up to so many frequent tokens, of up to so many bytes, are broadcast. That takes the
-# crowded keys out of the join by which all other tokens find their counts.
+# The counts of up to so many frequent tokens, of up to so many bytes, are broadcast. That takes
+# most of the text out of the salted join by which all other tokens find their counts.
 HEAD_TOKENS = 500_000
 HEAD_TOKEN_BYTES = 64
 
@@ -201,7 +202,7 @@ def _with_sequence_score(
 
 def _known_tail(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """What the counts of a row's rarer tokens add to its sums."""
-    known = encoded.select("row", F.inline("tail")).join(vocabulary, "token")
+    known = salted_join(encoded.select("row", F.inline("tail")), vocabulary, ["token"], "inner")
     gain = F.col("times") * F.log10(F.col("count") / PSEUDOCOUNT + 1)
     return known.groupBy("row").agg(
         F.sum("times").alias("tail_known"), F.sum(gain).alias("tail_gain")

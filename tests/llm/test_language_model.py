@@ -54,6 +54,8 @@ def test_counts_match_brute_force_beyond_the_broadcast_head(spark, as_if_large,
     monkeypatch.setattr(language_model, "HEAD_TOKENS", 20)
     rows = [(i, prose(i, 30 * i)) for i in range(20)] + ODD_ROWS
     rows += [(31, prose(31, 20_000)), (32, "x" * 500), (33, "x" * 500)]
+    # A token that is too long for the head, yet frequent enough to be salted.
+    rows += [(i, "y" * 65) for i in range(100, 190)]
     aside = {doc_id for doc_id, _ in rows if doc_id is not None and doc_id % 3 == 0}
     seen = Counter(token for doc_id, text in rows if doc_id not in aside for token in tokens(text))
     total = seen.total() + 0.1 * (len(seen) + 1)
