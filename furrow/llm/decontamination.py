@@ -101,7 +101,8 @@ def drop_contaminated(
         hit = search_index(index, benchmark, window, slop).select(_PLACE).distinct()
         keys = materialize(_documents(index).join(hit, _PLACE).select(ROW_KEY).distinct())
     rows = docs.select(*frames.row_key(docs), F.struct("*").alias("row"))
-    return join_lookup(rows, keys, ROW_KEY, "anti").select("row.*")
+    kept = join_lookup(rows, keys, ROW_KEY, "anti", fact_bytes=F.octet_length("row.text"))
+    return kept.select("row.*")
 
 
 def _documents(index: DataFrame) -> DataFrame:

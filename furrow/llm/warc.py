@@ -69,8 +69,9 @@ def write_archive(
     shared = materialize(shared.where("n > 1").drop("n"))
 
     stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    records = join_lookup(rows, shared, ["content"], "left").drop("content")
-    index = frames.map_batches(records, partial(_write_bundles, root=root, date=stamp), _INDEX)
+    records = join_lookup(rows, shared, ["content"], "left", fact_bytes=F.length("payload"))
+    write = partial(_write_bundles, root=root, date=stamp)
+    index = frames.map_batches(records.drop("content"), write, _INDEX)
     return frames.store(index, files.join(root, "index"))
 
 
