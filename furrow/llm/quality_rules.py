@@ -15,6 +15,7 @@ from furrow.llm import frames
 from furrow.llm.isolation_forest import IsolationForest
 from furrow.llm.labels import clear_labels
 from furrow.llm.text_statistics import STATISTICS, text_statistics
+from furrow.operators.joins import salted_join
 
 BASE_RULE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
@@ -42,14 +43,13 @@ def judge_quality(
     counted = frames.store(counted.withColumn("base_failed", F.expr(BASE_RULE)))
 
     points = _points(_draw(counted.where("NOT base_failed"), n_trees * tree_rows, seed))
-    add_score = partial(_with_anomaly, IsolationForest.fit(points, n_trees, tree_rows, seed))
-    schema = counted.withColumn("anomaly", F.lit(0.0)).schema
-    scored = frames.map_batches(counted, partial(map, add_score), schema)
+    forest = IsolationForest.fit(points, n_trees, tree_rows, seed)
 
     step = F.floor(F.col("anomaly") * THRESHOLD_STEPS)
-    judged = scored.where("NOT base_failed").join(clear_labels(labels), "doc_id")
-    limit = best_threshold(judged.groupBy(step, "label").count().collect())
-    return scored.withColumn("kept", ~F.col("base_failed") & (step < limit))
+    passed = counted.where("NOT base_failed")
+    labelled = _with_anomaly(salted_join(passed, clear_labels(labels), ["doc_id"], "inner"), forest)
+    limit = best_threshold(labelled.groupBy(step, "label").count().collect())
+    return _with_anomaly(counted, forest).withColumn("kept", ~F.col("base_failed") & (step < limit))
 
 
 def best_threshold(histogram: list[tuple[int, int, int]]) -> int:
@@ -91,5 +91,9 @@ def _points(counted: pa.Table | pa.RecordBatch) -> np.ndarray:
     )
 
 
-def _with_anomaly(forest: IsolationForest, batch: pa.RecordBatch) -> frames.Columns:
-    return [*batch.columns, forest.anomaly(_points(batch))]
+def _with_anomaly(counted: DataFrame, forest: IsolationForest) -> DataFrame:
+    def score(batch: pa.RecordBatch) -> frames.Columns:
+        return [*batch.columns, forest.anomaly(_points(batch))]
+
+    schema = counted.withColumn("anomaly", F.lit(0.0)).schema
+    return frames.map_batches(counted, partial(map, score), schema)
