@@ -95,8 +95,8 @@ def test_a_crowd_of_copies_without_ids_spans_many_tasks(spark, as_if_large):
     rows = [(None, prose("copy", 60))] * 400 + [(i, prose(i, 60)) for i in range(5)]
     assert removed(spark, rows, 200, partitions=8) == by_brute_force(rows, 200)
     copies = spark.range(0, 400, 1, 16).select(F.lit(None).cast("long"), F.lit(rows[0][1]))
-    tasks = remove_repeats(materialize(copies.toDF("doc_id", "text"))).select(F.spark_partition_id())
-    assert tasks.toPandas().value_counts(normalize=True).max() < 0.5
+    result = remove_repeats(materialize(copies.toDF("doc_id", "text")))
+    assert result.select(F.spark_partition_id()).toPandas().value_counts(normalize=True).max() < 0.5
 
 
 def test_an_empty_table(spark):
