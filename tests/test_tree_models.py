@@ -140,3 +140,12 @@ def test_shapley_values_add_up_and_test_years_look_alike(spark, small):
     importance = found.shapley_value.abs().groupby(found.feature).transform("mean")
     np.testing.assert_allclose(found.importance, importance)
     assert found.importance[found.feature == "std__crop_year"].max() < 1e-9
+
+
+@pytest.mark.parametrize("max_depth, n_tasks", [(1, 6), (3, 2), (4, 1)])
+def test_deeper_trees_are_grown_in_fewer_tasks_on_all_rows(spark, monkeypatch, max_depth, n_tasks):
+    monkeypatch.setattr("furrow.models.selection.EXAMPLES_PER_TASK", 100)
+    monkeypatch.setattr("furrow.models.forest.TASK_ROWS_PER_LEAF", 40)
+    monkeypatch.setattr("furrow.models.forest.RandomForestRegressor.fit", lambda _, rows: rows)
+    [rows] = RandomForest().fit(fold_in(spark, 4), {"n_estimators": 2, "max_depth": max_depth})
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (n_tasks, 560)
