@@ -12,7 +12,7 @@ from furrow.models.learner import Learner, Params
 from furrow.models.selection import Fold
 from furrow.models.shapley import with_shapley_values
 from furrow.models.trees import read_trees
-from furrow.operators.parallelism import concurrently
+from furrow.operators.parallelism import Allowance, concurrently, n_cores
 from furrow.settings import SEED
 from furrow.sources import files
 from furrow.sources.scratch import new_scratch_dir
@@ -27,6 +27,11 @@ LEAST_TREES_PER_GROVE = 10
 # the more rows a task takes: this many for each leaf that a tree has room for.
 TASK_ROWS_PER_LEAF = 1000
 
+# MLlib caches a copy of the training rows for each grove, and puts on disk what memory cannot hold.
+# The groves under way, of all forests together, get this much room per core.
+CACHED_BYTES_PER_CORE = 320 * 2**20
+_CACHE = Allowance()
+
 Groves = list[RandomForestRegressionModel]
 
 
@@ -44,17 +49,22 @@ class RandomForest(Learner):
         settings = self.settings(params)
         examples = fold.training_vectors(TASK_ROWS_PER_LEAF << settings["max_depth"])
         size = max(LEAST_TREES_PER_GROVE, LEAVES_PER_GROVE >> settings["max_depth"])
+        room = CACHED_BYTES_PER_CORE * n_cores(examples.sparkSession)
 
         def grow(first_tree: int) -> RandomForestRegressionModel:
+            n_trees = min(size, settings["n_estimators"] - first_tree)
             estimator = RandomForestRegressor(
-                numTrees=min(size, settings["n_estimators"] - first_tree),
+                numTrees=n_trees,
                 maxDepth=settings["max_depth"],
                 featureSubsetStrategy="all",
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
                 seed=SEED + (first_tree << 24),
                 predictionCol=f"_grove_{first_tree}",
             )
-            return estimator.fit(examples)
+            # A cached row is a few objects, with a bin per feature and a count per tree.
+            row_bytes = 100 + 4 * (len(fold.features) + n_trees)
+            with _CACHE.take(fold.training.n * row_bytes / room):
+                return estimator.fit(examples)
 
         first_trees = range(0, settings["n_estimators"], size)
         return list(concurrently(examples.sparkSession, grow, first_trees))

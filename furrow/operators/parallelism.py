@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from itertools import islice
+from threading import Condition
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,27 @@ CONCURRENT_JOBS = 8
 HEAVY_ROWS_PER_TASK = 50_000
 
 
+class Allowance:
+    """Something that the jobs of several threads use up together, such as the cluster's memory."""
+
+    def __init__(self) -> None:
+        self._shares: list[float] = []
+        self._changed = Condition()
+
+    @contextmanager
+    def take(self, share: float) -> Iterator[None]:
+        """Wait until a share is free, and hold it. A job that needs more than all runs alone."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._shares or sum(self._shares) + share <= 1)
+            self._shares.append(share)
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._shares.remove(share)
+                self._changed.notify_all()
+
+
 def n_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
