@@ -67,7 +67,9 @@ def observation_archive_upsert(
             reports = parse(read_files(spark, data_dir, source, fresh)).selectExpr(
                 *REPORT_COLUMNS, f"'{origin}' AS origin", f"{as_of} AS as_of"
             )
-            archive.upsert(NEWEST_REPORT(reports), NEWEST_REPORT, loaded | {source: present})
+            # Neighbouring days share a file, so that roll-ups shrink them before their shuffle.
+            months = ["station", "month(obs_date)"]
+            archive.merge_in(reports, NEWEST_REPORT, loaded | {source: present}, months)
     return archive.read()
 
 

@@ -7,22 +7,33 @@ An upsert rewrites nothing: rows of one key are merged when the table is read. O
 gathered many folders, its newest ones are compacted, together with older ones of similar size.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import chain
+from itertools import accumulate, chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.functions.sql import quoted
+from furrow.functions.sql import array, quoted
 from furrow.sources import files
 from furrow.sources.scratch import materialize
 
 FOLDERS_PER_PARTITION = 8
 
+# A batch that is reduced as it is written goes to tasks of the first size. Spark must sort a
+# shuffle that has more targets than the last number, so tasks first grow to the second size.
+ROWS_PER_WRITER = 500_000
+MOST_ROWS_PER_WRITER = 3_500_000
+UNSORTED_TARGETS = 200
+
+# The keys of newer folders are marked in a bit set of at most so many blocks of 64-bit words.
+KEY_BLOCKS = 2**18
+WORDS_PER_BLOCK = 16
+
 Partitions = dict[str, list[str]]
 
 
@@ -100,7 +111,7 @@ class StoredTable:
 
     def append(self, batch: DataFrame, position: Any = None) -> None:
         """Add the batch's rows."""
-        self._commit(self._with_batch(batch), batch.schema, position)
+        self._commit(self._with(self._write(batch)), batch.schema, position)
 
     def append_distinct(self, batch: DataFrame, stamp: str, position: Any = None) -> None:
         """Add the distinct rows of the batch that the table lacks. Nulls count as equal.
@@ -122,25 +133,64 @@ class StoredTable:
 
         New keys are inserted, and known ones reduced by ``merge``, which the table records.
         """
-        self._commit(self._with_batch(batch), batch.schema, position, merge)
+        self._commit(self._with(self._write(batch)), batch.schema, position, merge)
+
+    def merge_in(
+        self, batch: DataFrame, merge: Merge, position: Any = None, together: Sequence[str] = ()
+    ) -> None:
+        """As :meth:`upsert`, for a batch that repeats keys. One shuffle merges it and lays it out.
+
+        Rows that agree on ``together``, SQL expressions of the keys, share a file.
+        """
+        dealt = self._deal(batch, together or merge.keys)
+        merged = Merge(["part", "_task", *merge.keys], merge.aggregates)(dealt)
+        schema = merge(batch).schema
+        rows = merged.selectExpr("part AS _part", *merge.columns)
+        added = self._write_dealt(rows.selectExpr(*map(quoted, schema.names), "_part AS part"))
+        self._commit(self._with(added), schema, position, merge)
 
     def replace(self, batch: DataFrame) -> None:
         """Put the batch in the place of the partitions that it touches."""
         self._commit(self._manifest["partitions"] | self._write(batch), batch.schema, None)
 
-    def _with_batch(self, batch: DataFrame) -> Partitions:
+    def _with(self, added: Partitions) -> Partitions:
         stored = self._manifest["partitions"]
-        added = self._write(batch)
         return stored | {name: stored.get(name, []) + added[name] for name in added}
 
+    def _deal(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``part`` and ``_task``, and shuffle so that each task has a share of few partitions.
+
+        The partitions are laid end to end by size, and the hash of its keys places a row in its
+        own. Grouping by columns that include ``_task`` then needs no further shuffle.
+        """
+        rows = batch.withColumn("part", self._partition)
+        sizes = dict(sorted(rows.groupBy("part").count().collect())) or {0: 1}
+        starts = [0, *accumulate(sizes.values())]
+        n_tasks = max(
+            self._spark.sparkContext.defaultParallelism,
+            min(math.ceil(starts[-1] / ROWS_PER_WRITER), UNSORTED_TARGETS),
+            math.ceil(starts[-1] / MOST_ROWS_PER_WRITER),
+        )
+
+        def of_part(values: Iterable[int]) -> str:
+            return f"map({', '.join(f'{part}L, {n}L' for part, n in zip(sizes, values))})[part]"
+
+        place = f"{of_part(starts)} + pmod(xxhash64({', '.join(keys)}), {of_part(sizes.values())})"
+        task = F.expr(f"int(({place}) * {n_tasks} DIV {starts[-1]})")
+        return rows.withColumn("_task", task).repartitionById(n_tasks, "_task")
+
     def _write(self, batch: DataFrame) -> Partitions:
         """Write a batch to a new folder per partition."""
-        rows = batch.withColumns({"_version": F.lit(self._version + 1), "part": self._partition})
-        folder = f"data/{uuid.uuid4().hex}"
-        path = files.join(self._root, folder)
         # Otherwise every task would leave a small file in every partition. Rebalancing also splits
         # a partition that is too large for one task.
-        rows.hint("rebalance", "part").write.parquet(path, partitionBy="part")
+        rows = batch.withColumn("part", self._partition).hint("rebalance", "part")
+        return self._write_dealt(rows)
+
+    def _write_dealt(self, rows: DataFrame) -> Partitions:
+        folder = f"data/{uuid.uuid4().hex}"
+        path = files.join(self._root, folder)
+        rows = rows.withColumn("_version", F.lit(self._version + 1))
+        rows.write.parquet(path, partitionBy="part")
         return {name: [f"{folder}/{name}"] for name in files.list_names(self._spark, path)}
 
     def _merged(self, partitions: Partitions, manifest: dict) -> DataFrame:
@@ -158,10 +208,9 @@ class StoredTable:
         settled = scan(folders[0] for folders in partitions.values() if len(folders) == 1)
         old = scan(folders[0] for folders in changed)
         new = scan(folder for folders in changed for folder in folders[1:])
-        # Spark knows the size of the newer files. While their keys are few it broadcasts them, and
-        # the older rows pass through without a shuffle.
-        carried = settled.unionByName(old.join(new, keys, "left_anti")).drop("_version")
-        return carried.unionByName(merge(old.join(new, keys, "left_semi").unionByName(new)))
+        old = _mark_keys_among(old, new, keys)
+        carried = settled.unionByName(old.where("NOT _marked").drop("_marked")).drop("_version")
+        return carried.unionByName(merge(old.where("_marked").drop("_marked").unionByName(new)))
 
     def _to_compact(self, folders: list[str]) -> list[str]:
         """The newest folders, back to one that is over twice as large as all those after it."""
@@ -187,3 +236,25 @@ class StoredTable:
         folder = files.join(self._root, "manifests")
         files.publish_version(self._spark, folder, self._version + 1, manifest)
         self._version, self._manifest = self._version + 1, manifest
+
+
+def _mark_keys_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_marked``, which holds for all rows whose key is among the others, and for a few more.
+
+    The rows are not shuffled: however many the other keys are, their bit set can be broadcast.
+    """
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    address = [
+        f"pmod(shiftright({key_hash}, 32), {KEY_BLOCKS}) AS _block",
+        f"int(pmod(shiftright({key_hash}, 6), {WORDS_PER_BLOCK})) AS _word",
+        f"shiftleft(1L, int({key_hash} & 63)) AS _bit",
+    ]
+    words = array((f"bit_or(IF(_word = {i}, _bit, 0L))" for i in range(WORDS_PER_BLOCK)), "BIGINT")
+    blocks = others.selectExpr(*address).groupBy("_block").agg(F.expr(f"{words} AS _words"))
+    return (
+        rows.selectExpr("*", *address)
+        .join(F.broadcast(blocks), "_block", "left")
+        .selectExpr(
+            *map(quoted, rows.columns), "coalesce(_words[_word] & _bit, 0L) != 0 AS _marked"
+        )
+    )

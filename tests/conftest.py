@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from furrow.session import build_session
 from tests.odd_tables import write_odd_tables
@@ -79,3 +80,16 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Gathers the physical plans of the Parquet tables that a job writes, by their path."""
+    seen, parquet = {}, DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path, *args, **kwargs):
+        seen[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    return seen

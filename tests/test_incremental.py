@@ -154,3 +154,28 @@ def test_a_late_file_is_merged_without_rewriting_its_year(spark, tiny, tmp_path,
     pq.write_table(late, Path(data_dir, "daily_obs.parquet", "part-000.parquet"))
     with pytest.raises(ValueError, match="has changed since it was loaded"):
         weather.incremental_season_refresh(spark, data_dir, out)
+
+
+def test_the_feed_reaches_the_archive_in_one_shuffle(spark, tiny, out, written_plans):
+    observations.observation_archive_upsert(spark, tiny, out)
+    feed, _ = written_plans.values()
+    assert feed.count("Exchange") == 1
+
+
+def test_a_batch_with_repeated_keys_is_merged_across_many_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr("furrow.sources.stored_table.ROWS_PER_WRITER", 50)
+    table = StoredTable(spark, out, "key DIV 100")
+    table.merge_in(batch(spark), ADD_UP)
+    table.merge_in(spark.range(900).selectExpr("int(id % 300 - 120) AS key", "1L AS n"), ADD_UP)
+    assert rows_of(table.read()) == [(key, 3) for key in range(-120, 180)]
+
+
+@pytest.mark.parametrize("key_blocks", [1, 2**18])
+def test_older_rows_are_read_without_a_shuffle(spark, out, as_if_large, monkeypatch, key_blocks):
+    monkeypatch.setattr("furrow.sources.stored_table.KEY_BLOCKS", key_blocks)
+    table = StoredTable(spark, out)
+    for step in (1, 3):
+        table.upsert(spark.range(0, 3000, step).selectExpr("int(id) AS key", "1L AS n"), ADD_UP)
+    rows = table.read()
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(rows) == [(key, 1 if key % 3 else 2) for key in range(3000)]
