@@ -131,11 +131,13 @@ def station_seasons(
     level: str,
     statistics: Sequence[str] = STATISTICS,
     period: Period = SETTLED_PERIOD,
+    one_per_day: bool = False,
 ) -> Seasons:
     """Summarise the chosen stations' reports by week or month, and gather each season in a row.
 
     The reports may be raw or typed. Counties are joined only later, so a station that serves many
-    is still summarised once.
+    is still summarised once. ``one_per_day`` promises that no station repeats a day. Its reports
+    are then smaller than their weekly figures, so they are shuffled instead, once and by season.
     """
     check_feature_options(level, statistics)
     series = {
@@ -145,22 +147,28 @@ def station_seasons(
     aggregates = [F.expr(f"double({sql}) AS {name}") for name, sql in series.items()]
     missing = F.expr(array((f"count(*) - count({m})" for m in MEASURES), "BIGINT"))
 
+    wanted, season = chosen.selectExpr("stid AS station"), ["station", "crop_year"]
+    n_wanted = wanted.count()
+
     def summarise(rows: DataFrame) -> DataFrame:
-        periods = season_reports(rows, period).groupBy("station", "crop_year", LEVELS[level])
-        return periods.agg(*aggregates, missing.alias("missing"))
+        reports = season_reports(rows, period)
+        if one_per_day:
+            n_years = period.end.year - period.start.year + 1
+            reports = deal_out(reports, season, expected_rows=n_wanted * n_years)
+        return reports.groupBy(*season, LEVELS[level]).agg(*aggregates, missing.alias("missing"))
 
-    wanted = chosen.selectExpr("stid AS station")
-    if fits_broadcast(wanted):
+    if few_wanted := fits_broadcast(wanted, at_most=n_wanted):
         rollup = summarise(raw.join(F.broadcast(wanted), "station", "left_semi"))
     else:
         # Rolling up every station first is cheaper than shuffling reports, and evens out hot ones.
         rollup = summarise(raw).join(wanted.distinct(), "station", "left_semi")
+    if not (one_per_day and few_wanted):
+        # Gathering before the shuffle would shrink nothing.
+        rollup = rollup.repartition(*season)
 
     element = f"struct(string({LEVELS[level]}) AS label, {array(series)} AS figures, missing)"
     seasons = (
         rollup.selectExpr("station AS stid", "crop_year", f"{element} AS element")
-        # Gathering before the shuffle would shrink nothing.
-        .repartition("stid", "crop_year")
         .groupBy("stid", "crop_year")
         .agg(F.expr("sort_array(collect_list(element)) AS periods"))
     )

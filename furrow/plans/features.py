@@ -124,7 +124,7 @@ def season_features_from_archive(
     yields = survey.read() if survey.exists else yield_survey_upsert(spark, data_dir, outputs.root)
 
     chosen = chosen_stations(spark, data_dir)
-    seasons = station_seasons(days, chosen, level, statistics, period)
+    seasons = station_seasons(days, chosen, level, statistics, period, one_per_day=True)
     table = county_features(seasons, take_census(seasons), chosen, yields)
     outputs.table(f"archive_features_{level}", table.wide())
     return table.long()

@@ -72,3 +72,10 @@ def test_the_panel_is_prepared_once_for_a_model(spark, tiny, plans):
 def test_the_worst_forecasts_are_cut_down_before_their_shuffle(spark, tiny):
     plan = plan_of(forecast_errors.worst_forecasts(spark, tiny))
     assert re.search(r"Exchange hashpartitioning\(experiment.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_stored_days_are_shuffled_once_and_their_weekly_figures_never(spark, tiny, plans):
+    features.season_features_from_archive(spark, tiny)
+    [seasons] = [plan for plan in plans if "collect_list(element" in plan]
+    after_last_shuffle = seasons.split("Exchange")[0]
+    assert "partial_avg" in after_last_shuffle
