@@ -119,14 +119,16 @@ class StoredTable:
         ``stamp`` is a column that is never null and grows with time. Only stored rows within the
         batch's span of it are compared, which lets Parquet skip nearly all the others.
         """
-        fresh = batch.distinct()
+        columns, rows = list(map(quoted, batch.columns)), batch.withColumn("_known", F.lit(False))
         if self._manifest["partitions"]:
-            fresh = materialize(fresh)
-            span = fresh.select(F.min(stamp).cast("string"), F.max(stamp).cast("string")).first()
-            known = self.read(beside=fresh).where(F.col(stamp).between(*span))
-            same = [fresh[column].eqNullSafe(known[column]) for column in batch.columns]
-            fresh = fresh.join(known, same, "left_anti")
-        self.append(fresh, position)
+            span = batch.select(F.min(stamp).cast("string"), F.max(stamp).cast("string")).first()
+            known = self.read(beside=batch).where(F.col(stamp).between(*span))
+            rows = rows.unionByName(known.selectExpr(*columns, "true AS _known"))
+        # One shuffle brings copies together, stored ones included, and lays out the files.
+        copies = self._deal(rows, columns).groupBy("part", "_task", *columns)
+        fresh = copies.agg(F.expr("bool_or(_known) AS _known")).where("NOT _known")
+        added = self._write_dealt(fresh.select(*columns, "part"))
+        self._commit(self._with(added), batch.schema, position)
 
     def upsert(self, batch: DataFrame, merge: Merge, position: Any = None) -> None:
         """Take a batch that has one row per key. Keys are not null and decide the partition.
