@@ -4,8 +4,9 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_lookup
+from furrow.operators.joins import fits_broadcast, join_lookup
 from furrow.operators.observations import REPORT_COLUMNS, valid_reports
 from furrow.operators.stations import Placement
 from furrow.settings import STUDY_PERIOD, Period
@@ -116,8 +117,13 @@ def build_station_dataset(
     """
     period = Period(start, end)
     chosen = chosen_stations(spark, data_dir, period, mode).withColumnRenamed("stid", "station")
-    served = join_lookup(read_table(spark, data_dir, "daily_obs"), chosen, ["station"])
-    dataset = valid_reports(served, period).select(
+    raw = read_table(spark, data_dir, "daily_obs")
+    if fits_broadcast(chosen):
+        raw = raw.join(F.broadcast(chosen.select("station")), "station", "left_semi")
+    # Generated code would put off parsing a report until it is copied to each of its counties.
+    # A generator takes its input whole, so this way the text is parsed once.
+    reports = valid_reports(raw, period).select(F.inline(F.array(F.struct(*REPORT_COLUMNS))))
+    dataset = join_lookup(reports, chosen, ["station"]).select(
         "fips", "county", *REPORT_COLUMNS, "lat", "lon", "elev"
     )
     return Outputs(spark, out_dir, data_dir).table("station_dataset", dataset)

@@ -123,3 +123,10 @@ def test_an_extract_takes_its_stations_and_days_as_arguments(spark, district, ou
     observations.observation_extract(spark, district, out, ["A2", "A2", "none"], period)
     written = read_csv(spark, f"{out}/observation_extract")
     assert rows_of(written, "station", "obs_date") == [("A2", date(2020, 7, d)) for d in (12, 13)]
+
+
+def test_reports_are_parsed_before_they_are_copied_to_counties(spark, tiny, out, written_plans):
+    stations.build_station_dataset(spark, tiny, out)
+    [plan] = written_plans.values()
+    after_join, before_join = plan.split("BroadcastHashJoin", 1)
+    assert "RLIKE" not in after_join and "RLIKE" in before_join
