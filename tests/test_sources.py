@@ -1,5 +1,6 @@
 """File formats, output folders and scratch space. All file contents are made up for the tests."""
 
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -169,3 +170,12 @@ def test_a_passing_folder_leaves_nothing(spark):
         spark.range(2).write.parquet(path)
         assert files.exists(spark, path)
     assert not files.exists(spark, path) and files.exists(spark, shared_dir(spark))
+
+
+def test_compressed_and_plain_files_lose_their_preamble_in_one_scan(spark, tmp_path, as_if_large):
+    text = "\n".join(["a note", "n", *map(str, range(120))])
+    (tmp_path / "plain.csv").write_text(text)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    rows = read_csv_after_preamble(spark, str(tmp_path), "n INT", preamble_lines=1)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(row.n for row in rows.collect()) == sorted(2 * list(range(120)))
