@@ -30,7 +30,7 @@ ROWS_PER_WRITER = 500_000
 MOST_ROWS_PER_WRITER = 3_500_000
 UNSORTED_TARGETS = 200
 
-# The keys of newer folders are marked in a bit set of at most so many blocks of 64-bit words.
+# Keys that may need merging are marked in a bit set of at most so many blocks of 64-bit words.
 KEY_BLOCKS = 2**18
 WORDS_PER_BLOCK = 16
 
@@ -210,9 +210,9 @@ class StoredTable:
         settled = scan(folders[0] for folders in partitions.values() if len(folders) == 1)
         old = scan(folders[0] for folders in changed)
         new = scan(folder for folders in changed for folder in folders[1:])
-        old = _mark_keys_among(old, new, keys)
-        carried = settled.unionByName(old.where("NOT _marked").drop("_marked")).drop("_version")
-        return carried.unionByName(merge(old.where("_marked").drop("_marked").unionByName(new)))
+        rows = _mark_keys_among(old.unionByName(new), _repeated_keys(old, new, keys), keys)
+        carried = settled.unionByName(rows.where("NOT _marked").drop("_marked")).drop("_version")
+        return carried.unionByName(merge(rows.where("_marked").drop("_marked")))
 
     def _to_compact(self, folders: list[str]) -> list[str]:
         """The newest folders, back to one that is over twice as large as all those after it."""
@@ -240,6 +240,14 @@ class StoredTable:
         self._version, self._manifest = self._version + 1, manifest
 
 
+def _repeated_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of new rows that another row has too. Only keys are shuffled, and few old ones."""
+    columns = list(map(quoted, keys))
+    met = _mark_keys_among(old, new, keys).where("_marked").select(columns)
+    copies = met.union(new.select(columns)).groupBy(columns).agg(F.expr("count(*) AS _copies"))
+    return copies.where("_copies > 1").select(columns)
+
+
 def _mark_keys_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_marked``, which holds for all rows whose key is among the others, and for a few more.
 

@@ -179,3 +179,10 @@ def test_older_rows_are_read_without_a_shuffle(spark, out, as_if_large, monkeypa
     rows = table.read()
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
     assert rows_of(rows) == [(key, 1 if key % 3 else 2) for key in range(3000)]
+
+
+def test_only_keys_that_several_batches_hold_go_through_the_merge(spark, out):
+    table, counting = StoredTable(spark, out), Merge(["key"], ["count(*) AS n"])
+    for keys in ([1, 2], [2, 3, 4], [4, 5]):
+        table.upsert(batch(spark, *((key, 0) for key in keys)), counting)
+    assert rows_of(table.read()) == [(1, 0), (2, 2), (3, 0), (4, 2), (5, 0)]
