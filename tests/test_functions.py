@@ -110,3 +110,13 @@ def test_sql_literals_keep_their_values(spark, text, number):
 
 def test_a_long_sum_stays_within_the_parser_depth(spark):
     assert spark.sql(f"SELECT {sql.total(['1'] * 3000)} AS n").first().n == 3000
+
+
+@pytest.mark.parametrize("width", [0, 40, 900])
+def test_one_gap_in_a_wide_row_is_found_without_building_an_array(spark, width):
+    values = [0.0, -1.7e308, 5e-324, None, nan, inf, -inf]
+    rows = small_table(spark, [(value, 1.7e308) for value in values], "v DOUBLE, large DOUBLE")
+    rows = rows.coalesce(1).selectExpr("v", *(f"large AS c{i}" for i in range(width)))
+    flags = rows.select(numbers.all_finite(rows.columns).alias("whole"))
+    assert [row.whole for row in flags.collect()] == [True] * 3 + [False] * 4
+    assert "array" not in flags._jdf.queryExecution().analyzed().toString()
